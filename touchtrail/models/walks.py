@@ -1,0 +1,159 @@
+"""Absorbing Markov chains: what a random walk can expect to collect before it ends."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchtrail.functions.metrics import or_zero, ratio, total
+from touchtrail.operators.joins import stack
+from touchtrail.operators.paths import CONVERSION, MEDIUM_PREFIX, START
+from touchtrail.runtime import materialize, small_frame
+from touchtrail.schemas import REAL, TEXT, struct
+
+MAX_LOCAL_TERMS = 1_000_000
+MAX_DENSE_STATES = 2_000
+MAX_PASSES = 100_000
+TOLERANCE = 1e-13
+
+
+def expected_rewards(moves: DataFrame, rewards: DataFrame, most_local: int = MAX_LOCAL_TERMS) -> DataFrame:
+    """Solve value = reward + sum of probability * value of the next state, for each kind of reward.
+
+    Args:
+        moves: `state`, `next_state` and `probability`. What a state's probabilities lack of 1 is the
+            chance that the walk ends there; every walk must end sooner or later.
+        rewards: `state`, `kind` and the `value` of that kind that each visit collects.
+        most_local: A system with no more terms than this is solved in memory, as the hundreds of passes
+            of the distributed solution would cost far more than they compute.
+
+    Returns:
+        `state`, `kind` and the expected total `value`; rows that would hold 0 may be absent.
+    """
+    size = stack(moves, rewards).agg(F.count("*") * F.count_distinct("kind")).first()[0]
+    if size == 0:
+        return rewards
+    return _solve_in_memory(moves, rewards) if size <= most_local else _solve_by_passes(moves, rewards)
+
+
+def removal_effects(transitions: DataFrame, revenue: DataFrame, most_local: int = MAX_LOCAL_TERMS) -> DataFrame:
+    """Credit each medium by the share of conversions that would be lost if entering it ended the path.
+
+    One solution serves all media. The paths lost are those that ever enter the medium and then convert,
+    and the chance of ever entering it is its expected visits from the start over those from itself.
+
+    Args:
+        transitions: The result of `count_transitions`.
+        revenue: One row and column, with the amount to hand out.
+    """
+    chain = materialize(transitions).withColumnsRenamed({"from_state": "state", "to_state": "next_state"})
+    moves = chain.where(F.col("next_state").startswith(MEDIUM_PREFIX))
+    media = moves.select(F.col("next_state").alias("state")).distinct()
+    rewards = stack(
+        media.select("state", F.col("state").alias("kind"), F.lit(1.0).alias("value")),
+        chain.where(F.col("next_state") == CONVERSION).select(
+            "state", F.lit(CONVERSION).alias("kind"), F.col("probability").alias("value")
+        ),
+    )
+    solved = expected_rewards(moves, rewards, most_local)
+    state, kind, value = F.col("state"), F.col("kind"), F.col("value")
+    base = solved.where((state == START) & (kind == CONVERSION)).agg(total(value)).scalar()
+    entering = total(F.when(state == START, value)) / F.sum(F.when(state == kind, value))
+    effects = (
+        solved.withColumn("medium_state", F.when(kind == CONVERSION, state).otherwise(kind))
+        .where(F.col("medium_state") != START)
+        .groupBy("medium_state")
+        .agg((entering * total(F.when(kind == CONVERSION, value))).alias("lost"))
+        .withColumn("base_probability", base)
+        .select(
+            "medium_state",
+            "base_probability",
+            F.greatest(F.col("base_probability") - F.col("lost"), F.lit(0.0)).alias("probability_without"),
+            F.least(or_zero(ratio("lost", "base_probability")), F.lit(1.0)).alias("removal_effect"),
+        )
+    )
+    share = or_zero(ratio("removal_effect", effects.agg(F.sum("removal_effect")).scalar()))
+    return effects.withColumn("credit_share", share).withColumn(
+        "credited_revenue", F.col("credit_share") * revenue.scalar().cast("double")
+    )
+
+
+def page_values(page_moves: DataFrame, most_local: int = MAX_LOCAL_TERMS) -> DataFrame:
+    """Per page, the chance that browsing on from it ends in a converting session.
+
+    Args:
+        page_moves: The result of `count_page_moves`.
+    """
+    page_moves = materialize(page_moves)
+    count = F.col("moves")
+    # Reloading a page only delays the outcome. Leaving reloads out gives the same chances in fewer passes.
+    leaves = ~F.col("next_page").eqNullSafe(F.col("page"))
+    pages = materialize(
+        page_moves.groupBy("page").agg(
+            F.sum(count).alias("page_views"),
+            total(F.when(F.col("converted"), count)).alias("success_exits"),
+            total(F.when(~F.col("converted"), count)).alias("failure_exits"),
+            F.sum(F.when(leaves, count)).alias("departures"),
+        )
+    )
+    state = F.col("page").alias("state")
+    moves = (
+        page_moves.where(F.col("next_page") != F.col("page"))
+        .join(pages, "page")
+        .select(state, F.col("next_page").alias("next_state"), ratio(count, "departures").alias("probability"))
+    )
+    rewards = pages.select(state, F.lit(CONVERSION).alias("kind"), ratio("success_exits", "departures").alias("value"))
+    solved = expected_rewards(moves, rewards, most_local).withColumnRenamed("state", "page")
+    chance = F.least(or_zero("value"), F.lit(1.0)).alias("conversion_probability")
+    return pages.join(solved, "page", "left").select("page", "page_views", "success_exits", "failure_exits", chance)
+
+
+def _solve_by_passes(moves: DataFrame, rewards: DataFrame) -> DataFrame:
+    """Each pass adds what walks collect one step further on, until that no longer matters."""
+    moves = materialize(moves.select("state", "next_state", "probability"))
+    values = materialize(rewards.withColumn("gain", F.col("value")))
+    for _ in range(MAX_PASSES):
+        gains = values.where(F.col("gain") > TOLERANCE).select(F.col("state").alias("next_state"), "kind", "gain")
+        if gains.isEmpty():
+            return values.drop("gain")
+        passed_back = moves.join(gains, "next_state").withColumn("gain", F.col("gain") * F.col("probability"))
+        values = materialize(
+            stack(values.drop("gain"), passed_back)
+            .groupBy("state", "kind")
+            .agg((total("value") + total("gain")).alias("value"), total("gain").alias("gain"))
+        )
+    raise RuntimeError(f"walks have not ended after {MAX_PASSES} steps")
+
+
+def _solve_in_memory(moves: DataFrame, rewards: DataFrame) -> DataFrame:
+    edges = moves.select("state", "next_state", "probability").toArrow().to_pandas()
+    earned = rewards.toArrow().to_pandas()
+    states = pd.Index(pd.concat([edges["state"], edges["next_state"], earned["state"]]).unique())
+    kinds = pd.Index(earned["kind"].unique())
+    origin, target = states.get_indexer(edges["state"]), states.get_indexer(edges["next_state"])
+    probability = edges["probability"].to_numpy()
+    values = np.zeros((len(states), len(kinds)))
+    np.add.at(values, (states.get_indexer(earned["state"]), kinds.get_indexer(earned["kind"])), earned["value"])
+
+    if len(states) <= MAX_DENSE_STATES:
+        system = np.eye(len(states))
+        np.subtract.at(system, (origin, target), probability)
+        values = np.linalg.solve(system, values)
+    else:
+        values = np.column_stack([_sum_steps(reward, origin, target, probability) for reward in values.T])
+
+    rows, columns = np.nonzero(values)
+    schema = struct(state=TEXT, kind=TEXT, value=REAL)
+    return small_frame(moves.sparkSession, schema, states[rows], kinds[columns], values[rows, columns].clip(0))
+
+
+def _sum_steps(reward: np.ndarray, origin: np.ndarray, target: np.ndarray, probability: np.ndarray) -> np.ndarray:
+    value, gain = reward.copy(), reward
+    for _ in range(MAX_PASSES):
+        gain = np.bincount(origin, probability * gain[target], len(reward))
+        value += gain
+        if gain.max() <= TOLERANCE:
+            return value
+    raise RuntimeError(f"walks have not ended after {MAX_PASSES} steps")
