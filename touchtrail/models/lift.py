@@ -1,7 +1,7 @@
 """Conversions that a campaign caused, estimated by coarsened exact matching.
 
 A cookie's first impression of a campaign is a *treated* moment. *Control* moments are those at which a
-cookie had seen no ad at all for a whole horizon: each of its visits, and one pseudo-random instant a week.
+cookie is more than a horizon away from any ad: each such visit, and one pseudo-random instant a week.
 Moments are matched on what was known just before them, and compared on whether the cookie converted
 within the horizon after.
 
@@ -116,20 +116,21 @@ def _describe_moments(
         ["at", "probe", "device_type"],
         totals={"visits": "one"},
         previous={"last_visit": "visit", "last_ad": "ad", "last_conversion": "conversion", "device": "device_type"},
-        following={"next_conversion": "conversion"},
+        following={"next_ad": "ad", "next_conversion": "conversion"},
     )
 
-    def none_within(last: str, period: timedelta) -> Column:
-        return F.col(last).isNull() | (F.col(last) < shifted("at", -period))
+    def none_within(neighbour: str, period: timedelta) -> Column:
+        return ~F.col(neighbour).between(shifted("at", -period), shifted("at", period)).eqNullSafe(True)
 
-    return described.where(F.col("probe") & (F.col("campaign_id").isNotNull() | none_within("last_ad", horizon))).select(
+    ad_free = none_within("last_ad", horizon) & none_within("next_ad", horizon)
+    return described.where(F.col("probe") & (F.col("campaign_id").isNotNull() | ad_free)).select(
         "cookie",
         "campaign_id",
         sum(none_within("last_visit", period).cast("int") for period in (HOUR, DAY, WEEK)).alias("recency"),
         F.least(F.ceil(F.log2(F.col("visits") + 1)), F.lit(3)).alias("frequency"),
         F.col("last_conversion").isNotNull().alias("customer"),
         F.coalesce("device", F.lit("")).alias("device"),
-        (F.col("next_conversion") <= shifted("at", horizon)).eqNullSafe(True).alias("converted"),
+        (~none_within("next_conversion", horizon)).alias("converted"),
     )
 
 

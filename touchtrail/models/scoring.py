@@ -11,8 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.functions.metrics import or_zero
-from touchtrail.functions.times import days_between, shifted
+from touchtrail.functions.times import MINUTE, WEEK, shifted, time_slot
 from touchtrail.operators.journeys import match_touchpoints, with_journey_totals
 from touchtrail.operators.sessions import Measure, cut_sessions, identified
 from touchtrail.operators.site import FORM_SUBMIT
@@ -22,6 +21,12 @@ from touchtrail.settings import Settings
 # Event types that show an intent to buy.
 INTENT_EVENTS = ("add_to_cart", FORM_SUBMIT)
 
+# Visits this recent tell how keen a visitor is; a count over all history would drift with the window.
+RECENT_VISITS = 2 * WEEK
+
+# Weights have a normal prior of this precision, which tames small samples and fades in large ones.
+PRIOR_PRECISION = 10
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -33,30 +38,28 @@ class Scorer:
 
     label: str
     inputs: tuple[str, ...]
-    penalty: float
     hash_bits: int
-    standardize: bool
 
-    def train(self, examples: DataFrame, path: str) -> None:
-        """Fit on all of `examples` and save the model under `path`, which must be new."""
+    def train_and_score(self, examples: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+        """Fit on all of `examples`, save the model under the new `path`, and score `rows` with it.
+
+        With nothing to learn from, every row gets even odds.
+        """
+        size = examples.count()
+        if size == 0:
+            return rows.withColumn("score", F.lit(0.5))
         labelled = self._hashed(examples).select("features", F.col(self.label).cast("double").alias("label"))
         regression = LogisticRegression(
-            family="binomial", regParam=self.penalty, standardization=self.standardize, maxIter=100, tol=1e-5
+            family="binomial", regParam=PRIOR_PRECISION / size, standardization=False, maxIter=100, tol=1e-4
         )
         regression.fit(labelled).save(path)
+        return self.score(rows, path)
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the `score` that the model saved under `path` gives each row."""
         predicted = LogisticRegressionModel.load(path).transform(self._hashed(rows))
         return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
-    def train_and_score(self, examples: DataFrame, rows: DataFrame, path: str) -> DataFrame:
-        """Both in turn. With nothing to learn from, every row gets even odds."""
-        if examples.isEmpty():
-            return rows.withColumn("score", F.lit(0.5))
-        self.train(examples, path)
-        return self.score(rows, path)
-
     def _hashed(self, rows: DataFrame) -> DataFrame:
         hasher = FeatureHasher(inputCols=list(self.inputs), outputCol="features", numFeatures=1 << self.hash_bits)
         return hasher.transform(rows)
@@ -64,18 +67,14 @@ class Scorer:
 
 PROPENSITY = Scorer(
     label="converted",
-    inputs=("depth", "length", "logged_in", "visits", "absence", "first_touch_medium", "device_type", *INTENT_EVENTS),
-    penalty=0.01,
-    hash_bits=12,
-    standardize=False,
+    inputs=("depth", "length", "logged_in", "visits", "first_touch_medium", "device_type", *INTENT_EVENTS),
+    hash_bits=14,
 )
 
 CLICKS = Scorer(
     label="was_clicked",
-    inputs=("campaign_id", "ad_platform", "ad_format", "slot", "device_type"),
-    penalty=0.001,
-    hash_bits=16,
-    standardize=False,
+    inputs=("campaign_id", "ad_platform", "ad_format", "site", "slot", "device_type", "day_part", "cookieless"),
+    hash_bits=15,
 )
 
 
@@ -88,13 +87,12 @@ def session_examples(events: DataFrame, conversions: DataFrame, horizon: timedel
     sessions = materialize(identified(cut_sessions(events, settings, ["first_touch_medium", "device_type"], intents)))
     soon = F.col("conversion_timestamp") <= shifted("session_start", horizon)
     followed = match_touchpoints(conversions, sessions, settings).where(soon)
-    history = Window.partitionBy("visitor_id").orderBy("session_number")
+    by_minute = Window.partitionBy("visitor_id").orderBy(time_slot("session_start", MINUTE))
     described = sessions.withColumns(
         {
             "depth": F.log("event_count"),
             "length": F.log1p(F.col("session_duration_seconds") / 60),
-            "visits": F.log("session_number"),
-            "absence": F.log1p(or_zero(days_between(F.lag("session_end").over(history), "session_start"))),
+            "visits": F.log(F.count("*").over(by_minute.rangeBetween(-RECENT_VISITS // MINUTE, 0))),
         }
     )
     return with_journey_totals(described, followed, F.lit(True).alias("converted")).fillna({"converted": False})
@@ -105,7 +103,11 @@ def impression_examples(impressions: DataFrame) -> DataFrame:
 
     Cost, click time and load time are left out: all of them give a click away.
     """
-    known = impressions.where(F.col("was_clicked").isNotNull())
-    return known.withColumn("slot", F.substring_index("placement", "/", -1)).select(
-        "impression_id", "impression_timestamp", CLICKS.label, *CLICKS.inputs
-    )
+    derived = {
+        "site": F.substring_index("placement", "/", 1),
+        "slot": F.substring_index("placement", "/", -1),
+        "day_part": F.floor(F.hour("impression_timestamp") / 4).cast("string"),
+        "cookieless": F.col("anonymous_id").isNull(),
+    }
+    known = impressions.where(F.col("was_clicked").isNotNull()).withColumns(derived)
+    return known.select("impression_id", "impression_timestamp", CLICKS.label, *CLICKS.inputs)

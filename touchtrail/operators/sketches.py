@@ -126,13 +126,13 @@ def heavy_hitters(events: DataFrame, columns: Sequence[str], share: float) -> Da
         F.count("*").alias("events"),
         *[F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in columns],
     )
-    merged = partial.agg(
-        F.sum("events").alias("total_events"),
-        *[F.call_function("approx_top_k_combine", name, tracked).alias(name) for name in columns],
-    )
     return (
-        merged.where(F.col("total_events") > 0)
-        .unpivot("total_events", list(columns), "column_name", "sketch")
+        partial.unpivot("events", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.sum("events").alias("total_events"),
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        )
         .withColumn("top", F.explode(F.call_function("approx_top_k_estimate", "sketch", F.lit(places))))
         .select(
             "column_name",

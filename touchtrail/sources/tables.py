@@ -81,6 +81,14 @@ class Table:
         """Replace the whole contents."""
         return self.current().emptied().adding(rows).publish(**notes)
 
+    def compact(self) -> None:
+        """Rewrite the periods that repeated additions have spread over several folders."""
+        current = self.current()
+        folders_per_period = Counter(_period(folder) for folder in current.folders if self.layout.time)
+        scattered = {start for start, count in folders_per_period.items() if count > 1}
+        if scattered:
+            current.without(scattered).adding(current.only(scattered).rows).publish(**current.notes)
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders outside the newest versions. Ask only while no job is writing the table."""
         last = self._versions.last_number()
@@ -178,12 +186,6 @@ class Version:
         kept = null_safe_join(self.only(touched).rows, stale.select(*keys), keys, "left_anti")
         return self.without(touched).adding(kept.unionByName(fresh.select(kept.columns)))
 
-    def compacted(self, most_folders: int = 1) -> Version:
-        """Rewrite the periods that many small additions have spread over more than `most_folders`."""
-        folders_per_period = Counter(_period(folder) for folder in self.folders)
-        crowded = {start for start, count in folders_per_period.items() if count > most_folders}
-        return self.without(crowded).adding(self.only(crowded).rows) if crowded else self
-
     def publish(self, **notes) -> Version:
         """Make this the table's current state. Fails if another writer has published meanwhile."""
         self.table._versions.add(self.number + 1, {"folders": self.folders, "notes": notes})

@@ -28,11 +28,11 @@ class Batch:
     def base(self, table: Table) -> Version:
         """The table as it was before this batch, even if an earlier attempt got as far as publishing."""
         current = table.current()
-        return table.version(current.number - 1) if self._wrote(current) else current
+        return table.version(current.notes["before_batch"]) if self._wrote(current) else current
 
     def publish(self, draft: Version) -> None:
         if not self._wrote(draft.table.current()):
-            draft.publish(batch=self.label)
+            draft.publish(batch=self.label, before_batch=draft.number)
 
     def _wrote(self, version: Version) -> bool:
         return version.notes.get("batch") == self.label

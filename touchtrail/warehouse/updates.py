@@ -133,17 +133,29 @@ def update_journeys(
     return Update(stored.replacing(stale, fresh, ["conversion_id"]), stale, fresh)
 
 
-def apply_delivery(warehouse: Warehouse, delivery: Mapping[Feed, DataFrame], settings: Settings) -> None:
+def apply_delivery(
+    warehouse: Warehouse,
+    delivery: Mapping[Feed, DataFrame],
+    settings: Settings,
+    history: Mapping[Feed, DataFrame] | None = None,
+) -> None:
     """Bring all six tables up to `settings.as_of` with newly delivered rows of the three feeds.
 
     Apart from `as_of`, the settings must be those that the warehouse was built with. What has changed is
     found by comparing with the landing tables, so these are published last: a run that dies before the
     end is put right by applying the same delivery again.
+
+    The tables then equal a full refresh, but for one case. When a row that was restated to an earlier day
+    expires, a full refresh falls back on its older version. Pass the earlier deliveries as `history` to
+    have the update do so too.
     """
 
     def land_feed(feed: Feed) -> Update:
-        stored = warehouse.table(landing_name(feed)).current()
-        return update_landing(stored, delivery[feed], feed, settings.cutoff)
+        stored, rows = warehouse.table(landing_name(feed)).current(), delivery[feed]
+        if history and feed.restated:
+            expiring = key_set(expired(stored, settings.cutoff).select(feed.key))
+            rows = stack(rows, keep_matching(history[feed], expiring))
+        return update_landing(stored, rows, feed, settings.cutoff)
 
     events, impressions, conversions = concurrently(warehouse.spark, land_feed, FEEDS)
     stored = {name: warehouse.table(name).current() for name in (SESSION_TABLE, JOURNEY_TABLE, REPORT_TABLE)}
