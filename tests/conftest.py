@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import awkward_feeds, write_feeds
+from touchtrail.operators import joins, ordered
 from touchtrail.runtime import start_spark
 
 
@@ -17,8 +18,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # A zone that changes to summer time within the test data: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -29,8 +28,10 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def many_chunks(spark: SparkSession) -> Iterator[None]:
-    """Keep small shuffles in several partitions, so that keys span chunks as they do on large data."""
+def many_chunks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Treat small keys as crowded, so that they are salted and cut into chunks as on large data."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_WINDOW", 60)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

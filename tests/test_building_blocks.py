@@ -92,7 +92,7 @@ def test_exact_percentiles_pick_by_place(spark, many_chunks):
 def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, many_chunks):
     facts = frame(spark, ROW, skewed_rows(600, 7)).select("key", "id")
     partners = frame(spark, ROW, skewed_rows(20, 8)).select("key", "value")
-    joined = salted_join(facts, partners, "key", spread_by="id", rows_per_salt=10)
+    joined = salted_join(facts, partners, "key", spread_by="id")
     assert_same(joined, facts.join(partners, "key"))
     placed = records(joined.withColumn("task", F.spark_partition_id()))
     assert len({row["task"] for row in placed if row["key"] == "hot"}) > 4

@@ -8,7 +8,7 @@ import pytest
 from tests.builders import at, frame
 from tests.comparing import records
 from touchtrail.schemas import TEXT, TIME, struct
-from touchtrail.sources.tables import Layout, Table
+from touchtrail.sources.tables import Layout, Table, unused_folders
 
 SCHEMA = struct(id=TEXT, time=TIME)
 
@@ -59,10 +59,19 @@ def test_a_range_of_days_finds_the_weeks_that_overlap_it(spark, tmp_path):
     assert ids(stored.between(date(2024, 5, 6)).rows) == ["c"]
 
 
+def test_compacting_a_draft_spares_its_large_folders(table):
+    large = table.overwrite(rows(table, **{f"row{n}": 0 for n in range(500)}))
+    scattered = large.adding(rows(table, a=0)).adding(rows(table, b=0))
+    compacted = scattered.compacted(most_folders=2)
+    assert (len(compacted.folders), compacted.folders[0]) == (2, large.folders[0])
+    assert ids(compacted.rows) == ids(scattered.rows)
+    assert scattered.compacted(most_folders=3) is scattered
+
+
 def test_compacting_keeps_the_rows_and_lists_what_is_left_over(table):
     table.overwrite(rows(table, a=0, b=1)).adding(rows(table, c=1)).publish()
     table.compact()
     assert (ids(table.read()), len(table.current().folders)) == (["a", "b", "c"], 2)
-    assert table.unused_folders(keep_versions=2) == []
-    unused = [Path(folder) for folder in table.unused_folders(keep_versions=1)]
+    assert unused_folders(table.spark, table.path, keep_versions=2) == []
+    unused = [Path(folder) for folder in unused_folders(table.spark, table.path, keep_versions=1)]
     assert [(folder.name, folder.exists()) for folder in unused] == [("day=2024-05-02", True)] * 2

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,13 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, conversion, conversions_of, event, events_of, impression, impressions_of, write_feeds
-from tests.comparing import by_key, defined, records
+from tests.comparing import FEED_NAMES, assert_same, by_key, defined, records
 from touchtrail.functions.times import WEEK
 from touchtrail.models.audiences import MEASURES
 from touchtrail.models.automation import of_persons, score_visitors
 from touchtrail.models.device_links import compare_cookies, link_devices
 from touchtrail.models.lift import estimate_lift
-from touchtrail.plans import STANDARD, ads, people
+from touchtrail.plans import STANDARD, ads, campaigns, people
 from touchtrail.schemas import WEB_EVENTS
 from touchtrail.warehouse.layers import FeedLayers
 
@@ -47,19 +47,16 @@ def test_propensity_beats_event_count_and_the_base_rate(spark, large_sample_feed
     assert log_loss(scored.converted, scored.score) < log_loss(scored.converted, base_rate)
 
 
-def test_propensity_scores_do_not_depend_on_the_scored_conversions(spark, odd_feeds, tmp_path):
-    events, conversions = (pq.read_table(f"{odd_feeds}/{n}.parquet").to_pylist() for n in ("web_events", "conversions"))
-    earlier = [row for row in conversions if (row["conversion_timestamp"] or datetime.min) < datetime(2024, 4, 29)]
-    settled = {row["conversion_id"] for row in conversions} - {row["conversion_id"] for row in conversions if row not in earlier}
-    known = [row for row in earlier if row["conversion_id"] in settled]
-    scores = [
-        by_key(people.conversion_propensity(spark, write_feeds(tmp_path / name, web_events=events, conversions=rows)), "session_id")
-        for name, rows in {"without": known, "with": [*known, conversion(at(days=3, hours=12), "kiosk")]}.items()
-    ]
-    assert any(row["converted"] for row in scores[1].values())
-    assert {key: row["score"] for key, row in scores[0].items()} == pytest.approx(
-        {key: row["score"] for key, row in scores[1].items()}
+def test_propensity_scores_know_nothing_of_the_future(spark, tmp_path):
+    events = [event(at(days=day), cookie) for cookie in "abcd" for day in (-30, -20, 1)]
+    conversions = [conversion(at(days=-19), "a")]
+    future = {"web_events": [*events, event(at(days=2), "b")], "conversions": [*conversions, conversion(at(days=2), "b")]}
+    blind, informed = (
+        by_key(people.conversion_propensity(spark, write_feeds(tmp_path / name, **feeds)), "session_id")
+        for name, feeds in (("past", {"web_events": events, "conversions": conversions}), ("future", future))
     )
+    assert sum(informed[session]["converted"] for session in blind) == 1
+    assert [informed[session]["score"] for session in blind] == pytest.approx([row["score"] for row in blind.values()])
 
 
 def test_click_prediction_beats_the_rates_of_the_formats(spark, sample_feeds, tmp_path):
@@ -114,25 +111,36 @@ def test_identical_visitors_share_one_cluster(spark, tmp_path):
 
 
 def test_lift_finds_a_real_effect_and_sees_through_targeting(spark):
-    """Mobile visitors convert at 40% and others at 5%. One campaign only follows the former around, and
-    the other adds 20 points to the latter."""
+    # Of 20 mobile visitors 8 convert, and of 20 others 1. The idle campaign only follows the former around;
+    # the effective one wins 4 more in 20 of the latter, which makes 300 among its 1,500 cookies.
     pick = random.Random(5)
     events, impressions, conversions = [], [], []
     for number in range(6000):
         cookie, time = f"c{number}", at(days=-pick.uniform(0, 50))
-        device, campaign, chance = ("mobile", "idle", 0.4) if number % 2 else ("desktop", "effective", 0.05)
+        device, campaign, converting = ("mobile", "idle", 8) if number % 2 else ("desktop", "effective", 1)
         events.append(event(time, cookie, device_type=device))
         if number % 4 < 2:
             impressions.append(impression(time + timedelta(minutes=1), cookie, campaign_id=campaign))
-            chance += 0.2 if campaign == "effective" else 0
-        if pick.random() < chance:
+            converting += 4 if campaign == "effective" else 0
+        if number // 4 % 20 < converting:
             conversions.append(conversion(time + timedelta(hours=5), cookie))
     feeds = events_of(spark, events), impressions_of(spark, impressions), conversions_of(spark, conversions)
     lift = by_key(estimate_lift(*feeds, WEEK, STANDARD), "campaign_id")
-    assert lift["idle"]["converted_cookies"] > lift["effective"]["converted_cookies"]
+    assert lift["idle"]["observed_conversions"] > lift["effective"]["observed_conversions"]
     assert lift["idle"]["incremental_low"] < 0 < lift["idle"]["incremental_high"]
     assert 200 < lift["effective"]["incremental_low"] < 300 < lift["effective"]["incremental_high"] < 400
-    assert lift["effective"]["matched_cookies"] == lift["effective"]["exposed_cookies"] == 1500
+    assert lift["effective"]["incremental_conversions"] == pytest.approx(300)
+    assert lift["effective"]["matched_episodes"] == lift["effective"]["episodes"] == 1500
+
+
+def test_campaigns_share_an_episode_and_claim_its_conversion_once(spark):
+    events = [event(at(), f"c{number}") for number in range(10)]
+    served = {"first": at(minutes=1), "second": at(days=1), "too late": at(days=3)}
+    impressions = [impression(time, "c0", campaign_id=name) for name, time in served.items() for _ in range(2)]
+    conversions = [conversion(at(days=2), "c0")]
+    feeds = events_of(spark, events), impressions_of(spark, impressions), conversions_of(spark, conversions)
+    lift = by_key(estimate_lift(*feeds, WEEK, STANDARD), "campaign_id")
+    assert {name: row["incremental_conversions"] for name, row in lift.items()} == {"first": 0.5, "second": 0.5}
 
 
 def test_device_links_recover_hidden_logins(spark, large_sample_feeds):
@@ -181,6 +189,17 @@ def test_bots_and_shared_devices_are_told_from_people(spark):
     assert set(by_key(of_persons(scores, scores), "visitor_id")) == {"keen", *(f"u{n}" for n in range(8))}
 
 
+def test_the_report_on_human_traffic_equals_one_on_feeds_without_the_others(spark, sample_feeds, tmp_path):
+    scores = records(people.automated_traffic_detection(spark, sample_feeds))
+    flagged = {row["visitor_id"] for row in scores if row["verdict"] != "person"}
+    assert max(scores, key=lambda row: row["events"])["visitor_id"] in flagged
+    assert len(flagged) < len(scores) / 100
+    feeds = {name: pq.read_table(f"{sample_feeds}/{name}.parquet").to_pylist() for name in FEED_NAMES}
+    feeds["web_events"] = [row for row in feeds["web_events"] if (row["user_id"] or row["anonymous_id"]) not in flagged]
+    expected = defined("campaign_roi", write_feeds(tmp_path, **feeds))
+    assert_same(campaigns.campaign_roi_human_traffic(spark, sample_feeds), expected)
+
+
 @pytest.mark.parametrize(
     "plan",
     [

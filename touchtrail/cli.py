@@ -16,7 +16,10 @@ from touchtrail.runtime import start_spark
 from touchtrail.schemas import FEEDS
 from touchtrail.settings import Settings
 from touchtrail.sources.feeds import read_feed
+from touchtrail.sources.files import Folder
+from touchtrail.sources.tables import unused_folders
 from touchtrail.streaming.budgets import BudgetPacing
+from touchtrail.streaming.carts import AbandonedCarts
 from touchtrail.streaming.conversions import ConversionCredit, ConversionExposure
 from touchtrail.streaming.events import CampaignTraffic, EventLanding, LateEvents
 from touchtrail.streaming.sessions import LiveSessions
@@ -33,6 +36,7 @@ STREAMS = {
     "credit": ConversionCredit,
     "exposure": ConversionExposure,
     "budgets": BudgetPacing,
+    "carts": AbandonedCarts,
 }
 
 
@@ -84,9 +88,9 @@ def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace
 def _compact(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Merge the small files that updates leave, and print the folders that are no longer needed."""
     for name in LAYOUTS:
-        table = Warehouse(spark, options.warehouse).table(name)
-        table.compact()
-        for folder in table.unused_folders():
+        Warehouse(spark, options.warehouse).table(name).compact()
+    for name in Folder(spark, options.warehouse).names():
+        for folder in unused_folders(spark, f"{options.warehouse}/{name}"):
             print(folder)
 
 

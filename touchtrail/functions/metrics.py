@@ -55,7 +55,9 @@ def roi_percent(revenue: Column | str, spend: Column | str) -> Column:
 
 def performance_tier(roi: Column | str, settings: Settings) -> Column:
     """The best tier whose cut the return exceeds; an unknown return gets the worst."""
-    earned = [F.when(column(roi) > cut, tier) for cut, tier in zip(settings.roi_cuts, TIERS)]
+    # Without its last digits, a return that lies exactly on a cut stays there in any order of summing.
+    steady = F.round(roi, 9)
+    earned = [F.when(steady > cut, tier) for cut, tier in zip(settings.roi_cuts, TIERS)]
     return F.coalesce(*earned, F.lit(TIERS[-1]))
 
 

@@ -18,6 +18,8 @@ from touchtrail.functions.times import HOUR, MINUTE, time_slot
 from touchtrail.operators.joins import stack
 from touchtrail.operators.sessions import identified
 
+EVENT_INPUTS = ("ip_address", "geo_city", "user_agent")
+
 # For each signal: the value up to which it is ordinary, and the value from which it is conclusive.
 BOT_SIGNALS = {
     "peak_events_per_minute": (20, 60),

@@ -1,22 +1,22 @@
-"""Conversions that a campaign caused, estimated by coarsened exact matching.
+"""Conversions that ads caused, estimated by coarsened exact matching.
 
-A cookie's first impression of a campaign is a *treated* moment. *Control* moments are those at which a
-cookie is more than a horizon away from any ad: each such visit, and one pseudo-random instant a week.
-Moments are matched on what was known just before them, and compared on whether the cookie converted
-within the horizon after.
+An *episode* begins when a cookie is served an ad after a whole horizon without one. *Controls* are moments
+at which a cookie was just as free of ads and got none: its visits, and one pseudo-random instant a week.
+The two are matched on what was known at the time, and compared on whether the cookie converted within the
+horizon. Matching on the time since the last visit matters most: ads are served to people who are already
+shopping, and a plain comparison would take their purchases for the effect of the ad.
 
-Matching on the time since the last visit matters most. Ads are served to people who are already shopping,
-and a plain comparison would take their purchases for the effect of the ad.
+Episodes never overlap, and the campaigns in one share it equally, so no conversion is claimed twice.
+Controls may see ads later, since choosing them by their future would pick those who never come back.
 
-This is an observational estimate. It cannot see intent that leaves no trace in the feeds, and where
-campaigns reach a cookie together each of them claims the excess.
+This is an observational estimate. It cannot see intent that leaves no trace in the feeds.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.metrics import ratio, total
@@ -26,48 +26,59 @@ from touchtrail.operators.ordered import scan
 from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 
-STRATUM = ("recency", "frequency", "customer", "device")
+STRATUM = ["recency", "frequency", "customer", "device"]
 MIN_CONTROLS = 5
 Z_95 = 1.96
 
+# An ad this soon after a visit began was served in that visit, which is then no control.
+_SAME_VISIT = HOUR
+
 
 def estimate_lift(
     events: DataFrame, impressions: DataFrame, conversions: DataFrame, horizon: timedelta, settings: Settings
 ) -> DataFrame:
-    """Per campaign: converting cookies, the number expected without the ad, and the excess with its 95% interval.
+    """Per campaign: its conversions, those expected without ads, and the excess with a 95% interval.
 
-    Exposed cookies for which there are too few similar controls are counted but left unmatched. Exposures
-    in the last `horizon` of the period cannot be followed up yet. Events may hold copies.
+    Episodes for which there are too few similar controls are counted but left unmatched, and those of the
+    last `horizon` cannot be followed up yet. Events may hold copies.
     """
-    moments = materialize(_describe_moments(events, impressions, conversions, horizon, settings))
-    converted = F.col("converted").cast("int")
+    ads = materialize(_on_timeline(impressions, "impression_timestamp", "device_type", "campaign_id"))
+    visits = (
+        _on_timeline(events, "event_timestamp", "device_type")
+        .groupBy("cookie", time_slot("at", HOUR).alias("hour"))
+        .agg(F.min("at").alias("at"), F.max("device_type").alias("device_type"))
+        .drop("hour")
+    )
+    sales = _on_timeline(conversions, "conversion_timestamp")
+    moments = materialize(_describe_moments(materialize(visits), _ad_runs(ads, horizon), sales, horizon, settings))
+
     # Each cookie has one vote per stratum, so that a busy one cannot set the baseline by itself.
     controls = (
-        moments.where(F.col("campaign_id").isNull())
+        moments.where(~F.col("episode"))
         .groupBy(*STRATUM, "cookie")
-        .agg(F.avg(converted).alias("rate"))
-        .groupBy(*STRATUM)
+        .agg(F.avg("converted").alias("rate"))
+        .groupBy(STRATUM)
         .agg(F.count("*").alias("controls"), F.avg("rate").alias("base_rate"))
         .where(F.col("controls") >= MIN_CONTROLS)
     )
     treated = (
-        moments.where(F.col("campaign_id").isNotNull())
+        _share_among_campaigns(moments.where("episode"), ads)
         .groupBy("campaign_id", *STRATUM)
-        .agg(F.count("*").alias("exposed"), F.sum(converted).alias("converters"))
+        .agg(F.sum("share").alias("exposed"), F.sum(F.col("share") * F.col("converted")).alias("observed"))
     )
     exposed, matched = F.col("exposed"), F.col("controls").isNotNull()
     variance = exposed**2 * (
-        _rate_variance(F.col("converters"), exposed)
+        _rate_variance(F.col("observed"), exposed)
         + _rate_variance(F.col("base_rate") * F.col("controls"), F.col("controls"))
     )
-    excess = F.col("converted_cookies") - F.col("expected_conversions")
+    excess = F.col("observed_conversions") - F.col("expected_conversions")
     return (
-        treated.join(controls, list(STRATUM), "left")
+        treated.join(controls, STRATUM, "left")
         .groupBy("campaign_id")
         .agg(
-            F.sum(exposed).alias("exposed_cookies"),
-            total(F.when(matched, exposed)).alias("matched_cookies"),
-            total(F.when(matched, F.col("converters"))).alias("converted_cookies"),
+            F.sum(exposed).alias("episodes"),
+            total(F.when(matched, exposed)).alias("matched_episodes"),
+            total(F.when(matched, F.col("observed"))).alias("observed_conversions"),
             total(exposed * F.col("base_rate")).alias("expected_conversions"),
             (Z_95 * F.sqrt(total(variance))).alias("margin"),
         )
@@ -83,54 +94,65 @@ def estimate_lift(
     )
 
 
-def _describe_moments(
-    events: DataFrame, impressions: DataFrame, conversions: DataFrame, horizon: timedelta, settings: Settings
-) -> DataFrame:
-    """Treated moments, which have a `campaign_id`, and control moments, with stratum and outcome."""
+def _on_timeline(rows: DataFrame, time: str, *columns: str) -> DataFrame:
+    timed = rows.select(F.col("anonymous_id").alias("cookie"), F.col(time).alias("at"), *columns)
+    return timed.dropna(subset="cookie")
 
-    def on_timeline(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-        timed = rows.select(F.col("anonymous_id").alias("cookie"), F.col(time).alias("at"), *columns)
-        return timed.dropna(subset="cookie")
 
-    visits = materialize(
-        on_timeline(events, "event_timestamp", "device_type")
-        .groupBy("cookie", time_slot("at", HOUR).alias("hour"))
-        .agg(F.min("at").alias("at"), F.max("device_type").alias("device_type"))
-        .drop("hour")
+def _ad_runs(ads: DataFrame, horizon: timedelta) -> DataFrame:
+    """Each cookie's first and last ad per horizon-wide slot, and whether that first one begins an episode."""
+    previous_ad = F.lag("last_ad").over(Window.partitionBy("cookie").orderBy("at"))
+    return materialize(
+        ads.groupBy("cookie", time_slot("at", horizon).alias("slot"))
+        .agg(F.min(F.struct("at", "device_type")).alias("first"), F.max("at").alias("last_ad"))
+        .select("cookie", "first.*", "last_ad")
+        .withColumn("episode", _older_than(previous_ad, horizon))
     )
-    ads = materialize(on_timeline(impressions, "impression_timestamp", "device_type", "campaign_id"))
+
+
+def _describe_moments(
+    visits: DataFrame, runs: DataFrame, sales: DataFrame, horizon: timedelta, settings: Settings
+) -> DataFrame:
+    """Episodes and controls, with their stratum, their outcome, and the end of their follow-up."""
     history = stack(
         visits.withColumns({"visit": F.col("at"), "one": F.lit(1)}),
-        ads.drop("campaign_id").withColumn("ad", F.col("at")),
-        on_timeline(conversions, "conversion_timestamp").withColumn("conversion", F.col("at")),
+        runs.drop("episode").withColumn("ad", F.col("at")),
+        sales.withColumn("sale", F.col("at")),
     )
-    probes = stack(
-        ads.groupBy("cookie", "campaign_id").agg(F.min("at").alias("at")),
-        visits.select("cookie", "at"),
-        _weekly_instants(stack(visits, ads), settings),
-    ).where(F.col("at") <= shifted(moment(settings.next_day), -horizon))
-
+    candidates = stack(visits.select("cookie", "at"), _weekly_instants(stack(visits, runs), settings))
+    probes = stack(runs.where("episode").select("cookie", "at", "episode"), candidates.withColumn("episode", F.lit(False)))
     described = scan(
-        stack(history.withColumn("probe", F.lit(False)), probes.withColumn("probe", F.lit(True))),
+        stack(history, probes.where(F.col("at") <= shifted(moment(settings.next_day), -horizon))),
         ["cookie"],
-        ["at", "probe", "device_type"],
+        # History has a null `episode`, so at any instant it comes before the probes.
+        ["at", "episode", "device_type"],
         totals={"visits": "one"},
-        previous={"last_visit": "visit", "last_ad": "ad", "last_conversion": "conversion", "device": "device_type"},
-        following={"next_ad": "ad", "next_conversion": "conversion"},
+        previous={"last_visit": "visit", "last_ad": "last_ad", "last_sale": "sale", "device": "device_type"},
+        following={"next_ad": "ad", "next_sale": "sale"},
     )
-
-    def none_within(neighbour: str, period: timedelta) -> Column:
-        return ~F.col(neighbour).between(shifted("at", -period), shifted("at", period)).eqNullSafe(True)
-
-    ad_free = none_within("last_ad", horizon) & none_within("next_ad", horizon)
-    return described.where(F.col("probe") & (F.col("campaign_id").isNotNull() | ad_free)).select(
+    ad_follows = (F.col("next_ad") <= shifted("at", _SAME_VISIT)).eqNullSafe(True)
+    is_control = ~F.col("episode") & _older_than(F.col("last_ad"), horizon) & ~ad_follows
+    return described.where(F.col("episode") | is_control).select(
         "cookie",
-        "campaign_id",
-        sum(none_within("last_visit", period).cast("int") for period in (HOUR, DAY, WEEK)).alias("recency"),
+        "episode",
+        F.col("at").alias("since"),
+        F.least("next_sale", shifted("at", horizon)).alias("until"),
+        (F.col("next_sale") <= shifted("at", horizon)).eqNullSafe(True).cast("int").alias("converted"),
+        sum(_older_than(F.col("last_visit"), age).cast("int") for age in (HOUR, DAY, WEEK)).alias("recency"),
         F.least(F.ceil(F.log2(F.col("visits") + 1)), F.lit(3)).alias("frequency"),
-        F.col("last_conversion").isNotNull().alias("customer"),
+        F.col("last_sale").isNotNull().alias("customer"),
         F.coalesce("device", F.lit("")).alias("device"),
-        (~none_within("next_conversion", horizon)).alias("converted"),
+    )
+
+
+def _share_among_campaigns(episodes: DataFrame, ads: DataFrame) -> DataFrame:
+    """One row per episode and campaign seen before its follow-up ended. A cookie has few episodes."""
+    return (
+        episodes.join(ads, "cookie")
+        .where(F.col("at").between(F.col("since"), F.col("until")))
+        .select(*episodes.columns, "campaign_id")
+        .distinct()
+        .withColumn("share", 1 / F.count("*").over(Window.partitionBy("cookie", "since")))
     )
 
 
@@ -146,6 +168,11 @@ def _weekly_instants(sightings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _older_than(time: Column, age: timedelta) -> Column:
+    """Whether `time` lies more than `age` before the row's own, or is unknown."""
+    return ~(time >= shifted("at", -age)).eqNullSafe(True)
+
+
 def _rate_variance(successes: Column, trials: Column) -> Column:
     """The variance of an observed rate, smoothed so that a rate of 0 or 1 does not pass for certain."""
     rate = (successes + 0.5) / (trials + 1)

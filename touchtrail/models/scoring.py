@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from touchtrail.functions.times import MINUTE, WEEK, shifted, time_slot
 from touchtrail.operators.journeys import match_touchpoints, with_journey_totals
 from touchtrail.operators.sessions import Measure, cut_sessions, identified
-from touchtrail.operators.site import FORM_SUBMIT
+from touchtrail.operators.site import ADD_TO_CART, FORM_SUBMIT
 from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 
 # Event types that show an intent to buy.
-INTENT_EVENTS = ("add_to_cart", FORM_SUBMIT)
+INTENT_EVENTS = (ADD_TO_CART, FORM_SUBMIT)
 
 # Visits this recent tell how keen a visitor is; a count over all history would drift with the window.
 RECENT_VISITS = 2 * WEEK
@@ -45,10 +45,11 @@ class Scorer:
 
         With nothing to learn from, every row gets even odds.
         """
-        size = examples.count()
+        label = F.col(self.label).cast("double").alias("label")
+        labelled = materialize(self._hashed(examples).select("features", label))
+        size = labelled.count()
         if size == 0:
             return rows.withColumn("score", F.lit(0.5))
-        labelled = self._hashed(examples).select("features", F.col(self.label).cast("double").alias("label"))
         regression = LogisticRegression(
             family="binomial", regParam=PRIOR_PRECISION / size, standardization=False, maxIter=100, tol=1e-4
         )

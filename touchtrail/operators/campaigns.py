@@ -18,6 +18,7 @@ from touchtrail.functions.metrics import (
 from touchtrail.functions.text import empty_as_null, is_filled
 from touchtrail.functions.times import day_of
 from touchtrail.operators.joins import stack
+from touchtrail.operators.sessions import FIRST_TOUCH
 from touchtrail.schemas import CAMPAIGN_REPORT
 from touchtrail.settings import Settings
 
@@ -28,6 +29,9 @@ REPORT_KEY = {
     "touchpoint_medium": "medium",
 }
 
+# The session columns that the report is built from, besides ids and times.
+REPORT_INPUTS = (*FIRST_TOUCH, "session_duration_seconds", "engagement_level")
+
 TREND_DAYS = 7
 
 

@@ -41,15 +41,13 @@ def summarize_exposure(claims: DataFrame, sightings: DataFrame, period: timedelt
     span_slots = spans.withColumn("slot", F.explode(F.sequence(time_slot("since", period), time_slot("until", period))))
     in_reach = key_set(span_slots.select("viewer", "slot"))
     seen = materialize(keep_matching(sightings.select("*", slot), in_reach).distinct())
-    placed = (
-        seen.drop("campaign_id")
-        .distinct()
-        .withColumn("moved", F.count("*").over(Window.partitionBy("impression_id")) > 1)
-    )
+    placements = seen.drop("campaign_id").distinct()
+    moved_ids = placements.groupBy("impression_id").agg((F.count("*") > 1).alias("moved")).where("moved")
+    placed = placements.join(key_set(moved_ids), "impression_id", "left")
     timeline = placed.select(
         "viewer",
         F.col("impression_timestamp").alias("at"),
-        (~F.col("moved")).cast("int").alias("weight"),
+        F.col("moved").isNull().cast("int").alias("weight"),
         F.struct("impression_timestamp", "impression_id").alias("point"),
     )
     moved = (
@@ -80,13 +78,13 @@ def summarize_exposure(claims: DataFrame, sightings: DataFrame, period: timedelt
 
 def _disjoint_spans(claims: DataFrame, period: timedelta) -> DataFrame:
     """The periods before a conversion's claims, per viewer, with those that overlap fused into one."""
-    in_order = Window.partitionBy("conversion_id", "viewer").orderBy("conversion_timestamp")
-    since = shifted("conversion_timestamp", -period)
+    in_order = Window.partitionBy("conversion_id", "viewer").orderBy("until")
     return (
-        claims.distinct()
-        .withColumn("apart", since > F.lag("conversion_timestamp").over(in_order))
+        claims.groupBy("conversion_id", "viewer", time_slot("conversion_timestamp", period))
+        .agg(shifted(F.min("conversion_timestamp"), -period).alias("since"), F.max("conversion_timestamp").alias("until"))
+        .withColumn("apart", F.col("since") > F.lag("until").over(in_order))
         .withColumn("span", F.count_if("apart").over(in_order))
         .groupBy("conversion_id", "viewer", "span")
-        .agg(F.min(since).alias("since"), F.max("conversion_timestamp").alias("until"))
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
         .drop("span")
     )

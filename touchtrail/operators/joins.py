@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.runtime import materialize
 
 MAX_BROADCAST_KEYS = 1_000_000
-MAX_SALTED_KEYS = 10_000
+MAX_CROWDED_KEYS = 10_000
 MAX_SALTS = 4_096
 ROWS_PER_SALT = 250
 
@@ -31,14 +31,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def broadcast_if_small(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Count a stored frame of ids. If it is small it is broadcast, which spares the other side a shuffle."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def key_set(keys: DataFrame, most_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Store and count the distinct rows of a frame of ids, for use with `keep_matching`.
+    """The distinct rows of a frame of ids, made ready for `keep_matching`.
 
-    A small set is broadcast, which spares the large side its shuffle. A large one is shuffled afresh, and
-    that lets adaptive execution split crowded keys, which it cannot do against the output of an aggregate.
+    They are stored even if they are too many to broadcast: adaptive execution splits crowded keys only in
+    a join of two fresh shuffles, not against the output of an aggregate.
     """
-    keys = materialize(keys.distinct())
-    return F.broadcast(keys) if keys.count() <= most_broadcast else keys
+    return broadcast_if_small(materialize(keys.distinct()), most_broadcast)
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -46,27 +50,32 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return null_safe_join(rows, keys, keys.columns, "left_semi")
 
 
-def salted_join(
-    facts: DataFrame, partners: DataFrame, key: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def crowded_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
+    """The keys with more than so many rows, with their `_rows`, ready to broadcast; None if there are none.
+
+    Only the MAX_CROWDED_KEYS largest are returned, which bounds the broadcast. Any other key holds less
+    than 1/MAX_CROWDED_KEYS of the rows, and callers process it whole in the ordinary way.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > more_than)
+    largest = sizes.orderBy(F.desc("_rows")).limit(MAX_CROWDED_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema)) if largest.num_rows else None
+
+
+def salted_join(facts: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join for keys with any number of `facts` and a limited number of `partners`.
 
     Adaptive execution sees skew in the bytes that enter a join, not in the rows that it multiplies them
     into. So the facts of each crowded key are spread over salts by their `spread_by` column, and its
-    partners are copied to every salt. Only the most crowded keys are salted, which bounds the broadcast;
-    each of the others holds less than 1/MAX_SALTED_KEYS of the facts and is joined as it is.
+    partners are copied to every salt.
     """
-    crowded = F.broadcast(
-        facts.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_SALTED_KEYS)
-        .select(key, F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    facts = facts.join(crowded, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    partners = partners.join(crowded, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return facts.drop("_salts").join(partners.drop("_salts").hint("merge"), [key, "_salt"]).drop("_salt")
+    crowded = crowded_keys(facts, [key], ROWS_PER_SALT)
+    if crowded is None:
+        return facts.join(partners, key)
+    salts = F.least(F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(1)), F.lit(MAX_SALTS))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(crowded, key, "left").withColumn("_salt", salt).drop("_rows")
+
+    spread = salted(facts, F.pmod(F.xxhash64(spread_by), salts))
+    copied = salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")

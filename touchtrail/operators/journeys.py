@@ -21,9 +21,6 @@ CONVERSION_FACTS = ("conversion_id", "conversion_timestamp", "conversion_value")
 # A session stands in a journey under its first touch.
 TOUCHPOINT_NAMES = {name: name.replace("first_touch", "touchpoint") for name in FIRST_TOUCH}
 
-# The session columns that the journey table is built from, besides ids and times.
-JOURNEY_INPUTS = (*FIRST_TOUCH, "device_type", "engagement_level")
-
 
 def claimed_visitors(conversions: DataFrame) -> DataFrame:
     """One row per conversion and distinct id it carries, with that id as `visitor_id`.

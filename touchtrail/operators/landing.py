@@ -8,6 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from touchtrail.functions.times import moment
 from touchtrail.schemas import Feed
@@ -48,28 +49,29 @@ def land(rows: DataFrame, feed: Feed, cutoff: date) -> DataFrame:
 def audit_constraints(rows: DataFrame, feed: Feed, cutoff: date) -> DataFrame:
     """Count the raw rows that break each rule of the landing table, in one pass over the feed.
 
-    Only the key, a digest of the row and one flag per rule are shuffled, not the rows themselves.
+    Rows are not shuffled, only counters and a 64-bit digest per key. Digests are compared within a key
+    alone, so the chance of overlooking a conflict is 2^-64 each, however large the feed.
     """
     row_rules = {
         **{("missing", name): F.col(name).isNull() for name in feed.required},
         ("expired", feed.time): F.col(feed.time) < moment(cutoff),
         **{("too_long", name): F.length(name) > width for name, width in feed.widths.items()},
     }
-    broken = sum(F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(row_rules.values()))
-    microseconds = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*feed.schema.names), microseconds), 256))
-    copies = rows.groupBy(feed.key, broken.alias("broken")).agg(
-        F.count("*").alias("rows"), F.min(digest).alias("lowest"), F.max(digest).alias("highest")
-    )
-    counts = [
-        F.sum(F.col("rows") * F.getbit("broken", F.lit(bit))).alias(f"rule_{bit}")
-        for bit in range(len(row_rules))
-    ]
-    keys = copies.groupBy(feed.key).agg(
-        F.sum("rows").alias("rows"), (F.min("lowest") != F.max("highest")).alias("conflicting"), *counts
+    # The hash passes over nulls, so where they stand is hashed too; as JSON, lists show theirs.
+    cells = [F.to_json(c.name) if isinstance(c.dataType, ArrayType) else F.col(c.name) for c in feed.schema]
+    digest = F.xxhash64(*cells, *[cell.isNull() for cell in cells])
+    flags = {f"rule_{number}": test for number, test in enumerate(row_rules.values())}
+    keys = (
+        rows.withColumns({"digest": digest, **flags})
+        .groupBy(feed.key)
+        .agg(
+            F.count("*").alias("rows"),
+            (F.min("digest") != F.max("digest")).alias("conflicting"),
+            *[F.count_if(flag).alias(flag) for flag in flags],
+        )
     )
     violations = {
-        **{rule: F.sum(f"rule_{bit}") for bit, rule in enumerate(row_rules)},
+        **{rule: F.sum(flag) for rule, flag in zip(row_rules, flags)},
         ("repeated_key", feed.key): F.sum("rows") - F.count("*"),
         ("conflicting_key", feed.key): F.count_if("conflicting"),
     }

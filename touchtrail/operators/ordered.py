@@ -1,22 +1,26 @@
 """Running totals, neighbours and as-of joins over keys of any size.
 
 A window function sends all rows of a key to one task, and a range join pairs them all with each other.
-Neither survives a cookie that holds a third of the data. Here the rows are cut into chunks of equal size
-by key and order, windows run inside a chunk, and one summary row per chunk carries the rest across.
+Neither survives a cookie that holds a third of the data. Here the rows of crowded keys are cut into chunks
+of equal size along their order, windows run inside a chunk, and one summary row per chunk carries the rest
+across. This holds even if all of a key's rows share one timestamp.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchtrail.functions.metrics import or_zero
-from touchtrail.operators.joins import null_safe_join, stack
+from touchtrail.operators.joins import crowded_keys, null_safe_join, stack
 from touchtrail.runtime import materialize
 
+MAX_ROWS_PER_WINDOW = 20_000
+
 _CHUNK = "_chunk"
 
 
@@ -38,36 +42,18 @@ def scan(
         previous: The last non-null value before the row.
         following: The first non-null value after the row.
     """
-    totals, previous, following = totals or {}, previous or {}, following or {}
-    # Range bounds come from a sample, so they are fixed in storage before two branches rely on them.
-    chunked = materialize(rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id()))
-    chunk = [*keys, _CHUNK]
-
-    summaries, carried, results = [], {}, {}
-    for name, source in totals.items():
-        carry = f"_carried_{name}"
-        summaries.append(F.sum(source).alias(carry))
-        carried[carry] = F.sum(carry).over(_before(keys, [_CHUNK]))
-        so_far = _before(chunk, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        results[name] = or_zero(F.sum(source).over(so_far)) + or_zero(carry)
-    for neighbours, outermost, side in ((previous, F.max_by, _before), (following, F.min_by, _after)):
-        for name, source in neighbours.items():
-            carry = f"_carried_{name}"
-            place = F.when(F.col(source).isNotNull(), F.struct(*order))
-            summaries.append(outermost(source, place).alias(carry))
-            carried[carry] = _nearest(carry, side(keys, [_CHUNK]))
-            results[name] = F.coalesce(_nearest(source, side(chunk, order)), carry)
-
-    # Only the first and the last key of a chunk can reach into another: at most two rows per chunk.
-    carries = (
-        chunked.groupBy(*chunk)
-        .agg(*summaries)
-        .withColumns({**carried, "_chunks": F.count("*").over(Window.partitionBy(*keys))})
-        .where(F.col("_chunks") > 1)
-        .drop("_chunks")
-    )
-    joined = null_safe_join(chunked, F.broadcast(carries), chunk, "left")
-    return joined.withColumns(results).drop(_CHUNK, *carried)
+    outputs = [
+        *[_Total(name, source) for name, source in (totals or {}).items()],
+        *[_Neighbour(name, source, later=False) for name, source in (previous or {}).items()],
+        *[_Neighbour(name, source, later=True) for name, source in (following or {}).items()],
+    ]
+    in_one_window = {output.name: output.within(keys, order) for output in outputs}
+    rows = materialize(rows)
+    crowded = crowded_keys(rows, keys, MAX_ROWS_PER_WINDOW)
+    if crowded is None:
+        return rows.withColumns(in_one_window)
+    ordinary, large = (null_safe_join(rows, crowded, keys, how) for how in ("left_anti", "left_semi"))
+    return ordinary.withColumns(in_one_window).unionByName(_scan_in_chunks(large, keys, order, outputs))
 
 
 def asof_join(
@@ -151,14 +137,62 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     return null_safe_join(ranked, sizes, keys).groupBy(*keys).agg(*picks)
 
 
-def _before(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+@dataclass(frozen=True)
+class _Total:
+    name: str
+    source: str
+
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        return or_zero(F.sum(self.source).over(_so_far(keys, order, Window.currentRow)))
+
+    def summary(self, order: Sequence[str]) -> Column:
+        return F.sum(self.source)
+
+    def carried(self, summary: str, keys: Sequence[str]) -> Column:
+        return F.sum(summary).over(_so_far(keys, [_CHUNK], -1))
+
+    def completed(self, within: Column, carried: str) -> Column:
+        return within + or_zero(carried)
 
 
-def _after(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    """Later rows, walked from the end: Spark evaluates a frame that is open to the right in square time."""
-    return _before(keys, [F.desc(name) for name in order])
+@dataclass(frozen=True)
+class _Neighbour:
+    name: str
+    source: str
+    later: bool
+
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        # Later rows are walked from the end: Spark takes square time over a frame that is open to the right.
+        towards_row = [F.desc(name) for name in order] if self.later else order
+        return F.last(self.source, ignorenulls=True).over(_so_far(keys, towards_row, -1))
+
+    def summary(self, order: Sequence[str]) -> Column:
+        outermost = F.min_by if self.later else F.max_by
+        return outermost(self.source, F.when(F.col(self.source).isNotNull(), F.struct(*order)))
+
+    def carried(self, summary: str, keys: Sequence[str]) -> Column:
+        return _Neighbour(self.name, summary, self.later).within(keys, [_CHUNK])
+
+    def completed(self, within: Column, carried: str) -> Column:
+        return F.coalesce(within, carried)
+
+
+def _scan_in_chunks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Sequence[_Total | _Neighbour]
+) -> DataFrame:
+    # Range bounds come from a sample, so they are fixed in storage before two branches rely on them.
+    chunked = materialize(rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id()))
+    chunk = [*keys, _CHUNK]
+    carrying = {f"_carried_{output.name}": output for output in outputs}
+    # Chunks are consecutive, so this has fewer rows than there are chunks and crowded keys together.
+    carries = (
+        chunked.groupBy(chunk)
+        .agg(*[output.summary(order).alias(carry) for carry, output in carrying.items()])
+        .withColumns({carry: output.carried(carry, keys) for carry, output in carrying.items()})
+    )
+    results = {output.name: output.completed(output.within(chunk, order), carry) for carry, output in carrying.items()}
+    return null_safe_join(chunked, F.broadcast(carries), chunk).withColumns(results).drop(_CHUNK, *carrying)
 
 
-def _nearest(source: str, side: WindowSpec) -> Column:
-    return F.last(source, ignorenulls=True).over(side)
+def _so_far(keys: Sequence[str], order: Sequence[str | Column], last_row: int) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)

@@ -23,6 +23,7 @@ from touchtrail.operators.campaigns import REPORT_KEY
 from touchtrail.operators.joins import stack
 from touchtrail.operators.journeys import credit_touchpoints, served_in_sessions, with_journey_totals
 from touchtrail.operators.sessions import SESSION_SPAN
+from touchtrail.runtime import materialize
 from touchtrail.schemas import COUNT, VALUE_TOTAL
 from touchtrail.settings import Settings
 
@@ -33,13 +34,15 @@ def compare_models(journeys: DataFrame, settings: Settings) -> DataFrame:
     Denominators are summed as decimals: refunds can cancel sales exactly, which floats would miss.
     """
     value = F.col("conversion_value")
-    groups = journeys.groupBy(
-        F.col("touchpoint_source").alias("source"), F.col("touchpoint_medium").alias("medium")
-    ).agg(
-        *revenue_totals(),
-        *[F.sum(model.share).alias(model.share) for model in MODELS],
-        total(F.when(closes_journey(), value)).alias("closed"),
-        total(F.when(closes_journey() & _lacks_middle(), value)).alias("closed_in_two"),
+    groups = materialize(
+        journeys.withColumnsRenamed(REPORT_KEY)
+        .groupBy("source", "medium")
+        .agg(
+            *revenue_totals(),
+            *[F.sum(model.share).alias(model.share) for model in MODELS],
+            total(F.when(closes_journey(), value)).alias("closed"),
+            total(F.when(closes_journey() & _lacks_middle(), value)).alias("closed_in_two"),
+        )
     )
     middle_weight = Decimal(str(settings.position_weights[1]))
     overall = groups.agg(

@@ -154,15 +154,19 @@ def locate(
     few sessions to check instead of all. The null visitor matches itself; leave its sessions out where
     it should not. `grace` prolongs every session and must not exceed the inactivity gap.
     """
-    until = shifted("session_end", grace)
-    hours = F.sequence(time_slot("session_start", HOUR), time_slot(until, HOUR))
-    by_hour = sessions.withColumnRenamed("visitor_id", "_visitor").withColumn("_hour", F.explode(hours))
+    hours = F.sequence(time_slot("session_start", HOUR), time_slot("_until", HOUR))
+    by_hour = (
+        sessions.withColumnRenamed("visitor_id", "_visitor")
+        .withColumn("_until", shifted("session_end", grace))
+        .withColumn("_session_hour", F.explode(hours))
+    )
     under_way = (
-        F.col("visitor_id").eqNullSafe(F.col("_visitor"))
-        & (time_slot(time, HOUR) == F.col("_hour"))
-        & F.col(time).between(F.col("session_start"), until)
+        (F.col("_hour") == F.col("_session_hour"))
+        & F.col("visitor_id").eqNullSafe(F.col("_visitor"))
+        & F.col(time).between(F.col("session_start"), F.col("_until"))
     )
-    return rows.join(by_hour, under_way, how).drop("_visitor", "_hour")
+    located = rows.withColumn("_hour", time_slot(time, HOUR)).join(by_hour, under_way, how)
+    return located.drop("_visitor", "_until", "_hour", "_session_hour")
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -184,10 +188,14 @@ def with_page_counts(sessions: DataFrame, pages: DataFrame) -> DataFrame:
     return counted.withColumn("unique_pages_viewed", or_zero("unique_pages_viewed"))
 
 
-def build_sessions(events: DataFrame, settings: Settings) -> DataFrame:
-    """The session table, from landed events."""
-    sessions = materialize(cut_sessions(events, settings, SESSIONS.names))
-    pages = session_pages(with_visitor(events, settings), sessions)
+def build_sessions(events: DataFrame, settings: Settings, with_copies: DataFrame | None = None) -> DataFrame:
+    """The session table, from landed events.
+
+    Events are read a second time to count pages. Copies do no harm there, so if landing is not stored yet,
+    pass the same events `with_copies` and they are not removed twice.
+    """
+    sessions = materialize(cut_sessions(events, settings, TOUCH_COLUMNS).drop(*_ENDS))
+    pages = session_pages(with_visitor(events if with_copies is None else with_copies, settings), sessions)
     return with_page_counts(sessions, pages).select(SESSIONS.names)
 
 

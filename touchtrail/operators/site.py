@@ -25,9 +25,10 @@ from touchtrail.operators.sessions import (
 from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 
-# The event types of the funnel's stages, in order.
+# The event types that reports single out.
 PAGE_VIEW = "page_view"
 CLICK = "click"
+ADD_TO_CART = "add_to_cart"
 FORM_SUBMIT = "form_submit"
 
 AUDITED_TAGS = ("utm_source", "utm_medium", "utm_campaign")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchtrail.models import automation
 from touchtrail.operators import campaigns, revenue, sketches
 from touchtrail.operators.sessions import FIRST_TOUCH
 from touchtrail.plans import STANDARD
+from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 from touchtrail.warehouse.layers import open_layers
 
@@ -30,6 +32,14 @@ def campaign_roi_billed_spend(spark: SparkSession, folder: str, settings: Settin
     return campaigns.billed_returns(journeys, layers.impressions(), layers.campaigns())
 
 
+def campaign_roi_human_traffic(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+    """The campaign report without the sessions, and so without the ad costs, of bots and shared devices."""
+    layers = open_layers(spark, folder, settings)
+    scores = automation.score_visitors(layers.events(*automation.EVENT_INPUTS), layers.impressions())
+    sessions = materialize(automation.of_persons(layers.sessions(*campaigns.REPORT_INPUTS), scores))
+    return campaigns.present_report(campaigns.build_report(layers.priced_journeys(sessions), sessions, settings))
+
+
 def campaign_daily_trend(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Each campaign's traffic, spend and revenue day by day, with its return over seven days."""
     layers = open_layers(spark, folder, settings)

@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchtrail.operators.campaigns import present_report
+from touchtrail.operators.campaigns import build_report, present_report
 from touchtrail.operators.joins import stack
+from touchtrail.operators.journeys import build_journeys
 from touchtrail.operators.landing import audit_constraints
 from touchtrail.plans import STANDARD
 from touchtrail.runtime import new_folder
@@ -15,6 +16,7 @@ from touchtrail.schemas import AD_IMPRESSIONS, FEEDS, WEB_EVENTS, Feed
 from touchtrail.settings import Settings
 from touchtrail.sources.feeds import read_feed, read_lines
 from touchtrail.sources.lines import IngestTables, parse_ad_export_lines, parse_collector_lines
+from touchtrail.warehouse.layers import Layers, open_layers
 from touchtrail.warehouse.refresh import Refresh
 from touchtrail.warehouse.store import (
     CONVERSION_TABLE,
@@ -51,22 +53,25 @@ def landing_conversions(
 def processed_sessions(
     spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
 ) -> DataFrame:
-    """Land the events and store their sessions, with first touch, last touch and engagement."""
-    return _built(SESSION_TABLE, spark, folder, settings, target).read(SESSION_TABLE)
+    """Store the sessions of the landed events, with first touch, last touch and engagement."""
+    return _store_sessions(open_layers(spark, folder, settings), _warehouse(spark, target))
 
 
 def customer_journeys(
     spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
 ) -> DataFrame:
     """Store the sessions that precede each conversion, with their ad cost and credit under five models."""
-    return _built(JOURNEY_TABLE, spark, folder, settings, target).read(JOURNEY_TABLE)
+    return _store_journeys(open_layers(spark, folder, settings), _warehouse(spark, target))
 
 
 def campaign_roi(
     spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
 ) -> DataFrame:
-    """Build every layer and show the campaign report: traffic, spend, revenue, return and tier."""
-    return present_report(_built(REPORT_TABLE, spark, folder, settings, target).read(REPORT_TABLE))
+    """Store sessions, journeys and the campaign report, and show it: traffic, spend, revenue, return, tier."""
+    warehouse = _warehouse(spark, target)
+    journeys = _store_journeys(open_layers(spark, folder, settings), warehouse)
+    report = build_report(journeys, warehouse.read(SESSION_TABLE), settings)
+    return present_report(warehouse.table(REPORT_TABLE).overwrite(report).rows)
 
 
 def warehouse_full_refresh(
@@ -105,12 +110,26 @@ def ad_export_csv_ingest(spark: SparkSession, folder: str, target: str | None =
     return _ingest(spark, folder, "ad_export_lines", parse_ad_export_lines, AD_IMPRESSIONS, target)
 
 
+def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
+    return Warehouse(spark, target or new_folder(spark, "warehouse"))
+
+
 def _built(table: str, spark: SparkSession, folder: str, settings: Settings, target: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"))
+    warehouse = _warehouse(spark, target)
     Refresh(warehouse, folder, settings).run([table])
     return warehouse
 
 
+def _store_sessions(layers: Layers, warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(SESSION_TABLE).overwrite(layers.full_sessions()).rows
+
+
+def _store_journeys(layers: Layers, warehouse: Warehouse) -> DataFrame:
+    sessions = _store_sessions(layers, warehouse)
+    journeys = build_journeys(layers.conversions(), sessions, layers.impressions(), layers.settings)
+    return warehouse.table(JOURNEY_TABLE).overwrite(journeys).rows
+
+
 def _ingest(
     spark: SparkSession,
     folder: str,

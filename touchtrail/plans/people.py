@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.times import WEEK, moment
 from touchtrail.models.audiences import cluster_visitors
-from touchtrail.models.automation import score_visitors
+from touchtrail.models.automation import EVENT_INPUTS, score_visitors
 from touchtrail.models.device_links import link_devices
 from touchtrail.models.scoring import PROPENSITY, session_examples
 from touchtrail.operators import visitors
@@ -94,4 +94,4 @@ def probabilistic_device_links(spark: SparkSession, folder: str, settings: Setti
 def automated_traffic_detection(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Every visitor scored for acting like a bot or a shared device, with the signals and ad cost behind it."""
     layers = open_layers(spark, folder, settings)
-    return score_visitors(layers.events("ip_address", "geo_city", "user_agent"), layers.impressions())
+    return score_visitors(layers.events(*EVENT_INPUTS), layers.impressions())

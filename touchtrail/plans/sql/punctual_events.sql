@@ -1,0 +1,5 @@
+-- Landed events of known visitors that arrived within one session gap of happening.
+SELECT *
+FROM {{landing_web_events}}
+WHERE loaded_at BETWEEN event_timestamp AND event_timestamp + to_minutes($gap_minutes)
+  AND ifnull(user_id, anonymous_id) IS NOT NULL

@@ -1,0 +1,13 @@
+-- Sessions of punctual events that end on an unsubmitted cart, once no punctual event can extend them.
+WITH visits AS (
+    SELECT visitor_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+           first(utm_campaign ORDER BY place) AS first_touch_campaign,
+           max(event_timestamp) FILTER (event_type = 'add_to_cart') AS last_cart_at,
+           max(event_timestamp) FILTER (event_type = 'form_submit') AS last_submit_at
+    FROM {{numbered_events events=punctual_events}}
+    GROUP BY visitor_id, session_number
+)
+SELECT * EXCLUDE (last_submit_at)
+FROM visits
+WHERE last_cart_at > ifnull(last_submit_at, '-infinity')
+  AND session_end + to_minutes(2 * $gap_minutes) <= (SELECT date_trunc('millisecond', max(session_end)) FROM visits)

@@ -8,6 +8,7 @@ from touchtrail.plans import STANDARD
 from touchtrail.runtime import new_folder
 from touchtrail.settings import Settings
 from touchtrail.streaming.budgets import BudgetPacing
+from touchtrail.streaming.carts import AbandonedCarts
 from touchtrail.streaming.conversions import ConversionCredit, ConversionExposure
 from touchtrail.streaming.events import CampaignTraffic, EventLanding, LateEvents
 from touchtrail.streaming.replay import replay
@@ -63,3 +64,10 @@ def stream_budget_pacing(
 ) -> DataFrame:
     """Keep each campaign's daily spend current against its budget as impressions arrive and are restated."""
     return replay(BudgetPacing(spark, target or new_folder(spark, "stream"), settings, folder), folder)
+
+
+def stream_abandoned_carts(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
+) -> DataFrame:
+    """List each session that ends on an unsubmitted cart as soon as it has closed, for reminders."""
+    return replay(AbandonedCarts(spark, target or new_folder(spark, "stream"), settings), folder)

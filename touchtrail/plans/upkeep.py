@@ -1,6 +1,6 @@
 """Keeping stored tables current, and reading from them.
 
-The four update plans rehearse the past week: they store a table as it stood a week ago, apply everything
+The update plans rehearse the past week: they store a table as it stood a week ago, apply everything
 delivered since with the same steps as `apply_delivery`, and show what that did to it.
 """
 
@@ -30,7 +30,7 @@ from touchtrail.warehouse.history import backfill, history_table
 from touchtrail.warehouse.layers import open_layers
 from touchtrail.warehouse.lookups import lookup_days, lookup_keys
 from touchtrail.warehouse.store import JOURNEY_TABLE, SESSION_TABLE, Warehouse, landing_name
-from touchtrail.warehouse.updates import Update, update_journeys, update_landing, update_sessions
+from touchtrail.warehouse.updates import Update, apply_delivery, update_journeys, update_landing, update_sessions
 
 
 def landing_window_roll(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
@@ -78,6 +78,16 @@ def journeys_incremental_refresh(spark: SparkSession, folder: str, settings: Set
     return journey_changes(before.rows, after.rows)
 
 
+def warehouse_incremental_update(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+    """Move all six tables on by a week, expiry included, and show control totals to hold against a refresh."""
+    warehouse, last_week = _scratch(spark), settings.days_earlier(WEEK.days)
+    known = delivered_by(last_week.as_of)
+    history = {feed: read_feed(spark, folder, feed, settings.as_of) for feed in FEEDS}
+    apply_delivery(warehouse, {feed: rows.where(known) for feed, rows in history.items()}, last_week)
+    apply_delivery(warehouse, {feed: rows.where(~known) for feed, rows in history.items()}, settings, history)
+    return warehouse.control_totals().drop("built_in_run")
+
+
 def campaign_roi_backfill(
     spark: SparkSession,
     folder: str,

@@ -18,26 +18,39 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 4
 
+# Options that make the jobs faster or tidier. No result depends on them.
+SPARK_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def start_spark(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the options that suit these jobs; sizing is left to `config` or spark-submit."""
-    options = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        **(config or {}),
-    }
+    options = SPARK_OPTIONS | dict(config or {})
     builder = SparkSession.builder.appName("touchtrail").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_options(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs from `spark` only in these SQL options."""
+    if not options:
+        return spark
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | dict(options)).items():
+        session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

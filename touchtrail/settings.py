@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 
@@ -52,6 +53,8 @@ class Settings:
             )
         if not 0 <= self.decay_rate * self.lookback_days <= _MAX_DECAY_EXPONENT:
             raise ValueError(f"decay_rate * lookback_days must lie from 0 to {_MAX_DECAY_EXPONENT}")
+        if not math.isclose(sum(self.position_weights), 1):
+            raise ValueError("position_weights must add up to 1")
         if list(self.roi_cuts) != sorted(self.roi_cuts, reverse=True):
             raise ValueError("roi_cuts must be in descending order")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, NullType, StructType, TimestampType
 
-from touchtrail.functions.times import moment
+from touchtrail.functions.times import DAY, moment
 from touchtrail.schemas import AD_CAMPAIGNS, RAW_LINES, TIME, Feed
 
 
@@ -69,7 +69,7 @@ def conform(rows: DataFrame, schema: StructType, name: str, defaults: Mapping[st
 
 def delivered_by(day: date) -> Column:
     """Whether a row had arrived when `day` ended; rows without a load time always had."""
-    return F.col("loaded_at").isNull() | (F.col("loaded_at").cast("date") <= F.lit(day))
+    return F.col("loaded_at").isNull() | (F.col("loaded_at") < moment(day + DAY))
 
 
 def _converts(found: DataType, declared: DataType) -> bool:

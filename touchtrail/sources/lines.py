@@ -37,13 +37,11 @@ def parse_collector_lines(lines: DataFrame) -> DataFrame:
     An absent `loaded_at` becomes the time the line was received; an explicit null stays null.
     """
     options = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREADABLE}
-    parsed = lines.select(
-        *LINE,
-        F.from_json("body", _as_text(WEB_EVENTS.schema.names), options).alias("fields"),
-        F.json_object_keys("body").alias("names"),
-    )
-    malformed = F.col("names").isNull() | F.col("fields")[_UNREADABLE].isNotNull()
-    defaults = {"loaded_at": F.when(~F.array_contains("names", "loaded_at"), F.col("received_at"))}
+    parsed = lines.select(*LINE, F.from_json("body", _as_text(WEB_EVENTS.schema.names), options).alias("fields"))
+    malformed = F.col("fields").isNull() | F.col("fields")[_UNREADABLE].isNotNull()
+    # Only lines without a load time are scanned again, to tell an absent field from a null one.
+    absent = ~F.array_contains(F.json_object_keys("body"), "loaded_at")
+    defaults = {"loaded_at": F.when(absent, F.col("received_at"))}
     return _validate(parsed, WEB_EVENTS, F.when(malformed, "malformed"), _JSON_FORMS, defaults)
 
 

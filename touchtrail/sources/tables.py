@@ -7,13 +7,13 @@ the table:
     TABLE/data/load=1f0c.../day=2024-05-20/part-....parquet
     TABLE/versions/0000000007.json
 
-Nothing is ever deleted. `Table.unused_folders` lists what a clean-up job may take away.
+Nothing is ever deleted. `unused_folders` lists what a clean-up job may take away.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -50,10 +50,6 @@ class Layout:
     def period_start(self) -> Column:
         return day_of(self.time) if self.period == "day" else week_of(self.time)
 
-    def periods_of(self, rows: DataFrame) -> set[date]:
-        """The periods that `rows` fall into: one date per folder, however many rows there are."""
-        return {start for (start,) in rows.select(self.period_start()).distinct().collect()}
-
 
 class Table:
     """A stored table, with one writer at a time."""
@@ -84,19 +80,9 @@ class Table:
     def compact(self) -> None:
         """Rewrite the periods that repeated additions have spread over several folders."""
         current = self.current()
-        folders_per_period = Counter(_period(folder) for folder in current.folders if self.layout.time)
-        scattered = {start for start, count in folders_per_period.items() if count > 1}
-        if scattered:
-            current.without(scattered).adding(current.only(scattered).rows).publish(**current.notes)
-
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """Data folders outside the newest versions. Ask only while no job is writing the table."""
-        last = self._versions.last_number()
-        kept = range(max(last - keep_versions, 0) + 1, last + 1)
-        used = {folder for number in kept for folder in self.version(number).folders}
-        loads = Folder(self.spark, f"{self.path}/data").names()
-        found = [folder for load in loads for folder in self._folders_of(f"data/{load}")]
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+        compacted = current.compacted(most_folders=1)
+        if compacted is not current:
+            compacted.publish(**current.notes)
 
     def write_folders(self, rows: DataFrame) -> tuple[str, ...]:
         """Write `rows` beside the table's data, unseen by readers until a version names the folders."""
@@ -106,20 +92,14 @@ class Table:
         partition = [layout.period] if layout.time else []
         if partition:
             # Ranges, unlike hashes of the period, split a crowded day over as many tasks as it needs.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             rows = rows.withColumn(layout.period, layout.period_start())
-            rows = rows.repartitionByRange(tasks, *partition, *layout.sort_by)
+            rows = rows.repartitionByRange(*partition, *layout.sort_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*partition, *layout.sort_by)
         rows.write.options(**_bloom_filter_options(layout)).parquet(
             f"{self.path}/{load}", partitionBy=partition
         )
-        return self._folders_of(load)
-
-    def _folders_of(self, load: str) -> tuple[str, ...]:
-        if not self.layout.time:
-            return (load,)
-        return tuple(f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/{load}").names())
+        return _folders_of(self.spark, self.path, load)
 
 
 @dataclass(frozen=True)
@@ -162,6 +142,12 @@ class Version:
         length = 1 if self.table.layout.period == "day" else 7
         return self.only({start for start in self.periods if (first - start).days < length and start <= last})
 
+    def holding(self, rows: DataFrame) -> Version:
+        """The periods that `rows` fall into. One date per period is fetched, however many rows there are."""
+        if not self.folders:
+            return self
+        return self.only({start for (start,) in rows.select(self.table.layout.period_start()).distinct().collect()})
+
     def around(self, days: Collection[date]) -> Version:
         """In a table with daily folders: these days, and the day before and after each."""
         return self.only({day + offset * DAY for day in days for offset in (-1, 0, 1)})
@@ -182,16 +168,49 @@ class Version:
 
         `stale` needs the keys and the layout's time column, and is read twice.
         """
-        touched = self.table.layout.periods_of(stale)
+        touched = self.holding(stale).periods
         kept = null_safe_join(self.only(touched).rows, stale.select(*keys), keys, "left_anti")
         return self.without(touched).adding(kept.unionByName(fresh.select(kept.columns)))
 
+    def compacted(self, most_folders: int) -> Version:
+        """In each period with more than `most_folders`, keep half that many large folders and merge the rest."""
+        by_period = defaultdict(list)
+        for folder in self.folders:
+            by_period[_period(folder) if self.table.layout.time else None].append(folder)
+
+        def size(folder: str) -> int:
+            return Folder(self.table.spark, f"{self.table.path}/{folder}").fingerprint()["bytes"]
+
+        crowded = [folders for folders in by_period.values() if len(folders) > most_folders]
+        small = [f for folders in crowded for f in sorted(folders, key=size, reverse=True)[most_folders // 2 :]]
+        merged = replace(self, folders=tuple(small))
+        return self.added_since(merged).adding(merged.rows) if small else self
+
     def publish(self, **notes) -> Version:
         """Make this the table's current state. Fails if another writer has published meanwhile."""
         self.table._versions.add(self.number + 1, {"folders": self.folders, "notes": notes})
         return replace(self, number=self.number + 1, notes=notes)
 
 
+def unused_folders(spark: SparkSession, path: str, keep_versions: int = 2) -> list[str]:
+    """The data folders of the table at `path` that its newest versions don't name.
+
+    Ask only while no job is writing the table, since the folders of a draft are not named yet either.
+    """
+    versions = Journal(spark, f"{path}/versions")
+    kept = range(1, versions.last_number() + 1)[-keep_versions:]
+    used = {folder for number in kept for folder in versions.read(number)["folders"]}
+    loads = [name for name in Folder(spark, f"{path}/data").names() if name.startswith("load=")]
+    found = [folder for load in loads for folder in _folders_of(spark, path, f"data/{load}")]
+    return [f"{path}/{folder}" for folder in found if folder not in used]
+
+
+def _folders_of(spark: SparkSession, path: str, load: str) -> tuple[str, ...]:
+    """The folders that hold the files of one write: one per period, or else the load's own."""
+    names = Folder(spark, f"{path}/{load}").names()
+    return tuple(dict.fromkeys(f"{load}/{name}" if "=" in name else load for name in names))
+
+
 def _period(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 

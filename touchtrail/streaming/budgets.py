@@ -39,7 +39,7 @@ class BudgetPacing(StreamJob):
     Budgets are read from the campaign list in `campaign_folder` anew for every batch.
     """
 
-    feeds = (AD_IMPRESSIONS,)
+    feeds = {AD_IMPRESSIONS: BILLED.schema.names}
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings, campaign_folder: str) -> None:
         super().__init__(spark, folder, settings)

@@ -60,7 +60,7 @@ SIGHTINGS = Layout(
 class ConversionCredit(StreamJob):
     """Credits each conversion to the stored sessions, and replaces its journey when it is restated."""
 
-    feeds = (CONVERSIONS,)
+    feeds = {CONVERSIONS: CURRENT.schema.names}
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings, sessions: Table) -> None:
         super().__init__(spark, folder, settings)
@@ -87,7 +87,10 @@ class ConversionExposure(StreamJob):
     earlier ones whose viewer has new impressions on the same or the previous day.
     """
 
-    feeds = (CONVERSIONS, AD_IMPRESSIONS)
+    feeds = {
+        CONVERSIONS: (*CONVERSIONS.required, "anonymous_id", "user_id"),
+        AD_IMPRESSIONS: (*AD_IMPRESSIONS.required, "anonymous_id"),
+    }
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         super().__init__(spark, folder, settings)

@@ -36,7 +36,7 @@ class EventLanding(StreamJob):
     and even if the checkpoint is lost or a batch load has put them there.
     """
 
-    feeds = (WEB_EVENTS,)
+    feeds = {WEB_EVENTS: WEB_EVENTS.schema.names}
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         super().__init__(spark, folder, settings)
@@ -57,7 +57,7 @@ class EventLanding(StreamJob):
 class LateEvents(StreamJob):
     """Sets aside events that arrive after their live session has closed, and totals delays per day."""
 
-    feeds = (WEB_EVENTS,)
+    feeds = {WEB_EVENTS: WEB_EVENTS.schema.names}
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         super().__init__(spark, folder, settings)
@@ -100,12 +100,11 @@ class CampaignTraffic(StreamJob):
     Only the windows that a batch adds to are counted again, however old they are.
     """
 
-    feeds = (WEB_EVENTS,)
+    feeds = {WEB_EVENTS: (*EVENT_BASICS, "event_type", "utm_campaign")}
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         super().__init__(spark, folder, settings)
-        columns = (*EVENT_BASICS, "event_type", "utm_campaign")
-        self.seen = self.table("campaign_events", landing_layout(WEB_EVENTS, columns))
+        self.seen = self.table("campaign_events", landing_layout(WEB_EVENTS, self.feeds[WEB_EVENTS]))
         self.traffic = self.table("campaign_traffic", TRAFFIC)
 
     def process(self, batch: Batch) -> list[Version]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -10,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchtrail.operators.joins import stack
+from touchtrail.runtime import with_options
 from touchtrail.schemas import Feed
 from touchtrail.settings import Settings
 from touchtrail.sources.feeds import feed_path
 from touchtrail.sources.files import Folder
 from touchtrail.sources.tables import Layout, Table, Version
 
+# Every batch adds a folder to each period that it touches; beyond this many, the small ones are merged.
+MAX_FOLDERS_PER_PERIOD = 32
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -39,9 +44,15 @@ class Batch:
 
 
 class StreamJob(ABC):
-    """A stream of one or more feeds into tables under `folder`, where its checkpoint lies too."""
+    """A stream of one or more feeds into tables under `folder`, where its checkpoint lies too.
+
+    Attributes:
+        feeds: The feeds that it follows, and the columns that it reads of each.
+        options: Spark settings that its query needs; they do not affect the caller's session.
+    """
 
-    feeds: tuple[Feed, ...]
+    feeds: Mapping[Feed, Sequence[str]]
+    options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         self.spark = spark
@@ -56,12 +67,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Streaming operations to run before the rows reach `process`."""
+        return stream
+
     def table(self, name: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def apply(self, batch: Batch) -> None:
         for draft in self.process(batch):
-            batch.publish(draft)
+            batch.publish(draft.compacted(MAX_FOLDERS_PER_PERIOD))
 
     def start(self, inbox: str, every: str | None = None, bytes_per_batch: int | None = None) -> StreamingQuery:
         """Follow the Parquet files that appear under `inbox`, from where the last run stopped.
@@ -72,6 +87,7 @@ class StreamJob(ABC):
                 Without one, the query ends once it has caught up.
             bytes_per_batch: Works off a backlog in batches of about this size.
         """
+        session = with_options(self.spark, self.options)
         checkpoint = f"{self.folder}/checkpoints/{type(self).__name__}"
 
         def on_batch(rows: DataFrame, number: int) -> None:
@@ -80,10 +96,12 @@ class StreamJob(ABC):
             settings = replace(self.settings, as_of=date.today()) if every else self.settings
             self.apply(Batch(rows, settings, f"{stream_id}/{number}"))
 
-        options = {"recursiveFileLookup": True, **({"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {})}
-        streams = [
-            self.spark.readStream.schema(feed.schema).options(**options).parquet(feed_path(inbox, feed.name))
-            for feed in self.feeds
-        ]
-        writer = stack(*streams).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+        def follow(feed: Feed) -> DataFrame:
+            reader = session.readStream.schema(feed.schema).option("recursiveFileLookup", True)
+            if bytes_per_batch:
+                reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+            return reader.parquet(feed_path(inbox, feed.name)).select(*self.feeds[feed])
+
+        stream = self.prepare(stack(*map(follow, self.feeds)))
+        writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ def replay(job: StreamJob, source: str, deliveries: int = DELIVERIES) -> DataFra
     settings, inbox = job.settings, f"{job.folder}/inbox"
     history = {feed: read_feed(job.spark, source, feed, settings.as_of) for feed in job.feeds}
     ends = [settings.cutoff + (settings.as_of - settings.cutoff) * n / deliveries for n in range(1, deliveries)]
-    delivery = sum(((~delivered_by(end)).cast("int") for end in ends), F.lit(0))
-    for number in range(deliveries):
+    arrived = [F.lit(False), *map(delivered_by, ends), F.lit(True)]
+    for earlier, by_now in pairwise(arrived):
         for feed, rows in history.items():
-            rows.where(delivery == number).write.parquet(feed_path(inbox, feed.name), mode="append")
+            delivery = rows.where(by_now & ~earlier).select(*job.feeds[feed])
+            delivery.write.parquet(feed_path(inbox, feed.name), mode="append")
         job.start(inbox).awaitTermination()
     return job.result()

@@ -49,12 +49,12 @@ class LiveSessions(StreamJob):
     tables are laid out by session end, which keeps whatever can still grow in the newest folders.
     """
 
-    feeds = (WEB_EVENTS,)
+    feeds = {WEB_EVENTS: (*EVENT_BASICS, *SESSION_INPUTS)}
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         super().__init__(spark, folder, settings)
         self.measures = session_measures(LIVE_COLUMNS)
-        self.seen = self.table("session_events", landing_layout(WEB_EVENTS, (*EVENT_BASICS, *SESSION_INPUTS)))
+        self.seen = self.table("session_events", landing_layout(WEB_EVENTS, self.feeds[WEB_EVENTS]))
         self.pages = self.table("session_pages", PAGES)
         piece = self._pieces(with_visitor(empty_frame(spark, WEB_EVENTS.schema), settings)).schema
         schema = StructType([SESSIONS[name] for name in LIVE_COLUMNS] + [c for c in piece if c.name not in LIVE_COLUMNS])

@@ -7,11 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchtrail.operators.campaigns import build_report
+from touchtrail.operators.campaigns import REPORT_INPUTS, build_report
 from touchtrail.operators.journeys import credit_touchpoints, match_touchpoints, price_sessions
 from touchtrail.operators.landing import admitted, current_versions
 from touchtrail.operators.sessions import (
-    FIRST_TOUCH,
     FROM_FIRST_EVENT,
     FROM_LAST_EVENT,
     SESSION_INPUTS,
@@ -49,10 +48,6 @@ class Layers(ABC):
     def _once_each(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """Admitted rows reduced to one per key."""
 
-    @abstractmethod
-    def session_table(self) -> Table:
-        """The whole session table, stored."""
-
     def landed(self, feed: Feed) -> DataFrame:
         return self._once_each(self.admitted(feed), feed)
 
@@ -81,6 +76,16 @@ class Layers(ABC):
         sessions = cut_sessions(events, self.settings, columns).select(_distinct(*SESSION_BASICS, *columns))
         return materialize(sessions) if reused else sessions
 
+    def full_sessions(self) -> DataFrame:
+        """All columns of the session table, cut anew from the landed events."""
+        return build_sessions(self.events(*SESSION_INPUTS), self.settings, with_copies=self.admitted(WEB_EVENTS))
+
+    def session_table(self) -> Table:
+        """A stored session table; unless there is one already, it is written to the shared folder."""
+        table = Warehouse(self.spark, new_folder(self.spark, "sessions")).table(SESSION_TABLE)
+        table.overwrite(self.full_sessions())
+        return table
+
     def touchpoints(self, sessions: DataFrame) -> DataFrame:
         """The pairs of conversion and session that make up journeys, in no order."""
         return match_touchpoints(self.conversions(), sessions, self.settings)
@@ -96,7 +101,7 @@ class Layers(ABC):
 
     def report(self) -> DataFrame:
         """The campaign report, without storing the tables beneath it."""
-        sessions = self.sessions(*FIRST_TOUCH, "session_duration_seconds", "engagement_level", reused=True)
+        sessions = self.sessions(*REPORT_INPUTS, reused=True)
         return build_report(self.priced_journeys(sessions), sessions, self.settings)
 
 
@@ -121,11 +126,6 @@ class FeedLayers(Layers):
     def _once_each(self, rows: DataFrame, feed: Feed) -> DataFrame:
         return current_versions(rows, feed)
 
-    def session_table(self) -> Table:
-        table = Warehouse(self.spark, new_folder(self.spark, "sessions")).table(SESSION_TABLE)
-        table.overwrite(build_sessions(self.events(*SESSION_INPUTS), self.settings))
-        return table
-
 
 class StoredLayers(Layers):
     """Layers read from a warehouse, where landing and sessions have been paid for already."""

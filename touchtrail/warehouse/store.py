@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -29,10 +31,14 @@ def landing_name(feed: Feed) -> str:
     return f"landing_{feed.name}"
 
 
-def landing_layout(feed: Feed, columns: tuple[str, ...] | None = None) -> Layout:
-    """A folder per day, so that expiry drops whole folders; optionally with only some of the columns."""
+def landing_layout(feed: Feed, columns: Sequence[str] | None = None) -> Layout:
+    """A landing table, optionally with only some of the feed's columns.
+
+    A folder per day lets expiry drop whole folders. Time order keeps the events of a visit in one file,
+    where they are combined before any shuffle.
+    """
     schema = StructType([feed.schema[name] for name in columns or feed.schema.names])
-    return Layout(schema, time=feed.time, sort_by=(feed.key,))
+    return Layout(schema, time=feed.time, sort_by=(feed.time, feed.key))
 
 
 EVENT_TABLE = landing_name(WEB_EVENTS)

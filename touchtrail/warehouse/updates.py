@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.operators.campaigns import build_report
-from touchtrail.operators.joins import keep_matching, key_set, stack
+from touchtrail.operators.joins import broadcast_if_small, keep_matching, key_set, stack
 from touchtrail.operators.journeys import build_journeys, claimed_visitors, served_in_sessions
 from touchtrail.operators.landing import admitted, current_versions, land
 from touchtrail.operators.sessions import SESSION_KEY, SESSION_SPAN, build_sessions, with_visitor
@@ -43,10 +43,8 @@ def add_events(stored: Version, delivery: DataFrame, cutoff: date) -> Version:
     Copies share their timestamp, so only the ids of the delivery's own days are read. No stored file is
     rewritten.
     """
-    layout = stored.table.layout
-    events = admitted(delivery, WEB_EVENTS, cutoff).select(layout.schema.names)
-    known = stored.only(layout.periods_of(events)) if stored.folders else stored
-    new = current_versions(events, WEB_EVENTS).join(known.rows, WEB_EVENTS.key, "left_anti")
+    events = admitted(delivery, WEB_EVENTS, cutoff).select(stored.table.layout.schema.names)
+    new = current_versions(events, WEB_EVENTS).join(stored.holding(events).rows, WEB_EVENTS.key, "left_anti")
     return stored.between(cutoff).adding(new)
 
 
@@ -59,7 +57,7 @@ def upsert(stored: Version, delivery: DataFrame, feed: Feed, cutoff: date) -> Up
     columns = stored.table.layout.schema.names
     retained = stored.between(cutoff)
     incoming = materialize(land(delivery, feed, cutoff).select(columns))
-    held = keep_matching(retained.rows, key_set(incoming.select(feed.key)))
+    held = keep_matching(retained.rows, broadcast_if_small(incoming.select(feed.key)))
     newer = F.col("old").isNull() | (F.struct("new.loaded_at") > F.struct("old.loaded_at"))
     winners = materialize(
         incoming.select(feed.key, F.struct(columns).alias("new"))
