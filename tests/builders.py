@@ -95,9 +95,9 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
     and restatements change anything, time and identity included.
     """
     pick = random.Random(seed)
-    cookies = [None, "", "u1", "\U0001f600", "～", *(f"c{n}" for n in range(15)), *["kiosk"] * 10]
+    cookies = [None, "", "u1", "\U0001f600", "\uff5e", *(f"c{n}" for n in range(15)), *["kiosk"] * 10]
     accounts = ["", "u1", "c1", *(f"u{n}" for n in range(2, 8))]
-    tags = [None, None, "", " ", "spring", "Spring", "spring ", "été", "été", "a > b"]
+    tags = [None, None, "", " ", "spring", "Spring", "spring ", "été", "e\u0301te\u0301", "a > b"]
     media = [None, "", "(none)", "cpc", "cpc", "CPC", "email", "video", "social", "organic", "display", "partner"]
     pages = [None, "", "/", "/a", "/a/", "/a?x=1#y", "/a#y?x", "/b?utm_campaign=spring&utm_medium=CPC", "/\nc"]
     days = [(2, 18), (2, 19), (2, 25), (2, 26), (3, 10), (3, 11), (4, 20), (4, 26), (5, 4), (5, 12), (5, 13)]
@@ -122,15 +122,15 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
         return {
             **identity(),
             "event_timestamp": moment(),
-            "event_type": pick.choice([None, "page_view", "page_view", "click", "form_submit", "Click"]),
+            "event_type": pick.choice([None, "page_view", "page_view", "click", "form_submit", "Click", "add_to_cart"]),
             "page_url": pick.choice(pages),
             "page_title": pick.choice([None, "x" * 200, "\U0001f600" * 200, "x" * 200 + " "]),
             "referrer_url": pick.choice(pages),
             "utm_source": pick.choice(tags[:5]),
             "utm_medium": pick.choice(media),
             "utm_campaign": pick.choice(tags),
-            "utm_term": pick.choice([*tags, "\U0001f600", "～"]),
-            "device_type": pick.choice([None, "", "mobile", "desktop", "\U0001f600", "～"]),
+            "utm_term": pick.choice([*tags, "\U0001f600", "\uff5e"]),
+            "device_type": pick.choice([None, "", "mobile", "desktop", "\U0001f600", "\uff5e"]),
             "geo_city": pick.choice([None, "North", "South"]),
             "ip_address": pick.choice([None, "", *(f"192.0.2.{n}" for n in range(12))]),
         }
@@ -145,7 +145,7 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
             "impression_timestamp": time,
             "ad_platform": pick.choice([None, "", "p1", "p2"]),
             "ad_format": pick.choice([None, "video", "search"]),
-            "impression_cost": pick.choice([None, Decimal(0), Decimal("-0.5"), Decimal("999999.9999"), *[Decimal("0.3")] * 9]),
+            "impression_cost": pick.choice([None, *map(Decimal, ["0", "-0.5", "999999.9999", *["0.3"] * 9])]),
             "was_clicked": pick.choice([None, True, False, False]),
             "click_timestamp": pick.choice([None, time, moment()]),
         }

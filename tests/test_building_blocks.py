@@ -118,8 +118,9 @@ def test_components_of_a_chain_a_hub_and_a_ring(spark, most_local):
     hub = [(f"hub{n}", "hub") for n in range(300)]
     ring = [(f"ring{n}", f"ring{(n + 1) % 7}") for n in range(7)]
     links = [{"a": a, "b": b} for a, b in [*chain, *hub, *ring, *ring, ("hub", "hub"), ("", "pair")]]
+    labels = connected_components(frame(spark, struct(a=TEXT, b=TEXT), links), most_local)
     members: dict[str, set] = {}
-    for node, row in by_key(connected_components(frame(spark, struct(a=TEXT, b=TEXT), links), most_local), "node").items():
+    for node, row in by_key(labels, "node").items():
         members.setdefault(row["component"], set()).add(node)
     expected = [{node for link in group for node in link} for group in (chain, hub, ring, [("", "pair")])]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))

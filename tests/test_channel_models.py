@@ -117,12 +117,12 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, feeds):
         outcomes = [won for states, won in paths if states <= coalition]
         return sum(outcomes) / max(len(outcomes), 1)
 
+    def mean_gain(player: str, size: int) -> float:
+        coalitions = map(frozenset, combinations(players - {player}, size))
+        return np.mean([worth(others | {player}) - worth(others) for others in coalitions])
+
     def value(player: str) -> float:
-        gains_by_size = [
-            [worth(frozenset((*others, player))) - worth(frozenset(others)) for others in combinations(players - {player}, size)]
-            for size in range(len(players))
-        ]
-        return np.mean([np.mean(gains) for gains in gains_by_size])
+        return np.mean([mean_gain(player, size) for size in range(len(players))])
 
     assert by_key(channels.shapley_channel_credit(spark, feeds), "player") == {
         player: {
@@ -136,7 +136,10 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, feeds):
 
 
 def test_with_few_media_there_is_no_other_player(spark):
-    sets = [{"states": ["a"], "paths": 4, "converting_paths": 1}, {"states": ["a", "b"], "paths": 4, "converting_paths": 3}]
+    sets = [
+        {"states": ["a"], "paths": 4, "converting_paths": 1},
+        {"states": ["a", "b"], "paths": 4, "converting_paths": 3},
+    ]
     values = by_key(shapley_values(frame(spark, STATE_SETS, sets), named_players=8), "player")
     assert {player: row["shapley_value"] for player, row in values.items()} == {"a": 0.375, "b": 0.125}
 

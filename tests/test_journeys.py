@@ -126,8 +126,8 @@ def test_a_conversion_is_in_a_session_until_the_grace_ends(spark):
         conversion(at(), conversion_id="other account", user_id="u1"),
     ]
     sessions = sessions_of(spark, [event(at())]).drop("user_id")
-    found = by_key(in_session_conversions(conversions_of(spark, conversions), sessions, STANDARD, "left"), "conversion_id")
-    assert {name: row["session_start"] for name, row in found.items()} == {
+    found = in_session_conversions(conversions_of(spark, conversions), sessions, STANDARD, "left")
+    assert {name: row["session_start"] for name, row in by_key(found, "conversion_id").items()} == {
         "just in": at(),
         "just out": None,
         "other account": None,
@@ -137,8 +137,8 @@ def test_a_conversion_is_in_a_session_until_the_grace_ends(spark):
 def test_each_reason_for_having_no_journey(spark):
     events = [event(at(days=1), "later"), event(at(days=-91), "old"), event(at(days=1), "old"), event(at(), "fine")]
     conversions = [conversion(at(), cookie) for cookie in (None, "stranger", "later", "old", "fine")]
-    found = by_key(unattributed(conversions_of(spark, conversions), sessions_of(spark, events), STANDARD), "anonymous_id")
-    assert {cookie: row["reason"] for cookie, row in found.items()} == {
+    found = unattributed(conversions_of(spark, conversions), sessions_of(spark, events), STANDARD)
+    assert {cookie: row["reason"] for cookie, row in by_key(found, "anonymous_id").items()} == {
         None: "no_identity",
         "stranger": "no_sessions",
         "later": "only_later_sessions",

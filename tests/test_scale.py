@@ -8,13 +8,18 @@ from types import SimpleNamespace
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tests.builders import NOON
 from tests.comparing import assert_same, defined
+from touchtrail.functions.times import moment
 from touchtrail.plans import STANDARD
 from touchtrail.plans.catalog import all_plans
 from touchtrail.runtime import materialize, new_folder, shared_folder
+from touchtrail.schemas import SESSIONS
 from touchtrail.warehouse.layers import FeedLayers
 from touchtrail.warehouse.lookups import lookup_keys
+from touchtrail.warehouse.store import Warehouse
 
 
 @pytest.fixture
@@ -54,10 +59,14 @@ def test_all_joins_have_keys(spark, sample_feeds, plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(all_plans()[name](spark, sample_feeds)))
 
 
-def test_stored_sessions_can_be_skipped_by_bloom_filter(layers, plan_of):
-    table = layers.session_table()
-    wanted = table.read().select("visitor_id").dropna().limit(3)
-    assert "PushedFilters: [In(visitor_id" in plan_of(lookup_keys(table.current(), "visitor_id", wanted), "formatted")
+def test_stored_sessions_can_be_skipped_by_bloom_filter(spark, tmp_path, plan_of):
+    # Parquet writes a Bloom filter only for ids too varied for a dictionary, which would do the same job.
+    columns = {c.name: F.lit(None).cast(c.dataType) for c in SESSIONS}
+    columns |= {"visitor_id": F.hex(F.xxhash64("id")), "session_start": moment(NOON)}
+    table = Warehouse(spark, tmp_path).table(SESSION_TABLE)
+    stored = table.overwrite(spark.range(50_000).withColumns(columns))
+    found = lookup_keys(stored, "visitor_id", stored.rows.select("visitor_id").limit(3))
+    assert "PushedFilters: [In(visitor_id" in plan_of(found, "formatted")
     probe = f"parquet_bloom_probe('{table.path}/data/*/*/*.parquet', 'visitor_id', 'nobody')"
     assert duckdb.sql(f"SELECT avg(bloom_filter_excludes::INT) FROM {probe}").fetchall()[0][0] > 0.9
 

@@ -21,7 +21,8 @@ from touchtrail.sources.lines import IngestTables, parse_ad_export_lines, parse_
 
 
 def strict_time(text: object, separator: str) -> datetime:
-    if not isinstance(text, str) or not re.fullmatch(rf"\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d(\.\d{{1,6}})?", text):
+    form = r"\d{4}-\d\d-\d\d" + separator + r"\d\d:\d\d:\d\d(\.\d{1,6})?"
+    if not isinstance(text, str) or not re.fullmatch(form, text):
         raise ValueError(text)
     return datetime.fromisoformat(text)
 

@@ -34,7 +34,7 @@ def agreement(in_column: str | None, in_url: str) -> str:
 def test_tags_are_cut_from_odd_addresses_and_decoded(spark):
     # Made-up addresses, some of them deliberately broken.
     values = ["a+b%20c%2B", "%C3%A9", "é%c3%a9", "%C3", "%C3+%A9", "100%+", "%2", "%zz", "%+1", "%-0", "%ED%A0%80"]
-    values += ["%EF%BF%BD", "�+%41", "%E2%EF%BF%BD", "%F0%9F%98%80", "%2541", "a=b?c", "line\nbreak", ""]
+    values += ["%EF%BF%BD", "\ufffd+%41", "%E2%EF%BF%BD", "%F0%9F%98%80", "%2541", "a=b?c", "line\nbreak", ""]
     urls = [f"/?t={value}&t=second#t=fragment" for value in values]
     urls += ["/", "/&t=1", "/#?t=1", "/?xt=1&T=2&t&t=3", "/?x=?t=1", "/??t=1", "/?&&t=1", "/?" + "x=1&" * 5000 + "t=1"]
     rows = frame(spark, struct(url=TEXT), [{"url": url} for url in urls])

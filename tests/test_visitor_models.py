@@ -50,11 +50,11 @@ def test_propensity_beats_event_count_and_the_base_rate(spark, large_sample_feed
 def test_propensity_scores_know_nothing_of_the_future(spark, tmp_path):
     events = [event(at(days=day), cookie) for cookie in "abcd" for day in (-30, -20, 1)]
     conversions = [conversion(at(days=-19), "a")]
-    future = {"web_events": [*events, event(at(days=2), "b")], "conversions": [*conversions, conversion(at(days=2), "b")]}
-    blind, informed = (
-        by_key(people.conversion_propensity(spark, write_feeds(tmp_path / name, **feeds)), "session_id")
-        for name, feeds in (("past", {"web_events": events, "conversions": conversions}), ("future", future))
-    )
+    past = write_feeds(tmp_path / "past", web_events=events, conversions=conversions)
+    events.append(event(at(days=2), "b"))
+    conversions.append(conversion(at(days=2), "b"))
+    future = write_feeds(tmp_path / "future", web_events=events, conversions=conversions)
+    blind, informed = (by_key(people.conversion_propensity(spark, feeds), "session_id") for feeds in (past, future))
     assert sum(informed[session]["converted"] for session in blind) == 1
     assert [informed[session]["score"] for session in blind] == pytest.approx([row["score"] for row in blind.values()])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.times import column
 
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def is_filled(text: Column | str) -> Column:

@@ -43,11 +43,6 @@ def time_slot(time: Column | str, width: timedelta) -> Column:
     return F.floor((column(time) - moment(date.min)).cast("long") / width.total_seconds())
 
 
-def slot_start(slot: Column, width: timedelta) -> Column:
-    """The first instant of a slot numbered by `time_slot`."""
-    return moment(date.min) + slot * F.lit(width)
-
-
 def day_of(time: Column | str) -> Column:
     """The calendar date of `time`."""
     return column(time).cast("date")

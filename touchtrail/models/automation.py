@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.identity import visitor_id
 from touchtrail.functions.metrics import cost_total, or_zero, total
-from touchtrail.functions.times import HOUR, MINUTE, time_slot
+from touchtrail.functions.times import HOUR, MINUTE, day_of, time_slot
 from touchtrail.operators.joins import stack
 from touchtrail.operators.sessions import identified
 
@@ -71,7 +71,8 @@ def score_visitors(events: DataFrame, impressions: DataFrame) -> DataFrame:
         F.when(F.greatest(bot, shared) < FLAGGED_FROM, "person").when(shared >= bot, "shared_device").otherwise("bot")
     )
     reasons = F.concat_ws(",", *[F.when(F.col(name) > ordinary, name) for name, (ordinary, _) in signals.items()])
-    return measured.withColumns({"bot_score": bot, "shared_device_score": shared, "verdict": verdict, "reasons": reasons})
+    scores = {"bot_score": bot, "shared_device_score": shared, "verdict": verdict, "reasons": reasons}
+    return measured.withColumns(scores)
 
 
 def of_persons(rows: DataFrame, scores: DataFrame) -> DataFrame:
@@ -92,15 +93,16 @@ def _pace(events: DataFrame) -> DataFrame:
 
 def _variety(events: DataFrame) -> DataFrame:
     """From how many places and addresses each visitor comes, and under how many crawlers' names."""
-    crawler = F.when(F.col("user_agent").rlike(_CRAWLER_AGENT), F.col("user_agent")).alias("crawler")
-    origins = events.select("visitor_id", F.to_date("event_timestamp").alias("date"), "ip_address", "geo_city", crawler)
+    crawler = F.when(F.col("user_agent").rlike(_CRAWLER_AGENT), F.col("user_agent"))
     places = (
-        origins.select("visitor_id", "geo_city", "crawler")
+        events.select("visitor_id", "geo_city", "user_agent")
         .distinct()
         .groupBy("visitor_id")
-        .agg(F.count_distinct("geo_city").alias("cities"), F.count_distinct("crawler").alias("crawler_agents"))
+        .agg(F.count_distinct("geo_city").alias("cities"), F.count_distinct(crawler).alias("crawler_agents"))
+    )
+    addresses = events.groupBy("visitor_id", day_of("event_timestamp").alias("date")).agg(
+        F.count_distinct("ip_address").alias("peak_addresses_per_day")
     )
-    addresses = origins.groupBy("visitor_id", "date").agg(F.count_distinct("ip_address").alias("peak_addresses_per_day"))
     return stack(places, addresses)
 
 

@@ -120,7 +120,8 @@ def _describe_moments(
         sales.withColumn("sale", F.col("at")),
     )
     candidates = stack(visits.select("cookie", "at"), _weekly_instants(stack(visits, runs), settings))
-    probes = stack(runs.where("episode").select("cookie", "at", "episode"), candidates.withColumn("episode", F.lit(False)))
+    episodes = runs.where("episode").select("cookie", "at", "episode")
+    probes = stack(episodes, candidates.withColumn("episode", F.lit(False)))
     described = scan(
         stack(history, probes.where(F.col("at") <= shifted(moment(settings.next_day), -horizon))),
         ["cookie"],

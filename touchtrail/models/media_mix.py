@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.metrics import cost_total, total
@@ -28,12 +28,13 @@ def fit_media_mix(
     """
     days = settings.retention_days + 1
 
-    def by_day(rows: DataFrame, time: str, amount: Column, *keys: str) -> DataFrame:
+    def by_day(rows: DataFrame, time: str, amount: str, *keys: str) -> DataFrame:
         numbered = rows.withColumn("day", F.date_diff(day_of(time), F.lit(settings.cutoff)))
-        return numbered.where(F.col("day").between(0, days - 1)).groupBy("day", *keys).agg(amount.alias("amount"))
+        in_window = numbered.where(F.col("day").between(0, days - 1))
+        return in_window.groupBy("day", *keys).agg(total(amount).alias("amount"))
 
     platforms = (
-        by_day(impressions.dropna(subset="ad_platform"), "impression_timestamp", total("impression_cost"), "ad_platform")
+        by_day(impressions.dropna(subset="ad_platform"), "impression_timestamp", "impression_cost", "ad_platform")
         .groupBy("ad_platform")
         .agg(cost_total("amount").alias("spend"), F.collect_list(F.struct("day", "amount")).alias("series"))
         .limit(MAX_PLATFORMS + 1)
@@ -41,7 +42,7 @@ def fit_media_mix(
     )
     if len(platforms) > MAX_PLATFORMS:
         raise ValueError(f"more than {MAX_PLATFORMS} ad platforms; ad_platform seems to hold ids")
-    revenue = _dense(by_day(conversions, "conversion_timestamp", total("conversion_value")).collect(), days)
+    revenue = _dense(by_day(conversions, "conversion_timestamp", "conversion_value").collect(), days)
 
     carried = np.array([_dense(platform.series, days) for platform in platforms]).reshape(-1, days)
     for day in range(1, days):

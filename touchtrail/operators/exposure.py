@@ -78,10 +78,11 @@ def summarize_exposure(claims: DataFrame, sightings: DataFrame, period: timedelt
 
 def _disjoint_spans(claims: DataFrame, period: timedelta) -> DataFrame:
     """The periods before a conversion's claims, per viewer, with those that overlap fused into one."""
+    time = F.col("conversion_timestamp")
     in_order = Window.partitionBy("conversion_id", "viewer").orderBy("until")
     return (
-        claims.groupBy("conversion_id", "viewer", time_slot("conversion_timestamp", period))
-        .agg(shifted(F.min("conversion_timestamp"), -period).alias("since"), F.max("conversion_timestamp").alias("until"))
+        claims.groupBy("conversion_id", "viewer", time_slot(time, period))
+        .agg(shifted(F.min(time), -period).alias("since"), F.max(time).alias("until"))
         .withColumn("apart", F.col("since") > F.lag("until").over(in_order))
         .withColumn("span", F.count_if("apart").over(in_order))
         .groupBy("conversion_id", "viewer", "span")

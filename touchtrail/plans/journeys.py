@@ -14,7 +14,14 @@ from touchtrail.plans import STANDARD
 from touchtrail.settings import Settings
 from touchtrail.warehouse.layers import open_layers
 
-_CONVERSION = ("conversion_id", "user_id", "anonymous_id", "conversion_timestamp", "conversion_type", "conversion_value")
+_CONVERSION = (
+    "conversion_id",
+    "user_id",
+    "anonymous_id",
+    "conversion_timestamp",
+    "conversion_type",
+    "conversion_value",
+)
 
 
 def conversion_sessions(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:

@@ -127,7 +127,8 @@ def sessions_keyed_lookup(spark: SparkSession, folder: str, settings: Settings =
         "start": lookup_days(stored, week_start),
         "campaign": lookup_keys(stored, "first_touch_campaign", video.select("utm_campaign")),
     }
-    shown = ["visitor_id", "session_number", "session_id", "user_id", "session_start", "first_touch_campaign", "event_count"]
+    ids = ["visitor_id", "session_number", "session_id", "user_id"]
+    shown = [*ids, "session_start", "first_touch_campaign", "event_count"]
     return stack(*[rows.select(F.lit(kind).alias("lookup"), *shown) for kind, rows in found.items()])
 
 

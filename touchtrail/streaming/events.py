@@ -11,7 +11,7 @@ from touchtrail.functions.times import day_of, seconds_between
 from touchtrail.operators.joins import keep_matching, key_set, stack
 from touchtrail.operators.landing import rejected
 from touchtrail.operators.site import FORM_SUBMIT
-from touchtrail.runtime import concurrently
+from touchtrail.runtime import side_by_side
 from touchtrail.schemas import COUNT, DATE, REAL, TEXT, TIME, WEB_EVENTS, struct
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Version
@@ -74,8 +74,11 @@ class LateEvents(StreamJob):
             .otherwise("late")
         )
         seen_before = batch.base(self.seen)
-        additions = [(seen_before, batch.rows), (batch.base(self.repairs), batch.rows.where(arrival == "late"))]
-        seen, repairs = concurrently(self.spark, lambda pair: add_events(*pair, batch.settings.cutoff), additions)
+        seen, repairs = side_by_side(
+            self.spark,
+            lambda: add_events(seen_before, batch.rows, batch.settings.cutoff),
+            lambda: add_events(batch.base(self.repairs), batch.rows.where(arrival == "late"), batch.settings.cutoff),
+        )
         days = seen.added_since(seen_before).periods
         recounted = (
             seen.only(days)

@@ -21,7 +21,7 @@ from touchtrail.operators.sessions import (
     with_page_counts,
     with_visitor,
 )
-from touchtrail.runtime import concurrently, empty_frame, materialize
+from touchtrail.runtime import empty_frame, materialize, side_by_side
 from touchtrail.schemas import SESSIONS, TEXT, TIME, WEB_EVENTS, struct
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Version
@@ -57,7 +57,8 @@ class LiveSessions(StreamJob):
         self.seen = self.table("session_events", landing_layout(WEB_EVENTS, self.feeds[WEB_EVENTS]))
         self.pages = self.table("session_pages", PAGES)
         piece = self._pieces(with_visitor(empty_frame(spark, WEB_EVENTS.schema), settings)).schema
-        schema = StructType([SESSIONS[name] for name in LIVE_COLUMNS] + [c for c in piece if c.name not in LIVE_COLUMNS])
+        state = [measure for measure in piece if measure.name not in LIVE_COLUMNS]
+        schema = StructType([SESSIONS[name] for name in LIVE_COLUMNS] + state)
         self.sessions = self.table("live_sessions", Layout(schema, "session_end", "week", SESSION_KEY))
 
     def process(self, batch: Batch) -> list[Version]:
@@ -78,8 +79,13 @@ class LiveSessions(StreamJob):
         grown_pages = materialize(
             stack(session_pages(events, grown), inherited.select("successor.*", "page_url")).distinct()
         )
-        fresh = [(sessions, with_page_counts(describe_sessions(grown, settings), grown_pages)), (pages, grown_pages)]
-        return [*concurrently(self.spark, lambda pair: pair[0].replacing(stale, pair[1], SESSION_KEY), fresh), seen]
+        fresh = with_page_counts(describe_sessions(grown, settings), grown_pages)
+        drafts = side_by_side(
+            self.spark,
+            lambda: sessions.replacing(stale, fresh, SESSION_KEY),
+            lambda: pages.replacing(stale, grown_pages, SESSION_KEY),
+        )
+        return [*drafts, seen]
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(LIVE_COLUMNS)
