@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import awkward_feeds, write_feeds
-from touchtrail.operators import joins, ordered
+from touchtrail.operators import skew
 from touchtrail.runtime import start_spark
 
 
@@ -30,8 +30,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def many_chunks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Treat small keys as crowded, so that they are salted and cut into chunks as on large data."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(ordered, "MAX_ROWS_PER_WINDOW", 60)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_WINDOW", 60)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparing import assert_same, by_key, records
 from touchtrail.operators.components import connected_components
-from touchtrail.operators.joins import keep_matching, key_set, null_safe_join, salted_join
+from touchtrail.operators.joins import keep_matching, key_set, null_safe_join
 from touchtrail.operators.ordered import asof_join, exact_percentiles, scan, summarize_spans
+from touchtrail.operators.skew import salted_join
 from touchtrail.schemas import COUNT, TEXT, struct
 
 ROW = struct(id=COUNT, key=TEXT, at=COUNT, value=COUNT)

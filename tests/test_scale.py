@@ -19,7 +19,7 @@ from touchtrail.runtime import materialize, new_folder, shared_folder
 from touchtrail.schemas import SESSIONS
 from touchtrail.warehouse.layers import FeedLayers
 from touchtrail.warehouse.lookups import lookup_keys
-from touchtrail.warehouse.store import Warehouse
+from touchtrail.warehouse.store import SESSION_TABLE, Warehouse
 
 
 @pytest.fixture
@@ -74,6 +74,7 @@ def test_stored_sessions_can_be_skipped_by_bloom_filter(spark, tmp_path, plan_of
 @pytest.mark.parametrize(
     "name",
     [
+        "processed_sessions",
         "touchpoint_pairs",
         "event_gap",
         "sessions_login_stitched",

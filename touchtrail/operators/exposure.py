@@ -72,6 +72,7 @@ def summarize_exposure(claims: DataFrame, sightings: DataFrame, period: timedelt
             F.count_distinct("campaign_id").alias("campaigns"),
             F.min("first_point.impression_timestamp").alias("first_impression_at"),
             F.max("last_point.impression_timestamp").alias("last_impression_at"),
+            F.max("until").alias("conversion_timestamp"),
         )
     )
 

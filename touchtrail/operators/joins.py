@@ -1,19 +1,16 @@
-"""Joins that stay correct with null keys and even with crowded ones."""
+"""Unions and joins that treat null as a key, and broadcast only what has been counted."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.runtime import materialize
 
 MAX_BROADCAST_KEYS = 1_000_000
-MAX_CROWDED_KEYS = 10_000
-MAX_SALTS = 4_096
-ROWS_PER_SALT = 250
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -32,8 +29,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def broadcast_if_small(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Count a stored frame of ids. If it is small it is broadcast, which spares the other side a shuffle."""
-    return F.broadcast(keys) if keys.count() <= most else keys
+    """Count a stored frame of ids. If it is small it is broadcast, which spares the other side a shuffle.
+
+    If it is empty the optimizer is told so, and the other side may not have to be read at all.
+    """
+    size = keys.count()
+    if size == 0:
+        return keys.limit(0)
+    return F.broadcast(keys) if size <= most else keys
 
 
 def key_set(keys: DataFrame, most_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -48,34 +51,3 @@ def key_set(keys: DataFrame, most_broadcast: int = MAX_BROADCAST_KEYS) -> DataFr
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all of its columns, null agreeing with null."""
     return null_safe_join(rows, keys, keys.columns, "left_semi")
-
-
-def crowded_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
-    """The keys with more than so many rows, with their `_rows`, ready to broadcast; None if there are none.
-
-    Only the MAX_CROWDED_KEYS largest are returned, which bounds the broadcast. Any other key holds less
-    than 1/MAX_CROWDED_KEYS of the rows, and callers process it whole in the ordinary way.
-    """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > more_than)
-    largest = sizes.orderBy(F.desc("_rows")).limit(MAX_CROWDED_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema)) if largest.num_rows else None
-
-
-def salted_join(facts: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join for keys with any number of `facts` and a limited number of `partners`.
-
-    Adaptive execution sees skew in the bytes that enter a join, not in the rows that it multiplies them
-    into. So the facts of each crowded key are spread over salts by their `spread_by` column, and its
-    partners are copied to every salt.
-    """
-    crowded = crowded_keys(facts, [key], ROWS_PER_SALT)
-    if crowded is None:
-        return facts.join(partners, key)
-    salts = F.least(F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(1)), F.lit(MAX_SALTS))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(crowded, key, "left").withColumn("_salt", salt).drop("_rows")
-
-    spread = salted(facts, F.pmod(F.xxhash64(spread_by), salts))
-    copied = salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")

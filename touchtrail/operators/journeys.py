@@ -11,8 +11,8 @@ from touchtrail.functions.credit import MODELS, credited_value, shares, touchpoi
 from touchtrail.functions.identity import visitor_id
 from touchtrail.functions.metrics import or_zero
 from touchtrail.functions.times import days_between, shifted
-from touchtrail.operators.joins import salted_join
 from touchtrail.operators.sessions import FIRST_TOUCH, SESSION_SPAN, identified, locate
+from touchtrail.operators.skew import salted_join
 from touchtrail.schemas import COST_TOTAL, JOURNEYS
 from touchtrail.settings import Settings
 

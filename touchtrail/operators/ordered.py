@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchtrail.functions.metrics import or_zero
-from touchtrail.operators.joins import crowded_keys, null_safe_join, stack
+from touchtrail.operators.joins import null_safe_join, stack
+from touchtrail.operators.skew import by_key_size
 from touchtrail.runtime import materialize
 
-MAX_ROWS_PER_WINDOW = 20_000
-
 _CHUNK = "_chunk"
 
 
@@ -47,13 +46,12 @@ def scan(
         *[_Neighbour(name, source, later=False) for name, source in (previous or {}).items()],
         *[_Neighbour(name, source, later=True) for name, source in (following or {}).items()],
     ]
-    in_one_window = {output.name: output.within(keys, order) for output in outputs}
-    rows = materialize(rows)
-    crowded = crowded_keys(rows, keys, MAX_ROWS_PER_WINDOW)
-    if crowded is None:
-        return rows.withColumns(in_one_window)
-    ordinary, large = (null_safe_join(rows, crowded, keys, how) for how in ("left_anti", "left_semi"))
-    return ordinary.withColumns(in_one_window).unionByName(_scan_in_chunks(large, keys, order, outputs))
+    return by_key_size(
+        materialize(rows),
+        keys,
+        ordinary=lambda part: part.withColumns({output.name: output.within(keys, order) for output in outputs}),
+        crowded=lambda part: _scan_in_chunks(part, keys, order, outputs),
+    )
 
 
 def asof_join(

@@ -16,11 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.functions.identity import session_id, visitor_id
+from touchtrail.functions.identity import event_order, session_id, visitor_id
 from touchtrail.functions.metrics import engagement_level, or_zero
 from touchtrail.functions.times import HOUR, seconds_between, shifted, time_slot
 from touchtrail.operators.joins import null_safe_join
 from touchtrail.operators.ordered import scan
+from touchtrail.operators.skew import by_key_size
 from touchtrail.runtime import materialize
 from touchtrail.schemas import SESSIONS
 from touchtrail.settings import Settings
@@ -49,7 +50,8 @@ _ENDS = {"first_event": (F.min, FROM_FIRST_EVENT), "last_event": (F.max, FROM_LA
 TOUCH_COLUMNS = tuple(name for name in SESSIONS.names if name in FROM_FIRST_EVENT | FROM_LAST_EVENT)
 FIRST_TOUCH = ("first_touch_source", "first_touch_medium", "first_touch_campaign")
 
-# The event columns that the session table is built from, besides ids and time.
+# The event columns that any session needs, and the further ones that the session table is built from.
+EVENT_BASICS = ("event_id", "user_id", "anonymous_id", "event_timestamp")
 SESSION_INPUTS = (
     "page_url",
     "referrer_url",
@@ -188,15 +190,37 @@ def with_page_counts(sessions: DataFrame, pages: DataFrame) -> DataFrame:
     return counted.withColumn("unique_pages_viewed", or_zero("unique_pages_viewed"))
 
 
-def build_sessions(events: DataFrame, settings: Settings, with_copies: DataFrame | None = None) -> DataFrame:
-    """The session table, from landed events.
+def build_sessions(events: DataFrame, settings: Settings) -> DataFrame:
+    """The session table. Copies of an event count once, so `events` need not have been landed.
 
-    Events are read a second time to count pages. Copies do no harm there, so if landing is not stored yet,
-    pass the same events `with_copies` and they are not removed twice.
+    Counting events and pages exactly takes one shuffle for a visitor whose events fit in a task, and
+    several for one whose events don't. Visitors are counted first to tell which they are.
     """
-    sessions = materialize(cut_sessions(events, settings, TOUCH_COLUMNS).drop(*_ENDS))
-    pages = session_pages(with_visitor(events if with_copies is None else with_copies, settings), sessions)
-    return with_page_counts(sessions, pages).select(SESSIONS.names)
+    return by_key_size(
+        with_visitor(events, settings).select("visitor_id", *EVENT_BASICS, *SESSION_INPUTS),
+        ["visitor_id"],
+        ordinary=lambda part: _sessions_in_one_pass(part, settings).select(SESSIONS.names),
+        crowded=lambda part: _sessions_from_pieces(part, settings).select(SESSIONS.names),
+    )
+
+
+def _sessions_in_one_pass(events: DataFrame, settings: Settings) -> DataFrame:
+    history = Window.partitionBy("visitor_id").orderBy("event_timestamp", "event_id")
+    after_a_pause = F.col("event_timestamp") > shifted("previous.event_timestamp", settings.session_gap)
+    measures = [m.combine(m.value).alias(name) for name, m in session_measures(TOUCH_COLUMNS).items()]
+    fused = (
+        events.withColumn("previous", F.lag(event_order()).over(history))
+        .where(~F.col("previous.event_id").eqNullSafe(F.col("event_id")))
+        .withColumn("session_number", 1 + F.count_if(after_a_pause).over(history))
+        .groupBy("visitor_id", "session_number")
+        .agg(*measures, F.size(F.collect_set("page_url")).cast("long").alias("unique_pages_viewed"))
+    )
+    return describe_sessions(fused, settings).withColumn("session_id", session_id())
+
+
+def _sessions_from_pieces(events: DataFrame, settings: Settings) -> DataFrame:
+    sessions = materialize(cut_sessions(events.drop("page_url").distinct(), settings, TOUCH_COLUMNS))
+    return with_page_counts(sessions, session_pages(events, sessions))
 
 
 def with_event_gaps(events: DataFrame, settings: Settings) -> DataFrame:

@@ -10,6 +10,7 @@ from touchtrail.operators.campaigns import build_report, present_report
 from touchtrail.operators.joins import stack
 from touchtrail.operators.journeys import build_journeys
 from touchtrail.operators.landing import audit_constraints
+from touchtrail.operators.sessions import build_sessions
 from touchtrail.plans import STANDARD
 from touchtrail.runtime import new_folder
 from touchtrail.schemas import AD_IMPRESSIONS, FEEDS, WEB_EVENTS, Feed
@@ -121,7 +122,8 @@ def _built(table: str, spark: SparkSession, folder: str, settings: Settings, tar
 
 
 def _store_sessions(layers: Layers, warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(SESSION_TABLE).overwrite(layers.full_sessions()).rows
+    sessions = build_sessions(layers.admitted(WEB_EVENTS), layers.settings)
+    return warehouse.table(SESSION_TABLE).overwrite(sessions).rows
 
 
 def _store_journeys(layers: Layers, warehouse: Warehouse) -> DataFrame:

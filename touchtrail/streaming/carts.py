@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.times import seconds_between
 from touchtrail.operators.landing import admitted
-from touchtrail.operators.sessions import identified, with_visitor
+from touchtrail.operators.sessions import EVENT_BASICS, identified, with_visitor
 from touchtrail.operators.site import ADD_TO_CART, FORM_SUBMIT
 from touchtrail.runtime import materialize
 from touchtrail.schemas import TEXT, TIME, WEB_EVENTS, struct
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Version
 from touchtrail.streaming.job import Batch, StreamJob
-from touchtrail.warehouse.layers import EVENT_BASICS
 
 CARTS = Layout(
     struct(visitor_id=TEXT, session_start=TIME, session_end=TIME, first_touch_campaign=TEXT, last_cart_at=TIME),

@@ -12,7 +12,7 @@ from touchtrail.operators.exposure import ad_sightings, conversion_claims, summa
 from touchtrail.operators.joins import keep_matching, key_set, stack
 from touchtrail.operators.journeys import CONVERSION_FACTS, claimed_visitors, credit_touchpoints, match_touchpoints
 from touchtrail.operators.landing import admitted
-from touchtrail.runtime import concurrently
+from touchtrail.runtime import concurrently, materialize
 from touchtrail.schemas import AD_IMPRESSIONS, CONVERSIONS, COUNT, JOURNEYS, TEXT, TIME, struct
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Table, Version
@@ -106,15 +106,14 @@ class ConversionExposure(StreamJob):
         }
         claims, sightings = concurrently(self.spark, lambda log: batch.base(log).between(cutoff).adding(new[log]), new)
 
-        served = day_of("impression_timestamp")
+        served, converted = day_of("impression_timestamp"), day_of("conversion_timestamp")
         reached = new[self.sightings].select("viewer", F.explode(F.array(served, served + 1)).alias("day"))
-        revisited = keep_matching(claims.rows.withColumn("day", day_of("conversion_timestamp")), key_set(reached))
+        revisited = keep_matching(claims.rows.withColumn("day", converted), reached.distinct())
         due = key_set(stack(new[self.claims], revisited).select("conversion_id"))
-        due_claims = keep_matching(claims.rows, due)
+        due_claims = materialize(keep_matching(claims.rows, due))
 
-        days = [day for (day,) in due_claims.select(day_of("conversion_timestamp")).distinct().collect()]
-        filed_under = due_claims.groupBy("conversion_id").agg(F.max("conversion_timestamp").alias(EXPOSURE.time))
-        settled = summarize_exposure(due_claims, sightings.around(days).rows, DAY).join(filed_under, "conversion_id")
+        days = [day for (day,) in due_claims.select(converted).distinct().collect()]
+        settled = summarize_exposure(due_claims, sightings.around(days).rows, DAY)
         stored = batch.base(self.exposure).between(cutoff)
         return [stored.replacing(keep_matching(stored.rows, due), settled, ["conversion_id"]), claims, sightings]
 

@@ -10,13 +10,13 @@ from touchtrail.functions.text import is_filled
 from touchtrail.functions.times import day_of, seconds_between
 from touchtrail.operators.joins import keep_matching, key_set, stack
 from touchtrail.operators.landing import rejected
+from touchtrail.operators.sessions import EVENT_BASICS
 from touchtrail.operators.site import FORM_SUBMIT
 from touchtrail.runtime import side_by_side
 from touchtrail.schemas import COUNT, DATE, REAL, TEXT, TIME, WEB_EVENTS, struct
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Version
 from touchtrail.streaming.job import Batch, StreamJob
-from touchtrail.warehouse.layers import EVENT_BASICS
 from touchtrail.warehouse.store import EVENT_TABLE, Warehouse, landing_layout
 from touchtrail.warehouse.updates import add_events
 

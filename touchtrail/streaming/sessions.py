@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from touchtrail.functions.times import DAY, moment, shifted
 from touchtrail.operators.joins import null_safe_join, stack
 from touchtrail.operators.sessions import (
+    EVENT_BASICS,
     SESSION_INPUTS,
     SESSION_KEY,
     SESSION_SPAN,
@@ -26,7 +27,6 @@ from touchtrail.schemas import SESSIONS, TEXT, TIME, WEB_EVENTS, struct
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Version
 from touchtrail.streaming.job import Batch, StreamJob
-from touchtrail.warehouse.layers import EVENT_BASICS
 from touchtrail.warehouse.store import landing_layout
 from touchtrail.warehouse.updates import add_events
 

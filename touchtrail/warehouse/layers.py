@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchtrail.operators.campaigns import REPORT_INPUTS, build_report
 from touchtrail.operators.journeys import credit_touchpoints, match_touchpoints, price_sessions
 from touchtrail.operators.landing import admitted, current_versions
-from touchtrail.operators.sessions import (
-    FROM_FIRST_EVENT,
-    FROM_LAST_EVENT,
-    SESSION_INPUTS,
-    build_sessions,
-    cut_sessions,
-)
+from touchtrail.operators.sessions import EVENT_BASICS, FROM_FIRST_EVENT, FROM_LAST_EVENT, build_sessions, cut_sessions
 from touchtrail.runtime import materialize, new_folder
 from touchtrail.schemas import AD_IMPRESSIONS, CONVERSIONS, SESSIONS, WEB_EVENTS, Feed
 from touchtrail.settings import Settings
@@ -25,7 +19,6 @@ from touchtrail.sources.files import Journal
 from touchtrail.sources.tables import Table
 from touchtrail.warehouse.store import SESSION_TABLE, Warehouse, landing_name
 
-EVENT_BASICS = ("event_id", "user_id", "anonymous_id", "event_timestamp")
 SESSION_BASICS = ("session_id", "visitor_id", "user_id", "session_number", "session_start", "session_end")
 
 # The session columns that copies of an event would distort.
@@ -76,14 +69,10 @@ class Layers(ABC):
         sessions = cut_sessions(events, self.settings, columns).select(_distinct(*SESSION_BASICS, *columns))
         return materialize(sessions) if reused else sessions
 
-    def full_sessions(self) -> DataFrame:
-        """All columns of the session table, cut anew from the landed events."""
-        return build_sessions(self.events(*SESSION_INPUTS), self.settings, with_copies=self.admitted(WEB_EVENTS))
-
     def session_table(self) -> Table:
         """A stored session table; unless there is one already, it is written to the shared folder."""
         table = Warehouse(self.spark, new_folder(self.spark, "sessions")).table(SESSION_TABLE)
-        table.overwrite(self.full_sessions())
+        table.overwrite(build_sessions(self.admitted(WEB_EVENTS), self.settings))
         return table
 
     def touchpoints(self, sessions: DataFrame) -> DataFrame:

@@ -34,11 +34,11 @@ def landing_name(feed: Feed) -> str:
 def landing_layout(feed: Feed, columns: Sequence[str] | None = None) -> Layout:
     """A landing table, optionally with only some of the feed's columns.
 
-    A folder per day lets expiry drop whole folders. Time order keeps the events of a visit in one file,
-    where they are combined before any shuffle.
+    A folder per day lets expiry drop whole folders; conversions are few enough for one per week. Time
+    order keeps the events of a visit in one file, where they are combined before any shuffle.
     """
     schema = StructType([feed.schema[name] for name in columns or feed.schema.names])
-    return Layout(schema, time=feed.time, sort_by=(feed.time, feed.key))
+    return Layout(schema, feed.time, "week" if feed is CONVERSIONS else "day", sort_by=(feed.time, feed.key))
 
 
 EVENT_TABLE = landing_name(WEB_EVENTS)

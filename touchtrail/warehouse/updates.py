@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchtrail.functions.times import DAY, moment
 from touchtrail.operators.campaigns import build_report
 from touchtrail.operators.joins import broadcast_if_small, keep_matching, key_set, stack
 from touchtrail.operators.journeys import build_journeys, claimed_visitors, served_in_sessions
@@ -49,15 +50,16 @@ def add_events(stored: Version, delivery: DataFrame, cutoff: date) -> Version:
 
 
 def upsert(stored: Version, delivery: DataFrame, feed: Feed, cutoff: date) -> Update:
-    """Insert new keys, replace the rows that a later load restates, and drop the days before `cutoff`.
+    """Insert new keys, replace the rows that a later load restates, and drop the rows before `cutoff`.
 
-    A restatement may move a row to another day, so its old version is looked for in the whole table;
-    but only the days that lose a row are rewritten.
+    A restatement may move a row in time, so its old version is looked for in the whole table; but only
+    the periods that lose a row are rewritten.
     """
     columns = stored.table.layout.schema.names
     retained = stored.between(cutoff)
     incoming = materialize(land(delivery, feed, cutoff).select(columns))
-    held = keep_matching(retained.rows, broadcast_if_small(incoming.select(feed.key)))
+    held = keep_matching(admitted(retained.rows, feed, cutoff), broadcast_if_small(incoming.select(feed.key)))
+    # Inside a struct, a null load time compares as the earliest.
     newer = F.col("old").isNull() | (F.struct("new.loaded_at") > F.struct("old.loaded_at"))
     winners = materialize(
         incoming.select(feed.key, F.struct(columns).alias("new"))
@@ -65,12 +67,13 @@ def upsert(stored: Version, delivery: DataFrame, feed: Feed, cutoff: date) -> Up
         .where(newer)
     )
     stale, fresh = winners.where(F.col("old").isNotNull()).select("old.*"), winners.select("new.*")
-    return Update(retained.replacing(stale, fresh, [feed.key]), stack(stale, expired(stored, cutoff)), fresh)
+    draft = retained.replacing(stack(stale, expired(retained, cutoff)), fresh, [feed.key])
+    return Update(draft, stack(stale, expired(stored, cutoff)), fresh)
 
 
 def expired(stored: Version, cutoff: date) -> DataFrame:
-    """The rows of the periods that end before `cutoff`."""
-    return stored.without(stored.between(cutoff).periods).rows
+    """The rows timed before `cutoff`."""
+    return stored.between(last=cutoff - DAY).rows.where(F.col(stored.table.layout.time) < moment(cutoff))
 
 
 def update_landing(stored: Version, delivery: DataFrame, feed: Feed, cutoff: date) -> Update:
