@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparing import assert_same, by_key, records
+from touchtrail.operators import walks
 from touchtrail.operators.components import connected_components
 from touchtrail.operators.joins import keep_matching, key_set, null_safe_join
 from touchtrail.operators.ordered import asof_join, exact_percentiles, scan, summarize_spans
 from touchtrail.operators.skew import salted_join
-from touchtrail.schemas import COUNT, TEXT, struct
+from touchtrail.schemas import COUNT, REAL, TEXT, struct
 
 ROW = struct(id=COUNT, key=TEXT, at=COUNT, value=COUNT)
 
@@ -125,3 +127,23 @@ def test_components_of_a_chain_a_hub_and_a_ring(spark, most_local):
         members.setdefault(row["component"], set()).add(node)
     expected = [{node for link in group for node in link} for group in (chain, hub, ring, [("", "pair")])]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
+
+
+@pytest.mark.parametrize(("most_local", "most_dense"), [(0, 0), (1000, 0), (1000, 1000)])
+def test_all_ways_of_solving_a_walk_agree_within_few_passes(spark, monkeypatch, most_local, most_dense):
+    """A corridor of 30 states leads to "a", which is left for "b" or for good, and seldom returned to."""
+    monkeypatch.setattr(walks, "MAX_DENSE_STATES", most_dense)
+    monkeypatch.setattr(walks, "MAX_PASSES", 12)
+    corridor = [f"step{number}" for number in range(30)]
+    chances = [*((*step, 1.0) for step in pairwise([*corridor, "a"])), ("a", "b", 0.5), ("a", "end", 0.5)]
+    moves = [{"state": a, "next_state": b, "probability": p} for a, b, p in [*chances, ("b", "a", 0.002)]]
+    rewards = [{"state": state, "kind": "b" if state == "b" else "steps", "value": 1.0} for state in [*corridor, "b"]]
+    solved = walks.expected_rewards(
+        frame(spark, struct(state=TEXT, next_state=TEXT, probability=REAL), moves),
+        frame(spark, struct(state=TEXT, kind=TEXT, value=REAL), rewards),
+        most_local,
+    )
+    expected = {("b", "b"): 1 / 0.999} | {(state, "b"): 0.5 / 0.999 for state in [*corridor, "a"]}
+    expected |= {(state, "steps"): 30 - number for number, state in enumerate(corridor)}
+    found = {key: row["value"] for key, row in by_key(solved, "state", "kind").items()}
+    assert found == pytest.approx(expected, abs=1e-12)

@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.runtime import materialize, small_frame
+from touchtrail.runtime import small_frame, write_and_reread
 from touchtrail.schemas import TEXT, struct
 
 MAX_LOCAL_LINKS = 100_000
@@ -30,9 +30,9 @@ def connected_components(links: DataFrame, most_local: int = MAX_LOCAL_LINKS) ->
     links = links.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour"))
     merges = []
     for seed in count():
-        merged_into = materialize(_first_neighbours(links, seed))
+        merged_into = write_and_reread(_first_neighbours(links, seed))
         merges.append(merged_into)
-        links = materialize(_contract(links, merged_into))
+        links = write_and_reread(_contract(links, merged_into))
         if links.count() <= most_local:
             break
     labels = _label_locally(links)

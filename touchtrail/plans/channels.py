@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.functions.metrics import total
 from touchtrail.models import channels
-from touchtrail.models.walks import removal_effects
+from touchtrail.models.markov import removal_effects
 from touchtrail.operators import paths
 from touchtrail.plans import STANDARD
 from touchtrail.runtime import materialize

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchtrail.models.walks import page_values
+from touchtrail.models.markov import page_values
 from touchtrail.operators import session_variants, site, sketches
 from touchtrail.operators.journeys import price_sessions
 from touchtrail.operators.sessions import SESSION_INPUTS, TOUCH_COLUMNS, label_events

@@ -79,6 +79,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_and_reread(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet, for loops that join a result with itself.
+
+    A checkpoint inherits the optimizer's size estimate, and a join multiplies estimates. In such a loop
+    the number of digits doubles with every pass, until planning never ends. Files have their real size.
+    """
+    path = new_folder(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs at the same time, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
