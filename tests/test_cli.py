@@ -14,7 +14,7 @@ from touchtrail.settings import Settings
 from touchtrail.warehouse.store import EVENT_TABLE, REPORT_TABLE, Warehouse
 
 
-def test_a_warehouse_is_built_updated_and_queried_from_the_command_line(spark, tmp_path, capsys):
+def test_a_warehouse_is_built_updated_and_queried_from_the_command_line(spark, tmp_path):
     feeds = write_feeds(
         tmp_path / "feeds",
         web_events=[event(at(), utm_campaign="spring")],
@@ -31,12 +31,13 @@ def test_a_warehouse_is_built_updated_and_queried_from_the_command_line(spark, t
         main([*map(str, arguments), "--as-of", "2024-05-02", "--settings", str(rules)], spark)
 
     touchtrail("refresh", feeds, warehouse.folder)
+    touchtrail("stream", tmp_path / "inbox", warehouse.folder, "landing")
     touchtrail("update", delivery, warehouse.folder)
     touchtrail("run", warehouse.folder, "session_rollup", "--output", tmp_path / "result")
+    sessions = records(spark.read.parquet(str(tmp_path / "result")))
+    assert {row["visitor_id"]: row["event_count"] for row in sessions} == {"c1": 2, "streamed": 1}
     assert [row["performance_tier"] for row in records(warehouse.read(REPORT_TABLE))] == ["excellent"]
-    assert [row["event_count"] for row in records(spark.read.parquet(str(tmp_path / "result")))] == [2]
 
-    touchtrail("stream", tmp_path / "inbox", warehouse.folder, "landing")
     touchtrail("compact", warehouse.folder)
     events = warehouse.table(EVENT_TABLE).current()
     assert (events.rows.count(), len(events.folders)) == (3, 1)

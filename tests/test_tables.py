@@ -4,10 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.comparing import records
 from touchtrail.schemas import TEXT, TIME, struct
+from touchtrail.sources.files import Journal
 from touchtrail.sources.tables import Layout, Table, unused_folders
 
 SCHEMA = struct(id=TEXT, time=TIME)
@@ -49,7 +51,7 @@ def test_replacing_rewrites_only_the_days_that_lose_a_row(table):
     after = before.replacing(stale=rows(table, b=1, d=2), fresh=rows(table, b=3), keys=["id"])
     assert ids(after.rows) == ["a", "b", "c"]
     assert after.periods == {date(2024, 5, day) for day in (1, 2, 4)}
-    assert after.added_since(before).periods == {date(2024, 5, 2), date(2024, 5, 4)}
+    assert after.not_in(before).periods == {date(2024, 5, 2), date(2024, 5, 4)}
 
 
 def test_a_range_of_days_finds_the_weeks_that_overlap_it(spark, tmp_path):
@@ -75,3 +77,17 @@ def test_compacting_keeps_the_rows_and_lists_what_is_left_over(table):
     assert unused_folders(table.spark, table.path, keep_versions=2) == []
     unused = [Path(folder) for folder in unused_folders(table.spark, table.path, keep_versions=1)]
     assert [(folder.name, folder.exists()) for folder in unused] == [("day=2024-05-02", True)] * 2
+
+
+def test_a_clock_that_is_off_by_millennia_does_not_break_the_table(table):
+    far_ahead = rows(table, a=0).withColumn("time", F.expr("TIMESTAMP_NTZ '+55000-01-01 00:00:00'"))
+    stored = table.overwrite(far_ahead)
+    assert stored.holding(far_ahead).between(date(2024, 1, 1)).rows.count() == 1
+
+
+def test_a_journal_finds_its_newest_record(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    for number in range(10):
+        assert journal.last_number() == number
+        journal.add(number + 1, {"text": "\u00e9"})
+    assert journal.read(10) == {"text": "\u00e9"}

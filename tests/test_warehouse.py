@@ -78,6 +78,17 @@ def test_reports_read_a_warehouse_as_they_read_feeds(spark, resumed, sample_feed
     assert_same(all_plans()[name](spark, resumed.folder), defined(name, sample_feeds))
 
 
+def test_stored_sessions_are_not_used_under_other_rules(spark, resumed, sample_feeds):
+    recut = all_plans()["session_rollup"](spark, resumed.folder, replace(STANDARD, session_gap_minutes=5))
+    assert_same(recut, defined("session_rollup", sample_feeds, gap_minutes=5))
+
+
+@pytest.mark.parametrize("settings", [replace(STANDARD, lookback_days=7), STANDARD.days_earlier(1)])
+def test_an_update_refuses_other_rules_and_earlier_days(resumed, settings):
+    with pytest.raises(ValueError, match="only move as_of forward"):
+        apply_delivery(resumed, {}, settings)
+
+
 @pytest.mark.parametrize("most_pushed", [0, 1000])
 def test_lookups_by_key_are_the_same_pushed_down_or_joined(resumed, most_pushed):
     stored = resumed.table(SESSION_TABLE).current()
@@ -148,5 +159,5 @@ def test_backfilling_one_date_leaves_the_others_untouched(spark, odd_feeds, tmp_
     backfill(history, odd_feeds, [earlier, later], STANDARD)
     before = history.current()
     backfill(history, odd_feeds, [later], STANDARD)
-    assert history.current().added_since(before).periods == {later}
+    assert history.current().not_in(before).periods == {later}
     assert_same(history.read().drop("report_generated_at"), before.rows.drop("report_generated_at"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.operators.sessions import identified
-from touchtrail.runtime import materialize
+from touchtrail.runtime import concurrently, materialize
 from touchtrail.schemas import COUNT
 
 MEASURES = ("sessions", "events", "total_seconds", "campaigns")
@@ -28,11 +28,11 @@ def measure_visitors(sessions: DataFrame) -> DataFrame:
     )
 
 
-def cluster_visitors(sessions: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
+def cluster_visitors(sessions: DataFrame, clusters: int, restarts: int = 3) -> DataFrame:
     """Visitors with their measures and a `cluster_id`, which rises with the cluster's activity.
 
     Measures are taken as logarithms, so that a few very busy visitors don't claim clusters of their own,
-    and then scaled to equal variance.
+    and then scaled to equal variance. K-means can settle on a poor split, so the best of several is kept.
     """
     visitors = materialize(measure_visitors(sessions))
     logs = [F.log1p(name) for name in MEASURES]
@@ -41,7 +41,11 @@ def cluster_visitors(sessions: DataFrame, clusters: int, seed: int = 0) -> DataF
     if not coordinates:
         return visitors.withColumn("cluster_id", F.lit(0).cast(COUNT))
     points = visitors.withColumn("features", array_to_vector(F.array(coordinates)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
+
+    model = min(concurrently(points.sparkSession, fit, range(restarts)), key=lambda m: m.summary.trainingCost)
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda index: centres[index].sum())
     cluster_id = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

@@ -80,6 +80,12 @@ class Settings:
     def lookback(self) -> timedelta:
         return timedelta(days=self.lookback_days)
 
+    @property
+    def session_rules(self) -> tuple:
+        """Everything that the session table depends on."""
+        cuts = (self.high_engagement, self.medium_engagement)
+        return self.cutoff, self.session_gap, cuts, self.drop_null_visitors
+
     def days_earlier(self, days: int) -> Settings:
         """The same rules as of an earlier day."""
         return replace(self, as_of=self.as_of - timedelta(days=days))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
 
@@ -19,12 +20,12 @@ class Folder:
         self._root = self._path_type(self.path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._root)
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_type(self._root, name))
 
     def names(self) -> list[str]:
         """The visible entries, sorted."""
-        if not self.exists():
+        if not self._files.exists(self._root):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -65,11 +66,22 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def last_number(self) -> int:
-        """The number of the newest record; 0 if there is none."""
-        return max((int(name.removesuffix(".json")) for name in self._folder.names()), default=0)
+        """The number of the newest record, or 0. It is found by bisection, as a stream leaves very many."""
+
+        def is_absent(number: int) -> bool:
+            return not self._folder.has(_file_name(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, key=is_absent)
 
     def read(self, number: int) -> dict:
-        return self._folder.read_json(f"{number:010d}.json")
+        return self._folder.read_json(_file_name(number))
 
     def add(self, number: int, record: dict) -> None:
-        self._folder.create_json(f"{number:010d}.json", record)
+        self._folder.create_json(_file_name(number), record)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -21,9 +21,10 @@ from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchtrail.functions.times import DAY, day_of, week_of
+from touchtrail.functions.times import day_of, week_of
 from touchtrail.operators.joins import null_safe_join
 from touchtrail.runtime import empty_frame
 from touchtrail.sources.files import Folder, Journal
@@ -48,7 +49,9 @@ class Layout:
     bloom_filters: tuple[str, ...] = ()
 
     def period_start(self) -> Column:
-        return day_of(self.time) if self.period == "day" else week_of(self.time)
+        """A row's period. Clocks that are off by millennia share the last one that Python can name."""
+        day = F.least(day_of(self.time), F.lit(date.max))
+        return day if self.period == "day" else week_of(day)
 
 
 class Table:
@@ -58,17 +61,17 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
-        self._versions = Journal(spark, f"{self.path}/versions")
+        self.versions = Journal(spark, f"{self.path}/versions")
 
     def version(self, number: int) -> Version:
         """A published state; number 0 is the empty table before the first one."""
         if number == 0:
             return Version(self, 0)
-        record = self._versions.read(number)
+        record = self.versions.read(number)
         return Version(self, number, tuple(record["folders"]), record["notes"])
 
     def current(self) -> Version:
-        return self.version(self._versions.last_number())
+        return self.version(self.versions.last_number())
 
     def read(self) -> DataFrame:
         return self.current().rows
@@ -96,9 +99,7 @@ class Table:
             rows = rows.repartitionByRange(*partition, *layout.sort_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*partition, *layout.sort_by)
-        rows.write.options(**_bloom_filter_options(layout)).parquet(
-            f"{self.path}/{load}", partitionBy=partition
-        )
+        rows.write.options(**_bloom_filter_options(layout)).parquet(f"{self.path}/{load}", partitionBy=partition)
         return _folders_of(self.spark, self.path, load)
 
 
@@ -130,6 +131,15 @@ class Version:
     def periods(self) -> set[date]:
         return {_period(folder) for folder in self.folders}
 
+    @property
+    def loads(self) -> list[str]:
+        """The writes that its folders come from: a short way to note which rows another table has seen."""
+        return sorted({_load(folder) for folder in self.folders})
+
+    def beyond(self, loads: Collection[str]) -> Version:
+        """The folders of all other writes than these."""
+        return replace(self, folders=tuple(f for f in self.folders if _load(f) not in loads))
+
     def only(self, periods: Collection[date]) -> Version:
         """Just these periods; the folders of the others are not even listed."""
         return replace(self, folders=tuple(f for f in self.folders if _period(f) in periods))
@@ -148,13 +158,9 @@ class Version:
             return self
         return self.only({start for (start,) in rows.select(self.table.layout.period_start()).distinct().collect()})
 
-    def around(self, days: Collection[date]) -> Version:
-        """In a table with daily folders: these days, and the day before and after each."""
-        return self.only({day + offset * DAY for day in days for offset in (-1, 0, 1)})
-
-    def added_since(self, earlier: Version) -> Version:
-        """The folders that `earlier` lacks. In a table that is only added to, these are the new rows."""
-        known = set(earlier.folders)
+    def not_in(self, other: Version) -> Version:
+        """The folders that `other` lacks. After nothing but additions, these hold just the new rows."""
+        known = set(other.folders)
         return replace(self, folders=tuple(f for f in self.folders if f not in known))
 
     def emptied(self) -> Version:
@@ -184,11 +190,11 @@ class Version:
         crowded = [folders for folders in by_period.values() if len(folders) > most_folders]
         small = [f for folders in crowded for f in sorted(folders, key=size, reverse=True)[most_folders // 2 :]]
         merged = replace(self, folders=tuple(small))
-        return self.added_since(merged).adding(merged.rows) if small else self
+        return self.not_in(merged).adding(merged.rows) if small else self
 
     def publish(self, **notes) -> Version:
         """Make this the table's current state. Fails if another writer has published meanwhile."""
-        self.table._versions.add(self.number + 1, {"folders": self.folders, "notes": notes})
+        self.table.versions.add(self.number + 1, {"folders": self.folders, "notes": notes})
         return replace(self, number=self.number + 1, notes=notes)
 
 
@@ -211,6 +217,10 @@ def _folders_of(spark: SparkSession, path: str, load: str) -> tuple[str, ...]:
     return tuple(dict.fromkeys(f"{load}/{name}" if "=" in name else load for name in names))
 
 
+def _load(folder: str) -> str:
+    return folder.split("/")[1]
+
+
 def _period(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 

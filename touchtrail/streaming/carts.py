@@ -33,17 +33,21 @@ class AbandonedCarts(StreamJob):
     """
 
     feeds = {WEB_EVENTS: (*EVENT_BASICS, "event_type", "utm_campaign", "loaded_at")}
-    options = {
-        # Watermarks need timestamps with a zone; in UTC the conversion loses nothing.
-        "spark.sql.session.timeZone": "UTC",
-        # Fuses each task's events before the shuffle, so that a busy visitor's arrive as a few rows.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         super().__init__(spark, folder, settings)
         self.carts = self.table("abandoned_carts", CARTS)
 
+    def options(self) -> dict[str, str]:
+        return {
+            # Watermarks need timestamps with a zone; in UTC the conversion loses nothing.
+            "spark.sql.session.timeZone": "UTC",
+            # Fuses each task's events before the shuffle, so that a busy visitor's arrive as a few rows.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            # Every partition commits a state store in every batch, and open sessions are few: one per core.
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         def latest(kind: str) -> Column:
             return F.max(F.when(F.col("event_type") == kind, F.col("event_timestamp")))

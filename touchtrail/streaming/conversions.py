@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchtrail.functions.credit import MODELS
-from touchtrail.functions.times import DAY, day_of
+from touchtrail.functions.times import DAY, day_of, shifted
 from touchtrail.operators.exposure import ad_sightings, conversion_claims, summarize_exposure
 from touchtrail.operators.joins import keep_matching, key_set, stack
 from touchtrail.operators.journeys import CONVERSION_FACTS, claimed_visitors, credit_touchpoints, match_touchpoints
@@ -112,8 +112,9 @@ class ConversionExposure(StreamJob):
         due = key_set(stack(new[self.claims], revisited).select("conversion_id"))
         due_claims = materialize(keep_matching(claims.rows, due))
 
-        days = [day for (day,) in due_claims.select(converted).distinct().collect()]
-        settled = summarize_exposure(due_claims, sightings.around(days).rows, DAY)
+        ends = F.array(shifted("conversion_timestamp", -DAY), "conversion_timestamp")
+        nearby = sightings.holding(due_claims.select(F.explode(ends).alias(SIGHTINGS.time)))
+        settled = summarize_exposure(due_claims, nearby.rows, DAY)
         stored = batch.base(self.exposure).between(cutoff)
         return [stored.replacing(keep_matching(stored.rows, due), settled, ["conversion_id"]), claims, sightings]
 

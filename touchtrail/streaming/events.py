@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.identity import visitor_id
 from touchtrail.functions.text import is_filled
-from touchtrail.functions.times import day_of, seconds_between
+from touchtrail.functions.times import HOUR, day_of, seconds_between, shifted
 from touchtrail.operators.joins import keep_matching, key_set, stack
 from touchtrail.operators.landing import rejected
 from touchtrail.operators.sessions import EVENT_BASICS
@@ -79,7 +79,7 @@ class LateEvents(StreamJob):
             lambda: add_events(seen_before, batch.rows, batch.settings.cutoff),
             lambda: add_events(batch.base(self.repairs), batch.rows.where(arrival == "late"), batch.settings.cutoff),
         )
-        days = seen.added_since(seen_before).periods
+        days = seen.not_in(seen_before).periods
         recounted = (
             seen.only(days)
             .rows.groupBy(day_of("event_timestamp").alias("event_date"), arrival.alias("arrival"))
@@ -113,10 +113,10 @@ class CampaignTraffic(StreamJob):
     def process(self, batch: Batch) -> list[Version]:
         seen_before = batch.base(self.seen)
         seen = add_events(seen_before, batch.rows.where(is_filled("utm_campaign")), batch.settings.cutoff)
-        new = seen.added_since(seen_before)
         key = list(TRAFFIC.sort_by)
-        touched = key_set(_in_windows(new.rows).select(key))
-        nearby = stack(new.rows, seen_before.around(new.periods).rows)
+        touched = key_set(_in_windows(seen.not_in(seen_before).rows).select(key))
+        ends = F.array("window_start", shifted("window_start", HOUR))
+        nearby = seen.holding(touched.select(F.explode(ends).alias(WEB_EVENTS.time))).rows
         recounted = (
             keep_matching(_in_windows(nearby), touched)
             .groupBy(key)

@@ -48,11 +48,9 @@ class StreamJob(ABC):
 
     Attributes:
         feeds: The feeds that it follows, and the columns that it reads of each.
-        options: Spark settings that its query needs; they do not affect the caller's session.
     """
 
     feeds: Mapping[Feed, Sequence[str]]
-    options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         self.spark = spark
@@ -67,6 +65,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
+    def options(self) -> dict[str, str]:
+        """Spark settings that the query needs; they do not affect the caller's session."""
+        return {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Streaming operations to run before the rows reach `process`."""
         return stream

@@ -65,7 +65,7 @@ class LiveSessions(StreamJob):
         settings = batch.settings
         seen_before = batch.base(self.seen)
         seen = add_events(seen_before, batch.rows, settings.cutoff)
-        new = seen.added_since(seen_before)
+        new = seen.not_in(seen_before)
         if not new.folders:
             return [seen]
         events = with_visitor(new.rows, settings)

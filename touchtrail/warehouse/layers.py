@@ -117,23 +117,28 @@ class FeedLayers(Layers):
 
 
 class StoredLayers(Layers):
-    """Layers read from a warehouse, where landing and sessions have been paid for already."""
+    """Layers read from a warehouse. Its sessions are used if they were cut by the rules asked for."""
 
     def __init__(self, warehouse: Warehouse, source: str, settings: Settings) -> None:
         super().__init__(warehouse.spark, source, settings)
         self.warehouse = warehouse
+        built_with = warehouse.settings_of(SESSION_TABLE)
+        self._sessions_fit = built_with is not None and built_with.session_rules == settings.session_rules
 
     def admitted(self, feed: Feed) -> DataFrame:
-        return self.warehouse.read(landing_name(feed))
+        stored = self.warehouse.table(landing_name(feed)).current()
+        if stored.number == 0:
+            raise FileNotFoundError(f"{stored.table.path} has not been built")
+        return admitted(stored.between(self.settings.cutoff).rows, feed, self.settings.cutoff)
 
     def _once_each(self, rows: DataFrame, feed: Feed) -> DataFrame:
         return rows
 
     def session_table(self) -> Table:
-        return self.warehouse.table(SESSION_TABLE)
+        return self.warehouse.table(SESSION_TABLE) if self._sessions_fit else super().session_table()
 
     def sessions(self, *columns: str, reused: bool = False) -> DataFrame:
-        if set(columns) <= set(SESSIONS.names):
+        if self._sessions_fit and set(columns) <= set(SESSIONS.names):
             return self.warehouse.read(SESSION_TABLE).select(_distinct(*SESSION_BASICS, *columns))
         return super().sessions(*columns, reused=reused)
 

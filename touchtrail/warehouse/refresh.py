@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
-
 from touchtrail.operators.campaigns import build_report
 from touchtrail.operators.journeys import build_journeys
 from touchtrail.operators.landing import land, rejected
 from touchtrail.operators.sessions import build_sessions
-from touchtrail.runtime import concurrently
+from touchtrail.runtime import concurrently, side_by_side
 from touchtrail.schemas import FEEDS
 from touchtrail.settings import Settings
 from touchtrail.sources.feeds import feed_path, read_feed
@@ -41,7 +39,7 @@ DERIVED = {
 class Refresh:
     """One numbered run that rebuilds tables from the feeds in `source`.
 
-    Each table is published with its *origin*: the settings, and the feed files or table versions that it
+    Each table is published with its *origin*: the settings, and the feed files or stored rows that it
     was built from. A table is complete exactly if its published origin is the one this run would give it.
     """
 
@@ -60,7 +58,7 @@ class Refresh:
         def build(name: str) -> None:
             if not (resume and self.is_complete(name)):
                 origin = self._origin(name)
-                self.draft(name).publish(run=self.number, origin=origin)
+                self.draft(name).publish(run=self.number, **origin)
 
         concurrently(self.warehouse.spark, build, [name for name in LANDED if name in wanted])
         for name in DERIVED:
@@ -68,24 +66,26 @@ class Refresh:
                 build(name)
 
     def is_complete(self, name: str) -> bool:
-        return self.warehouse.table(name).current().notes.get("origin") == self._origin(name)
+        return self.warehouse.table(name).current().notes.items() >= self._origin(name).items()
 
     def draft(self, name: str) -> Version:
         """Write a table's new contents without publishing them."""
-        return self.warehouse.table(name).current().emptied().adding(self._contents(name))
-
-    def _contents(self, name: str) -> DataFrame:
+        stored = self.warehouse.table(name).current().emptied()
         if name in DERIVED:
             build, inputs = DERIVED[name]
-            return build(*[self.warehouse.read(table) for table in inputs], self.settings)
-        feed = LANDED[name]
-        delivered = read_feed(self.warehouse.spark, self.source, feed, self.settings.as_of)
-        self.warehouse.rejects(feed).overwrite(rejected(delivered, feed), run=self.number)
-        return land(delivered, feed, self.settings.cutoff)
+            return stored.adding(build(*map(self.warehouse.read, inputs), self.settings))
+        spark, feed = self.warehouse.spark, LANDED[name]
+        delivered = read_feed(spark, self.source, feed, self.settings.as_of)
+        draft, _ = side_by_side(
+            spark,
+            lambda: stored.adding(land(delivered, feed, self.settings.cutoff)),
+            lambda: self.warehouse.rejects(feed).overwrite(rejected(delivered, feed), run=self.number),
+        )
+        return draft
 
     def _origin(self, name: str) -> dict:
         if name in DERIVED:
-            inputs = {table: self.warehouse.table(table).current().number for table in DERIVED[name][1]}
+            inputs = {table: self.warehouse.table(table).current().loads for table in DERIVED[name][1]}
         else:
             inputs = Folder(self.warehouse.spark, feed_path(self.source, LANDED[name].name)).fingerprint()
         return {"source": self.source, "settings": self.settings.to_json(), "inputs": inputs}

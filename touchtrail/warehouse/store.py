@@ -24,6 +24,7 @@ from touchtrail.schemas import (
     WEB_EVENTS,
     Feed,
 )
+from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Table
 
 
@@ -83,6 +84,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def settings_of(self, name: str) -> Settings | None:
+        """The settings that a table was last built or updated with; None if that is not known."""
+        noted = self.table(name).current().notes.get("settings")
+        return noted and Settings.from_json(noted)
+
     def rejects(self, feed: Feed) -> Table:
         """The delivered rows of a feed that lacked a required value."""
         schema = StructType([*feed.schema, StructField("missing_columns", TEXT)])

@@ -6,7 +6,7 @@ Every step takes a table version and returns a draft. Each gives the same table
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from touchtrail.runtime import concurrently, materialize
 from touchtrail.schemas import FEEDS, SESSIONS, WEB_EVENTS, Feed
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Version
-from touchtrail.warehouse.store import JOURNEY_TABLE, REPORT_TABLE, SESSION_TABLE, Warehouse, landing_name
+from touchtrail.warehouse.store import EVENT_TABLE, JOURNEY_TABLE, REPORT_TABLE, SESSION_TABLE, Warehouse, landing_name
 
 
 @dataclass(frozen=True)
@@ -52,23 +52,22 @@ def add_events(stored: Version, delivery: DataFrame, cutoff: date) -> Version:
 def upsert(stored: Version, delivery: DataFrame, feed: Feed, cutoff: date) -> Update:
     """Insert new keys, replace the rows that a later load restates, and drop the rows before `cutoff`.
 
-    A restatement may move a row in time, so its old version is looked for in the whole table; but only
-    the periods that lose a row are rewritten.
+    A restatement may move a row in time, so its old version is looked for in the whole table, of which that
+    reads three columns. Only the periods that lose a row are read in full and rewritten.
     """
-    columns = stored.table.layout.schema.names
     retained = stored.between(cutoff)
-    incoming = materialize(land(delivery, feed, cutoff).select(columns))
-    held = keep_matching(admitted(retained.rows, feed, cutoff), broadcast_if_small(incoming.select(feed.key)))
-    # Inside a struct, a null load time compares as the earliest.
-    newer = F.col("old").isNull() | (F.struct("new.loaded_at") > F.struct("old.loaded_at"))
-    winners = materialize(
-        incoming.select(feed.key, F.struct(columns).alias("new"))
-        .join(held.select(feed.key, F.struct(columns).alias("old")), feed.key, "left")
-        .where(newer)
+    incoming = materialize(land(delivery, feed, cutoff).select(stored.table.layout.schema.names))
+    versions = retained.rows.where(F.col(feed.time) >= moment(cutoff)).select(
+        feed.key, F.struct(feed.time, "loaded_at").alias("old")
     )
-    stale, fresh = winners.where(F.col("old").isNotNull()).select("old.*"), winners.select("new.*")
-    draft = retained.replacing(stack(stale, expired(retained, cutoff)), fresh, [feed.key])
-    return Update(draft, stack(stale, expired(stored, cutoff)), fresh)
+    held = keep_matching(versions, broadcast_if_small(incoming.select(feed.key)))
+    # Inside a struct, a null load time compares as the earliest.
+    newer = F.col("old").isNull() | (F.struct("loaded_at") > F.struct("old.loaded_at"))
+    winners = materialize(incoming.join(held, feed.key, "left").where(newer))
+    restated = winners.where(F.col("old").isNotNull()).select(feed.key, "old.*")
+    draft = retained.replacing(stack(restated, expired(retained, cutoff)), winners, [feed.key])
+    replaced = keep_matching(retained.not_in(draft).rows, restated.select(feed.key))
+    return Update(draft, stack(replaced, expired(stored, cutoff)), winners.drop("old"))
 
 
 def expired(stored: Version, cutoff: date) -> DataFrame:
@@ -81,17 +80,18 @@ def update_landing(stored: Version, delivery: DataFrame, feed: Feed, cutoff: dat
     if feed.restated:
         return upsert(stored, delivery, feed, cutoff)
     draft = add_events(stored, delivery, cutoff)
-    return Update(draft, expired(stored, cutoff), draft.added_since(stored).rows)
+    return Update(draft, expired(stored, cutoff), draft.not_in(stored).rows)
 
 
-def update_sessions(stored: Version, events: DataFrame, changed: DataFrame, settings: Settings) -> Update:
-    """Recut the sessions of the visitors of `changed` events, and replace those that came out different.
+def update_sessions(stored: Version, events: DataFrame, added: DataFrame, settings: Settings) -> Update:
+    """Recut the visitors who have new or expired events, and replace the sessions that came out different.
 
     Args:
-        events: All landed events, after the change.
-        changed: The events that were added or have expired.
+        events: All landed events, the new ones included.
+        added: The new ones.
     """
-    visitors = key_set(with_visitor(changed, settings).select("visitor_id"))
+    changed = stack(with_visitor(added, settings), expired(stored, settings.cutoff).select("visitor_id"))
+    visitors = key_set(changed.select("visitor_id"))
     before = keep_matching(stored.rows, visitors)
     after = build_sessions(keep_matching(with_visitor(events, settings), visitors), settings)
     differences = materialize(
@@ -150,6 +150,9 @@ def apply_delivery(
     expires, a full refresh falls back on its older version. Pass the earlier deliveries as `history` to
     have the update do so too.
     """
+    built_with = warehouse.settings_of(SESSION_TABLE)
+    if built_with and (replace(built_with, as_of=settings.as_of) != settings or settings.as_of < built_with.as_of):
+        raise ValueError(f"an update can only move as_of forward; the warehouse was built with {built_with}")
 
     def land_feed(feed: Feed) -> Update:
         stored, rows = warehouse.table(landing_name(feed)).current(), delivery[feed]
@@ -160,9 +163,15 @@ def apply_delivery(
 
     events, impressions, conversions = concurrently(warehouse.spark, land_feed, FEEDS)
     stored = {name: warehouse.table(name).current() for name in (SESSION_TABLE, JOURNEY_TABLE, REPORT_TABLE)}
-    sessions = update_sessions(stored[SESSION_TABLE], events.draft.rows, events.changed, settings)
+    # Besides this delivery's events, these are any that a stream has landed since sessions were last cut.
+    unseen = events.draft.beyond(stored[SESSION_TABLE].notes.get("inputs", {}).get(EVENT_TABLE, ())).rows
+    sessions = update_sessions(stored[SESSION_TABLE], events.draft.rows, unseen, settings)
     journeys = update_journeys(stored[JOURNEY_TABLE], conversions, sessions, impressions, settings)
     report = build_report(journeys.draft.rows, sessions.draft.rows, settings)
-    drafts = [update.draft for update in (journeys, sessions, conversions, impressions, events)]
-    for draft in (stored[REPORT_TABLE].emptied().adding(report), *drafts):
-        draft.publish(updated_to=settings.as_of.isoformat())
+
+    notes = {"settings": settings.to_json()}
+    stored[REPORT_TABLE].emptied().adding(report).publish(**notes)
+    journeys.draft.publish(**notes)
+    sessions.draft.publish(**notes, inputs={EVENT_TABLE: events.draft.loads})
+    for landed in (conversions, impressions, events):
+        landed.draft.publish(**notes)
