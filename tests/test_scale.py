@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tests.builders import NOON
 from tests.comparing import assert_same, defined
 from touchtrail.functions.times import moment
+from touchtrail.operators.joins import keep_matching, key_set
 from touchtrail.plans import STANDARD
 from touchtrail.plans.catalog import all_plans
-from touchtrail.runtime import materialize, new_folder, shared_folder
+from touchtrail.runtime import materialize, new_folder, shared_folder, with_options
 from touchtrail.schemas import SESSIONS
 from touchtrail.warehouse.layers import FeedLayers
 from touchtrail.warehouse.lookups import lookup_keys
@@ -59,6 +60,19 @@ def test_all_joins_have_keys(spark, sample_feeds, plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(all_plans()[name](spark, sample_feeds)))
 
 
+def test_a_large_key_set_lets_adaptive_execution_split_a_crowded_key(spark, plan_of):
+    tiny_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    numbers = with_options(spark, tiny_limits).range(50_000, numPartitions=8)
+    rows = numbers.select(F.greatest("id", F.lit(45_000)).alias("key"), F.xxhash64("id").alias("payload"))
+    kept = keep_matching(rows, key_set(rows.select("key"), most_broadcast=0))
+    assert len(kept.collect()) == 50_000
+    assert "skew=true" in plan_of(kept)
+
+
 def test_stored_sessions_can_be_skipped_by_bloom_filter(spark, tmp_path, plan_of):
     # Parquet writes a Bloom filter only for ids too varied for a dictionary, which would do the same job.
     columns = {c.name: F.lit(None).cast(c.dataType) for c in SESSIONS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tests.comparing import assert_same, by_key, defined, records
 from touchtrail.plans import STANDARD
 from touchtrail.schemas import WEB_EVENTS
 from touchtrail.streaming.budgets import BudgetPacing
+from touchtrail.streaming.carts import AbandonedCarts
 from touchtrail.streaming.conversions import ConversionCredit, ConversionExposure
 from touchtrail.streaming.events import CampaignTraffic, EventLanding, LateEvents
 from touchtrail.streaming.job import Batch, StreamJob
@@ -110,3 +112,32 @@ def test_a_backlog_is_worked_off_in_batches_and_rejects_are_kept(spark, tmp_path
     assert job.events.current().number == 2
     assert_same(job.result(), events_of(spark, [good]))
     assert_same(job.rejects.read().drop("missing_columns"), events_of(spark, [timeless]))
+
+
+def test_a_running_stream_keeps_the_window_that_ends_today(spark, tmp_path):
+    recent, expired = event(datetime.now()), event(datetime.now() - timedelta(days=100))
+    write_file(tmp_path / "inbox" / "web_events.parquet" / "a.parquet", WEB_EVENTS.schema, [recent, expired])
+    job = EventLanding(spark, tmp_path, STANDARD)
+    query = job.start(str(tmp_path / "inbox"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(job.result(), events_of(spark, [recent]))
+
+
+def test_a_cart_is_announced_once_its_session_has_closed(spark, tmp_path):
+    def punctual(minutes: int, cookie: str, kind: str) -> dict:
+        return event(at(minutes=minutes), cookie, event_type=kind, loaded_at=at(minutes=minutes + 1))
+
+    ahead = event(at(days=5), "wrong clock", event_type="page_view", loaded_at=at())
+    deliveries = [
+        [punctual(0, "leaves", "add_to_cart"), punctual(0, "buys", "add_to_cart"), ahead],
+        [punctual(30, "buys", "form_submit"), punctual(200, "still here", "add_to_cart")],
+    ]
+    job, announced = AbandonedCarts(spark, tmp_path, STANDARD), []
+    for number, rows in enumerate(deliveries):
+        write_file(tmp_path / "inbox" / "web_events.parquet" / f"{number}.parquet", WEB_EVENTS.schema, rows)
+        job.start(str(tmp_path / "inbox")).awaitTermination()
+        announced.append([row["visitor_id"] for row in records(job.result())])
+    assert announced == [[], ["leaves"]]

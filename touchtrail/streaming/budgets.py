@@ -59,7 +59,7 @@ class BudgetPacing(StreamJob):
                 total("click_count").alias("click_count"),
                 cost_total("spend").alias("spend"),
             )
-            .where(F.col("impressions") > 0)
+            .where((F.col("impressions") > 0) & (F.col("spend_date") >= batch.settings.cutoff))
             .join(budgets, "campaign_id", "left")
             .withColumn("over_budget", F.col("spend") > F.col("daily_budget"))
         )

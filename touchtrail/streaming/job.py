@@ -89,7 +89,7 @@ class StreamJob(ABC):
                 Without one, the query ends once it has caught up.
             bytes_per_batch: Works off a backlog in batches of about this size.
         """
-        session = with_options(self.spark, self.options)
+        session = with_options(self.spark, self.options())
         checkpoint = f"{self.folder}/checkpoints/{type(self).__name__}"
 
         def on_batch(rows: DataFrame, number: int) -> None:
