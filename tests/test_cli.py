@@ -28,11 +28,11 @@ def test_a_warehouse_is_built_updated_and_queried_from_the_command_line(spark, t
     warehouse = Warehouse(spark, tmp_path / "warehouse")
 
     def touchtrail(*arguments: object) -> None:
-        main([*map(str, arguments), "--as-of", "2024-05-02", "--settings", str(rules)], spark)
+        main(list(map(str, arguments)), spark)
 
-    touchtrail("refresh", feeds, warehouse.folder)
-    touchtrail("stream", tmp_path / "inbox", warehouse.folder, "landing")
-    touchtrail("update", delivery, warehouse.folder)
+    touchtrail("refresh", feeds, warehouse.folder, "--as-of", "2024-05-02", "--settings", rules)
+    touchtrail("stream", tmp_path / "inbox", warehouse.folder, "landing", "--as-of", "2024-05-02")
+    touchtrail("update", delivery, warehouse.folder, "--as-of", "2024-05-03")
     touchtrail("run", warehouse.folder, "session_rollup", "--output", tmp_path / "result")
     sessions = records(spark.read.parquet(str(tmp_path / "result")))
     assert {row["visitor_id"]: row["event_count"] for row in sessions} == {"c1": 2, "streamed": 1}

@@ -90,7 +90,8 @@ def test_stored_sessions_can_be_skipped_by_bloom_filter(spark, tmp_path, plan_of
     [
         "processed_sessions",
         "touchpoint_pairs",
-        "event_gap",
+        "sessionized_events",
+        "sessions_literal_grain",
         "sessions_login_stitched",
         "ad_frequency_response",
         "ad_click_view_credit",

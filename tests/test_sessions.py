@@ -115,7 +115,7 @@ def test_settings_change_gap_cuts_and_null_visitors(spark):
 def test_an_endless_session_is_numbered_across_chunks(spark, many_chunks):
     times = [at() + n * timedelta(minutes=29) for n in range(600)]
     events = events_of(spark, [event(time, "kiosk") for time in times])
-    labelled = records(label_events(events, cut_sessions(events, STANDARD), STANDARD).orderBy("event_id"))
+    labelled = records(label_events(events, STANDARD).orderBy("event_id"))
     assert [e["event_position"] for e in labelled] == list(range(1, 601))
     assert [e["seconds_since_last_event"] for e in labelled] == [None] + [29 * 60] * 599
 

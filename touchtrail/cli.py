@@ -46,9 +46,25 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, plan in all_plans().items():
             print(f"{name:30} {plan.__doc__.splitlines()[0]}")
         return
-    values = json.loads(options.settings.read_text()) if options.settings else {}
-    settings = Settings.from_json(values | ({"as_of": options.as_of.isoformat()} if options.as_of else {}))
-    options.action(spark or start_spark(options.master), settings, options)
+    spark = spark or start_spark(options.master)
+    options.action(spark, _settings(spark, options), options)
+
+
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
+    """The rules that the warehouse was built with, if there is one, overridden by what was asked for.
+
+    Reports keep the warehouse's day as well. Commands that load data move on to today.
+    """
+    reporting = options.command == "run"
+    built_with = Warehouse(spark, options.folder if reporting else options.warehouse).settings_of(SESSION_TABLE)
+    values = built_with.to_json() if built_with else {}
+    if not reporting:
+        values.pop("as_of", None)
+    if options.settings:
+        values |= json.loads(options.settings.read_text())
+    if options.as_of:
+        values["as_of"] = options.as_of.isoformat()
+    return Settings.from_json(values)
 
 
 def _refresh(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -112,7 +128,7 @@ def _show(result: DataFrame) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--as-of", type=date.fromisoformat, help="the day to report on (default: today)")
+    common.add_argument("--as-of", type=date.fromisoformat, help="the last day of the retention window")
     common.add_argument("--settings", type=Path, help="a JSON file with fields of touchtrail.Settings")
     common.add_argument("--master", help="the Spark master, if spark-submit does not name one")
 

@@ -12,6 +12,7 @@ from touchtrail.functions.text import is_filled
 from touchtrail.functions.times import shifted
 from touchtrail.operators.ordered import scan
 from touchtrail.operators.sessions import (
+    EVENT_BASICS,
     FIRST_TOUCH,
     SESSION_INPUTS,
     Measure,
@@ -23,6 +24,7 @@ from touchtrail.operators.sessions import (
     session_measures,
     with_visitor,
 )
+from touchtrail.operators.skew import by_key_size
 from touchtrail.schemas import COUNT, SESSIONS
 from touchtrail.settings import Settings
 
@@ -31,15 +33,26 @@ def sessions_by_instant(events: DataFrame, sessions: DataFrame, settings: Settin
     """Session rows at the grain that results from also grouping by timestamp and event attributes.
 
     Each row then covers one instant, so it lasts no time and rates "low", while its touches are those of
-    the whole session. Tables built that way can be compared with this one row by row.
+    the whole session. Tables built that way can be compared with this one row by row. Copies of an event
+    count once.
     """
     attributes = [name for name in SESSION_INPUTS if name != "page_url"]
-    instants = (
-        with_visitor(events, settings)
-        .groupBy("visitor_id", "user_id", "event_timestamp", *attributes)
-        .agg(F.count("*").alias("event_count"), F.count_distinct("page_url").alias("unique_pages_viewed"))
-        .drop(*attributes)
-        .distinct()
+
+    def count_instants(part: DataFrame) -> DataFrame:
+        return (
+            part.distinct()
+            .groupBy("visitor_id", "user_id", "event_timestamp", *attributes)
+            .agg(F.count("*").alias("event_count"), F.count_distinct("page_url").alias("unique_pages_viewed"))
+            .drop(*attributes)
+            .distinct()
+        )
+
+    # Where visitors fit in a task, one shuffle by visitor serves all four aggregates.
+    instants = by_key_size(
+        with_visitor(events.select(*EVENT_BASICS, *SESSION_INPUTS), settings),
+        ["visitor_id"],
+        ordinary=lambda part: count_instants(part.repartition("visitor_id")),
+        crowded=count_instants,
     )
     of_the_instant = {
         "session_start": F.col("event_timestamp"),

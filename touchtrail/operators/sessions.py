@@ -5,6 +5,9 @@ reduced to one *piece* per visitor and slot by an ordinary aggregate, which comb
 shuffle, and only the pieces are put in order. With a 30-minute gap a visitor has at most 48 pieces, and 48
 sessions, per day, whether they sent ten events or ten billion. Every window over a visitor's sessions or a
 conversion's journey leans on that bound.
+
+Results that need each event exactly once, such as counts, take several shuffles that way. For those,
+visitors are counted first, and all whose events fit in a task are simply sorted, which takes one.
 """
 
 from __future__ import annotations
@@ -23,11 +26,12 @@ from touchtrail.operators.joins import null_safe_join
 from touchtrail.operators.ordered import scan
 from touchtrail.operators.skew import by_key_size
 from touchtrail.runtime import materialize
-from touchtrail.schemas import SESSIONS
+from touchtrail.schemas import COUNT, SESSIONS
 from touchtrail.settings import Settings
 
 SESSION_KEY = ("visitor_id", "session_start")
 SESSION_SPAN = (*SESSION_KEY, "session_end")
+_EVENT_ORDER = ["event_timestamp", "event_id"]
 
 # Session columns that are copied from the first or the last event, and the event columns they copy.
 FROM_FIRST_EVENT = {
@@ -191,65 +195,63 @@ def with_page_counts(sessions: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def build_sessions(events: DataFrame, settings: Settings) -> DataFrame:
-    """The session table. Copies of an event count once, so `events` need not have been landed.
-
-    Counting events and pages exactly takes one shuffle for a visitor whose events fit in a task, and
-    several for one whose events don't. Visitors are counted first to tell which they are.
-    """
-    return by_key_size(
-        with_visitor(events, settings).select("visitor_id", *EVENT_BASICS, *SESSION_INPUTS),
-        ["visitor_id"],
-        ordinary=lambda part: _sessions_in_one_pass(part, settings).select(SESSIONS.names),
-        crowded=lambda part: _sessions_from_pieces(part, settings).select(SESSIONS.names),
+    """The session table. Copies of an event count once, so `events` need not have been landed."""
+
+    def by_sorting(part: DataFrame) -> DataFrame:
+        measures = [m.combine(m.value).alias(name) for name, m in session_measures(TOUCH_COLUMNS).items()]
+        pages = F.size(F.collect_set("page_url")).cast(COUNT).alias("unique_pages_viewed")
+        fused = _number_events(part, settings).groupBy("visitor_id", "session_number").agg(*measures, pages)
+        return describe_sessions(fused, settings).withColumn("session_id", session_id()).select(SESSIONS.names)
+
+    def from_pieces(part: DataFrame) -> DataFrame:
+        sessions = materialize(cut_sessions(part.drop("page_url").distinct(), settings, TOUCH_COLUMNS))
+        return with_page_counts(sessions, session_pages(part, sessions)).select(SESSIONS.names)
+
+    events = with_visitor(events.select(*EVENT_BASICS, *SESSION_INPUTS), settings)
+    return by_key_size(events, ["visitor_id"], ordinary=by_sorting, crowded=from_pieces)
+
+
+def label_events(events: DataFrame, settings: Settings) -> DataFrame:
+    """Each event, once, with its session, its place in it, and the seconds since its visitor's last one."""
+    session = ["visitor_id", "session_number"]
+    placed = [*session, *_EVENT_ORDER, "previous_time", "event_position"]
+
+    def by_sorting(part: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(session).orderBy(_EVENT_ORDER)).cast(COUNT)
+        return _number_events(part, settings).withColumn("event_position", position).select(placed)
+
+    def from_pieces(part: DataFrame) -> DataFrame:
+        previous_end = F.lag("session_end").over(Window.partitionBy("visitor_id").orderBy("session_number"))
+        spans = cut_sessions(part, settings).select(*SESSION_SPAN, "session_number", previous_end.alias("previous_end"))
+        located = locate(part.distinct(), "event_timestamp", spans)
+        scanned = scan(
+            located.select(*session, *_EVENT_ORDER, "previous_end", F.lit(1).alias("one")),
+            session,
+            _EVENT_ORDER,
+            totals={"event_position": "one"},
+            previous={"previous_time": "event_timestamp"},
+        )
+        return scanned.withColumn("previous_time", F.coalesce("previous_time", "previous_end")).select(placed)
+
+    events = with_visitor(events.select(*EVENT_BASICS), settings)
+    return by_key_size(events, ["visitor_id"], ordinary=by_sorting, crowded=from_pieces).select(
+        "event_id",
+        "visitor_id",
+        "event_timestamp",
+        seconds_between("previous_time", "event_timestamp").alias("seconds_since_last_event"),
+        "session_number",
+        session_id().alias("session_id"),
+        "event_position",
     )
 
 
-def _sessions_in_one_pass(events: DataFrame, settings: Settings) -> DataFrame:
-    history = Window.partitionBy("visitor_id").orderBy("event_timestamp", "event_id")
-    after_a_pause = F.col("event_timestamp") > shifted("previous.event_timestamp", settings.session_gap)
-    measures = [m.combine(m.value).alias(name) for name, m in session_measures(TOUCH_COLUMNS).items()]
-    fused = (
+def _number_events(events: DataFrame, settings: Settings) -> DataFrame:
+    """For visitors who fit in a task: their events without copies, with `previous_time` and session number."""
+    history = Window.partitionBy("visitor_id").orderBy(_EVENT_ORDER)
+    after_a_pause = F.col("event_timestamp") > shifted("previous_time", settings.session_gap)
+    return (
         events.withColumn("previous", F.lag(event_order()).over(history))
         .where(~F.col("previous.event_id").eqNullSafe(F.col("event_id")))
+        .select(*events.columns, F.col("previous.event_timestamp").alias("previous_time"))
         .withColumn("session_number", 1 + F.count_if(after_a_pause).over(history))
-        .groupBy("visitor_id", "session_number")
-        .agg(*measures, F.size(F.collect_set("page_url")).cast("long").alias("unique_pages_viewed"))
-    )
-    return describe_sessions(fused, settings).withColumn("session_id", session_id())
-
-
-def _sessions_from_pieces(events: DataFrame, settings: Settings) -> DataFrame:
-    sessions = materialize(cut_sessions(events.drop("page_url").distinct(), settings, TOUCH_COLUMNS))
-    return with_page_counts(sessions, session_pages(events, sessions))
-
-
-def with_event_gaps(events: DataFrame, settings: Settings) -> DataFrame:
-    """Each event with its visitor and the seconds since that visitor's previous event."""
-    timeline = with_visitor(events, settings).select("event_id", "visitor_id", "event_timestamp")
-    order = ["event_timestamp", "event_id"]
-    scanned = scan(timeline, ["visitor_id"], order, previous={"previous_time": "event_timestamp"})
-    gap = seconds_between("previous_time", "event_timestamp")
-    return scanned.select(*timeline.columns, gap.alias("seconds_since_last_event"))
-
-
-def label_events(events: DataFrame, sessions: DataFrame, settings: Settings) -> DataFrame:
-    """Each event with its session, its place in it, and the seconds since the visitor's previous event."""
-    previous_end = F.lag("session_end").over(Window.partitionBy("visitor_id").orderBy("session_number"))
-    spans = sessions.select(*SESSION_SPAN, "session_number", previous_end.alias("previous_end"))
-    timeline = with_visitor(events, settings).select("event_id", "visitor_id", "event_timestamp")
-    located = locate(timeline, "event_timestamp", spans).drop("session_start", "session_end")
-    scanned = scan(
-        located.withColumn("one", F.lit(1)),
-        ["visitor_id", "session_number"],
-        ["event_timestamp", "event_id"],
-        totals={"event_position": "one"},
-        previous={"previous_time": "event_timestamp"},
-    )
-    gap = seconds_between(F.coalesce("previous_time", "previous_end"), "event_timestamp")
-    return scanned.select(
-        *timeline.columns,
-        gap.alias("seconds_since_last_event"),
-        "session_number",
-        session_id().alias("session_id"),
-        "event_position",
     )

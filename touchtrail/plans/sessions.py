@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchtrail.models.markov import page_values
 from touchtrail.operators import session_variants, site, sketches
 from touchtrail.operators.journeys import price_sessions
-from touchtrail.operators.sessions import SESSION_INPUTS, TOUCH_COLUMNS, label_events
+from touchtrail.operators.sessions import TOUCH_COLUMNS, label_events
 from touchtrail.plans import STANDARD
 from touchtrail.schemas import WEB_EVENTS
 from touchtrail.settings import Settings
@@ -18,15 +18,13 @@ from touchtrail.warehouse.layers import open_layers
 
 def sessionized_events(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Every event with its visitor, the pause before it, its session and its place in that session."""
-    layers = open_layers(spark, folder, settings)
-    return label_events(layers.events(), layers.sessions(), settings)
+    return label_events(open_layers(spark, folder, settings).admitted(WEB_EVENTS), settings)
 
 
 def sessions_literal_grain(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Session rows per instant and set of event attributes, to check a migration from tables of that grain."""
     layers = open_layers(spark, folder, settings)
-    events, sessions = layers.events(*SESSION_INPUTS), layers.sessions(*TOUCH_COLUMNS)
-    return session_variants.sessions_by_instant(events, sessions, settings)
+    return session_variants.sessions_by_instant(layers.admitted(WEB_EVENTS), layers.sessions(*TOUCH_COLUMNS), settings)
 
 
 def session_ad_cost(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.functions import credit
 from touchtrail.operators.campaigns import REPORT_KEY
-from touchtrail.operators.sessions import SESSION_SPAN, TOUCH_COLUMNS, locate, with_event_gaps, with_visitor
+from touchtrail.operators.sessions import TOUCH_COLUMNS, with_visitor
 from touchtrail.plans import STANDARD
+from touchtrail.plans.sessions import sessionized_events
 from touchtrail.settings import Settings
 from touchtrail.warehouse.layers import open_layers
 
@@ -23,16 +24,12 @@ def visitor_key(spark: SparkSession, folder: str, settings: Settings = STANDARD)
 
 def event_gap(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """The seconds between each event and its visitor's previous one."""
-    gaps = with_event_gaps(open_layers(spark, folder, settings).events(), settings)
-    return gaps.select("event_id", "seconds_since_last_event")
+    return sessionized_events(spark, folder, settings).select("event_id", "seconds_since_last_event")
 
 
 def sessionize(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """The number of the session that each event falls into."""
-    layers = open_layers(spark, folder, settings)
-    sessions = layers.sessions().select(*SESSION_SPAN, "session_number")
-    located = locate(with_visitor(layers.events(), settings), "event_timestamp", sessions)
-    return located.select("event_id", "visitor_id", "session_number")
+    return sessionized_events(spark, folder, settings).select("event_id", "visitor_id", "session_number")
 
 
 def session_rollup(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
