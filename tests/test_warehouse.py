@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, conversion, conversions_of, event, events_of, write_feeds
 from tests.comparing import assert_same, defined, records
 from touchtrail.operators.landing import land
+from touchtrail.operators.sessions import build_sessions
 from touchtrail.plans import STANDARD
 from touchtrail.plans.catalog import all_plans
 from touchtrail.schemas import CONVERSIONS, FEEDS, WEB_EVENTS
@@ -20,7 +21,7 @@ from touchtrail.warehouse.history import backfill, history_table
 from touchtrail.warehouse.lookups import lookup_days, lookup_keys
 from touchtrail.warehouse.refresh import Refresh
 from touchtrail.warehouse.store import CONVERSION_TABLE, EVENT_TABLE, LAYOUTS, SESSION_TABLE, Warehouse
-from touchtrail.warehouse.updates import add_events, apply_delivery, upsert
+from touchtrail.warehouse.updates import add_events, apply_delivery, update_sessions, upsert
 
 
 class Outage(Exception):
@@ -138,6 +139,20 @@ def test_adding_events_rewrites_nothing_and_can_be_repeated(spark, tmp_path):
     assert add_events(after, delivery, cutoff=date(2024, 4, 25)).folders == after.folders
 
 
+def test_sessions_are_trimmed_joined_and_renumbered_as_in_a_rebuild(spark, tmp_path):
+    before, after = (replace(STANDARD, as_of=date(2024, 5, day), retention_days=5) for day in (5, 7))
+    endless = [event(at(minutes=25 * n), None, page_url=f"/{n // 10}") for n in range(200)]
+    regular = [event(at(days=day, hours=hour)) for day in range(5) for hour in (0, 1)]
+    delivery = events_of(spark, [event(at(minutes=25 * 200), None), event(at(days=2, minutes=30))])
+    warehouse = Warehouse(spark, tmp_path)
+    old_events = warehouse.table(EVENT_TABLE).overwrite(events_of(spark, endless + regular))
+    stored = warehouse.table(SESSION_TABLE).overwrite(build_sessions(old_events.rows, before))
+    events = add_events(old_events, delivery, after.cutoff)
+    for _ in range(2):
+        stored = update_sessions(stored, events, delivery, after).draft
+        assert_same(stored.rows, build_sessions(events.rows, after))
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 2, 0)])
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path, order):
     deliveries = [

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.identity import event_order, session_id, visitor_id
 from touchtrail.functions.metrics import engagement_level, or_zero
-from touchtrail.functions.times import HOUR, seconds_between, shifted, time_slot
-from touchtrail.operators.joins import null_safe_join
+from touchtrail.functions.times import HOUR, moment, seconds_between, shifted, time_slot
+from touchtrail.operators.joins import null_safe_join, stack
 from touchtrail.operators.ordered import scan
 from touchtrail.operators.skew import by_key_size
 from touchtrail.runtime import materialize
@@ -211,6 +211,25 @@ def build_sessions(events: DataFrame, settings: Settings) -> DataFrame:
     return by_key_size(events, ["visitor_id"], ordinary=by_sorting, crowded=from_pieces)
 
 
+def revise_spans(sessions: DataFrame, new_events: DataFrame, settings: Settings) -> DataFrame:
+    """The spans and numbers of the sessions that come out different once `new_events` are added.
+
+    Each has the rows of `sessions` that it `absorbed`, and is marked `recut` if it gains an event or began
+    before the cutoff; the others only change their number. `sessions` are all of their visitors' that end
+    within retention.
+    """
+    measures = {**session_measures(), "recut": Measure(F.max, F.lit(True))}
+    absorbed = Measure(F.collect_list, F.struct(sessions.columns))
+    expiring = F.col("session_start") < moment(settings.cutoff)
+    parts = stack(
+        sessions.select(*SESSION_SPAN, expiring.alias("recut"), absorbed.value.alias("absorbed")),
+        cut_pieces(new_events, settings.session_gap, measures),
+    )
+    fused = join_pieces(parts, F.lit(settings.session_gap), {**measures, "absorbed": absorbed})
+    renumbered = F.get("absorbed", 0)["session_number"] != F.col("session_number")
+    return fused.where(F.col("recut") | renumbered).select(*SESSION_SPAN, "session_number", "recut", "absorbed")
+
+
 def label_events(events: DataFrame, settings: Settings) -> DataFrame:
     """Each event, once, with its session, its place in it, and the seconds since its visitor's last one."""
     session = ["visitor_id", "session_number"]

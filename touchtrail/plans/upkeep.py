@@ -56,7 +56,7 @@ def sessions_incremental_merge(spark: SparkSession, folder: str, settings: Setti
     warehouse = _scratch(spark)
     old_events, events = _land_past_week(warehouse, folder, WEB_EVENTS, settings, settings.cutoff)
     before = warehouse.table(SESSION_TABLE).overwrite(build_sessions(old_events.rows, settings))
-    after = update_sessions(before, events.draft.rows, events.added, settings).draft.publish()
+    after = update_sessions(before, events.draft, events.added, settings).draft.publish()
     events.draft.publish()
     return session_changes(before.rows, after.rows)
 
@@ -71,7 +71,7 @@ def journeys_incremental_refresh(spark: SparkSession, folder: str, settings: Set
     before = warehouse.table(JOURNEY_TABLE).overwrite(
         build_journeys(old_conversions.rows, old_sessions.rows, old_ads.rows, settings)
     )
-    sessions = update_sessions(old_sessions, events.draft.rows, events.added, settings)
+    sessions = update_sessions(old_sessions, events.draft, events.added, settings)
     after = update_journeys(before, conversions, sessions, ads, settings).draft.publish()
     for update in (sessions, conversions, ads, events):
         update.draft.publish()

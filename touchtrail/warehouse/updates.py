@@ -12,12 +12,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.functions.times import DAY, moment
+from touchtrail.functions.identity import session_id
+from touchtrail.functions.times import DAY, day_of, moment, shifted
 from touchtrail.operators.campaigns import build_report
-from touchtrail.operators.joins import broadcast_if_small, keep_matching, key_set, stack
+from touchtrail.operators.joins import broadcast_if_small, keep_matching, key_set, null_safe_join, stack
 from touchtrail.operators.journeys import build_journeys, claimed_visitors, served_in_sessions
 from touchtrail.operators.landing import admitted, current_versions, land
-from touchtrail.operators.sessions import SESSION_KEY, SESSION_SPAN, build_sessions, with_visitor
+from touchtrail.operators.sessions import (
+    EVENT_BASICS,
+    SESSION_INPUTS,
+    SESSION_KEY,
+    SESSION_SPAN,
+    build_sessions,
+    revise_spans,
+    with_visitor,
+)
 from touchtrail.runtime import concurrently, materialize
 from touchtrail.schemas import FEEDS, SESSIONS, WEB_EVENTS, Feed
 from touchtrail.settings import Settings
@@ -83,27 +92,55 @@ def update_landing(stored: Version, delivery: DataFrame, feed: Feed, cutoff: dat
     return Update(draft, expired(stored, cutoff), draft.not_in(stored).rows)
 
 
-def update_sessions(stored: Version, events: DataFrame, added: DataFrame, settings: Settings) -> Update:
-    """Recut the visitors who have new or expired events, and replace the sessions that came out different.
+def update_sessions(stored: Version, events: Version, added: DataFrame, settings: Settings) -> Update:
+    """Revise the sessions of the visitors who have new or expired events.
+
+    Only sessions that gain or lose an event are cut again from events. Their visitors' other sessions are
+    at most renumbered, which needs nothing but their stored rows.
 
     Args:
-        events: All landed events, the new ones included.
-        added: The new ones.
+        events: The landing table, the new events included.
+        added: The new events.
     """
-    changed = stack(with_visitor(added, settings), expired(stored, settings.cutoff).select("visitor_id"))
-    visitors = key_set(changed.select("visitor_id"))
-    before = keep_matching(stored.rows, visitors)
-    after = build_sessions(keep_matching(with_visitor(events, settings), visitors), settings)
-    differences = materialize(
-        stack(before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1)))
-        .groupBy(SESSIONS.names)
-        .agg(F.sum("sign").alias("sign"))
-        .where(F.col("sign") != 0)
+    added = with_visitor(added, settings)
+    aged = expired(stored, settings.cutoff)
+    visitors = key_set(stack(added.select("visitor_id"), aged.select("visitor_id")))
+    gone = F.col("session_end") < moment(settings.cutoff)
+    revised = materialize(revise_spans(keep_matching(stored.rows.where(~gone), visitors), added, settings))
+
+    # Expiry moves a session's start but never its end, so that is what a recut session is recognised by.
+    identity = ["visitor_id", "session_end"]
+    to_recut = revised.where("recut")
+    candidates = build_sessions(_events_during(to_recut, events, settings), settings).drop("session_number")
+    recut = null_safe_join(candidates, to_recut.select(*identity, "session_number"), identity)
+    renumbered = F.col("absorbed")[0].withField("session_number", F.col("session_number"))
+    fresh = (
+        stack(recut, revised.where(~F.col("recut")).select(renumbered.alias("session")).select("session.*"))
+        .withColumn("session_id", session_id())
+        .select(SESSIONS.names)
     )
-    stale, fresh = (differences.where(F.col("sign") == sign).drop("sign") for sign in (-1, 1))
+    stale, fresh = stack(revised.select(F.inline("absorbed")), aged.where(gone)), materialize(fresh)
     return Update(stored.replacing(stale, fresh, SESSION_KEY), stale, fresh)
 
 
+def _events_during(spans: DataFrame, events: Version, settings: Settings) -> DataFrame:
+    """The events of each span's visitor on the days of that span, some of them perhaps twice.
+
+    Short spans are many but lie in the few days of a delivery. Long ones reach back through all days but
+    are few. Taken separately, the first need not read the old days and the second need not shuffle them.
+    """
+    is_long = F.col("session_end") > shifted("session_start", DAY)
+    days = F.explode(F.sequence(day_of("session_start"), day_of("session_end"))).alias("day")
+
+    def during(some: DataFrame) -> DataFrame:
+        wanted = key_set(some.select("visitor_id", days))
+        rows = events.holding(wanted.withColumnRenamed("day", WEB_EVENTS.time)).rows
+        return keep_matching(with_visitor(rows, settings).withColumn("day", day_of(WEB_EVENTS.time)), wanted)
+
+    found = concurrently(spans.sparkSession, during, [spans.where(is_long), spans.where(~is_long)])
+    return materialize(stack(*found).select(*EVENT_BASICS, *SESSION_INPUTS))
+
+
 def affected_conversions(conversions: Update, sessions: Update, impressions: Update) -> DataFrame:
     """The ids of conversions that changed themselves, or that follow a changed or repriced session."""
     ads = impressions.changed.select("anonymous_id", "impression_timestamp")
@@ -165,7 +202,7 @@ def apply_delivery(
     stored = {name: warehouse.table(name).current() for name in (SESSION_TABLE, JOURNEY_TABLE, REPORT_TABLE)}
     # Besides this delivery's events, these are any that a stream has landed since sessions were last cut.
     unseen = events.draft.beyond(stored[SESSION_TABLE].notes.get("inputs", {}).get(EVENT_TABLE, ())).rows
-    sessions = update_sessions(stored[SESSION_TABLE], events.draft.rows, unseen, settings)
+    sessions = update_sessions(stored[SESSION_TABLE], events.draft, unseen, settings)
     journeys = update_journeys(stored[JOURNEY_TABLE], conversions, sessions, impressions, settings)
     report = build_report(journeys.draft.rows, sessions.draft.rows, settings)
 
