@@ -21,7 +21,8 @@ def test_a_warehouse_is_built_updated_and_queried_from_the_command_line(spark, t
         ad_impressions=[impression(at(), cost="10")],
         conversions=[conversion(at(hours=1), value="15")],
     )
-    delivery = write_feeds(tmp_path / "delivery", web_events=[event(at(minutes=45))])
+    delivery = tmp_path / "delivery"
+    write_file(delivery / "web_events.parquet", WEB_EVENTS.schema, [event(at(minutes=45))])
     write_file(tmp_path / "inbox/web_events.parquet/new.parquet", WEB_EVENTS.schema, [event(at(), "streamed")])
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"session_gap_minutes": 60, "roi_cuts": [40, 20, 0]}))

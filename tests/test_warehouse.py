@@ -20,7 +20,15 @@ from touchtrail.sources.tables import Version
 from touchtrail.warehouse.history import backfill, history_table
 from touchtrail.warehouse.lookups import lookup_days, lookup_keys
 from touchtrail.warehouse.refresh import Refresh
-from touchtrail.warehouse.store import CONVERSION_TABLE, EVENT_TABLE, LAYOUTS, SESSION_TABLE, Warehouse
+from touchtrail.warehouse.store import (
+    CONVERSION_TABLE,
+    EVENT_TABLE,
+    JOURNEY_TABLE,
+    LAYOUTS,
+    REPORT_TABLE,
+    SESSION_TABLE,
+    Warehouse,
+)
 from touchtrail.warehouse.updates import add_events, apply_delivery, update_sessions, upsert
 
 
@@ -98,6 +106,21 @@ def test_lookups_by_key_are_the_same_pushed_down_or_joined(resumed, most_pushed)
     assert_same(lookup_keys(stored, "user_id", accounts, most_pushed), expected)
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        (JOURNEY_TABLE, "conversion_id"),
+        (JOURNEY_TABLE, "touchpoint_position"),
+        (JOURNEY_TABLE, "touchpoint_source"),
+        (REPORT_TABLE, "performance_tier"),
+    ],
+)
+def test_journeys_and_the_report_are_looked_up_alike(resumed, table, column):
+    stored = resumed.table(table).current()
+    wanted = stored.rows.agg(F.max(column))
+    assert_same(lookup_keys(stored, column, wanted), stored.rows.where(F.col(column) == wanted.first()[0]))
+
+
 def test_lookups_by_day_open_only_their_week(resumed):
     stored = resumed.table(SESSION_TABLE).current()
     found = lookup_days(stored, date(2024, 5, 1), date(2024, 5, 2))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.plans.catalog import all_plans
 from touchtrail.runtime import start_spark
-from touchtrail.schemas import FEEDS
+from touchtrail.schemas import FEEDS, Feed
 from touchtrail.settings import Settings
 from touchtrail.sources.feeds import read_feed
 from touchtrail.sources.files import Folder
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, plan in all_plans().items():
             print(f"{name:30} {plan.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or start_spark(options.master)
     options.action(spark, _settings(spark, options), options)
 
@@ -75,13 +78,10 @@ def _refresh(spark: SparkSession, settings: Settings, options: argparse.Namespac
 
 
 def _update(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    """Fold a delivery of the three feeds into a warehouse, and expire old days."""
+    """Fold a delivery of one or more feeds into a warehouse, and expire old days."""
     warehouse = Warehouse(spark, options.warehouse)
-    delivery, history = (
-        folder and {feed: read_feed(spark, folder, feed, settings.as_of) for feed in FEEDS}
-        for folder in (options.delivery, options.history)
-    )
-    apply_delivery(warehouse, delivery, settings, history)
+    history = options.history and _feeds_in(spark, options.history, settings)
+    apply_delivery(warehouse, _feeds_in(spark, options.delivery, settings), settings, history)
     _show(warehouse.control_totals())
 
 
@@ -122,6 +122,13 @@ def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -
         _show(result)
 
 
+def _feeds_in(spark: SparkSession, folder: str, settings: Settings) -> dict[Feed, DataFrame]:
+    present = [feed for feed in FEEDS if Folder(spark, folder).has(f"{feed.name}.parquet")]
+    if not present:
+        raise FileNotFoundError(f"{folder} holds none of the feeds")
+    return {feed: read_feed(spark, folder, feed, settings.as_of) for feed in present}
+
+
 def _show(result: DataFrame) -> None:
     result.show(truncate=False)
 

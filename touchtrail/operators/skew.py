@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from touchtrail.operators.joins import null_safe_join
 
+log = logging.getLogger(__name__)
+
 MAX_CROWDED_KEYS = 10_000
 MAX_ROWS_PER_WINDOW = 20_000
 MAX_SALTS = 4_096
@@ -25,7 +28,10 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFr
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > more_than)
     largest = sizes.orderBy(F.desc("_rows")).limit(MAX_CROWDED_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema)) if largest.num_rows else None
+    if largest.num_rows == 0:
+        return None
+    log.info("%d crowded values of %s, the largest with %s rows", largest.num_rows, keys, largest["_rows"][0])
+    return F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema))
 
 
 def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Transformation, crowded: Transformation) -> DataFrame:

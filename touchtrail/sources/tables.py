@@ -12,6 +12,7 @@ Nothing is ever deleted. `unused_folders` lists what a clean-up job may take awa
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -29,6 +30,8 @@ from touchtrail.operators.joins import null_safe_join
 from touchtrail.runtime import empty_frame
 from touchtrail.sources.files import Folder, Journal
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -194,8 +197,10 @@ class Version:
 
     def publish(self, **notes) -> Version:
         """Make this the table's current state. Fails if another writer has published meanwhile."""
-        self.table.versions.add(self.number + 1, {"folders": self.folders, "notes": notes})
-        return replace(self, number=self.number + 1, notes=notes)
+        number = self.number + 1
+        self.table.versions.add(number, {"folders": self.folders, "notes": notes})
+        log.info("published version %d of %s with %d folders", number, self.table.path, len(self.folders))
+        return replace(self, number=number, notes=notes)
 
 
 def unused_folders(spark: SparkSession, path: str, keep_versions: int = 2) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
 from touchtrail.operators.campaigns import build_report
@@ -26,6 +27,8 @@ from touchtrail.warehouse.store import (
     landing_name,
 )
 
+log = logging.getLogger(__name__)
+
 LANDED = {landing_name(feed): feed for feed in FEEDS}
 
 # The tables above the landing layer, in dependency order: what builds each, and from which tables.
@@ -56,7 +59,9 @@ class Refresh:
         wanted = _with_inputs(tables)
 
         def build(name: str) -> None:
-            if not (resume and self.is_complete(name)):
+            if resume and self.is_complete(name):
+                log.info("%s is complete already", name)
+            else:
                 origin = self._origin(name)
                 self.draft(name).publish(run=self.number, **origin)
 

@@ -27,7 +27,7 @@ from touchtrail.operators.sessions import (
     revise_spans,
     with_visitor,
 )
-from touchtrail.runtime import concurrently, materialize
+from touchtrail.runtime import concurrently, empty_frame, materialize
 from touchtrail.schemas import FEEDS, SESSIONS, WEB_EVENTS, Feed
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Version
@@ -50,11 +50,14 @@ class Update:
 def add_events(stored: Version, delivery: DataFrame, cutoff: date) -> Version:
     """Append the events that the table lacks, and drop the days before `cutoff`.
 
-    Copies share their timestamp, so only the ids of the delivery's own days are read. No stored file is
-    rewritten.
+    Copies share their timestamp, so only the ids of the delivery's own days are read, and for a small
+    delivery they are not shuffled. No stored file is rewritten.
     """
     events = admitted(delivery, WEB_EVENTS, cutoff).select(stored.table.layout.schema.names)
-    new = current_versions(events, WEB_EVENTS).join(stored.holding(events).rows, WEB_EVENTS.key, "left_anti")
+    new = current_versions(events, WEB_EVENTS)
+    if stored.folders:
+        delivered = key_set(events.select(WEB_EVENTS.key, WEB_EVENTS.time))
+        new = new.join(keep_matching(stored.holding(delivered).rows, delivered), WEB_EVENTS.key, "left_anti")
     return stored.between(cutoff).adding(new)
 
 
@@ -177,7 +180,7 @@ def apply_delivery(
     settings: Settings,
     history: Mapping[Feed, DataFrame] | None = None,
 ) -> None:
-    """Bring all six tables up to `settings.as_of` with newly delivered rows of the three feeds.
+    """Bring all six tables up to `settings.as_of` with newly delivered rows of any of the feeds.
 
     Apart from `as_of`, the settings must be those that the warehouse was built with. What has changed is
     found by comparing with the landing tables, so these are published last: a run that dies before the
@@ -192,8 +195,9 @@ def apply_delivery(
         raise ValueError(f"an update can only move as_of forward; the warehouse was built with {built_with}")
 
     def land_feed(feed: Feed) -> Update:
-        stored, rows = warehouse.table(landing_name(feed)).current(), delivery[feed]
-        if history and feed.restated:
+        stored = warehouse.table(landing_name(feed)).current()
+        rows = delivery[feed] if feed in delivery else empty_frame(warehouse.spark, feed.schema)
+        if history and feed in history and feed.restated:
             expiring = key_set(expired(stored, settings.cutoff).select(feed.key))
             rows = stack(rows, keep_matching(history[feed], expiring))
         return update_landing(stored, rows, feed, settings.cutoff)
