@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparing import assert_same, by_key, records
-from touchtrail.operators import walks
+from touchtrail.operators import skew, walks
 from touchtrail.operators.components import connected_components
 from touchtrail.operators.joins import keep_matching, key_set, null_safe_join
 from touchtrail.operators.ordered import asof_join, exact_percentiles, scan, summarize_spans
@@ -92,7 +92,8 @@ def test_exact_percentiles_pick_by_place(spark, many_chunks):
             assert percentiles[f"p{percent}"] == values[math.ceil(percent * len(values) / 100) - 1]
 
 
-def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, many_chunks):
+def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
     facts = frame(spark, ROW, skewed_rows(600, 7)).select("key", "id")
     partners = frame(spark, ROW, skewed_rows(20, 8)).select("key", "value")
     joined = salted_join(facts, partners, "key", spread_by="id")

@@ -145,13 +145,22 @@ def test_learned_weights_equal_newtons_method(spark, feeds):
             "medium_state": medium,
             "paths": inputs[:, number].sum(),
             "converting_paths": inputs[outcomes, number].sum(),
-            "odds_ratio": pytest.approx(math.exp(weights[number]), rel=1e-6),
-            "base_odds": pytest.approx(math.exp(weights[0]), rel=1e-6),
+            "odds_ratio": pytest.approx(math.exp(weights[number]), rel=1e-10),
+            "base_odds": pytest.approx(math.exp(weights[0]), rel=1e-10),
         }
         for number, medium in enumerate(media, 1)
     }
 
 
+def test_odds_are_the_same_in_memory_and_by_mllib(spark):
+    counts = {"a": (900, 30), "b": (50, 20), "ab": (200, 90), "abc": (3, 3)}
+    rows = [{"states": list(states), "paths": n, "converting_paths": won} for states, (n, won) in counts.items()]
+    sets = frame(spark, STATE_SETS, rows)
+    exact, distributed = (records(channel_odds(sets, 0.0005, most_local)) for most_local in (1000, 0))
+    for name in ("odds_ratio", "base_odds"):
+        assert [row[name] for row in distributed] == pytest.approx([row[name] for row in exact], rel=1e-6)
+
+
 def test_odds_are_unknown_if_all_paths_end_alike(spark):
     sets = frame(spark, STATE_SETS, [{"states": ["a"], "paths": 2, "converting_paths": 0}])
     (row,) = records(channel_odds(sets, penalty=0.0005))

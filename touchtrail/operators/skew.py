@@ -58,6 +58,8 @@ def salted_join(facts: DataFrame, partners: DataFrame, key: str, spread_by: str)
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(crowded, key, "left").withColumn("_salt", salt).drop("_rows")
 
-    spread = salted(facts, F.pmod(F.xxhash64(spread_by), salts))
+    # Without a fixed number of tasks, adaptive execution would see few bytes and merge the salts again.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = salted(facts, F.pmod(F.xxhash64(spread_by), salts)).repartition(tasks, key, "_salt")
     copied = salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
