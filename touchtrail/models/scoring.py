@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.times import MINUTE, WEEK, shifted, time_slot
@@ -43,17 +43,18 @@ class Scorer:
     def train_and_score(self, examples: DataFrame, rows: DataFrame, path: str) -> DataFrame:
         """Fit on all of `examples`, save the model under the new `path`, and score `rows` with it.
 
-        With nothing to learn from, every row gets even odds.
+        Equal examples are fitted as one with a weight. Inputs are coarse, so the passes of the optimizer
+        run over far fewer rows than there are examples. With nothing to learn from, all rows get even odds.
         """
-        label = F.col(self.label).cast("double").alias("label")
-        labelled = materialize(self._hashed(examples).select("features", label))
-        size = labelled.count()
-        if size == 0:
+        distinct = examples.groupBy(*self.inputs, F.col(self.label).cast("double").alias("label")).count()
+        weighted = materialize(self._hashed(distinct).select("features", "label", "count"))
+        size = weighted.agg(F.sum("count")).first()[0]
+        if not size:
             return rows.withColumn("score", F.lit(0.5))
         regression = LogisticRegression(
-            family="binomial", regParam=PRIOR_PRECISION / size, standardization=False, maxIter=100, tol=1e-4
+            family="binomial", weightCol="count", regParam=PRIOR_PRECISION / size, standardization=False, tol=1e-4
         )
-        regression.fit(labelled).save(path)
+        regression.fit(weighted).save(path)
         return self.score(rows, path)
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
@@ -91,9 +92,9 @@ def session_examples(events: DataFrame, conversions: DataFrame, horizon: timedel
     by_minute = Window.partitionBy("visitor_id").orderBy(time_slot("session_start", MINUTE))
     described = sessions.withColumns(
         {
-            "depth": F.log("event_count"),
-            "length": F.log1p(F.col("session_duration_seconds") / 60),
-            "visits": F.log(F.count("*").over(by_minute.rangeBetween(-RECENT_VISITS // MINUTE, 0))),
+            "depth": _magnitude(F.col("event_count")),
+            "length": _magnitude(1 + F.col("session_duration_seconds") / 60),
+            "visits": _magnitude(F.count("*").over(by_minute.rangeBetween(-RECENT_VISITS // MINUTE, 0))),
         }
     )
     return with_journey_totals(described, followed, F.lit(True).alias("converted")).fillna({"converted": False})
@@ -112,3 +113,8 @@ def impression_examples(impressions: DataFrame) -> DataFrame:
     }
     known = impressions.where(F.col("was_clicked").isNotNull()).withColumns(derived)
     return known.select("impression_id", "impression_timestamp", CLICKS.label, *CLICKS.inputs)
+
+
+def _magnitude(amount: Column) -> Column:
+    """The logarithm, in steps of a tenth."""
+    return F.floor(10 * F.log(amount)) / 10
