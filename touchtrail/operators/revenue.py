@@ -8,14 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.functions.credit import (
-    LINEAR,
-    MODELS,
-    POSITION_BASED,
-    TIME_DECAY,
-    closes_journey,
-    opens_journey,
-)
+from touchtrail.functions.credit import LINEAR, MODELS, POSITION_BASED, TIME_DECAY, closes_journey, opens_journey
 from touchtrail.functions.metrics import cost_total, ratio, revenue_totals, total, value_total
 from touchtrail.functions.text import is_filled
 from touchtrail.functions.times import DAY, day_of, week_of

@@ -6,7 +6,7 @@ delivered since with the same steps as `apply_delivery`, and show what that did
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,26 +17,32 @@ from touchtrail.functions.times import WEEK
 from touchtrail.operators.campaigns import REPORT_KEY
 from touchtrail.operators.changes import conversion_changes, daily_counts, journey_changes, session_changes
 from touchtrail.operators.joins import stack
-from touchtrail.operators.journeys import build_journeys
+from touchtrail.operators.journeys import CONVERSION_FACTS, build_journeys
 from touchtrail.operators.landing import land
-from touchtrail.operators.sessions import build_sessions
+from touchtrail.operators.sessions import EVENT_BASICS, SESSION_INPUTS, build_sessions
 from touchtrail.plans import STANDARD
-from touchtrail.runtime import concurrently, new_folder
-from touchtrail.schemas import CONVERSIONS, FEEDS, WEB_EVENTS, Feed
+from touchtrail.runtime import concurrently, new_folder, side_by_side
+from touchtrail.schemas import AD_IMPRESSIONS, CONVERSIONS, FEEDS, WEB_EVENTS, Feed
 from touchtrail.settings import Settings
 from touchtrail.sources.feeds import delivered_by, read_feed
-from touchtrail.sources.tables import Version
+from touchtrail.sources.tables import Table, Version
 from touchtrail.warehouse.history import backfill, history_table
 from touchtrail.warehouse.layers import open_layers
 from touchtrail.warehouse.lookups import lookup_days, lookup_keys
-from touchtrail.warehouse.store import JOURNEY_TABLE, SESSION_TABLE, Warehouse, landing_name
+from touchtrail.warehouse.store import JOURNEY_TABLE, SESSION_TABLE, Warehouse, landing_layout, landing_name
 from touchtrail.warehouse.updates import Update, apply_delivery, update_journeys, update_landing, update_sessions
 
+# The columns of each feed that sessions and journeys are built from; a rehearsal need not store the others.
+_BUILT_FROM = {
+    WEB_EVENTS: (*EVENT_BASICS, *SESSION_INPUTS),
+    AD_IMPRESSIONS: (*AD_IMPRESSIONS.required, "anonymous_id", "impression_cost", "loaded_at"),
+    CONVERSIONS: (*CONVERSION_FACTS, "anonymous_id", "user_id", "loaded_at"),
+}
+
 
 def landing_window_roll(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Move the stored event window on by a week, and count per day what came in and what expired."""
-    last_cutoff = settings.cutoff - WEEK
-    before, update = _land_past_week(_scratch(spark), folder, WEB_EVENTS, settings, last_cutoff)
+    before, update = _land_past_week(spark, folder, WEB_EVENTS, settings, last_cutoff=settings.cutoff - WEEK)
     return daily_counts(
         rows_before=before.rows,
         rows_added=update.added,
@@ -47,15 +53,14 @@ def landing_window_roll(spark: SparkSession, folder: str, settings: Settings = S
 
 def conversions_upsert(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Merge a week of new conversions, refunds and corrections by key, and show what became of each."""
-    before, update = _land_past_week(_scratch(spark), folder, CONVERSIONS, settings, settings.cutoff)
+    before, update = _land_past_week(spark, folder, CONVERSIONS, settings)
     return conversion_changes(before.rows, update.draft.publish().rows)
 
 
 def sessions_incremental_merge(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Fold a week of new and late events into the stored sessions, and show what became of each."""
-    warehouse = _scratch(spark)
-    old_events, events = _land_past_week(warehouse, folder, WEB_EVENTS, settings, settings.cutoff)
-    before = warehouse.table(SESSION_TABLE).overwrite(build_sessions(old_events.rows, settings))
+    old_events, events = _land_past_week(spark, folder, WEB_EVENTS, settings, _BUILT_FROM[WEB_EVENTS])
+    before = _scratch(spark).table(SESSION_TABLE).overwrite(build_sessions(old_events.rows, settings))
     after = update_sessions(before, events.draft, events.added, settings).draft.publish()
     events.draft.publish()
     return session_changes(before.rows, after.rows)
@@ -63,15 +68,17 @@ def sessions_incremental_merge(spark: SparkSession, folder: str, settings: Setti
 
 def journeys_incremental_refresh(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Redo the stored journeys that a week of all three feeds affects, and compare each with its old self."""
-    warehouse = _scratch(spark)
     (old_events, events), (old_ads, ads), (old_conversions, conversions) = concurrently(
-        spark, lambda feed: _land_past_week(warehouse, folder, feed, settings, settings.cutoff), FEEDS
+        spark, lambda feed: _land_past_week(spark, folder, feed, settings, _BUILT_FROM[feed]), FEEDS
     )
+    warehouse = _scratch(spark)
     old_sessions = warehouse.table(SESSION_TABLE).overwrite(build_sessions(old_events.rows, settings))
-    before = warehouse.table(JOURNEY_TABLE).overwrite(
-        build_journeys(old_conversions.rows, old_sessions.rows, old_ads.rows, settings)
+    old_journeys = build_journeys(old_conversions.rows, old_sessions.rows, old_ads.rows, settings)
+    before, sessions = side_by_side(
+        spark,
+        lambda: warehouse.table(JOURNEY_TABLE).overwrite(old_journeys),
+        lambda: update_sessions(old_sessions, events.draft, events.added, settings),
     )
-    sessions = update_sessions(old_sessions, events.draft, events.added, settings)
     after = update_journeys(before, conversions, sessions, ads, settings).draft.publish()
     for update in (sessions, conversions, ads, events):
         update.draft.publish()
@@ -137,10 +144,20 @@ def _scratch(spark: SparkSession) -> Warehouse:
 
 
 def _land_past_week(
-    warehouse: Warehouse, folder: str, feed: Feed, settings: Settings, last_cutoff: date
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    settings: Settings,
+    columns: Sequence[str] | None = None,
+    last_cutoff: date | None = None,
 ) -> tuple[Version, Update]:
-    """Store a feed's landing table as it was a week ago, and draft its update with the rows since."""
-    rows = read_feed(warehouse.spark, folder, feed, settings.as_of)
+    """Store a feed's landing table as it was a week ago, and draft its update with the rows since.
+
+    Unless a `last_cutoff` is given, the old table has today's, so that nothing expires.
+    """
+    table = Table(spark, new_folder(spark, landing_name(feed)), landing_layout(feed, columns))
+    rows = read_feed(spark, folder, feed, settings.as_of)
     known = delivered_by(settings.as_of - WEEK)
-    before = warehouse.table(landing_name(feed)).overwrite(land(rows.where(known), feed, last_cutoff))
+    old_rows = rows.where(known).select(table.layout.schema.names)
+    before = table.overwrite(land(old_rows, feed, last_cutoff or settings.cutoff))
     return before, update_landing(before, rows.where(~known), feed, settings.cutoff)

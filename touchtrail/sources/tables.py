@@ -210,6 +210,8 @@ def unused_folders(spark: SparkSession, path: str, keep_versions: int = 2) -> li
     """
     versions = Journal(spark, f"{path}/versions")
     kept = range(1, versions.last_number() + 1)[-keep_versions:]
+    if not kept:
+        return []
     used = {folder for number in kept for folder in versions.read(number)["folders"]}
     loads = [name for name in Folder(spark, f"{path}/data").names() if name.startswith("load=")]
     found = [folder for load in loads for folder in _folders_of(spark, path, f"data/{load}")]
