@@ -116,13 +116,12 @@ def test_keep_matching_is_the_same_broadcast_or_not(spark, most_broadcast):
     assert_same(keep_matching(rows, key_set(rows.where(wanted).select("key"), most_broadcast)), rows.where(wanted))
 
 
-@pytest.mark.parametrize("most_local", [0, 10_000])
-def test_components_of_a_chain_a_hub_and_a_ring(spark, most_local):
+def test_components_of_a_chain_a_hub_and_a_ring(spark):
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     hub = [(f"hub{n}", "hub") for n in range(300)]
     ring = [(f"ring{n}", f"ring{(n + 1) % 7}") for n in range(7)]
     links = [{"a": a, "b": b} for a, b in [*chain, *hub, *ring, *ring, ("hub", "hub"), ("", "pair")]]
-    labels = connected_components(frame(spark, struct(a=TEXT, b=TEXT), links), most_local)
+    labels = connected_components(frame(spark, struct(a=TEXT, b=TEXT), links))
     members: dict[str, set] = {}
     for node, row in by_key(labels, "node").items():
         members.setdefault(row["component"], set()).add(node)

@@ -1,9 +1,9 @@
-"""Connected components by randomised contraction.
+"""Connected components by local contraction.
 
-After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass,
-every node merges into whichever of itself and its neighbours comes first in a pseudo-random order. That
-shrinks any graph by a constant factor, so even a long chain takes a logarithmic number of passes, and a
-hub needs only a minimum over its neighbours, never a list of them.
+After Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions" (2018). In each
+pass, every node merges into whichever node within two links of it comes first in a pseudo-random order. That
+shrinks any graph by a constant factor, so even a long chain takes a logarithmic number of passes. A hub and all
+its neighbours become one node at once, and it needs only a minimum over them, never a list.
 """
 
 from __future__ import annotations
@@ -13,29 +13,23 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.runtime import small_frame, write_and_reread
-from touchtrail.schemas import TEXT, struct
+from touchtrail.runtime import write_and_reread
 
-MAX_LOCAL_LINKS = 100_000
 
-
-def connected_components(links: DataFrame, most_local: int = MAX_LOCAL_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked `node` with a `component`, which is the name of one of its members.
 
     Args:
-        links: Two text columns without nulls. Direction, repeats and links to self don't matter.
-        most_local: Once contraction has left no more links than this, they are finished without Spark,
-            which saves the last passes: many jobs over next to no data.
+        links: Two columns of one type, without nulls. Direction, repeats and links to self don't matter.
     """
-    links = links.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour"))
+    links = write_and_reread(_tidy(links))
     merges = []
     for seed in count():
-        merged_into = write_and_reread(_first_neighbours(links, seed))
-        merges.append(merged_into)
-        links = write_and_reread(_contract(links, merged_into))
-        if links.count() <= most_local:
+        merges.append(write_and_reread(_first_within_two_links(links, seed)))
+        links = write_and_reread(_contract(links, merges[-1]))
+        if links.isEmpty():
             break
-    labels = _label_locally(links)
+    labels = merges.pop().toDF("node", "component")
     for merged_into in reversed(merges):
         labels = merged_into.join(labels.withColumnRenamed("node", "into"), "into", "left").select(
             "node", F.coalesce("component", "into").alias("component")
@@ -43,32 +37,22 @@ def connected_components(links: DataFrame, most_local: int = MAX_LOCAL_LINKS) ->
     return labels
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _first_within_two_links(links: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("name"))
 
     both_ways = links.union(links.select("neighbour", "node"))
-    first = F.min(F.least(ranked("node"), ranked("neighbour")))
-    return both_ways.groupBy("node").agg(first["name"].alias("into"))
+    within_one = both_ways.groupBy("neighbour").agg(F.min(F.least(ranked("node"), ranked("neighbour"))).alias("first"))
+    # Stored, because adaptive execution splits a hub only in a join of two fresh shuffles.
+    within_two = both_ways.join(write_and_reread(within_one), "neighbour")
+    return within_two.groupBy("node").agg(F.min("first")["name"].alias("into"))
 
 
 def _contract(links: DataFrame, merged_into: DataFrame) -> DataFrame:
     ends = links.join(merged_into.toDF("node", "a"), "node").join(merged_into.toDF("neighbour", "b"), "neighbour")
-    apart = ends.where(F.col("a") != F.col("b"))
-    return apart.select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("neighbour")).distinct()
-
+    return _tidy(ends.select("a", "b"))
 
-def _label_locally(links: DataFrame) -> DataFrame:
-    """Union-find over links that have been counted and found few."""
-    parents: dict[str, str] = {}
 
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for node, neighbour in links.collect():
-        parents[root(node)] = root(neighbour)
-    nodes = list(parents)
-    return small_frame(links.sparkSession, struct(node=TEXT, component=TEXT), nodes, [root(n) for n in nodes])
+def _tidy(links: DataFrame) -> DataFrame:
+    apart = links.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return apart.select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("neighbour")).distinct()

@@ -28,15 +28,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def broadcast_if_small(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def sized_for_joins(keys: DataFrame, size: int, most: int | None = None) -> DataFrame:
+    """A frame of ids that is known to have no more than `size` rows, marked for broadcast if that is few."""
+    return F.broadcast(keys) if size <= (MAX_BROADCAST_KEYS if most is None else most) else keys
+
+
+def broadcast_if_small(keys: DataFrame, most: int | None = None) -> DataFrame:
     """Count a stored frame of ids. If it is small it is broadcast, which spares the other side a shuffle.
 
     If it is empty the optimizer is told so, and the other side may not have to be read at all.
     """
     size = keys.count()
-    if size == 0:
-        return keys.limit(0)
-    return F.broadcast(keys) if size <= most else keys
+    return sized_for_joins(keys, size, most) if size else keys.limit(0)
 
 
 def key_set(keys: DataFrame, most_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:

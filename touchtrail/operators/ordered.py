@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchtrail.functions.metrics import or_zero
-from touchtrail.operators.joins import null_safe_join, stack
+from touchtrail.operators.joins import broadcast_if_small, null_safe_join, stack
 from touchtrail.operators.skew import by_key_size
 from touchtrail.runtime import materialize
 
@@ -183,13 +183,13 @@ def _scan_in_chunks(
     chunk = [*keys, _CHUNK]
     carrying = {f"_carried_{output.name}": output for output in outputs}
     # Chunks are consecutive, so this has fewer rows than there are chunks and crowded keys together.
-    carries = (
+    carries = materialize(
         chunked.groupBy(chunk)
         .agg(*[output.summary(order).alias(carry) for carry, output in carrying.items()])
         .withColumns({carry: output.carried(carry, keys) for carry, output in carrying.items()})
     )
     results = {output.name: output.completed(output.within(chunk, order), carry) for carry, output in carrying.items()}
-    return null_safe_join(chunked, F.broadcast(carries), chunk).withColumns(results).drop(_CHUNK, *carrying)
+    return null_safe_join(chunked, broadcast_if_small(carries), chunk).withColumns(results).drop(_CHUNK, *carrying)
 
 
 def _so_far(keys: Sequence[str], order: Sequence[str | Column], last_row: int) -> WindowSpec:

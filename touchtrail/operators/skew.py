@@ -8,30 +8,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.operators.joins import null_safe_join
+from touchtrail.operators.joins import null_safe_join, sized_for_joins
+from touchtrail.runtime import materialize, shuffle_tasks
 
 log = logging.getLogger(__name__)
 
-MAX_CROWDED_KEYS = 10_000
 MAX_ROWS_PER_WINDOW = 20_000
-MAX_SALTS = 4_096
 ROWS_PER_SALT = 250
+SALTS_PER_TASK = 8
 
 Transformation = Callable[[DataFrame], DataFrame]
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
-    """The keys with more than so many rows, with their `_rows`, ready to broadcast; None if there are none.
+    """All keys with more than so many rows, with their `_rows`; None if there are none.
 
-    Only the MAX_CROWDED_KEYS largest are returned, which bounds the broadcast. Any other key holds less
-    than 1/MAX_CROWDED_KEYS of the rows, and callers process it whole in the ordinary way.
+    They are stored and counted, and marked for broadcast only if that finds them few.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > more_than)
-    largest = sizes.orderBy(F.desc("_rows")).limit(MAX_CROWDED_KEYS).toArrow()
-    if largest.num_rows == 0:
-        return None
-    log.info("%d crowded values of %s, the largest with %s rows", largest.num_rows, keys, largest["_rows"][0])
-    return F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema))
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > more_than))
+    found = sizes.count()
+    log.info("%d values of %s have more than %d rows", found, keys, more_than)
+    return sized_for_joins(sizes, found) if found else None
 
 
 def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Transformation, crowded: Transformation) -> DataFrame:
@@ -43,23 +40,26 @@ def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Transformation,
     return ordinary(outside).unionByName(crowded(inside))
 
 
-def salted_join(facts: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, partners: DataFrame, key: str, spread_by: str, rows_per_salt: int | None = None
+) -> DataFrame:
     """An inner join for keys with any number of `facts` and a limited number of `partners`.
 
     Adaptive execution sees skew in the bytes that enter a join, not in the rows that it multiplies them
     into. So the facts of each crowded key are spread over salts by their `spread_by` column, and its
-    partners are copied to every salt.
+    partners are copied to every salt. The largest keys reach every task; more salts would gain nothing.
     """
-    crowded = crowded_keys(facts, [key], ROWS_PER_SALT)
+    rows_per_salt = rows_per_salt or ROWS_PER_SALT
+    crowded = crowded_keys(facts, [key], rows_per_salt)
     if crowded is None:
         return facts.join(partners, key)
-    salts = F.least(F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(1)), F.lit(MAX_SALTS))
+    tasks = shuffle_tasks(facts.sparkSession)
+    salts = F.least(F.coalesce(F.ceil(F.col("_rows") / rows_per_salt), F.lit(1)), F.lit(SALTS_PER_TASK * tasks))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(crowded, key, "left").withColumn("_salt", salt).drop("_rows")
 
     # Without a fixed number of tasks, adaptive execution would see few bytes and merge the salts again.
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = salted(facts, F.pmod(F.xxhash64(spread_by), salts)).repartition(tasks, key, "_salt")
     copied = salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")

@@ -52,6 +52,11 @@ def with_options(spark: SparkSession, options: Mapping[str, str]) -> SparkSessio
     return session
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
