@@ -30,9 +30,9 @@ def drop_repeated_passages(docs: DataFrame, min_span_bytes: int = MIN_SPAN_BYTES
     """Cut out of each document the passages that a document with a smaller id also holds.
 
     A span is a run of chunks whose digests other documents share. It begins and ends less than `window` bytes
-    inside the true passage, so a passage of `min_span_bytes + 2 * window` bytes is always found, unless it is a
-    short pattern repeated over and over. Most much shorter ones are found too. Spans end between words where
-    there is white space nearby, and always between characters.
+    inside the true passage, so a passage of `min_span_bytes + 2 * window` bytes is always found; only one that
+    begins in a short pattern repeated over and over may need more. Most much shorter ones are found too. Spans end
+    between words where there is white space nearby, and always between characters.
 
     Repeats within one document or one id stay. Rows with a null id are left as they are and cause no cuts.
 
@@ -101,14 +101,20 @@ def find_chunks(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.
     lowest = _sliding(np.minimum, np.pad(hashes, window - 1), window)
     cuts = np.flatnonzero((hashes == _sliding(np.maximum, lowest, window)) & (hashes != 0))
     owners = np.searchsorted(offsets, cuts, side="right") - 1
-    # In periodic text all minima tie; only the first cuts, or there would be a chunk for every few bytes.
-    distinct = np.ones(len(cuts), bool)
-    distinct[1:] = (np.diff(hashes[cuts]) != 0) | (np.diff(owners) != 0)
-    cuts, owners = cuts[distinct] + 1, owners[distinct]
+    kept = _thinned(cuts, hashes[cuts], owners, window)
+    cuts, owners = cuts[kept] + 1, owners[kept]
     within = owners[:-1] == owners[1:]
     return owners[1:][within], cuts[:-1][within] - GEAR_BYTES, cuts[1:][within]
 
 
+def _thinned(cuts: np.ndarray, hashes: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
+    """Which cuts to keep. In periodic text the minima tie every few bytes, and about one per window is enough."""
+    numbers, period = np.arange(len(cuts)), np.diff(cuts, prepend=-1)
+    tied = (np.diff(hashes, prepend=0) == 0) & (np.diff(owners, prepend=-1) == 0)
+    ties_before = numbers - np.maximum.accumulate(np.where(tied, 0, numbers))
+    return ties_before % np.maximum(window // period, 1) == 0
+
+
 def _sliding(pick: Callable, values: np.ndarray, window: int) -> np.ndarray:
     covered = 1
     while covered < window:
