@@ -54,9 +54,20 @@ def _repeated_words(words: Column) -> Column:
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_repeat, bind(bind(F.sort_array(numbered), starts_of_repeats), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, bind(_window_hashes(words, REPEAT_WINDOW), count)).otherwise(0)
+
+
+def _window_hashes(words: Column, size: int) -> Column:
+    """A hash of every `size` words in a row, made from those of windows half as long."""
+    if size == 1:
+        return words
+    shift = size // 2
+
+    def joined(halves: Column) -> Column:
+        count = F.size(halves) - shift
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    return bind(_window_hashes(words, size - shift), joined)
 
 
 # Counts that rules can use, each computed from a text and its words.
