@@ -28,7 +28,7 @@ from touchtrail.llm.corpus import (
     unused_name,
     with_findings,
 )
-from touchtrail.operators.joins import broadcast_if_small, null_safe_join
+from touchtrail.operators.joins import broadcast_if_small, null_safe_join, sized_for_joins
 
 BITS = 64
 BLOCKS = 4
@@ -208,8 +208,9 @@ def _windows_at(texts: DataFrame, starts: DataFrame, shingle_words: int) -> Data
             "places", lambda at: at.withField("shingles", _shingle_set(words, at["start"], at["size"], shingle_words))
         )
 
+    n_places = starts.select(F.explode("places")).count()
     return (
-        null_safe_join(texts, starts, ROW_KEY)
+        null_safe_join(texts, sized_for_joins(starts, n_places), ROW_KEY)
         .select(*ROW_KEY, F.inline(bind(_words(F.col("text")), windows)))
         .withColumn("window", F.xxhash64("size", "shingles"))
     )
