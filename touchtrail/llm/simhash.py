@@ -42,8 +42,9 @@ def drop_near_duplicates(
     """Exactly one unchanged row from each group of `group_near_duplicates`: one with its smallest id."""
     members = _memberships(docs, shingle_words, max_distance, MAX_BUCKET)
     key = unused_name()
-    firsts = members.groupBy("group").agg(F.min(F.struct(*ROW_KEY)).alias(key))
-    kept = docs.withColumn(key, row_key()).join(firsts, key, "left_semi")
+    smallest = members.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group", "doc_id")
+    firsts = smallest.agg(F.struct("doc_id", F.min("version")).cast("string").alias(key))
+    kept = docs.withColumn(key, row_key().cast("string")).join(firsts.hint("merge"), key, "left_semi")
     # Only rows that are repeated with their id are left to drop, and the join has brought those together.
     return kept.dropDuplicates([key]).drop(key)
 
