@@ -77,6 +77,8 @@ class PieceEncoder:
         """The ids of all texts in a row, and the offsets at which each text's begin and the last one's end."""
         data, offsets = flat_bytes(texts)
         is_cut = safe_cuts(data) if self._cut else np.zeros(len(data) + 1, bool)
+        # A cut before the last byte of a text may have been judged by the first byte of the next.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
