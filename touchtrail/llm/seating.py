@@ -19,6 +19,7 @@ STRENGTHS = np.geomspace(0.1, 1e5, 61)
 
 _DISHES_AT_ONCE = 1 << 14
 _BISECTIONS = 50
+_TINY = 1e-15
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
@@ -71,7 +72,7 @@ def _draw_tabulated(customers: int, appeal: np.ndarray, discount: float, rng: np
 def _draw_by_saddle_point(
     customers: np.ndarray, appeal: np.ndarray, discount: float, rng: np.random.Generator
 ) -> np.ndarray:
-    """For any number of customers in constant time: a binomial draw with the law's own mean and variance.
+    """For any number of customers in constant time: a beta-binomial draw with the law's own mean and variance.
 
     The tables beyond the first are a Poisson number of independent parties, conditioned on seating everyone.
     `odds` tilts the law of the party sizes so that it does so on average, which yields both moments.
@@ -84,6 +85,10 @@ def _draw_by_saddle_point(
         too_many = at_first + at_others > customers - 1
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
     mean = -appeal / discount * np.expm1(-discount * np.log1p(odds))
-    variance_of_total = at_others * (1 + at_first) + at_first * (1 + odds)
-    trials = np.clip(np.ceil((mean / at_others) ** 2 * variance_of_total), 1, customers - 1)
-    return 1 + rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    variance = mean - at_others**2 / (at_others * (1 + at_first) + at_first * (1 + odds))
+    trials = np.clip(np.ceil(mean**2 / np.maximum(mean - variance, mean**2 / customers)), 1, customers - 1)
+    chance = np.clip(mean / trials, _TINY, 1 - _TINY)
+    # Where even the most trials cannot give enough variance, their chance varies too.
+    correlation = np.clip((variance / (mean * (1 - chance)) - 1) / trials, _TINY, 0.5)
+    chance = rng.beta(chance * (1 / correlation - 1), (1 - chance) * (1 / correlation - 1))
+    return 1 + rng.binomial(trials.astype(np.int64), chance)
