@@ -100,7 +100,9 @@ def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
             formatted_chars += len(row["formatted"])
         yield one_row(*key, n_turns, all_turns.hexdigest(), loss_chars, all_learned.hexdigest(), formatted_chars)
 
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = (
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
     return stream_groups(examples, ["conv_id"], ["section", "part"], digests, schema)
 
 

@@ -223,7 +223,8 @@ def _similarities(
     pairs = candidates.join(windows.select("window", F.col("shingles").alias("found")), "window").join(
         passages.select("passage", "item_id", F.col("shingles").alias("wanted")), "passage"
     )
-    sets = F.create_map(F.lit(True), F.array_intersect("found", "wanted"), F.lit(False), F.array_union("found", "wanted"))
+    both, either = F.array_intersect("found", "wanted"), F.array_union("found", "wanted")
+    sets = F.create_map(F.lit(True), both, F.lit(False), either)
     weight, in_both = F.coalesce("weight", unknown_weight), F.col("in_both")
     return (
         pairs.select("window", "passage", "item_id", F.explode(sets).alias("in_both", "shingles"))

@@ -156,7 +156,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, text_bytes_per_task:
 def _sweep(counts: BigramCounts, last: Totals, last_stripes: DataFrame | None) -> Seating:
     given = () if last_stripes is None else to_tiles(last_stripes, counts.stripes)
     schema = "row int, column int, data binary, by_context binary, by_word binary"
-    dishes = store(stream_groups(in_order(counts.tiles, *given), TILE, ["kind"], partial(_seat_tile, last=last), schema))
+    parts = in_order(counts.tiles, *given)
+    dishes = store(stream_groups(parts, TILE, ["kind"], partial(_seat_tile, last=last), schema))
     margins = in_order(
         counts.vocabulary,
         dishes.select(F.col("row").alias("stripe"), F.col("by_context").alias("data")),
@@ -194,8 +195,8 @@ def _seat_parent(stripe: tuple, parts: Iterator[Record], last: Totals) -> Iterat
         (sums,) = unpack(part["data"])
         margins[part["kind"] - 1, : len(sums)] += sums
     context_tables, customers = margins
-    weight = last.discount * last.random(_Draw.PARENT_WEIGHT).gamma(PARENT_STRENGTH / last.discount + last.parent_tables)
-    appeal = np.full(len(customers), weight / last.n_dishes)
+    weight = last.random(_Draw.PARENT_WEIGHT).gamma(PARENT_STRENGTH / last.discount + last.parent_tables)
+    appeal = np.full(len(customers), last.discount * weight / last.n_dishes)
     tables = draw_tables(customers, appeal, last.discount, last.random(_Draw.PARENT_TABLES, *stripe))
     evidence = strength_evidence(token_counts, context_tables, last.discount)
     yield one_row(*stripe, pack(context_tables, customers, tables), int(customers.sum()), int(tables.sum()), evidence)

@@ -48,7 +48,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_l
     )
 
 
-def without_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH) -> DataFrame:
+def without_shared_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH
+) -> DataFrame:
     """Like `drop_shared_lines`, but it changes only `text` and adds no column."""
     dropped = _dropped_positions(docs, min_documents, min_length)
     return with_findings(docs, dropped, lambda found: {"text": _reassembled(found["positions"])})

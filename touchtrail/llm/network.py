@@ -75,7 +75,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, scale: np.ndarray, see
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The one with the least cross-entropy. Targets are softened as by Platt, so that few examples cannot prove much."""
+    """The one with the least cross-entropy. Targets are softened as by Platt, so few examples cannot prove much."""
     positives = labels.sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
     losses = [np.mean(np.logaddexp(0, logits / t) - targets * logits / t) for t in TEMPERATURES]

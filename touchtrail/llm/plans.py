@@ -104,8 +104,8 @@ def learned_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is good, learned from four fifths of the labels."""
     docs, held_out = read_table(spark, folder, "documents"), is_held_out(5)
     model = train_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
-    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def benchmark_leak_report(spark: SparkSession, folder: str) -> DataFrame:

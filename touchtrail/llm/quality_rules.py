@@ -127,7 +127,8 @@ def assess_quality(
     ordered = order_rules(docs, rules, report, sample_size)
 
     def assessment(measure: Measure) -> Column:
-        return F.struct(*[measure(name).alias(name) for name in report], _cascade(ordered, measure).alias("rejected_by"))
+        reported = [measure(name).alias(name) for name in report]
+        return F.struct(*reported, _cascade(ordered, measure).alias("rejected_by"))
 
     result = unused_name()
     assessed = docs.withColumn(result, _measured(assessment, report))

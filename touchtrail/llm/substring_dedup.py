@@ -76,7 +76,8 @@ def drop_repeated_passages(docs: DataFrame, min_span_bytes: int = MIN_SPAN_BYTES
         },
     )
     removed_bytes = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return marked.withColumns({"text": bind(data, lambda bound: _without(bound, spans)), "removed_bytes": removed_bytes})
+    shortened = bind(data, lambda bound: _without(bound, spans))
+    return marked.withColumns({"text": shortened, "removed_bytes": removed_bytes})
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
