@@ -19,9 +19,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.llm.arrays import cut_bytes, cut_lists, flat_bytes, flat_lists
+from touchtrail.llm.arrays import cut_bytes, flat_bytes, flat_lists
 from touchtrail.llm.corpus import texts_of
-from touchtrail.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from touchtrail.llm.pieces import ID_LISTS, SPLIT_PATTERN, PieceEncoder, as_strings
 from touchtrail.llm.tasks import Columns, map_partitions, map_texts
 
 REMEMBERED_PAIRS = 1 << 18
@@ -85,14 +85,14 @@ class Codec:
         self._automaton.make_automaton()
         self._split = regex.compile(pattern).findall
         self._fit = lru_cache(REMEMBERED_PAIRS)(lambda left, right: self._merged(left + right) == [left, right])
-        self._pieces = PieceEncoder(lambda texts: map(self.encode, texts), cut=pattern == SPLIT_PATTERN)
+        self._in_bulk = PieceEncoder(self._encode_each) if pattern == SPLIT_PATTERN else self._encode_each
 
     def encode(self, text: str) -> list[int]:
         matches = (match.encode().decode(_BYTES_AS_TEXT) for match in self._split(text))
         return [self._ranks[token] for match in matches for token in self._tokens(match)]
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        return cut_lists(*self._pieces.encode(texts))
+        return self._in_bulk(texts)
 
     def decode_all(self, ids: pa.ListArray) -> pa.Array:
         values, offsets = flat_lists(ids)
@@ -102,6 +102,9 @@ class Codec:
         data, token_offsets = flat_bytes(tokens)
         return cut_bytes(data, token_offsets[offsets]).cast(pa.binary())
 
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self.encode, as_strings(texts)), ID_LISTS)
+
     def _tokens(self, match: str) -> list[str]:
         if match in self._ranks:
             return [match]

@@ -8,23 +8,24 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from touchtrail.llm.arrays import cut_bytes, flat_bytes
+from touchtrail.llm.arrays import cut_bytes, cut_lists, flat_bytes, flat_lists
 from touchtrail.llm.corpus import BLANKS
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 600_000
+ID_LISTS = pa.list_(pa.int32())
+REMEMBERED_PIECES = 1_000_000
 LONGEST_REMEMBERED = 32
 
 # The first bytes of white space beyond ASCII, and of special tokens.
 _MAY_BEGIN_BLANK = b"\xc2\xe1\xe2\xe3<"
-_PIECES_AT_ONCE = 2_048
+_PIECES_AT_ONCE = 512
 
 
 def _byte_set(members: bytes) -> bytes:
@@ -62,42 +63,49 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes arrays of texts through a bounded memory of encoded pieces.
+    """Encodes arrays of texts through a bounded memory of the pieces that recur most.
 
     Args:
-        encode: Gives the ids of each of some strings.
-        cut: False for a tokenizer to which `safe_cuts` does not apply. It then gets whole texts.
+        encode: Gives the list of ids for each of some pieces.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], cut: bool = True):
-        self._encode, self._cut = encode, cut
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
+        self._encode = encode
+        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
+        self._uses = np.zeros(0)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets at which each text's begin and the last one's end."""
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        is_cut = safe_cuts(data) if self._cut else np.zeros(len(data) + 1, bool)
+        is_cut = safe_cuts(data)
         # A cut before the last byte of a text may have been judged by the first byte of the next.
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._packed_ids(pieces.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        packed, piece_offsets = flat_bytes(encoded.take(pieces.indices))
-        ids = packed.view(np.int32)
-        return ids, piece_offsets[np.searchsorted(cuts, offsets)] // ids.itemsize
-
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_AT_ONCE):
-            places = missing[start : start + _PIECES_AT_ONCE]
-            for place, ids in zip(places, self._encode([pieces[place].decode(errors="replace") for place in places])):
-                found[place] = array("i", ids).tobytes()
-                if len(pieces[place]) <= LONGEST_REMEMBERED:
-                    self._known[pieces[place]] = found[place]
-        # Frequent pieces turn up early, so the newest entries are the ones to give up.
-        if len(self._known) > REMEMBERED_PIECES:
-            for _ in range(len(self._known) - REMEMBERED_PIECES * 3 // 4):
-                self._known.popitem()
-        return found
+        ids, piece_offsets = flat_lists(self._ids_of(pieces.dictionary).take(pieces.indices))
+        return cut_lists(ids, piece_offsets[np.searchsorted(cuts, offsets)])
+
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        recalled = np.flatnonzero(places >= 0)
+        missing = np.delete(np.arange(len(pieces)), places[recalled])
+        new = pieces.take(missing)
+        encoded = [self._encode(new.slice(start, _PIECES_AT_ONCE)) for start in range(0, len(new), _PIECES_AT_ONCE)]
+        found = pa.concat_arrays([self._ids.take(recalled), *encoded])
+        self._uses[recalled] += 1
+        self._remember(new, found[len(recalled) :])
+        return found.take(np.argsort(np.concatenate([places[recalled], missing])))
+
+    def _remember(self, pieces: pa.Array, ids: pa.ListArray) -> None:
+        if len(self._pieces) > REMEMBERED_PIECES:
+            kept = np.argsort(self._uses, kind="stable")[-REMEMBERED_PIECES * 3 // 4 :]
+            self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept] // 2
+        short = pc.less_equal(pc.binary_length(pieces), LONGEST_REMEMBERED)
+        self._pieces = pa.concat_arrays([self._pieces, pieces.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
+        self._uses = np.pad(self._uses, (0, len(self._pieces) - len(self._uses)))
+
+
+def as_strings(texts: pa.Array) -> list[str]:
+    """Bytes that are not valid UTF-8 become replacement characters."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
