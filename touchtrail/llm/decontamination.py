@@ -126,7 +126,7 @@ def within_radius(windows: DataFrame, passages: DataFrame, radius: int) -> DataF
         whole = F.col("fingerprint").alias(f"{name}_bits")
         return frame.select(name, "size", whole, F.posexplode(values).alias("block", "value"))
 
-    flips = F.filter(F.sequence(F.lit(0), F.lit(2**BLOCK_BITS - 1)), lambda flip: F.bit_count(flip) <= radius // BLOCKS)
+    flips = F.lit([flip for flip in range(2**BLOCK_BITS) if flip.bit_count() <= radius // BLOCKS])
     index = blocks(passages, "passage").withColumn("flip", F.explode(flips))
     index = index.withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
     return (
