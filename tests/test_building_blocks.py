@@ -6,13 +6,14 @@ import math
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparing import assert_same, by_key, records
-from touchtrail.operators import skew, walks
+from touchtrail.operators import joins, skew, walks
 from touchtrail.operators.components import connected_components
 from touchtrail.operators.joins import keep_matching, key_set, null_safe_join
 from touchtrail.operators.ordered import asof_join, exact_percentiles, scan, summarize_spans
@@ -129,11 +130,16 @@ def test_components_of_a_chain_a_hub_and_a_ring(spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize(("most_local", "most_dense"), [(0, 0), (1000, 0), (1000, 1000)])
-def test_all_ways_of_solving_a_walk_agree_within_few_passes(spark, monkeypatch, most_local, most_dense):
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """Gets an entry for each pass of the walk solver."""
+    made, extrapolated = [], walks._extrapolated
+    monkeypatch.setattr(walks, "_extrapolated", lambda gains: made.append(gains) or extrapolated(gains))
+    return made
+
+
+def test_a_walk_through_a_long_corridor_is_solved_within_few_passes(spark, passes):
     """A corridor of 30 states leads to "a", which is left for "b" or for good, and seldom returned to."""
-    monkeypatch.setattr(walks, "MAX_DENSE_STATES", most_dense)
-    monkeypatch.setattr(walks, "MAX_PASSES", 12)
     corridor = [f"step{number}" for number in range(30)]
     chances = [*((*step, 1.0) for step in pairwise([*corridor, "a"])), ("a", "b", 0.5), ("a", "end", 0.5)]
     moves = [{"state": a, "next_state": b, "probability": p} for a, b, p in [*chances, ("b", "a", 0.002)]]
@@ -141,9 +147,33 @@ def test_all_ways_of_solving_a_walk_agree_within_few_passes(spark, monkeypatch,
     solved = walks.expected_rewards(
         frame(spark, struct(state=TEXT, next_state=TEXT, probability=REAL), moves),
         frame(spark, struct(state=TEXT, kind=TEXT, value=REAL), rewards),
-        most_local,
     )
     expected = {("b", "b"): 1 / 0.999} | {(state, "b"): 0.5 / 0.999 for state in [*corridor, "a"]}
     expected |= {(state, "steps"): 30 - number for number, state in enumerate(corridor)}
     found = {key: row["value"] for key, row in by_key(solved, "state", "kind").items()}
     assert found == pytest.approx(expected, abs=1e-12)
+    assert len(passes) <= 2
+
+
+def test_a_walk_that_circles_for_thousands_of_steps_is_solved_within_few_passes(spark, passes):
+    chances = np.random.default_rng(1).random((40, 40)) ** 4
+    chances[:20, 20:] *= 0.001
+    chances[20:, :20] *= 0.002
+    chances *= 0.9999 / chances.sum(axis=1, keepdims=True)
+    moves = [{"state": str(a), "next_state": str(b), "probability": p} for (a, b), p in np.ndenumerate(chances)]
+    solved = walks.expected_rewards(
+        frame(spark, struct(state=TEXT, next_state=TEXT, probability=REAL), moves),
+        frame(spark, struct(state=TEXT, kind=TEXT, value=REAL), [{"state": "0", "kind": "visits", "value": 1.0}]),
+    )
+    expected = dict(enumerate(np.linalg.inv(np.eye(40) - chances)[:, 0]))
+    assert {int(row["state"]): row["value"] for row in records(solved)} == pytest.approx(expected, rel=1e-9)
+    assert len(passes) <= 12
+
+
+@pytest.mark.parametrize("most_broadcast", [100, 100_000])
+def test_every_crowded_key_is_found_however_many_there_are(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_WINDOW", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_broadcast)
+    rows = spark.range(38_000).withColumn("key", F.col("id") % 13_000)
+    salted = skew.with_salts(rows, ["key"], spread_by="id")
+    assert (salted.count(), salted.dropna(subset=skew.SALT).select("key").distinct().count()) == (38_000, 12_000)

@@ -5,21 +5,18 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchtrail.models.logistic import INTERCEPT, fit_logistic
+from touchtrail.operators.ordered import scan
 from touchtrail.operators.paths import medium_sequences, path_totals
 from touchtrail.runtime import materialize, small_frame
 from touchtrail.schemas import COUNT, REAL, TEXT, struct
 
 OTHER_PLAYER = "other"
 MAX_PLAYERS = 16
-MAX_FEATURES = 1 << 20
-MAX_LOCAL_CELLS = 1_000_000
-MAX_NEWTON_STEPS = 100
 
 # PrefixSpan hands a projected database to a single task once it has no more items than this.
 _MAX_ITEMS_PER_TASK = 1_000_000
@@ -66,31 +63,32 @@ def shapley_values(state_sets: DataFrame, named_players: int) -> DataFrame:
     return small_frame(state_sets.sparkSession, schema, players, paths, converting, values)
 
 
-def channel_odds(state_sets: DataFrame, penalty: float, most_local: int = MAX_LOCAL_CELLS) -> DataFrame:
+def channel_odds(state_sets: DataFrame, penalty: float) -> DataFrame:
     """How much each medium multiplies the odds of converting, by ridge-penalised logistic regression.
 
-    Paths with the same media and outcome are one weighted example. The odds are null if all paths end
-    alike.
+    Paths with the same media are one weighted example. The odds are null if all paths end alike.
 
     Args:
         state_sets: The result of `count_state_sets`.
         penalty: What the sum of squared weights is multiplied by, beside the mean log loss.
-        most_local: A dozen media leave a few thousand distinct sets however many paths there are. A
-            problem with no more cells than this is solved exactly in memory, and a larger one by MLlib.
     """
-    state_sets = materialize(state_sets)
-    media = _per_state(state_sets).orderBy("medium_state").limit(MAX_FEATURES + 1).toArrow().to_pydict()
-    vocabulary = media["medium_state"]
-    if len(vocabulary) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} different media; utm_medium seems to hold ids")
-    odds_ratios = base_odds = [None] * len(vocabulary)
-    if 0 < sum(media["converting_paths"]) < sum(media["paths"]):
-        cells = (state_sets.count() + len(vocabulary)) * len(vocabulary)
-        fit = _fit_in_memory if cells <= most_local else _fit_with_mllib
-        intercept, *weights = fit(state_sets, vocabulary, penalty)
-        odds_ratios, base_odds = np.exp(weights), [math.exp(intercept)] * len(vocabulary)
-    schema = struct(medium_state=TEXT, paths=COUNT, converting_paths=COUNT, odds_ratio=REAL, base_odds=REAL)
-    return small_frame(state_sets.sparkSession, schema, *media.values(), odds_ratios, base_odds)
+    state_sets = materialize(state_sets.withColumn("example", F.monotonically_increasing_id()))
+    per_state = _per_state(state_sets)
+    paths, converting = state_sets.agg(*path_totals()).first()
+    if not converting or converting == paths:
+        return per_state.withColumns(dict.fromkeys(["odds_ratio", "base_odds"], F.lit(None).cast(REAL)))
+    media = materialize(scan(per_state.withColumn("one", F.lit(1)), ["one"], ["medium_state"], totals={"input": "one"}))
+    examples = (
+        state_sets.withColumn("medium_state", F.explode("states"))
+        .join(media.select("medium_state", "input"), "medium_state")
+        .groupBy("example", F.col("paths").alias("trials"), F.col("converting_paths").alias("successes"))
+        .agg(F.sort_array(F.collect_list("input")).alias("inputs"))
+    )
+    weights = fit_logistic(examples, penalty)
+    base_odds = weights.where(F.col("input") == INTERCEPT).select(F.exp("weight")).scalar()
+    return media.join(weights, "input").select(
+        *per_state.columns, F.exp("weight").alias("odds_ratio"), base_odds.alias("base_odds")
+    )
 
 
 def frequent_sequences(journeys: DataFrame, least_percent: int, longest: int) -> DataFrame:
@@ -120,39 +118,5 @@ def frequent_sequences(journeys: DataFrame, least_percent: int, longest: int) ->
     )
 
 
-def _fit_with_mllib(state_sets: DataFrame, vocabulary: list[str], penalty: float) -> list[float]:
-    """The intercept, followed by the weights."""
-    examples = (
-        CountVectorizerModel.from_vocabulary(vocabulary, "states", "features", binary=True)
-        .transform(state_sets)
-        .withColumn("lost_paths", F.col("paths") - F.col("converting_paths"))
-        .unpivot("features", ["converting_paths", "lost_paths"], "outcome", "weight")
-        .where(F.col("weight") > 0)
-        .withColumn("label", (F.col("outcome") == "converting_paths").cast("double"))
-    )
-    # Spark halves the sum of squares in its penalty.
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-15, maxIter=1_000)
-    model = regression.setWeightCol("weight").fit(examples)
-    return [model.intercept, *model.coefficients.toArray()]
-
-
-def _fit_in_memory(state_sets: DataFrame, vocabulary: list[str], penalty: float) -> list[float]:
-    """The same by Newton's method."""
-    sets = state_sets.toArrow().to_pydict()
-    inputs = np.array([[1.0, *(state in states for state in vocabulary)] for states in map(set, sets["states"])])
-    paths, converting = np.array(sets["paths"]), np.array(sets["converting_paths"])
-    ridge = np.diag([0.0] + [2 * penalty * paths.sum()] * len(vocabulary))
-    weights = np.zeros(len(ridge))
-    for _ in range(MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-inputs @ weights))
-        slope = inputs.T @ (paths * chance - converting) + ridge @ weights
-        step = np.linalg.solve(inputs.T * (paths * chance * (1 - chance)) @ inputs + ridge, slope)
-        # Far from the optimum a full step can overshoot, so no weight moves by more than 1 at a time.
-        weights -= step / max(np.abs(step).max(), 1)
-        if np.abs(step).max() < 1e-9:
-            return list(weights)
-    raise RuntimeError(f"the regression has not converged after {MAX_NEWTON_STEPS} steps")
-
-
 def _per_state(state_sets: DataFrame) -> DataFrame:
     return state_sets.withColumn("medium_state", F.explode("states")).groupBy("medium_state").agg(*path_totals())

@@ -80,5 +80,5 @@ def page_values(page_moves: DataFrame) -> DataFrame:
     )
     rewards = pages.select(state, F.lit(CONVERSION).alias("kind"), ratio("success_exits", "departures").alias("value"))
     solved = expected_rewards(moves, rewards).withColumnRenamed("state", "page")
-    chance = F.least(or_zero("value"), F.lit(1.0)).alias("conversion_probability")
+    chance = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)).alias("conversion_probability")
     return pages.join(solved, "page", "left").select("page", "page_views", "success_exits", "failure_exits", chance)

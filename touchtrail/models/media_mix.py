@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.functions.metrics import cost_total, total
+from touchtrail.functions.metrics import cost_total, or_zero, total
 from touchtrail.functions.times import day_of
-from touchtrail.runtime import small_frame
-from touchtrail.schemas import COST_TOTAL, REAL, TEXT, struct
+from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 
-MAX_PLATFORMS = 10_000
-
 
 def fit_media_mix(
     impressions: DataFrame, conversions: DataFrame, settings: Settings, carry_over: float, penalty: float
 ) -> DataFrame:
     """Ridge regression of daily revenue on each platform's standardised, carried-over spend.
 
-    Spark reduces the feeds to one number per day and platform; the fit on those has a closed form.
+    The dual form has one equation per day. Only that square of sums leaves Spark, however many platforms there are.
 
     Args:
         carry_over: The share of a day's carried spend that still works on the next day.
@@ -33,38 +30,50 @@ def fit_media_mix(
         in_window = numbered.where(F.col("day").between(0, days - 1))
         return in_window.groupBy("day", *keys).agg(total(amount).alias("amount"))
 
-    platforms = (
-        by_day(impressions.dropna(subset="ad_platform"), "impression_timestamp", "impression_cost", "ad_platform")
-        .groupBy("ad_platform")
-        .agg(cost_total("amount").alias("spend"), F.collect_list(F.struct("day", "amount")).alias("series"))
-        .limit(MAX_PLATFORMS + 1)
-        .collect()
+    spent = by_day(impressions.dropna(subset="ad_platform"), "impression_timestamp", "impression_cost", "ad_platform")
+    platforms = materialize(_standardised(spent, days, carry_over))
+    products = (
+        platforms.select("scaled", F.posexplode("scaled").alias("day", "own"))
+        .select("day", "own", F.posexplode("scaled").alias("other_day", "other"))
+        .groupBy("day", "other_day")
+        .agg(F.sum(F.col("own") * F.col("other")))
     )
-    if len(platforms) > MAX_PLATFORMS:
-        raise ValueError(f"more than {MAX_PLATFORMS} ad platforms; ad_platform seems to hold ids")
-    revenue = _dense(by_day(conversions, "conversion_timestamp", "conversion_value").collect(), days)
-
-    carried = np.array([_dense(platform.series, days) for platform in platforms]).reshape(-1, days)
-    for day in range(1, days):
-        carried[:, day] += carry_over * carried[:, day - 1]
-    spread = carried.std(axis=1)
-    varies = spread > 1e-12 * np.abs(carried).max(axis=1)
-    unit = np.divide(1, spread, out=np.zeros_like(spread), where=varies)
-    scaled = (carried - carried.mean(axis=1, keepdims=True)) * unit[:, None]
-    # The dual form solves one equation per day, however many platforms there are.
-    weights = scaled @ np.linalg.solve(scaled.T @ scaled + penalty * days * np.eye(days), revenue - revenue.mean())
-    return small_frame(
-        impressions.sparkSession,
-        struct(ad_platform=TEXT, spend=COST_TOTAL, revenue_per_unit=REAL, contribution=REAL),
-        [platform.ad_platform for platform in platforms],
-        [platform.spend for platform in platforms],
-        weights * unit,
-        weights * unit * carried.sum(axis=1),
+    revenue = _dense(by_day(conversions, "conversion_timestamp", "conversion_value"), days)
+    dual = np.linalg.solve(_dense(products, days, days) + penalty * days * np.eye(days), revenue - revenue.mean())
+    per_unit = F.col("unit") * _sum(F.zip_with("scaled", F.lit(dual.tolist()), lambda a, b: a * b))
+    contribution = (per_unit * days * F.col("mean")).alias("contribution")
+    return platforms.select("ad_platform", "spend", per_unit.alias("revenue_per_unit"), contribution)
+
+
+def _standardised(spent: DataFrame, days: int, carry_over: float) -> DataFrame:
+    """Per platform, its `spend`, and its carried spend by day as `scaled`: less its `mean`, times `unit`."""
+
+    def extended(series: Column, day: Column) -> Column:
+        return F.array_append(series, or_zero(F.col("amounts")[day]) + carry_over * or_zero(F.get(series, day - 1)))
+
+    amounts = F.map_from_entries(F.collect_list(F.struct("day", F.col("amount").cast("double"))))
+    carried = F.aggregate(F.sequence(F.lit(0), F.lit(days - 1)), F.array().cast("array<double>"), extended)
+    mean, spread = F.col("mean"), F.col("spread")
+    varies = spread > 1e-12 * F.array_max(F.transform("carried", lambda value: F.abs(value)))
+    return (
+        spent.groupBy("ad_platform")
+        .agg(cost_total("amount").alias("spend"), amounts.alias("amounts"))
+        .withColumn("carried", carried)
+        .withColumn("mean", _sum(F.col("carried")) / days)
+        .withColumn("spread", F.sqrt(_sum(F.transform("carried", lambda value: (value - mean) ** 2)) / days))
+        .withColumn("unit", F.when(varies, 1 / spread).otherwise(0.0))
+        .withColumn("scaled", F.transform("carried", lambda value: (value - mean) * F.col("unit")))
+        .drop("amounts", "carried", "spread")
     )
 
 
-def _dense(amounts: list, days: int) -> np.ndarray:
-    series = np.zeros(days)
-    for day, amount in amounts:
-        series[day] = amount
-    return series
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _dense(cells: DataFrame, *shape: int) -> np.ndarray:
+    """An array from rows that hold a place in it and then a value."""
+    array = np.zeros(shape)
+    for *place, value in cells.collect():
+        array[tuple(place)] = value
+    return array

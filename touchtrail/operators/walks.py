@@ -1,63 +1,95 @@
 """Absorbing Markov chains: what a random walk can expect to collect before it ends.
 
-Solving step by step takes as many passes as walks are long, and a crawler leaves a walk through a million
-pages that nobody else sees. So states with only one way onward are bypassed first, which halves every such
-corridor per pass and never adds a move.
+Solving step by step takes as many steps as walks are long. Two things cut that short. A crawler leaves a walk
+through a million pages that nobody else sees, so states with only one way onward are bypassed first, which halves
+every such corridor per pass and never adds a move. And visitors circle among the same pages, so after every few
+steps their sums are extrapolated by least squares, as in restarted GMRES (Saad and Schultz, 1986).
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.functions.metrics import total
+from touchtrail.functions.metrics import or_zero, total
 from touchtrail.operators.joins import stack
-from touchtrail.runtime import materialize, small_frame, write_and_reread
-from touchtrail.schemas import REAL, TEXT, struct
+from touchtrail.runtime import materialize, write_and_reread
 
-MAX_LOCAL_TERMS = 1_000_000
-MAX_DENSE_STATES = 2_000
-MAX_PASSES = 100_000
+STEPS_PER_PASS = 8
 TOLERANCE = 1e-13
 NEGLIGIBLE = 1e-20
 
+_GAINS = [f"gain_{step}" for step in range(STEPS_PER_PASS + 1)]
+
 
-def expected_rewards(moves: DataFrame, rewards: DataFrame, most_local: int = MAX_LOCAL_TERMS) -> DataFrame:
+def expected_rewards(moves: DataFrame, rewards: DataFrame) -> DataFrame:
     """Solve value = reward + sum of probability * value of the next state, for each kind of reward.
 
     Args:
         moves: `state`, `next_state` and `probability`. What a state's probabilities lack of 1 is the
             chance that the walk ends there; every walk must end sooner or later.
         rewards: `state`, `kind` and the `value` of that kind that each visit collects.
-        most_local: A system with no more terms than this is solved in memory, as the hundreds of passes
-            of the distributed solution would cost far more than they compute.
 
     Returns:
         `state`, `kind` and the expected total `value`; rows that would hold 0 may be absent.
     """
-    size = stack(moves, rewards).agg(F.count("*") * F.count_distinct("kind")).first()[0]
-    if size == 0:
-        return rewards
-    return _solve_in_memory(moves, rewards) if size <= most_local else _solve_by_passes(moves, rewards)
+    moves, rewards = _bypass_corridors(moves, rewards)
+    return fixed_point(moves.withColumnRenamed("probability", "factor"), rewards)
 
 
-def _solve_by_passes(moves: DataFrame, rewards: DataFrame) -> DataFrame:
-    """Each pass adds what walks collect one step further on, until that no longer matters."""
-    moves, rewards = _bypass_corridors(moves, rewards)
-    values = materialize(rewards.withColumn("gain", F.col("value")))
-    for _ in range(MAX_PASSES):
-        gains = values.where(F.col("gain") > TOLERANCE).select(F.col("state").alias("next_state"), "kind", "gain")
-        if gains.isEmpty():
-            return values.drop("gain")
-        passed_back = moves.join(gains, "next_state").withColumn("gain", F.col("gain") * F.col("probability"))
-        values = materialize(
-            stack(values.drop("gain"), passed_back)
-            .groupBy("state", "kind")
-            .agg((total("value") + total("gain")).alias("value"), total("gain").alias("gain"))
+def fixed_point(terms: DataFrame, constants: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Solve value = constant + sum of factor * value of the next state, given that repeating this would converge.
+
+    A pass is one job, in which `terms` are shuffled once for all steps, and one stored table.
+
+    Args:
+        terms: `state`, `next_state` and `factor`; a stored frame.
+        constants: `state`, `kind` and `value`, once per state and kind.
+        tolerance: It stops when no equation is off by more than this share of the largest constant.
+    """
+    solved = write_and_reread(constants).select("state", "kind", F.col("value").alias("residual"))
+    solved = solved.withColumn("value", F.lit(0.0))
+
+    def largest_residual() -> float:
+        return solved.agg(or_zero(F.max(F.abs("residual")))).first()[0]
+
+    enough = tolerance * largest_residual()
+    while largest_residual() > enough:
+        solved = _extrapolated(write_and_reread(_gains(terms, solved)))
+    return solved.select("state", "kind", "value")
+
+
+def _gains(terms: DataFrame, solved: DataFrame) -> DataFrame:
+    """The values so far, and what the residuals add to them after each number of steps."""
+    gains = start = solved.withColumnRenamed("residual", _GAINS[0])
+    for steps in range(1, len(_GAINS)):
+        known = _GAINS[: steps + 1]
+        passed_back = terms.join(gains.withColumnRenamed("state", "next_state"), "next_state").select(
+            "state", "kind", *[(F.col("factor") * F.col(earlier)).alias(later) for earlier, later in pairwise(known)]
         )
-    raise RuntimeError(f"walks have not ended after {MAX_PASSES} steps")
+        sums = [total(name).alias(name) for name in ("value", *known)]
+        gains = stack(start, passed_back).groupBy("state", "kind").agg(*sums)
+    return gains
+
+
+def _extrapolated(gains: DataFrame) -> DataFrame:
+    """Add the gains to the values, and more of each as far as that leaves a clearly smaller residual."""
+    effects = [F.col(earlier) - F.col(later) for earlier, later in pairwise(_GAINS)]
+    vectors = [*effects, F.col(_GAINS[-1])]
+    rows = gains.select("*", F.posexplode(F.array(vectors)).alias("row", "own")).groupBy("row")
+    products = np.array(sorted(rows.agg(*[F.sum(F.col("own") * other) for other in vectors]).collect()))[:, 1:]
+    lengths = np.sqrt(np.diag(products)).clip(np.finfo(float).tiny ** 0.25)
+    cosines = products / np.outer(lengths, lengths)
+    extra = np.linalg.lstsq(cosines[:-1, :-1], cosines[:-1, -1], rcond=1e-13)[0]
+    # Plain steps always get there in the end, whereas a poor extrapolation could undo their progress.
+    helps = cosines[-1, :-1] @ extra > 0.1
+    extra = (helps * extra * lengths[-1] / lengths[:-1]).tolist()
+    value = F.col("value") + sum((1 + more) * F.col(gain) for more, gain in zip(extra, _GAINS))
+    residual = vectors[-1] - sum(more * effect for more, effect in zip(extra, effects))
+    return gains.select("state", "kind", residual.alias("residual"), value.alias("value"))
 
 
 def _bypass_corridors(moves: DataFrame, rewards: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,45 +114,3 @@ def _bypass_corridors(moves: DataFrame, rewards: DataFrame) -> tuple[DataFrame,
         both_steps = (F.col("probability") * F.col("onward.probability")).alias("probability")
         bypasses = entering.select("state", "onward.next_state", both_steps).where(F.col("probability") > NEGLIGIBLE)
         moves = write_and_reread(stack(moves.join(one_way, "next_state", "left_anti"), bypasses))
-
-
-def _solve_in_memory(moves: DataFrame, rewards: DataFrame) -> DataFrame:
-    edges = moves.select("state", "next_state", "probability").toArrow().to_pandas()
-    earned = rewards.toArrow().to_pandas()
-    states = pd.Index(pd.concat([edges["state"], edges["next_state"], earned["state"]]).unique())
-    kinds = pd.Index(earned["kind"].unique())
-    origin, target = states.get_indexer(edges["state"]), states.get_indexer(edges["next_state"])
-    probability = edges["probability"].to_numpy()
-    values = np.zeros((len(states), len(kinds)))
-    np.add.at(values, (states.get_indexer(earned["state"]), kinds.get_indexer(earned["kind"])), earned["value"])
-
-    if len(states) <= MAX_DENSE_STATES:
-        system = np.eye(len(states))
-        np.subtract.at(system, (origin, target), probability)
-        values = np.linalg.solve(system, values)
-    else:
-        values = np.column_stack([_sum_steps(reward, origin, target, probability) for reward in values.T])
-
-    rows, columns = np.nonzero(values)
-    schema = struct(state=TEXT, kind=TEXT, value=REAL)
-    return small_frame(moves.sparkSession, schema, states[rows], kinds[columns], values[rows, columns].clip(0))
-
-
-def _sum_steps(reward: np.ndarray, origin: np.ndarray, target: np.ndarray, probability: np.ndarray) -> np.ndarray:
-    """What `_solve_by_passes` does, on arrays and for one kind of reward."""
-    one_way = np.bincount(origin, minlength=len(reward)) == 1
-    only_move = np.zeros(len(reward), dtype=int)
-    only_move[origin] = np.arange(len(origin))
-    while (entering := one_way[target] & (probability > NEGLIGIBLE)).any():
-        reward = reward + np.bincount(origin, entering * probability * reward[target], len(reward))
-        onward = only_move[target]
-        probability = np.where(entering, probability * probability[onward], probability)
-        target = np.where(entering, target[onward], target)
-
-    value, gain = reward.copy(), reward
-    for _ in range(MAX_PASSES):
-        gain = np.bincount(origin, probability * gain[target], len(reward))
-        value += gain
-        if gain.max() <= TOLERANCE:
-            return value
-    raise RuntimeError(f"walks have not ended after {MAX_PASSES} steps")
