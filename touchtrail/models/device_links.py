@@ -1,10 +1,13 @@
 """Cookies that probably belong to one person although no login says so.
 
-Two cookies are candidates when one takes over an IP address from the other. Each use of an address yields
-at most one such hand-over, so a carrier's gateway with a million cookies gives about a million candidates,
-not their square. Candidates are scored after Fellegi and Sunter: every comparison adds the log of how much
-likelier its outcome is for one person than for two. The pairs in which both cookies have logged in, to the
-same account or not, supply those likelihoods.
+All cookies of a private IP address are candidates. On a public one, so are those that use it from one city on one day
+if they are as few as a household, and any two of which one takes the address over from the other. Each use of an
+address thus yields a bounded number of pairs: a carrier's gateway with a million cookies gives a few million
+candidates, not their square.
+
+Candidates are scored after Fellegi and Sunter: every comparison adds the log of how much likelier its outcome is for
+one person than for two. The pairs in which both cookies have logged in, to the same account or not, supply those
+likelihoods.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.text import page_of
 from touchtrail.functions.times import day_of
+from touchtrail.operators.joins import stack
 from touchtrail.operators.ordered import scan
 from touchtrail.operators.persons import id_pairs
 from touchtrail.runtime import materialize
@@ -58,12 +62,13 @@ def compare_cookies(events: DataFrame) -> DataFrame:
         .agg(F.min("event_timestamp").alias("at"), F.max("geo_city").alias("geo_city"))
     )
     crowds = materialize(uses.groupBy("ip_address").agg(F.count_distinct("cookie").alias("crowd")))
+    handovers = scan(uses.drop("geo_city", "day"), ["ip_address"], ["at", "cookie"], previous={"other": "cookie"})
     candidates = (
-        scan(uses.drop("geo_city", "day"), ["ip_address"], ["at", "cookie"], previous={"before": "cookie"})
-        .where(F.col("before") != F.col("cookie"))
+        stack(handovers, _households(uses, "ip_address"), _households(uses, "ip_address", "geo_city", "day"))
+        .where(F.col("other") != F.col("cookie"))
         .join(crowds, "ip_address")
-        .groupBy(F.least("before", "cookie").alias("cookie_a"), F.greatest("before", "cookie").alias("cookie_b"))
-        .agg(F.count("*").alias("handovers"), F.min(F.struct("crowd", "ip_address")).alias("quietest"))
+        .groupBy(F.least("other", "cookie").alias("cookie_a"), F.greatest("other", "cookie").alias("cookie_b"))
+        .agg(F.count("at").alias("handovers"), F.min(F.struct("crowd", "ip_address")).alias("quietest"))
     )
     profiles = materialize(_profiles(events, uses))
     a, b = F.col("a"), F.col("b")
@@ -85,6 +90,15 @@ def compare_cookies(events: DataFrame) -> DataFrame:
     )
 
 
+def _households(uses: DataFrame, *block: str) -> DataFrame:
+    """Each `cookie` with each `other` of its block, for the blocks that a count has found to be small."""
+    members = uses.select(*block, "cookie").dropna().distinct()
+    small = materialize(members.groupBy(*block).count().where(F.col("count").between(2, PRIVATE_ADDRESS_COOKIES)))
+    lists = members.join(small, list(block), "left_semi").groupBy(*block).agg(F.collect_list("cookie").alias("all"))
+    pairs = lists.withColumn("cookie", F.explode("all")).withColumn("other", F.explode("all"))
+    return pairs.where(F.col("cookie") < F.col("other")).select("ip_address", "cookie", "other")
+
+
 def _profiles(events: DataFrame, uses: DataFrame) -> DataFrame:
     """Per cookie, in fixed space: usual address and city, a MinHash of its pages, its parts of the day."""
 

@@ -1,13 +1,14 @@
 """Conversions that ads caused, estimated by coarsened exact matching.
 
-An *episode* begins when a cookie is served an ad after a whole horizon without one. *Controls* are moments
-at which a cookie was just as free of ads and got none: its visits, and one pseudo-random instant a week.
-The two are matched on what was known at the time, and compared on whether the cookie converted within the
-horizon. Matching on the time since the last visit matters most: ads are served to people who are already
-shopping, and a plain comparison would take their purchases for the effect of the ad.
+A cookie's ads of one week form an *episode*; after a conversion, the next ad begins another. Every ad with a cookie
+is thus in exactly one. *Controls* are moments at which an episode could have begun but did not: a cookie's visits,
+and one pseudo-random instant a week. The two are matched on what was known at the time, earlier ads included, and
+compared on whether the cookie converted within the horizon. Matching on the time since the last visit matters
+most: ads are served to people who are already shopping, and a plain comparison would take their purchases for the
+effect of the ad.
 
-Episodes never overlap, and the campaigns in one share it equally, so no conversion is claimed twice.
-Controls may see ads later, since choosing them by their future would pick those who never come back.
+The campaigns in an episode share it equally. One whose follow-up runs into the next counts only for the time until
+then. Controls may see ads later, since choosing them by their future would pick those who never come back.
 
 This is an observational estimate. It cannot see intent that leaves no trace in the feeds.
 """
@@ -16,17 +17,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.metrics import ratio, total
-from touchtrail.functions.times import DAY, HOUR, WEEK, moment, shifted, time_slot
+from touchtrail.functions.times import DAY, HOUR, WEEK, moment, seconds_between, shifted, time_slot
 from touchtrail.operators.joins import stack
 from touchtrail.operators.ordered import scan
 from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 
-STRATUM = ["recency", "frequency", "customer", "device"]
+EPISODE = ["cookie", "slot", "sales_before"]
+STRATUM = ["recency", "frequency", "customer", "advertised", "device"]
 MIN_CONTROLS = 5
 Z_95 = 1.96
 
@@ -37,24 +39,33 @@ _SAME_VISIT = HOUR
 def estimate_lift(
     events: DataFrame, impressions: DataFrame, conversions: DataFrame, horizon: timedelta, settings: Settings
 ) -> DataFrame:
-    """Per campaign: its conversions, those expected without ads, and the excess with a 95% interval.
+    """For every campaign: its conversions, those expected without ads, and the excess with a 95% interval.
 
-    Episodes for which there are too few similar controls are counted but left unmatched, and those of the
-    last `horizon` cannot be followed up yet. Events may hold copies.
+    `covered_share` is the part of its impressions that the estimate rests on. The others have no cookie, lie in the
+    first `horizon`, which only supplies history, or in the last, which cannot be followed up yet, or are in
+    episodes with too few similar controls. Events may hold copies.
     """
-    ads = materialize(_on_timeline(impressions, "impression_timestamp", "device_type", "campaign_id"))
-    visits = (
+    sales = materialize(_sales(conversions, events))
+    ads = _on_timeline(impressions, "impression_timestamp", "device_type", "campaign_id")
+    exposures = materialize(_exposures(ads, sales, horizon))
+    episodes = materialize(
+        exposures.dropna(subset="cookie")
+        .groupBy(EPISODE)
+        .agg(F.min("first").alias("first"), F.max("last_ad").alias("last_ad"), F.count("*").alias("campaigns"))
+        .select(*EPISODE, "first.*", "last_ad", "campaigns")
+    )
+    visits = materialize(
         _on_timeline(events, "event_timestamp", "device_type")
+        .dropna(subset="cookie")
         .groupBy("cookie", time_slot("at", HOUR).alias("hour"))
         .agg(F.min("at").alias("at"), F.max("device_type").alias("device_type"))
         .drop("hour")
     )
-    sales = _on_timeline(conversions, "conversion_timestamp")
-    moments = materialize(_describe_moments(materialize(visits), _ad_runs(ads, horizon), sales, horizon, settings))
+    moments = materialize(_describe_moments(visits, episodes, sales, horizon, settings))
 
     # Each cookie has one vote per stratum, so that a busy one cannot set the baseline by itself.
     controls = (
-        moments.where(~F.col("episode"))
+        moments.where(F.isnull("share"))
         .groupBy(*STRATUM, "cookie")
         .agg(F.avg("converted").alias("rate"))
         .groupBy(STRATUM)
@@ -62,10 +73,18 @@ def estimate_lift(
         .where(F.col("controls") >= MIN_CONTROLS)
     )
     treated = (
-        _share_among_campaigns(moments.where("episode"), ads)
+        exposures.join(moments.dropna(subset="share"), EPISODE, "left")
         .groupBy("campaign_id", *STRATUM)
-        .agg(F.sum("share").alias("exposed"), F.sum(F.col("share") * F.col("converted")).alias("observed"))
+        .agg(
+            F.sum("served").alias("served"),
+            F.sum("share").alias("exposed"),
+            F.sum(F.col("share") * F.col("converted")).alias("observed"),
+        )
     )
+    return _compare(treated.join(controls, STRATUM, "left"))
+
+
+def _compare(strata: DataFrame) -> DataFrame:
     exposed, matched = F.col("exposed"), F.col("controls").isNotNull()
     variance = exposed**2 * (
         _rate_variance(F.col("observed"), exposed)
@@ -73,10 +92,11 @@ def estimate_lift(
     )
     excess = F.col("observed_conversions") - F.col("expected_conversions")
     return (
-        treated.join(controls, STRATUM, "left")
-        .groupBy("campaign_id")
+        strata.groupBy("campaign_id")
         .agg(
-            F.sum(exposed).alias("episodes"),
+            F.sum("served").alias("impressions"),
+            (total(F.when(matched, F.col("served"))) / F.sum("served")).alias("covered_share"),
+            total(exposed).alias("episodes"),
             total(F.when(matched, exposed)).alias("matched_episodes"),
             total(F.when(matched, F.col("observed"))).alias("observed_conversions"),
             total(exposed * F.col("base_rate")).alias("expected_conversions"),
@@ -95,68 +115,81 @@ def estimate_lift(
 
 
 def _on_timeline(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-    timed = rows.select(F.col("anonymous_id").alias("cookie"), F.col(time).alias("at"), *columns)
-    return timed.dropna(subset="cookie")
-
-
-def _ad_runs(ads: DataFrame, horizon: timedelta) -> DataFrame:
-    """Each cookie's first and last ad per horizon-wide slot, and whether that first one begins an episode."""
-    previous_ad = F.lag("last_ad").over(Window.partitionBy("cookie").orderBy("at"))
-    return materialize(
-        ads.groupBy("cookie", time_slot("at", horizon).alias("slot"))
-        .agg(F.min(F.struct("at", "device_type")).alias("first"), F.max("at").alias("last_ad"))
-        .select("cookie", "first.*", "last_ad")
-        .withColumn("episode", _older_than(previous_ad, horizon))
+    return rows.select(F.col("anonymous_id").alias("cookie"), F.col(time).alias("at"), *columns)
+
+
+def _sales(conversions: DataFrame, events: DataFrame) -> DataFrame:
+    """Each conversion under its cookie. One without goes to that of its account's last, or else next, login."""
+    sales = _on_timeline(conversions, "conversion_timestamp", "user_id")
+    logins = (
+        stack(_on_timeline(events, "event_timestamp", "user_id"), sales)
+        .dropna()
+        .groupBy("user_id", "cookie", time_slot("at", HOUR).alias("hour"))
+        .agg(F.min("at").alias("at"))
+    )
+    by_account = sales.where(F.isnull("cookie")).dropna(subset="user_id").withColumn("sale", F.lit(True))
+    neighbours = {"previous": {"before": "cookie"}, "following": {"after": "cookie"}}
+    placed = scan(stack(logins, by_account), ["user_id"], ["at", "sale", "cookie"], **neighbours).where("sale")
+    cookie = F.coalesce("before", "after", "user_id").alias("cookie")
+    return stack(sales.select("cookie", "at").dropna(), placed.select(cookie, "at"))
+
+
+def _exposures(ads: DataFrame, sales: DataFrame, horizon: timedelta) -> DataFrame:
+    """Per episode and campaign, the number of ads `served`, and the first and last of them."""
+    # Sales have no campaign, so at any instant they come before the ads.
+    timeline = stack(ads, sales.withColumn("sale", F.lit(1)))
+    counted = scan(timeline, ["cookie"], ["at", "campaign_id"], totals={"sales_before": "sale"}).where(F.isnull("sale"))
+    return counted.withColumn("slot", time_slot("at", horizon)).groupBy(*EPISODE, "campaign_id").agg(
+        F.count("*").alias("served"), F.min(F.struct("at", "device_type")).alias("first"), F.max("at").alias("last_ad")
     )
 
 
 def _describe_moments(
-    visits: DataFrame, runs: DataFrame, sales: DataFrame, horizon: timedelta, settings: Settings
+    visits: DataFrame, episodes: DataFrame, sales: DataFrame, horizon: timedelta, settings: Settings
 ) -> DataFrame:
-    """Episodes and controls, with their stratum, their outcome, and the end of their follow-up."""
-    history = stack(
-        visits.withColumns({"visit": F.col("at"), "one": F.lit(1)}),
-        runs.drop("episode").withColumn("ad", F.col("at")),
-        sales.withColumn("sale", F.col("at")),
+    """Episodes and controls with their stratum and outcome. Only episodes have a `share`: that of each campaign."""
+    at = F.col("at")
+    candidates = stack(visits.select("cookie", "at"), _weekly_instants(stack(visits, episodes), settings))
+    judged = at.between(shifted(moment(settings.cutoff), horizon), shifted(moment(settings.next_day), -horizon))
+    # At one instant, history comes first, then the probes, and last the ends of episodes.
+    timeline = stack(
+        visits.withColumns({"visit": at, "one": F.lit(1)}),
+        episodes.select("cookie", "at", "device_type", at.alias("opening")),
+        sales.withColumn("sale", at),
+        stack(episodes.select(*EPISODE, "at", "campaigns"), candidates).where(judged).withColumn("turn", F.lit(1)),
+        episodes.select("cookie", F.col("last_ad").alias("at"), "last_ad", F.lit(2).alias("turn")),
     )
-    candidates = stack(visits.select("cookie", "at"), _weekly_instants(stack(visits, runs), settings))
-    episodes = runs.where("episode").select("cookie", "at", "episode")
-    probes = stack(episodes, candidates.withColumn("episode", F.lit(False)))
     described = scan(
-        stack(history, probes.where(F.col("at") <= shifted(moment(settings.next_day), -horizon))),
+        timeline,
         ["cookie"],
-        # History has a null `episode`, so at any instant it comes before the probes.
-        ["at", "episode", "device_type"],
+        ["at", "turn", "device_type"],
         totals={"visits": "one"},
-        previous={"last_visit": "visit", "last_ad": "last_ad", "last_sale": "sale", "device": "device_type"},
-        following={"next_ad": "ad", "next_sale": "sale"},
+        previous={
+            "last_visit": "visit",
+            "last_opening": "opening",
+            "last_ad": "last_ad",
+            "last_sale": "sale",
+            "device": "device_type",
+        },
+        following={"next_opening": "opening", "next_sale": "sale"},
     )
-    ad_follows = (F.col("next_ad") <= shifted("at", _SAME_VISIT)).eqNullSafe(True)
-    is_control = ~F.col("episode") & _older_than(F.col("last_ad"), horizon) & ~ad_follows
-    return described.where(F.col("episode") | is_control).select(
-        "cookie",
-        "episode",
-        F.col("at").alias("since"),
-        F.least("next_sale", shifted("at", horizon)).alias("until"),
-        (F.col("next_sale") <= shifted("at", horizon)).eqNullSafe(True).cast("int").alias("converted"),
+    same_slot = time_slot("last_opening", horizon).eqNullSafe(time_slot(at, horizon))
+    in_episode = same_slot & ~_is(F.col("last_sale") > F.col("last_opening"))
+    is_control = ~in_episode & ~_is(F.col("next_opening") <= shifted(at, _SAME_VISIT))
+    sold_first = _is(F.col("next_sale") <= F.col("next_opening"))
+    own_time = F.when(~sold_first, seconds_between(at, "next_opening") / horizon.total_seconds())
+    return described.where((F.col("turn") == 1) & (F.col("campaigns").isNotNull() | is_control)).select(
+        *EPISODE,
+        (F.least(own_time, F.lit(1.0)) / F.col("campaigns")).alias("share"),
+        _is(F.col("next_sale") <= shifted(at, horizon)).cast("int").alias("converted"),
         sum(_older_than(F.col("last_visit"), age).cast("int") for age in (HOUR, DAY, WEEK)).alias("recency"),
         F.least(F.ceil(F.log2(F.col("visits") + 1)), F.lit(3)).alias("frequency"),
         F.col("last_sale").isNotNull().alias("customer"),
+        (~_older_than(F.col("last_ad"), horizon)).alias("advertised"),
         F.coalesce("device", F.lit("")).alias("device"),
     )
 
 
-def _share_among_campaigns(episodes: DataFrame, ads: DataFrame) -> DataFrame:
-    """One row per episode and campaign seen before its follow-up ended. A cookie has few episodes."""
-    return (
-        episodes.join(ads, "cookie")
-        .where(F.col("at").between(F.col("since"), F.col("until")))
-        .select(*episodes.columns, "campaign_id")
-        .distinct()
-        .withColumn("share", 1 / F.count("*").over(Window.partitionBy("cookie", "since")))
-    )
-
-
 def _weekly_instants(sightings: DataFrame, settings: Settings) -> DataFrame:
     """For each cookie, one instant in every week since it was first seen, fixed by a hash."""
     weeks = F.explode(F.sequence(F.lit(0), F.lit(settings.retention_days // 7)))
@@ -169,9 +202,14 @@ def _weekly_instants(sightings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _is(condition: Column) -> Column:
+    """The condition, with unknown as false."""
+    return condition.eqNullSafe(True)
+
+
 def _older_than(time: Column, age: timedelta) -> Column:
     """Whether `time` lies more than `age` before the row's own, or is unknown."""
-    return ~(time >= shifted("at", -age)).eqNullSafe(True)
+    return ~_is(time >= shifted("at", -age))
 
 
 def _rate_variance(successes: Column, trials: Column) -> Column:
