@@ -26,12 +26,16 @@ def roll_up_delivery(impressions: DataFrame) -> DataFrame:
     """Impressions, exact reach, clicks and cost at every level of the accounts, and in total."""
     keys = list(ACCOUNT_LEVELS.values())
     finest = [F.when(F.grouping(key) == 0, level) for level, key in reversed(ACCOUNT_LEVELS.items())]
-    totals = impressions.rollup(keys).agg(
+    # A rollup repeats its input for every level, so that is first reduced to one row per ad and cookie.
+    viewers = impressions.groupBy(*keys, "anonymous_id").agg(
+        F.count("*").alias("served"), F.count_if("was_clicked").alias("clicks"), F.sum("impression_cost").alias("cost")
+    )
+    totals = viewers.rollup(keys).agg(
         F.coalesce(*finest, F.lit("total")).alias("report_level"),
-        F.count("*").alias("impressions"),
+        F.sum("served").alias("impressions"),
         F.count_distinct("anonymous_id").alias("reach"),
-        F.count_if("was_clicked").alias("click_count"),
-        cost_total("impression_cost").alias("spend"),
+        F.sum("clicks").alias("click_count"),
+        cost_total("cost").alias("spend"),
     )
     return totals.select(
         "report_level",

@@ -11,6 +11,7 @@ from touchtrail.functions.metrics import total
 from touchtrail.functions.times import shifted, time_slot
 from touchtrail.operators.joins import keep_matching, key_set, stack
 from touchtrail.operators.ordered import summarize_spans
+from touchtrail.operators.skew import salted_join
 from touchtrail.runtime import materialize
 
 
@@ -51,7 +52,7 @@ def summarize_exposure(claims: DataFrame, sightings: DataFrame, period: timedelt
         F.struct("impression_timestamp", "impression_id").alias("point"),
     )
     moved = (
-        span_slots.join(placed.where("moved"), ["viewer", "slot"])
+        _in_same_slot(span_slots, placed.where("moved"))
         .where(F.col("impression_timestamp").between(F.col("since"), F.col("until")))
         .select("conversion_id", "impression_id")
     )
@@ -60,7 +61,7 @@ def summarize_exposure(claims: DataFrame, sightings: DataFrame, period: timedelt
         F.min("impression_timestamp").alias("earliest"), F.max("impression_timestamp").alias("latest")
     )
     campaigns = (
-        span_slots.join(campaign_slots, ["viewer", "slot"])
+        _in_same_slot(span_slots, campaign_slots)
         .where((F.col("earliest") <= F.col("until")) & (F.col("latest") >= F.col("since")))
         .select("conversion_id", "campaign_id")
     )
@@ -77,6 +78,12 @@ def summarize_exposure(claims: DataFrame, sightings: DataFrame, period: timedelt
     )
 
 
+def _in_same_slot(span_slots: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join on viewer and slot, with the conversions of a shared device's day spread over tasks."""
+    left, right = (side.withColumn("slot", F.struct("viewer", "slot")).drop("viewer") for side in (span_slots, rows))
+    return salted_join(left, right, "slot", spread_by="conversion_id")
+
+
 def _disjoint_spans(claims: DataFrame, period: timedelta) -> DataFrame:
     """The periods before a conversion's claims, per viewer, with those that overlap fused into one."""
     time = F.col("conversion_timestamp")

@@ -6,8 +6,9 @@ shuffle, and only the pieces are put in order. With a 30-minute gap a visitor ha
 sessions, per day, whether they sent ten events or ten billion. Every window over a visitor's sessions or a
 conversion's journey leans on that bound.
 
-Results that need each event exactly once, such as counts, take several shuffles that way. For those,
-visitors are counted first, and all whose events fit in a task are simply sorted, which takes one.
+Results that need each event exactly once, such as counts, would take several shuffles that way. For those, events
+are read twice: their ids to find the crowded visitors, and then in full to be sorted, which takes one shuffle. A
+crowded visitor's events are sorted in many random parts, and what comes of those is stored and put together.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from touchtrail.functions.metrics import engagement_level, or_zero
 from touchtrail.functions.times import HOUR, moment, seconds_between, shifted, time_slot
 from touchtrail.operators.joins import null_safe_join, stack
 from touchtrail.operators.ordered import scan
-from touchtrail.operators.skew import by_key_size
-from touchtrail.runtime import materialize
+from touchtrail.operators.skew import SALT, with_salts
+from touchtrail.runtime import materialize, write_and_reread
 from touchtrail.schemas import COUNT, SESSIONS
 from touchtrail.settings import Settings
 
@@ -196,19 +197,31 @@ def with_page_counts(sessions: DataFrame, pages: DataFrame) -> DataFrame:
 
 def build_sessions(events: DataFrame, settings: Settings) -> DataFrame:
     """The session table. Copies of an event count once, so `events` need not have been landed."""
+    measures = session_measures(TOUCH_COLUMNS)
 
-    def by_sorting(part: DataFrame) -> DataFrame:
-        measures = [m.combine(m.value).alias(name) for name, m in session_measures(TOUCH_COLUMNS).items()]
-        pages = F.size(F.collect_set("page_url")).cast(COUNT).alias("unique_pages_viewed")
-        fused = _number_events(part, settings).groupBy("visitor_id", "session_number").agg(*measures, pages)
-        return describe_sessions(fused, settings).withColumn("session_id", session_id()).select(SESSIONS.names)
+    def by_sorting(rows: DataFrame, *keys: str) -> DataFrame:
+        combined = [measure.combine(measure.value).alias(name) for name, measure in measures.items()]
+        numbered = _number_events(rows, settings, keys).groupBy(*keys, "session_number")
+        fused = numbered.agg(*combined, F.collect_set("page_url").alias("pages"))
+        return fused.withColumn("unique_pages_viewed", F.size("pages").cast(COUNT))
 
-    def from_pieces(part: DataFrame) -> DataFrame:
-        sessions = materialize(cut_sessions(part.drop("page_url").distinct(), settings, TOUCH_COLUMNS))
-        return with_page_counts(sessions, session_pages(part, sessions)).select(SESSIONS.names)
+    def finished(fused: DataFrame) -> DataFrame:
+        return describe_sessions(fused, settings).withColumn("session_id", session_id()).select(SESSIONS.names)
 
     events = with_visitor(events.select(*EVENT_BASICS, *SESSION_INPUTS), settings)
-    return by_key_size(events, ["visitor_id"], ordinary=by_sorting, crowded=from_pieces)
+    salted = with_salts(events, ["visitor_id"], spread_by="event_id")
+    if salted is None:
+        return finished(by_sorting(events, "visitor_id"))
+    is_part = F.col(SALT).isNotNull()
+    pages_of_parts = F.when(is_part, F.col("pages"))
+    stored = write_and_reread(by_sorting(salted, "visitor_id", SALT).withColumn("pages", pages_of_parts))
+    parts = stored.where(is_part).withColumn("event_timestamp", F.col("session_start"))
+    # Parts that start in one slot share a session just as events do.
+    of_parts = {name: measure._replace(value=F.col(name)) for name, measure in measures.items()}
+    pieces = cut_pieces(parts, settings.session_gap, of_parts)
+    fused = materialize(join_pieces(pieces, F.lit(settings.session_gap), measures))
+    pages = session_pages(parts.withColumn("page_url", F.explode("pages")), fused)
+    return finished(stack(stored.where(~is_part), with_page_counts(fused, pages)))
 
 
 def revise_spans(sessions: DataFrame, new_events: DataFrame, settings: Settings) -> DataFrame:
@@ -235,14 +248,14 @@ def label_events(events: DataFrame, settings: Settings) -> DataFrame:
     session = ["visitor_id", "session_number"]
     placed = [*session, *_EVENT_ORDER, "previous_time", "event_position"]
 
-    def by_sorting(part: DataFrame) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(session).orderBy(_EVENT_ORDER)).cast(COUNT)
-        return _number_events(part, settings).withColumn("event_position", position).select(placed)
+    def by_sorting(rows: DataFrame, *keys: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys, "session_number").orderBy(_EVENT_ORDER))
+        return _number_events(rows, settings, keys).withColumn("event_position", position.cast(COUNT))
 
     def from_pieces(part: DataFrame) -> DataFrame:
         previous_end = F.lag("session_end").over(Window.partitionBy("visitor_id").orderBy("session_number"))
         spans = cut_sessions(part, settings).select(*SESSION_SPAN, "session_number", previous_end.alias("previous_end"))
-        located = locate(part.distinct(), "event_timestamp", spans)
+        located = locate(part, "event_timestamp", spans)
         scanned = scan(
             located.select(*session, *_EVENT_ORDER, "previous_end", F.lit(1).alias("one")),
             session,
@@ -253,7 +266,15 @@ def label_events(events: DataFrame, settings: Settings) -> DataFrame:
         return scanned.withColumn("previous_time", F.coalesce("previous_time", "previous_end")).select(placed)
 
     events = with_visitor(events.select(*EVENT_BASICS), settings)
-    return by_key_size(events, ["visitor_id"], ordinary=by_sorting, crowded=from_pieces).select(
+    salted = with_salts(events, ["visitor_id"], spread_by="event_id")
+    if salted is None:
+        labelled = by_sorting(events, "visitor_id")
+    else:
+        # For crowded visitors, sorting has only removed the copies.
+        stored = write_and_reread(by_sorting(salted, "visitor_id", SALT))
+        crowded = stored.dropna(subset=SALT).select(events.columns)
+        labelled = stack(stored.where(F.isnull(SALT)).select(placed), from_pieces(crowded))
+    return labelled.select(
         "event_id",
         "visitor_id",
         "event_timestamp",
@@ -264,9 +285,9 @@ def label_events(events: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _number_events(events: DataFrame, settings: Settings) -> DataFrame:
-    """For visitors who fit in a task: their events without copies, with `previous_time` and session number."""
-    history = Window.partitionBy("visitor_id").orderBy(_EVENT_ORDER)
+def _number_events(events: DataFrame, settings: Settings, keys: Sequence[str]) -> DataFrame:
+    """For keys that fit in a task: their events without copies, with `previous_time` and session number."""
+    history = Window.partitionBy(*keys).orderBy(_EVENT_ORDER)
     after_a_pause = F.col("event_timestamp") > shifted("previous_time", settings.session_gap)
     return (
         events.withColumn("previous", F.lag(event_order()).over(history))

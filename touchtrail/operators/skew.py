@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 MAX_ROWS_PER_WINDOW = 20_000
 ROWS_PER_SALT = 250
 SALTS_PER_TASK = 8
+SALT = "_salt"
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -31,13 +32,25 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFr
     return sized_for_joins(sizes, found) if found else None
 
 
+def with_salts(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame | None:
+    """The rows with a SALT that cuts crowded keys into parts that fit a window, and is null for all other keys.
+
+    Rows with equal `spread_by` stay together. None if no key is crowded.
+    """
+    large = crowded_keys(rows, keys, MAX_ROWS_PER_WINDOW)
+    if large is None:
+        return None
+    salt = F.pmod(F.xxhash64(spread_by), F.ceil(F.col("_rows") / MAX_ROWS_PER_WINDOW))
+    return null_safe_join(rows, large, keys, "left").withColumn(SALT, salt).drop("_rows")
+
+
 def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Transformation, crowded: Transformation) -> DataFrame:
     """Compute the same thing in two ways: simply for keys that fit a window, and in parts for the others."""
     large = crowded_keys(rows, keys, MAX_ROWS_PER_WINDOW)
     if large is None:
         return ordinary(rows)
     outside, inside = (null_safe_join(rows, large, keys, how) for how in ("left_anti", "left_semi"))
-    return ordinary(outside).unionByName(crowded(inside))
+    return ordinary(outside).unionByName(crowded(materialize(inside)))
 
 
 def salted_join(
@@ -57,9 +70,9 @@ def salted_join(
     salts = F.least(F.coalesce(F.ceil(F.col("_rows") / rows_per_salt), F.lit(1)), F.lit(SALTS_PER_TASK * tasks))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(crowded, key, "left").withColumn("_salt", salt).drop("_rows")
+        return rows.join(crowded, key, "left").withColumn(SALT, salt).drop("_rows")
 
     # Without a fixed number of tasks, adaptive execution would see few bytes and merge the salts again.
-    spread = salted(facts, F.pmod(F.xxhash64(spread_by), salts)).repartition(tasks, key, "_salt")
+    spread = salted(facts, F.pmod(F.xxhash64(spread_by), salts)).repartition(tasks, key, SALT)
     copied = salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+    return spread.join(copied.hint("merge"), [key, SALT]).drop(SALT)
