@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests.builders import awkward_feeds, write_feeds
 from touchtrail.operators import skew
 from touchtrail.runtime import start_spark
+from touchtrail.sources import tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,14 @@ def many_chunks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture(scope="module")
+def many_buckets() -> Iterator[None]:
+    """Deal stored tables into buckets, as a session that is set up for large data does."""
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(tables, "TASKS_PER_BUCKET", 2)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_feeds() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -15,10 +15,11 @@ from pyspark.sql.types import ArrayType
 from tests.builders import frame
 from tests.comparing import by_key, defined, records
 from touchtrail.models.channels import channel_odds, shapley_values
-from touchtrail.plans import STANDARD, channels
+from touchtrail.plans import channels
 from touchtrail.plans.ads import media_mix_regression
 from touchtrail.plans.sessions import page_conversion_probability
 from touchtrail.schemas import COUNT, TEXT, struct
+from touchtrail.settings import STANDARD
 
 STATE_SETS = struct(states=ArrayType(TEXT), paths=COUNT, converting_paths=COUNT)
 
@@ -152,13 +153,17 @@ def test_learned_weights_equal_newtons_method(spark, feeds):
     }
 
 
-def test_odds_are_the_same_in_memory_and_by_mllib(spark):
+def test_odds_leave_no_slope_in_the_penalised_loss(spark):
     counts = {"a": (900, 30), "b": (50, 20), "ab": (200, 90), "abc": (3, 3)}
     rows = [{"states": list(states), "paths": n, "converting_paths": won} for states, (n, won) in counts.items()]
     sets = frame(spark, STATE_SETS, rows)
-    exact, distributed = (records(channel_odds(sets, 0.0005, most_local)) for most_local in (1000, 0))
-    for name in ("odds_ratio", "base_odds"):
-        assert [row[name] for row in distributed] == pytest.approx([row[name] for row in exact], rel=1e-6)
+    odds = by_key(channel_odds(sets, 0.0005), "medium_state")
+    fitted = {states: odds["a"]["base_odds"] * math.prod(odds[s]["odds_ratio"] for s in states) for states in counts}
+    excess = {states: (won - n * fitted[states] / (1 + fitted[states])) / 1153 for states, (n, won) in counts.items()}
+    assert sum(excess.values()) == pytest.approx(0, abs=1e-12)
+    for state, row in odds.items():
+        pull = sum(value for states, value in excess.items() if state in states)
+        assert pull == pytest.approx(2 * 0.0005 * math.log(row["odds_ratio"]), abs=1e-12)
 
 
 def test_odds_are_unknown_if_all_paths_end_alike(spark):

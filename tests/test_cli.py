@@ -8,9 +8,8 @@ import pytest
 from tests.builders import at, conversion, event, impression, write_feeds, write_file
 from tests.comparing import records
 from touchtrail.cli import main
-from touchtrail.plans import STANDARD
 from touchtrail.schemas import WEB_EVENTS
-from touchtrail.settings import Settings
+from touchtrail.settings import STANDARD, Settings
 from touchtrail.warehouse.store import EVENT_TABLE, REPORT_TABLE, Warehouse
 
 

@@ -11,9 +11,10 @@ from tests.builders import TICK, at, conversion, conversions_of, event, events_o
 from tests.comparing import by_key, records
 from touchtrail.functions.credit import MODELS
 from touchtrail.operators.campaigns import build_report, present_report
-from touchtrail.operators.journeys import build_journeys, in_session_conversions, match_touchpoints, unattributed
+from touchtrail.operators.journeys import build_journeys, in_session_conversions, match_touchpoints
+from touchtrail.operators.outlines import unattributed
 from touchtrail.operators.sessions import TOUCH_COLUMNS, cut_sessions
-from touchtrail.plans import STANDARD
+from touchtrail.settings import STANDARD
 
 
 def sessions_of(spark, events):

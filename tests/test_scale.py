@@ -10,14 +10,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import NOON
-from tests.comparing import assert_same, defined
-from touchtrail.functions.times import moment
+from tests.builders import NOON, at, event, events_of
+from tests.comparing import assert_same, defined, records
+from touchtrail.functions.times import MINUTE, moment
+from touchtrail.operators import ordered
 from touchtrail.operators.joins import keep_matching, key_set
-from touchtrail.plans import STANDARD
+from touchtrail.operators.outlines import outline_journeys, with_later_conversions
+from touchtrail.operators.sessions import build_sessions, label_events
 from touchtrail.plans.catalog import all_plans
-from touchtrail.runtime import materialize, new_folder, shared_folder, with_options
+from touchtrail.runtime import materialize, new_folder, shared_folder
 from touchtrail.schemas import SESSIONS
+from touchtrail.settings import STANDARD
 from touchtrail.warehouse.layers import FeedLayers
 from touchtrail.warehouse.lookups import lookup_keys
 from touchtrail.warehouse.store import SESSION_TABLE, Warehouse
@@ -66,7 +69,10 @@ def test_a_large_key_set_lets_adaptive_execution_split_a_crowded_key(spark, plan
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
     }
-    numbers = with_options(spark, tiny_limits).range(50_000, numPartitions=8)
+    session = spark.newSession()
+    for name, value in tiny_limits.items():
+        session.conf.set(name, value)
+    numbers = session.range(50_000, numPartitions=8)
     rows = numbers.select(F.greatest("id", F.lit(45_000)).alias("key"), F.xxhash64("id").alias("payload"))
     kept = keep_matching(rows, key_set(rows.select("key"), most_broadcast=0))
     assert len(kept.collect()) == 50_000
@@ -97,12 +103,39 @@ def test_stored_sessions_can_be_skipped_by_bloom_filter(spark, tmp_path, plan_of
         "ad_click_view_credit",
         "ad_click_arrivals",
         "cross_device_journeys",
+        "last_campaign_touch",
+        "spend_reconciliation",
     ],
 )
 def test_results_are_the_same_when_keys_are_crowded(spark, odd_feeds, many_chunks, name):
     assert_same(all_plans()[name](spark, odd_feeds), defined(name, odd_feeds))
 
 
+@pytest.mark.parametrize("build", [build_sessions, label_events])
+def test_events_are_read_twice_even_if_a_visitor_is_crowded(spark, many_chunks, build):
+    read = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda cookie: read.add(1) or cookie).asNondeterministic()
+    events = events_of(spark, [event(at(minutes=7 * n), "kiosk" if n % 3 else f"c{n % 30}") for n in range(300)])
+    assert records(build(events.withColumn("anonymous_id", counting("anonymous_id")), STANDARD))
+    assert read.value == 2 * 300
+
+
+def test_journeys_of_a_shared_device_are_outlined_without_listing_them(spark, monkeypatch):
+    """Its 4,000 sessions and 10,000 conversions would make 40 million pairs."""
+    scanned, scan = [], ordered.scan
+    monkeypatch.setattr(ordered, "scan", lambda rows, *a, **b: scanned.append(rows.count()) or scan(rows, *a, **b))
+    ids = {"visitor_id": F.lit("kiosk"), "anonymous_id": F.lit("kiosk"), "user_id": F.lit(None).cast("string")}
+    name, later = F.col("id").cast("string"), F.col("id") * F.lit(MINUTE)
+    sessions = spark.range(4_000).withColumns(ids | {"session_id": name, "session_start": moment(NOON) - later * 25})
+    conversions = spark.range(10_000).withColumns(
+        ids | {"conversion_id": name, "conversion_timestamp": moment(NOON) + later, "conversion_value": F.lit(1)}
+    )
+    assert outline_journeys(conversions, sessions, STANDARD).agg(F.sum("total_touchpoints")).first()[0] == 40_000_000
+    followed = with_later_conversions(sessions, conversions, STANDARD.lookback)
+    assert followed.agg(F.sum("conversions")).first()[0] == 40_000_000
+    assert scanned == [4_000 + 2 * 10_000, 2 * 4_000 + 2 * 10_000]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
     assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()

@@ -10,7 +10,7 @@ from tests.builders import TICK, at, event, events_of
 from tests.comparing import by_key, records
 from touchtrail.operators.session_variants import stitch_logins
 from touchtrail.operators.sessions import build_sessions, cut_sessions, label_events
-from touchtrail.plans import STANDARD
+from touchtrail.settings import STANDARD
 
 
 def visit(cookie: str, events: int, seconds: float) -> list[dict]:

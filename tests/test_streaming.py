@@ -12,18 +12,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import TICK, at, event, events_of, write_file
+from tests.builders import TICK, at, conversion, event, events_of, write_file
 from tests.comparing import assert_same, by_key, defined, records
-from touchtrail.plans import STANDARD
-from touchtrail.schemas import WEB_EVENTS
+from touchtrail.schemas import CONVERSIONS, WEB_EVENTS
+from touchtrail.settings import STANDARD
 from touchtrail.streaming.budgets import BudgetPacing
 from touchtrail.streaming.carts import AbandonedCarts
 from touchtrail.streaming.conversions import ConversionCredit, ConversionExposure
 from touchtrail.streaming.events import CampaignTraffic, EventLanding, LateEvents
 from touchtrail.streaming.job import Batch, StreamJob
+from touchtrail.streaming.replay import replay
 from touchtrail.streaming.sessions import LiveSessions
 from touchtrail.warehouse.layers import FeedLayers
 
+pytestmark = pytest.mark.usefixtures("many_buckets")
+
 JOBS = {
     "stream_landing_web_events": EventLanding,
     "stream_sessions": LiveSessions,
@@ -126,18 +129,71 @@ def test_a_running_stream_keeps_the_window_that_ends_today(spark, tmp_path):
     assert_same(job.result(), events_of(spark, [recent]))
 
 
-def test_a_cart_is_announced_once_its_session_has_closed(spark, tmp_path):
-    def punctual(minutes: int, cookie: str, kind: str) -> dict:
-        return event(at(minutes=minutes), cookie, event_type=kind, loaded_at=at(minutes=minutes + 1))
+def test_a_batch_shuffles_only_its_visitors_and_rewrites_only_their_buckets(spark, tmp_path, monkeypatch):
+    job, fused = LiveSessions(spark, tmp_path, STANDARD), []
+    monkeypatch.setattr(job, "_fuse", lambda old, new: fused.append(records(old)) or LiveSessions._fuse(job, old, new))
+    history = [event(at(days=-day), f"c{number}") for number in range(40) for day in range(12)]
+    feed_batches(job, history, [event(at(minutes=5), "c1"), event(at(days=-10, minutes=5), "c2")])
+    assert {row["visitor_id"] for row in fused[1]} == {"c1", "c2"}
+    before, after = job.sessions.version(1), job.sessions.version(2)
+    assert (len(before.folders), len(before.not_in(after).folders)) == (12, 2)
+    assert sum(row["event_count"] for row in records(job.result())) == len(history) + 2
+
+
+def test_a_stream_fills_in_a_load_time_that_its_files_lack(spark, tmp_path):
+    write_file(tmp_path / "inbox" / "web_events.parquet" / "a.parquet", WEB_EVENTS.schema[:-1], [event(at())])
+    job = EventLanding(spark, tmp_path, STANDARD)
+    job.start(str(tmp_path / "inbox")).awaitTermination()
+    assert [row["loaded_at"] for row in records(job.result())] == [datetime(2024, 5, 26)]
+
+
+def punctual(minutes: int, cookie: str, kind: str, **columns) -> dict:
+    return event(at(minutes=minutes), cookie, event_type=kind, **{"loaded_at": at(minutes=minutes + 1)} | columns)
+
+
+def announcements(job: AbandonedCarts, *deliveries: list[dict]) -> list[list[str]]:
+    """The visitors announced so far, after each delivery of events and conversions."""
+    inbox, announced = Path(job.folder) / "inbox", []
+    for number, rows in enumerate(deliveries):
+        for feed in (WEB_EVENTS, CONVERSIONS):
+            own = [row for row in rows if feed.key in row]
+            write_file(inbox / f"{feed.name}.parquet" / f"{number}.parquet", feed.schema, own)
+        job.start(str(inbox)).awaitTermination()
+        announced.append(sorted(row["visitor_id"] for row in records(job.result())))
+    return announced
+
 
+def test_a_cart_is_announced_once_its_session_has_closed(spark, tmp_path):
     ahead = event(at(days=5), "wrong clock", event_type="page_view", loaded_at=at())
     deliveries = [
         [punctual(0, "leaves", "add_to_cart"), punctual(0, "buys", "add_to_cart"), ahead],
         [punctual(30, "buys", "form_submit"), punctual(200, "still here", "add_to_cart")],
     ]
-    job, announced = AbandonedCarts(spark, tmp_path, STANDARD), []
-    for number, rows in enumerate(deliveries):
-        write_file(tmp_path / "inbox" / "web_events.parquet" / f"{number}.parquet", WEB_EVENTS.schema, rows)
-        job.start(str(tmp_path / "inbox")).awaitTermination()
-        announced.append([row["visitor_id"] for row in records(job.result())])
-    assert announced == [[], ["leaves"]]
+    assert announcements(AbandonedCarts(spark, tmp_path, STANDARD), *deliveries) == [[], ["leaves"]]
+
+
+def test_no_reminder_follows_any_kind_of_checkout(spark, tmp_path):
+    carts = [punctual(0, cookie, "add_to_cart") for cookie in ("leaves", "unstamped", "logs in", "pays", "slow")]
+    late_submit = punctual(2, "slow", "form_submit", loaded_at=at(minutes=55))
+    first = [
+        *carts,
+        punctual(0, "phone", "add_to_cart", user_id="pays elsewhere"),
+        punctual(5, "unstamped", "form_submit", loaded_at=None),
+        punctual(5, "logs in", "form_submit", user_id="u1"),
+        punctual(50, "passer-by", "page_view"),
+    ]
+    second = [
+        conversion(at(minutes=4), "pays", conversion_type="purchase"),
+        conversion(at(minutes=40), "laptop", user_id="pays elsewhere", conversion_type="purchase"),
+        conversion(at(minutes=4), "leaves", conversion_type="lead"),
+        late_submit,
+        punctual(200, "passer-by", "page_view"),
+    ]
+    job = AbandonedCarts(spark, tmp_path, STANDARD)
+    assert announcements(job, first, second) == [[], ["leaves"]]
+    assert [row["event_id"] for row in records(job.late_events.read())] == [late_submit["event_id"]]
+
+
+def test_carts_match_their_definition_when_all_rows_come_at_once(spark, odd_feeds, tmp_path):
+    announced = replay(AbandonedCarts(spark, tmp_path, STANDARD), odd_feeds, deliveries=1)
+    assert_same(announced, defined("abandoned_carts_in_hindsight", odd_feeds))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame
 from tests.comparing import records
 from touchtrail.schemas import TEXT, TIME, struct
+from touchtrail.sources import tables
 from touchtrail.sources.files import Journal
 from touchtrail.sources.tables import Layout, Table, unused_folders
 
@@ -54,6 +55,24 @@ def test_replacing_rewrites_only_the_days_that_lose_a_row(table):
     assert after.not_in(before).periods == {date(2024, 5, 2), date(2024, 5, 4)}
 
 
+def test_writes_with_different_numbers_of_buckets_share_a_table(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), Layout(SCHEMA, time="time", bucket_by="id"))
+    stored = table.current()
+    for name, tasks_per_bucket in {"a": 8, "b": 4, "c": 1}.items():
+        monkeypatch.setattr(tables, "TASKS_PER_BUCKET", tasks_per_bucket)
+        stored = stored.adding(rows(table, **{f"{name}{n}": 0 for n in range(60)}))
+    assert (len(stored.folders), len(stored.holding(rows(table, a0=0)).folders)) == (1 + 2 + 8, 3)
+    after = stored.replacing(rows(table, a0=0, b0=0, c0=0), rows(table), ["id"])
+    assert set(ids(stored.rows)) - set(ids(after.rows)) == {"a0", "b0", "c0"}
+
+
+def test_a_write_computes_its_rows_once(spark, table):
+    computed = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda name: computed.add(1) or name).asNondeterministic()
+    table.overwrite(rows(table, a=0, b=1, c=1).withColumn("id", counting("id")))
+    assert computed.value == 3
+
+
 def test_a_range_of_days_finds_the_weeks_that_overlap_it(spark, tmp_path):
     weekly = Table(spark, str(tmp_path), Layout(SCHEMA, time="time", period="week"))
     stored = weekly.overwrite(rows(weekly, a=-7, b=0, c=7))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,9 @@ from touchtrail.models.audiences import MEASURES
 from touchtrail.models.automation import of_persons, score_visitors
 from touchtrail.models.device_links import compare_cookies, link_devices
 from touchtrail.models.lift import estimate_lift
-from touchtrail.plans import STANDARD, ads, campaigns, people
+from touchtrail.plans import ads, campaigns, people
 from touchtrail.schemas import WEB_EVENTS
+from touchtrail.settings import STANDARD
 from touchtrail.warehouse.layers import FeedLayers
 
 
@@ -140,7 +142,26 @@ def test_campaigns_share_an_episode_and_claim_its_conversion_once(spark):
     conversions = [conversion(at(days=2), "c0")]
     feeds = events_of(spark, events), impressions_of(spark, impressions), conversions_of(spark, conversions)
     lift = by_key(estimate_lift(*feeds, WEEK, STANDARD), "campaign_id")
-    assert {name: row["incremental_conversions"] for name, row in lift.items()} == {"first": 0.5, "second": 0.5}
+    claimed = {name: (row["incremental_conversions"], row["covered_share"]) for name, row in lift.items()}
+    assert claimed == {"first": (0.5, 1), "second": (0.5, 1), "too late": (0, 0)}
+
+
+def test_lift_follows_cookies_with_weekly_ads_and_sales_with_only_an_account(spark):
+    # All cookies see the brand for weeks. In the last, half are retargeted instead, and 6 more of those 20 buy.
+    events, impressions, conversions = [], [impression(at(), None, campaign_id="no cookie")], []
+    for number in range(40):
+        cookie, account, retargeted = f"c{number}", f"u{number}", number % 2
+        events += [event(at(days=-40), cookie, user_id=account), event(at(), cookie)]
+        impressions += [impression(at(days=-6, weeks=-week), cookie, campaign_id="brand") for week in range(9)]
+        impressions += [impression(at(minutes=1), cookie, campaign_id="retargeting")] * retargeted
+        if number // 2 < 2 + 6 * retargeted:
+            conversions.append(conversion(at(days=2), None, user_id=account))
+    feeds = events_of(spark, events), impressions_of(spark, impressions), conversions_of(spark, conversions)
+    lift = by_key(estimate_lift(*feeds, WEEK, STANDARD), "campaign_id")
+    assert {name: row["impressions"] for name, row in lift.items()} == {"no cookie": 1, "brand": 360, "retargeting": 20}
+    assert (lift["retargeting"]["covered_share"], lift["no cookie"]["covered_share"]) == (1, 0)
+    assert lift["retargeting"]["incremental_conversions"] == pytest.approx(6)
+    assert lift["brand"]["episodes"] == pytest.approx(20 * 8 + 20 * (7 + 6 / 7), rel=1e-3)
 
 
 def test_device_links_recover_hidden_logins(spark, large_sample_feeds):
@@ -165,6 +186,17 @@ def test_a_public_address_yields_no_more_candidates_than_cookies(spark):
     assert records(link_devices(events, conversions_of(spark, []))) == []
 
 
+def test_all_cookies_of_a_household_are_compared_even_behind_a_gateway(spark):
+    def in_turn(cookies: str, **place: str) -> list[dict]:
+        return [event(at(days=day, hours=n), cookie, **place) for day in range(10) for n, cookie in enumerate(cookies)]
+
+    events = in_turn("abcd", ip_address="192.0.2.1") + in_turn("efgh", ip_address="192.0.2.2", geo_city="North")
+    events += [event(at(days=-1, minutes=n), f"c{n}", ip_address="192.0.2.2", geo_city="South") for n in range(300)]
+    pairs = set(by_key(compare_cookies(events_of(spark, events)), "cookie_a", "cookie_b"))
+    assert pairs >= {*combinations("abcd", 2), *combinations("efgh", 2)}
+    assert len(pairs) == 6 + 6 + 300
+
+
 def test_bots_and_shared_devices_are_told_from_people(spark):
     events = [
         *[event(at(days=day, minutes=n), "keen", geo_city="North") for day in range(20) for n in range(30)],

@@ -12,12 +12,13 @@ from tests.builders import at, conversion, conversions_of, event, events_of, wri
 from tests.comparing import assert_same, defined, records
 from touchtrail.operators.landing import land
 from touchtrail.operators.sessions import build_sessions
-from touchtrail.plans import STANDARD
 from touchtrail.plans.catalog import all_plans
 from touchtrail.schemas import CONVERSIONS, FEEDS, WEB_EVENTS
+from touchtrail.settings import STANDARD
 from touchtrail.sources.feeds import delivered_by, read_feed
 from touchtrail.sources.tables import Version
 from touchtrail.warehouse.history import backfill, history_table
+from touchtrail.warehouse.layers import NotStored
 from touchtrail.warehouse.lookups import lookup_days, lookup_keys
 from touchtrail.warehouse.refresh import Refresh
 from touchtrail.warehouse.store import (
@@ -31,6 +32,8 @@ from touchtrail.warehouse.store import (
 )
 from touchtrail.warehouse.updates import add_events, apply_delivery, update_sessions, upsert
 
+pytestmark = pytest.mark.usefixtures("many_buckets")
+
 
 class Outage(Exception):
     """Stands in for a job that dies."""
@@ -82,11 +85,70 @@ def test_incomplete_rows_are_set_aside(resumed, sample_feeds):
     assert reasons == ["event_timestamp"] * delivered["event_timestamp"].null_count
 
 
-@pytest.mark.parametrize("name", ["campaign_daily_trend", "entry_page_performance", "sessions_keyed_lookup"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "campaign_daily_trend",
+        "entry_page_performance",
+        "sessions_keyed_lookup",
+        "credit_model_comparison",
+        "visitor_profiles",
+        "conversion_paths",
+        "warehouse_report_drilldown",
+    ],
+)
 def test_reports_read_a_warehouse_as_they_read_feeds(spark, resumed, sample_feeds, name):
     assert_same(all_plans()[name](spark, resumed.folder), defined(name, sample_feeds))
 
 
+@pytest.mark.parametrize("name", ["campaign_touchpoints", "credit_model_comparison"])
+def test_journey_reports_read_nothing_but_the_stored_journeys(spark, resumed, name):
+    assert set(all_plans()[name](spark, resumed.folder).inputFiles()) == set(resumed.read(JOURNEY_TABLE).inputFiles())
+
+
+def test_stored_journeys_are_not_used_under_other_rules(spark, resumed, sample_feeds):
+    shorter = replace(STANDARD, lookback_days=7)
+    rebuilt = all_plans()["campaign_touchpoints"](spark, resumed.folder, shorter)
+    assert_same(rebuilt, defined("campaign_touchpoints", sample_feeds, lookback_days=7))
+    with pytest.raises(NotStored, match="holds no report"):
+        all_plans()["warehouse_report_drilldown"](spark, resumed.folder, shorter)
+
+
+def test_a_warehouse_keeps_its_rules_and_refuses_days_that_it_lacks(spark, tmp_path):
+    own = replace(STANDARD, retention_days=30, session_gap_minutes=5)
+    feeds = write_feeds(tmp_path / "feeds", web_events=[event(at()), event(at(minutes=10)), event(at(days=-40))])
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    Refresh(warehouse, feeds, own).run([SESSION_TABLE])
+    for unheld in (STANDARD, own.days_earlier(-1)):
+        with pytest.raises(NotStored, match="holds 2024-04-26 to 2024-05-26"):
+            all_plans()["campaign_sessions"](spark, warehouse.folder, unheld)
+    assert all_plans()["processed_sessions"](spark, warehouse.folder, target=warehouse.folder).count() == 2
+    assert warehouse.settings_of(SESSION_TABLE) == own
+
+
+def test_an_update_sets_incomplete_rows_aside_once(spark, tmp_path):
+    warehouse, delivery = Warehouse(spark, tmp_path), events_of(spark, [event(None)])
+    for _ in range(2):
+        apply_delivery(warehouse, {WEB_EVENTS: delivery}, STANDARD)
+    assert_same(warehouse.rejects(WEB_EVENTS).read().drop("missing_columns"), delivery)
+
+
+@pytest.mark.parametrize("column", ["visitor_id", "user_id"])
+def test_a_small_batch_of_keys_opens_only_its_bucket(resumed, column):
+    stored = resumed.table(SESSION_TABLE).current()
+    wanted = stored.rows.agg(F.max(column))
+    found = lookup_keys(stored, column, wanted)
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert_same(found, stored.rows.where(F.col(column) == wanted.first()[0]))
+
+
+def test_a_large_batch_of_keys_does_not_shuffle_the_table(resumed, capsys):
+    stored = resumed.table(SESSION_TABLE).current()
+    lookup_keys(stored, "visitor_id", stored.rows.select("visitor_id"), most_pushed=10).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_stored_sessions_are_not_used_under_other_rules(spark, resumed, sample_feeds):
     recut = all_plans()["session_rollup"](spark, resumed.folder, replace(STANDARD, session_gap_minutes=5))
     assert_same(recut, defined("session_rollup", sample_feeds, gap_minutes=5))
@@ -124,7 +186,7 @@ def test_journeys_and_the_report_are_looked_up_alike(resumed, table, column):
 def test_lookups_by_day_open_only_their_week(resumed):
     stored = resumed.table(SESSION_TABLE).current()
     found = lookup_days(stored, date(2024, 5, 1), date(2024, 5, 2))
-    assert {Path(file).parent.name for file in found.inputFiles()} == {"week=2024-04-29"}
+    assert {Path(file).parents[1].name for file in found.inputFiles()} == {"week=2024-04-29"}
     assert_same(found, stored.rows.where(F.to_date("session_start").between("2024-05-01", "2024-05-02")))
 
 

@@ -11,8 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.functions.times import MINUTE, WEEK, shifted, time_slot
-from touchtrail.operators.journeys import match_touchpoints, with_journey_totals
+from touchtrail.functions.times import MINUTE, WEEK, time_slot
+from touchtrail.operators.outlines import with_later_conversions
 from touchtrail.operators.sessions import Measure, cut_sessions, identified
 from touchtrail.operators.site import ADD_TO_CART, FORM_SUBMIT
 from touchtrail.runtime import materialize
@@ -87,8 +87,6 @@ def session_examples(events: DataFrame, conversions: DataFrame, horizon: timedel
     """
     intents = {kind: Measure(F.max, F.col("event_type").eqNullSafe(kind)) for kind in INTENT_EVENTS}
     sessions = materialize(identified(cut_sessions(events, settings, ["first_touch_medium", "device_type"], intents)))
-    soon = F.col("conversion_timestamp") <= shifted("session_start", horizon)
-    followed = match_touchpoints(conversions, sessions, settings).where(soon)
     by_minute = Window.partitionBy("visitor_id").orderBy(time_slot("session_start", MINUTE))
     described = sessions.withColumns(
         {
@@ -97,7 +95,8 @@ def session_examples(events: DataFrame, conversions: DataFrame, horizon: timedel
             "visits": _magnitude(F.count("*").over(by_minute.rangeBetween(-RECENT_VISITS // MINUTE, 0))),
         }
     )
-    return with_journey_totals(described, followed, F.lit(True).alias("converted")).fillna({"converted": False})
+    followed = with_later_conversions(described, conversions, min(horizon, settings.lookback))
+    return followed.select(*described.columns, (F.col("conversions") > 0).alias("converted"))
 
 
 def impression_examples(impressions: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from touchtrail.functions.metrics import (
 )
 from touchtrail.functions.text import empty_as_null, is_filled
 from touchtrail.functions.times import day_of
-from touchtrail.operators.joins import stack
+from touchtrail.operators.joins import null_safe_join, stack
 from touchtrail.operators.sessions import FIRST_TOUCH
-from touchtrail.schemas import CAMPAIGN_REPORT
+from touchtrail.schemas import CAMPAIGN_REPORT, COST_TOTAL
 from touchtrail.settings import Settings
 
 # What a report row is about, by its names in journeys and in reports.
@@ -97,6 +97,27 @@ def present_report(report: DataFrame) -> DataFrame:
     )
 
 
+def drill_down(report: DataFrame, journeys: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Each line of the report taken apart by conversion: its touchpoints there, their cost and their credit."""
+    line = list(REPORT_KEY.values())
+    facts = ["conversion_timestamp", "conversion_type", "conversion_value", "order_id"]
+    totals = {
+        "touchpoints": F.count("*"),
+        "first_position": F.min("touchpoint_position"),
+        "last_position": F.max("touchpoint_position"),
+        "ad_spend": F.sum("ad_cost_at_touchpoint").cast(COST_TOTAL),
+        "linear_revenue": F.sum(LINEAR.value),
+        "time_decay_revenue": F.sum(TIME_DECAY.value),
+    }
+    return (
+        null_safe_join(journeys.withColumnsRenamed(REPORT_KEY), report.select(*line, "performance_tier"), line)
+        .groupBy(*line, "conversion_id", "performance_tier")
+        .agg(*[value.alias(name) for name, value in totals.items()])
+        .join(conversions.select("conversion_id", *facts), "conversion_id")
+        .select(*line, "conversion_id", "performance_tier", *facts, *totals)
+    )
+
+
 def billed_returns(journeys: DataFrame, impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Linear revenue against all that was billed, per campaign tag; untagged rows share the null tag."""
     billed = (

@@ -37,29 +37,20 @@ def claimed_visitors(conversions: DataFrame) -> DataFrame:
     )
 
 
-def match_identities(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each conversion with the sessions of its account or cookie at any time, and `matched_on`."""
+def match_touchpoints(conversions: DataFrame, sessions: DataFrame, settings: Settings) -> DataFrame:
+    """One row per conversion and session of its journey, with all columns of `sessions`, and `matched_on`."""
     by_account = F.col("claims_account") & F.col("user_id").isNotNull()
     by_cookie = F.col("claims_cookie")
     matched_on = F.when(by_account & by_cookie, "both").when(by_account, "user").otherwise("cookie")
+    opens = shifted("conversion_timestamp", -settings.lookback)
     return (
         salted_join(claimed_visitors(conversions), sessions, "visitor_id", spread_by="conversion_id")
-        .where(by_account | by_cookie)
+        .where((by_account | by_cookie) & F.col("session_start").between(opens, F.col("conversion_timestamp")))
         .withColumn("matched_on", matched_on)
         .drop("claims_account", "claims_cookie")
     )
 
 
-def starts_in_lookback(settings: Settings) -> Column:
-    opens = shifted("conversion_timestamp", -settings.lookback)
-    return F.col("session_start").between(opens, F.col("conversion_timestamp"))
-
-
-def match_touchpoints(conversions: DataFrame, sessions: DataFrame, settings: Settings) -> DataFrame:
-    """One row per conversion and session of its journey, with all columns of `sessions`."""
-    return match_identities(conversions, sessions).where(starts_in_lookback(settings))
-
-
 def credit_touchpoints(
     pairs: DataFrame, settings: Settings, journey_key: Sequence[str] = ("conversion_id",)
 ) -> DataFrame:
@@ -141,23 +132,3 @@ def with_last_conversion(sessions: DataFrame, conversions: DataFrame, settings:
 def with_journey_totals(sessions: DataFrame, journeys: DataFrame, *totals: Column) -> DataFrame:
     """Add aggregates over the journey rows of each session; they are null if it is in no journey."""
     return sessions.join(journeys.groupBy("session_id").agg(*totals), "session_id", "left")
-
-
-def unattributed(conversions: DataFrame, sessions: DataFrame, settings: Settings) -> DataFrame:
-    """The conversions without a journey, with the `reason`."""
-    seen = (
-        match_identities(conversions, sessions)
-        .groupBy("conversion_id")
-        .agg(F.min("session_start").alias("first_seen"), F.max(starts_in_lookback(settings)).alias("matched"))
-    )
-    reason = (
-        F.when(visitor_id().isNull(), "no_identity")
-        .when(F.col("first_seen").isNull(), "no_sessions")
-        .when(F.col("first_seen") > F.col("conversion_timestamp"), "only_later_sessions")
-        .otherwise("outside_lookback")
-    )
-    return (
-        conversions.join(seen, "conversion_id", "left")
-        .where(~F.col("matched").eqNullSafe(True))
-        .select(*conversions.columns, reason.alias("reason"))
-    )

@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchtrail.functions.credit import closes_journey, opens_journey
+from touchtrail.functions.credit import closes_journey
 from touchtrail.functions.metrics import value_total
 from touchtrail.functions.text import empty_as_null
+from touchtrail.functions.times import days_between
 from touchtrail.operators.joins import null_safe_join, stack
 from touchtrail.operators.ordered import exact_percentiles
+from touchtrail.operators.outlines import outline_journeys
 from touchtrail.operators.sessions import identified
 from touchtrail.runtime import materialize
 from touchtrail.schemas import COUNT
+from touchtrail.settings import Settings
 
 START = "start"
 CONVERSION = "conversion"
@@ -130,16 +133,18 @@ def count_assists(journeys: DataFrame) -> DataFrame:
     )
 
 
-def lag_percentiles(conversions: DataFrame, journeys: DataFrame, percents: Sequence[int]) -> DataFrame:
+def lag_percentiles(
+    conversions: DataFrame, sessions: DataFrame, percents: Sequence[int], settings: Settings
+) -> DataFrame:
     """Means and exact percentiles of days and touchpoints to convert, by type and acquiring medium."""
     group = ["conversion_type", "first_medium"]
     lags = materialize(
-        journeys.where(opens_journey())
-        .join(conversions.select("conversion_id", "conversion_type"), "conversion_id")
+        outline_journeys(conversions, sessions, settings, ["first_touch_medium"])
+        .where(F.col("total_touchpoints") > 0)
         .select(
             "conversion_type",
-            F.col("touchpoint_medium").alias("first_medium"),
-            F.col("days_before_conversion").alias("days"),
+            F.col("first_touchpoint.first_touch_medium").alias("first_medium"),
+            days_between("first_touchpoint.session_start", "conversion_timestamp").alias("days"),
             F.col("total_touchpoints").cast("double").alias("touchpoints"),
         )
         .unpivot(group, ["days", "touchpoints"], "measure", "value")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.identity import visitor_id
-from touchtrail.functions.metrics import or_zero
 from touchtrail.functions.times import shifted
 from touchtrail.operators.components import connected_components
 from touchtrail.operators.joins import stack
 from touchtrail.operators.ordered import summarize_spans
+from touchtrail.operators.outlines import outline_journeys
 from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 
@@ -50,7 +50,7 @@ def resolve_persons(events: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def journeys_across_devices(
-    conversions: DataFrame, sessions: DataFrame, touchpoints: DataFrame, persons: DataFrame, settings: Settings
+    conversions: DataFrame, sessions: DataFrame, persons: DataFrame, settings: Settings
 ) -> DataFrame:
     """Per conversion, the number, first and last of all its person's sessions in the lookback.
 
@@ -74,7 +74,7 @@ def journeys_across_devices(
         F.lit(1).alias("weight"),
         F.struct("session_id", F.col("first_touch_campaign").alias("campaign")).alias("point"),
     )
-    direct = touchpoints.groupBy("conversion_id").agg(F.count("*").alias("direct"))
+    direct = outline_journeys(conversions, sessions, settings).select("conversion_id", "total_touchpoints")
     ends = [
         F.col(f"{end}_point.{name}").alias(f"{end}_{name}")
         for end in ("first", "last")
@@ -82,12 +82,12 @@ def journeys_across_devices(
     ]
     return (
         summarize_spans(lookbacks, visits, ["person_id"])
-        .join(direct, "conversion_id", "left")
+        .join(direct, "conversion_id")
         .select(
             "conversion_id",
             "person_id",
             F.col("weight").alias("touchpoints"),
-            or_zero("direct").alias("direct_touchpoints"),
+            F.col("total_touchpoints").alias("direct_touchpoints"),
             *ends,
         )
     )

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from touchtrail.functions.credit import LINEAR, MODELS, POSITION_BASED, TIME_DECAY, closes_journey, opens_journey
 from touchtrail.functions.metrics import cost_total, ratio, revenue_totals, total, value_total
 from touchtrail.functions.text import is_filled
-from touchtrail.functions.times import DAY, day_of, week_of
+from touchtrail.functions.times import DAY, day_of, days_between, week_of
 from touchtrail.operators.campaigns import REPORT_KEY
 from touchtrail.operators.joins import stack
-from touchtrail.operators.journeys import credit_touchpoints, served_in_sessions, with_journey_totals
-from touchtrail.operators.sessions import SESSION_SPAN
+from touchtrail.operators.journeys import TOUCHPOINT_NAMES, credit_touchpoints, served_in_sessions
+from touchtrail.operators.outlines import outline_journeys, with_later_conversions
+from touchtrail.operators.sessions import FIRST_TOUCH, SESSION_SPAN
 from touchtrail.runtime import materialize
 from touchtrail.schemas import COUNT, VALUE_TOTAL
 from touchtrail.settings import Settings
@@ -89,20 +90,22 @@ def reconcile_revenue(conversions: DataFrame, journeys: DataFrame, settings: Set
     )
 
 
-def reconcile_spend(impressions: DataFrame, sessions: DataFrame, touchpoints: DataFrame) -> DataFrame:
+def reconcile_spend(
+    impressions: DataFrame, sessions: DataFrame, conversions: DataFrame, settings: Settings
+) -> DataFrame:
     """Per ad campaign: the amount billed, and how much of it journeys count, and how often."""
-    charged = with_journey_totals(sessions, touchpoints, F.count("*").alias("charges"))
+    charged = with_later_conversions(sessions, conversions, settings.lookback)
     costs = impressions.select("campaign_id", "anonymous_id", "impression_timestamp", "impression_cost")
     cost = F.col("impression_cost")
     return (
-        served_in_sessions(costs, charged.select(*SESSION_SPAN, "charges"), "left")
+        served_in_sessions(costs, charged.select(*SESSION_SPAN, "conversions"), "left")
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("impressions"),
             cost_total(cost).alias("billed_spend"),
             cost_total(F.when(F.col("session_start").isNotNull(), cost)).alias("in_session_spend"),
-            cost_total(F.when(F.col("charges") > 0, cost)).alias("journey_spend_once"),
-            cost_total(cost * F.col("charges")).alias("journey_spend_charged"),
+            cost_total(F.when(F.col("conversions") > 0, cost)).alias("journey_spend_once"),
+            cost_total(cost * F.col("conversions")).alias("journey_spend_charged"),
         )
     )
 
@@ -170,26 +173,21 @@ def compare_lookbacks(touchpoints: DataFrame, lookback_days: Sequence[int], sett
     )
 
 
-def last_campaign_touches(conversions: DataFrame, journeys: DataFrame) -> DataFrame:
+def last_campaign_touches(conversions: DataFrame, sessions: DataFrame, settings: Settings) -> DataFrame:
     """Each conversion with its last touchpoint that had a campaign or, failing that, its very last."""
-    has_campaign = is_filled("touchpoint_campaign")
-    preference = Window.partitionBy("conversion_id").orderBy(has_campaign.desc(), F.desc("touchpoint_position"))
-    chosen = (
-        journeys.withColumn("choice", F.row_number().over(preference))
-        .where(F.col("choice") == 1)
-        .select(
-            "conversion_id",
-            F.when(has_campaign, "campaign").otherwise("no_campaign").alias("basis"),
-            "session_id",
-            "touchpoint_source",
-            "touchpoint_medium",
-            "touchpoint_campaign",
-            "days_before_conversion",
-            (F.col("total_touchpoints") - F.col("touchpoint_position")).alias("skipped_touchpoints"),
-        )
+    tagged = outline_journeys(conversions, sessions.where(is_filled("first_touch_campaign")), settings, FIRST_TOUCH)
+    marked = materialize(tagged.select(*conversions.columns, F.col("last_touchpoint").alias("tagged")))
+    chosen = F.coalesce("tagged", "last_touchpoint")
+    has_campaign, attributed = F.col("tagged").isNotNull(), chosen.isNotNull()
+    return outline_journeys(marked, sessions, settings, FIRST_TOUCH, after="tagged").select(
+        "conversion_id",
+        "conversion_value",
+        F.when(has_campaign, "campaign").when(attributed, "no_campaign").otherwise("unattributed").alias("basis"),
+        chosen["session_id"].alias("session_id"),
+        *[chosen[name].alias(shown) for name, shown in TOUCHPOINT_NAMES.items()],
+        days_between(chosen["session_start"], "conversion_timestamp").alias("days_before_conversion"),
+        F.when(has_campaign, F.col("total_touchpoints")).when(attributed, 0).alias("skipped_touchpoints"),
     )
-    credited = conversions.select("conversion_id", "conversion_value").join(chosen, "conversion_id", "left")
-    return credited.fillna({"basis": "unattributed"})
 
 
 def revenue_by_product(conversions: DataFrame, journeys: DataFrame) -> DataFrame:
@@ -219,12 +217,15 @@ def revenue_by_product(conversions: DataFrame, journeys: DataFrame) -> DataFrame
     )
 
 
-def top_keywords(sessions: DataFrame, journeys: DataFrame, per_campaign: int) -> DataFrame:
+def top_keywords(sessions: DataFrame, conversions: DataFrame, per_campaign: int, settings: Settings) -> DataFrame:
     """Each campaign's entry keywords with the most last-touch revenue."""
     keyword = F.col("entry_keyword").alias("keyword")
     visits = sessions.select(F.col("first_touch_campaign").alias("campaign_name"), keyword, F.lit(1).alias("visit"))
-    closings = journeys.where(closes_journey()).select(
-        F.col("touchpoint_campaign").alias("campaign_name"), keyword, "conversion_id", "conversion_value"
+    closings = outline_journeys(conversions, sessions, settings, ["first_touch_campaign", "entry_keyword"]).select(
+        F.col("last_touchpoint.first_touch_campaign").alias("campaign_name"),
+        F.col("last_touchpoint.entry_keyword").alias("keyword"),
+        "conversion_id",
+        "conversion_value",
     )
     best_first = Window.partitionBy("campaign_name").orderBy(
         F.desc("last_touch_revenue"), F.desc("sessions"), "keyword"

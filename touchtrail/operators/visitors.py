@@ -10,6 +10,7 @@ from touchtrail.functions.metrics import or_zero, total
 from touchtrail.functions.text import is_filled
 from touchtrail.functions.times import days_between, moment, week_of
 from touchtrail.operators.journeys import with_journey_totals
+from touchtrail.operators.outlines import with_later_conversions
 from touchtrail.operators.sessions import identified
 from touchtrail.schemas import COUNT
 from touchtrail.settings import Settings
@@ -74,12 +75,13 @@ def follow_cohorts(sessions: DataFrame, journeys: DataFrame) -> DataFrame:
     )
 
 
-def survival_curves(sessions: DataFrame, touchpoints: DataFrame, settings: Settings) -> DataFrame:
+def survival_curves(sessions: DataFrame, conversions: DataFrame, settings: Settings) -> DataFrame:
     """Kaplan-Meier curves of whole days from first visit to first conversion, by acquiring medium.
 
     Visitors who have not converted when the reporting period ends count as censored at that moment.
     """
-    first_conversions = touchpoints.groupBy("visitor_id").agg(F.min("conversion_timestamp").alias("converted_at"))
+    followed = with_later_conversions(sessions, conversions, settings.lookback)
+    first_conversions = followed.groupBy("visitor_id").agg(F.min("next_conversion_at").alias("converted_at"))
     exit_time = F.coalesce("converted_at", moment(settings.next_day))
     elapsed = F.greatest(F.floor(days_between("session_start", exit_time)), F.lit(0))
     curve = Window.partitionBy("medium")
@@ -100,10 +102,10 @@ def _activity_percentiles(sessions: DataFrame) -> DataFrame:
     """For each number of events, the share of visitors with at most that many.
 
     Visitors are ranked through this histogram, never one by one. N events allow no more than sqrt(2N)
-    different counts: under two million rows for a trillion events, few enough to sort and broadcast.
+    different counts: under two million rows for a trillion events, few enough to sort in one task.
     """
     ascending = Window.orderBy("events")
     everyone = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("count").over(ascending) / F.sum("count").over(everyone)
     histogram = sessions.groupBy("visitor_id").agg(F.sum("event_count").alias("events")).groupBy("events").count()
-    return F.broadcast(histogram.select("events", share.alias("activity_percentile")))
+    return histogram.select("events", share.alias("activity_percentile"))

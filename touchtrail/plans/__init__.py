@@ -1,14 +1,7 @@
 """Ready-made jobs and reports. Each takes a session and a folder, and returns a DataFrame.
 
-Reports accept either a folder of raw feeds or a warehouse. Jobs that store tables read raw feeds and write
-under `target`, or under a new folder in `spark.checkpoint.dir` if none is named.
+Reports accept either a folder of raw feeds or a warehouse, whose own settings they follow unless given others.
+Jobs that store tables write under `target`, or under a new folder in `spark.checkpoint.dir` if none is named.
 
 The `sql` folder states what each returns in plain SQL; see `definitions`.
 """
-
-from datetime import date
-
-from touchtrail.settings import Settings
-
-# A plan called without settings reports on this fixed day, so that its result can be reproduced.
-STANDARD = Settings(as_of=date(2024, 5, 26))

@@ -11,70 +11,70 @@ from touchtrail.models.media_mix import fit_media_mix
 from touchtrail.models.scoring import CLICKS, impression_examples
 from touchtrail.operators import ads, sketches
 from touchtrail.operators.revenue import reconcile_spend
-from touchtrail.plans import STANDARD
 from touchtrail.runtime import materialize, new_folder
 from touchtrail.schemas import WEB_EVENTS
 from touchtrail.settings import Settings
 from touchtrail.warehouse.layers import open_layers
 
 
-def ad_delivery_rollup(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def ad_delivery_rollup(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Impressions, reach, clicks and cost per ad, ad group, campaign and platform, and in total."""
     return ads.roll_up_delivery(open_layers(spark, folder, settings).impressions())
 
 
-def ad_frequency_response(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def ad_frequency_response(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Clicks and cost by how often a cookie has seen the campaign within a week, to set frequency caps by."""
     return ads.response_by_frequency(open_layers(spark, folder, settings).impressions(), WEEK)
 
 
-def ad_click_view_credit(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def ad_click_view_credit(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Every conversion credited to the last ad clicked within 30 days, or else the last seen within one."""
     layers = open_layers(spark, folder, settings)
     return ads.credit_last_ad(layers.conversions(), layers.impressions(), click_window=30 * DAY, view_window=DAY)
 
 
-def ad_click_arrivals(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def ad_click_arrivals(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Whether each paid click reached the site within five minutes, and with the campaign's own tag."""
     layers = open_layers(spark, folder, settings)
     return ads.trace_clicks(layers.impressions(), layers.admitted(WEB_EVENTS), layers.campaigns(), 5 * MINUTE)
 
 
-def spend_reconciliation(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def spend_reconciliation(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """What the platforms billed against what journeys count, which misses some ads and repeats others."""
     layers = open_layers(spark, folder, settings)
     sessions = layers.sessions(reused=True)
-    return reconcile_spend(layers.impressions(), sessions, layers.touchpoints(sessions))
+    return reconcile_spend(layers.impressions(), sessions, layers.conversions(), layers.settings)
 
 
-def campaign_reach_approx(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def campaign_reach_approx(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Estimated cookies reached per campaign and week, with totals that count each cookie once."""
     return sketches.weekly_reach(open_layers(spark, folder, settings).impressions())
 
 
-def audience_overlap_approx(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def audience_overlap_approx(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Estimated cookies that each two campaigns share, to find those that pay for the same audience."""
     return sketches.audience_overlap(open_layers(spark, folder, settings).impressions())
 
 
 def ad_click_prediction(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
+    spark: SparkSession, folder: str, settings: Settings | None = None, target: str | None = None
 ) -> DataFrame:
     """The chance of a click on each impression of the last three weeks, learned from the earlier ones."""
-    examples = materialize(impression_examples(open_layers(spark, folder, settings).impressions()))
-    recent = F.col("impression_timestamp") >= moment(settings.next_day - 3 * WEEK)
+    layers = open_layers(spark, folder, settings)
+    examples = materialize(impression_examples(layers.impressions()))
+    recent = F.col("impression_timestamp") >= moment(layers.settings.next_day - 3 * WEEK)
     model_path = new_folder(spark, "click-model", target)
     scored = CLICKS.train_and_score(examples.where(~recent), examples.where(recent), model_path)
     return scored.select("impression_id", "campaign_id", "was_clicked", "score")
 
 
-def media_mix_regression(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def media_mix_regression(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each platform's revenue per unit spent, from daily totals, with half of the effect carrying over."""
     layers = open_layers(spark, folder, settings)
-    return fit_media_mix(layers.impressions(), layers.conversions(), settings, carry_over=0.5, penalty=0.1)
+    return fit_media_mix(layers.impressions(), layers.conversions(), layers.settings, carry_over=0.5, penalty=0.1)
 
 
-def ad_incremental_lift(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def ad_incremental_lift(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The conversions that each campaign caused within a week, against similar cookies that saw no ad."""
     layers = open_layers(spark, folder, settings)
-    return estimate_lift(layers.admitted(WEB_EVENTS), layers.impressions(), layers.conversions(), WEEK, settings)
+    return estimate_lift(layers.admitted(WEB_EVENTS), layers.impressions(), layers.conversions(), WEEK, layers.settings)

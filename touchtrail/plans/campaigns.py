@@ -6,48 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.models import automation
 from touchtrail.operators import campaigns, revenue, sketches
+from touchtrail.operators.journeys import build_journeys
 from touchtrail.operators.sessions import FIRST_TOUCH
-from touchtrail.plans import STANDARD
 from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 from touchtrail.warehouse.layers import open_layers
 
 
-def campaign_touchpoints(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def campaign_touchpoints(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Credit, spend and journey roles of every campaign, including the unpaid ones that the report omits."""
     layers = open_layers(spark, folder, settings)
     return campaigns.total_touchpoints(layers.priced_journeys(layers.sessions(*FIRST_TOUCH, reused=True)))
 
 
-def campaign_sessions(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def campaign_sessions(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The sessions and visitors that each campaign brought, how long they stayed, and how many engaged."""
     columns = ("first_touch_campaign", "session_duration_seconds", "engagement_level")
     return campaigns.total_traffic(open_layers(spark, folder, settings).sessions(*columns))
 
 
-def campaign_roi_billed_spend(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def campaign_roi_billed_spend(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each campaign's return on what the platforms billed for it, with every impression counted once."""
     layers = open_layers(spark, folder, settings)
     journeys = layers.journeys(layers.sessions("first_touch_campaign"))
     return campaigns.billed_returns(journeys, layers.impressions(), layers.campaigns())
 
 
-def campaign_roi_human_traffic(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def campaign_roi_human_traffic(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The campaign report without the sessions, and so without the ad costs, of bots and shared devices."""
     layers = open_layers(spark, folder, settings)
     scores = automation.score_visitors(layers.events(*automation.EVENT_INPUTS), layers.impressions())
-    sessions = materialize(automation.of_persons(layers.sessions(*campaigns.REPORT_INPUTS), scores))
-    return campaigns.present_report(campaigns.build_report(layers.priced_journeys(sessions), sessions, settings))
+    sessions = materialize(automation.of_persons(layers.sessions(*campaigns.REPORT_INPUTS, "device_type"), scores))
+    journeys = build_journeys(layers.conversions(), sessions, layers.impressions(), layers.settings)
+    return campaigns.present_report(campaigns.build_report(journeys, sessions, layers.settings))
 
 
-def campaign_daily_trend(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def campaign_daily_trend(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each campaign's traffic, spend and revenue day by day, with its return over seven days."""
     layers = open_layers(spark, folder, settings)
     sessions = layers.sessions("first_touch_campaign", reused=True)
-    return campaigns.daily_trend(layers.priced_journeys(sessions), sessions, settings)
+    return campaigns.daily_trend(layers.priced_journeys(sessions), sessions, layers.settings)
 
 
-def product_campaign_revenue(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def product_campaign_revenue(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Which campaigns sell which products, with each order's credit split over its items."""
     layers = open_layers(spark, folder, settings)
     journeys = layers.journeys(layers.sessions("first_touch_campaign"))
@@ -55,15 +56,15 @@ def product_campaign_revenue(spark: SparkSession, folder: str, settings: Setting
 
 
 def top_keywords_by_revenue(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD, per_campaign: int = 5
+    spark: SparkSession, folder: str, settings: Settings | None = None, per_campaign: int = 5
 ) -> DataFrame:
     """The search keywords of each campaign that close the most revenue."""
     layers = open_layers(spark, folder, settings)
     sessions = layers.sessions("first_touch_campaign", "entry_keyword", reused=True)
-    return revenue.top_keywords(sessions, layers.journeys(sessions), per_campaign)
+    return revenue.top_keywords(sessions, layers.conversions(), per_campaign, layers.settings)
 
 
-def rolling_visitors_approx(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def rolling_visitors_approx(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each campaign's estimated distinct visitors over the last 1, 7 and 28 days, day by day."""
     sessions = open_layers(spark, folder, settings).sessions("first_touch_campaign")
     return sketches.rolling_visitors(sessions, (1, 7, 28))

@@ -8,60 +8,61 @@ from touchtrail.functions.metrics import total
 from touchtrail.models import channels
 from touchtrail.models.markov import removal_effects
 from touchtrail.operators import paths
-from touchtrail.plans import STANDARD
 from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 from touchtrail.warehouse.layers import open_layers
 
 
-def conversion_paths(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def conversion_paths(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The sequences of media that lead to conversions, with their value and how long they take."""
     return paths.count_paths(_journeys(spark, folder, settings))
 
 
-def assisted_conversions(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def assisted_conversions(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Which media prepare the conversions that each medium closes."""
     return paths.count_assists(_journeys(spark, folder, settings))
 
 
-def frequent_channel_sequences(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def frequent_channel_sequences(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The ordered patterns of two to four media, gaps allowed, that at least 1% of journeys contain."""
     return channels.frequent_sequences(_journeys(spark, folder, settings), least_percent=1, longest=4)
 
 
-def channel_transitions(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def channel_transitions(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """How visitors move from medium to medium, and on to converting or being lost."""
     return paths.count_transitions(paths.path_steps(*_sessions_and_touchpoints(spark, folder, settings)))
 
 
-def markov_removal_credit(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def markov_removal_credit(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Revenue credited to each medium by how far the chance of converting would fall without it."""
     sessions, touchpoints = _sessions_and_touchpoints(spark, folder, settings)
     revenue = touchpoints.select("conversion_id", "conversion_value").distinct().agg(total("conversion_value"))
     return removal_effects(paths.count_transitions(paths.path_steps(sessions, touchpoints)), revenue)
 
 
-def shapley_channel_credit(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def shapley_channel_credit(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The Shapley value for the conversion rate of the eight most common media, and of the rest together."""
     return channels.shapley_values(_state_sets(spark, folder, settings), named_players=8)
 
 
-def learned_channel_weights(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def learned_channel_weights(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """How much the presence of each medium in a path multiplies its odds of converting."""
     return channels.channel_odds(_state_sets(spark, folder, settings), penalty=0.0005)
 
 
-def _journeys(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+def _journeys(spark: SparkSession, folder: str, settings: Settings | None) -> DataFrame:
     layers = open_layers(spark, folder, settings)
     return layers.journeys(layers.sessions("first_touch_medium"))
 
 
-def _sessions_and_touchpoints(spark: SparkSession, folder: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _sessions_and_touchpoints(
+    spark: SparkSession, folder: str, settings: Settings | None
+) -> tuple[DataFrame, DataFrame]:
     layers = open_layers(spark, folder, settings)
     sessions = layers.sessions("first_touch_medium", reused=True)
     columns = ("conversion_id", "conversion_value", "session_id", "session_start", "first_touch_medium")
     return sessions, materialize(layers.touchpoints(sessions).select(*columns))
 
 
-def _state_sets(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+def _state_sets(spark: SparkSession, folder: str, settings: Settings | None) -> DataFrame:
     return paths.count_state_sets(paths.path_steps(*_sessions_and_touchpoints(spark, folder, settings)))

@@ -11,7 +11,7 @@ import re
 from importlib.resources import files
 from string import Template
 
-from touchtrail.plans import STANDARD
+from touchtrail.settings import STANDARD
 
 _FOLDER = files(__package__) / "sql"
 _PARAMETERS = {

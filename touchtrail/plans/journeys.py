@@ -8,9 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.operators import paths, revenue
-from touchtrail.operators.journeys import in_session_conversions, unattributed
+from touchtrail.operators.journeys import in_session_conversions, match_touchpoints
+from touchtrail.operators.outlines import unattributed
 from touchtrail.operators.sessions import FIRST_TOUCH
-from touchtrail.plans import STANDARD
 from touchtrail.settings import Settings
 from touchtrail.warehouse.layers import open_layers
 
@@ -24,15 +24,15 @@ _CONVERSION = (
 )
 
 
-def conversion_sessions(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def conversion_sessions(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Every conversion with the session in which, or minutes after which, it happened, if any."""
     layers = open_layers(spark, folder, settings)
     sessions = layers.sessions(*FIRST_TOUCH).drop("user_id")
-    matched = in_session_conversions(layers.conversions(), sessions, settings, "left")
+    matched = in_session_conversions(layers.conversions(), sessions, layers.settings, "left")
     return matched.select(*_CONVERSION, "order_id", "session_id", "session_start", *FIRST_TOUCH)
 
 
-def touchpoint_pairs(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def touchpoint_pairs(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Every conversion with each session in its lookback, and whether account or cookie ties the two."""
     layers = open_layers(spark, folder, settings)
     return layers.touchpoints(layers.sessions()).select(
@@ -40,49 +40,50 @@ def touchpoint_pairs(spark: SparkSession, folder: str, settings: Settings = STAN
     )
 
 
-def unattributed_conversions(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def unattributed_conversions(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The conversions that no journey explains, and that the campaign report therefore misses, and why."""
     layers = open_layers(spark, folder, settings)
-    return unattributed(layers.conversions().select(*_CONVERSION), layers.sessions(), settings)
+    return unattributed(layers.conversions().select(*_CONVERSION), layers.sessions(reused=True), layers.settings)
 
 
-def last_campaign_touch(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def last_campaign_touch(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Every conversion credited to its last session with a campaign, passing over later direct visits."""
     layers = open_layers(spark, folder, settings)
-    return revenue.last_campaign_touches(layers.conversions(), layers.journeys(layers.sessions(*FIRST_TOUCH)))
+    sessions = layers.sessions(*FIRST_TOUCH, reused=True)
+    return revenue.last_campaign_touches(layers.conversions(), sessions, layers.settings)
 
 
-def credit_model_comparison(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def credit_model_comparison(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """What each source and medium earns under each of the five models, side by side."""
     layers = open_layers(spark, folder, settings)
     journeys = layers.journeys(layers.sessions("first_touch_source", "first_touch_medium"))
-    return revenue.compare_models(journeys, settings)
+    return revenue.compare_models(journeys, layers.settings)
 
 
 def lookback_sensitivity(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD, lookback_days: Sequence[int] = (1, 7, 30, 90)
+    spark: SparkSession, folder: str, settings: Settings | None = None, lookback_days: Sequence[int] = (1, 7, 30, 90)
 ) -> DataFrame:
     """How each medium's credit would change under other lookbacks."""
-    layers = open_layers(spark, folder, replace(settings, lookback_days=max(lookback_days)))
-    touchpoints = layers.touchpoints(layers.sessions("first_touch_medium"))
-    return revenue.compare_lookbacks(touchpoints, lookback_days, settings)
+    layers = open_layers(spark, folder, settings)
+    longest = replace(layers.settings, lookback_days=max(lookback_days))
+    touchpoints = match_touchpoints(layers.conversions(), layers.sessions("first_touch_medium"), longest)
+    return revenue.compare_lookbacks(touchpoints, lookback_days, layers.settings)
 
 
-def revenue_cube(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def revenue_cube(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Credited revenue and exact distinct counts for every combination of week, medium and device."""
     layers = open_layers(spark, folder, settings)
     return revenue.cube_revenue(layers.journeys(layers.sessions("first_touch_medium", "device_type", reused=True)))
 
 
-def revenue_reconciliation(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def revenue_reconciliation(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each day's booked value against what the models hand out and what the campaign report shows."""
     layers = open_layers(spark, folder, settings)
     journeys = layers.priced_journeys(layers.sessions(*FIRST_TOUCH, reused=True))
-    return revenue.reconcile_revenue(layers.conversions(), journeys, settings)
+    return revenue.reconcile_revenue(layers.conversions(), journeys, layers.settings)
 
 
-def conversion_lag_percentiles(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def conversion_lag_percentiles(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Exact percentiles of the days and touchpoints that converting takes, by type and acquiring medium."""
     layers = open_layers(spark, folder, settings)
-    journeys = layers.journeys(layers.sessions("first_touch_medium"))
-    return paths.lag_percentiles(layers.conversions(), journeys, (50, 90))
+    return paths.lag_percentiles(layers.conversions(), layers.sessions("first_touch_medium"), (50, 90), layers.settings)

@@ -6,18 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchtrail.operators.campaigns import build_report, present_report
+from touchtrail.operators.campaigns import build_report, drill_down, present_report
 from touchtrail.operators.joins import stack
 from touchtrail.operators.journeys import build_journeys
 from touchtrail.operators.landing import audit_constraints
 from touchtrail.operators.sessions import build_sessions
-from touchtrail.plans import STANDARD
 from touchtrail.runtime import new_folder
 from touchtrail.schemas import AD_IMPRESSIONS, FEEDS, WEB_EVENTS, Feed
-from touchtrail.settings import Settings
+from touchtrail.settings import STANDARD, Settings
 from touchtrail.sources.feeds import read_feed, read_lines
 from touchtrail.sources.lines import IngestTables, parse_ad_export_lines, parse_collector_lines
-from touchtrail.warehouse.layers import Layers, open_layers
+from touchtrail.warehouse.layers import Layers, StoredLayers, open_layers
 from touchtrail.warehouse.refresh import Refresh
 from touchtrail.warehouse.store import (
     CONVERSION_TABLE,
@@ -52,27 +51,28 @@ def landing_conversions(
 
 
 def processed_sessions(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
+    spark: SparkSession, folder: str, settings: Settings | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the sessions of the landed events, with first touch, last touch and engagement."""
     return _store_sessions(open_layers(spark, folder, settings), _warehouse(spark, target))
 
 
 def customer_journeys(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
+    spark: SparkSession, folder: str, settings: Settings | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the sessions that precede each conversion, with their ad cost and credit under five models."""
     return _store_journeys(open_layers(spark, folder, settings), _warehouse(spark, target))
 
 
 def campaign_roi(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
+    spark: SparkSession, folder: str, settings: Settings | None = None, target: str | None = None
 ) -> DataFrame:
     """Store sessions, journeys and the campaign report, and show it: traffic, spend, revenue, return, tier."""
+    layers = open_layers(spark, folder, settings)
     warehouse = _warehouse(spark, target)
-    journeys = _store_journeys(open_layers(spark, folder, settings), warehouse)
-    report = build_report(journeys, warehouse.read(SESSION_TABLE), settings)
-    return present_report(warehouse.table(REPORT_TABLE).overwrite(report).rows)
+    journeys = _store_journeys(layers, warehouse)
+    report = build_report(journeys, warehouse.read(SESSION_TABLE), layers.settings)
+    return present_report(warehouse.table(REPORT_TABLE).overwrite(report, settings=layers.settings.to_json()).rows)
 
 
 def warehouse_full_refresh(
@@ -95,6 +95,19 @@ def warehouse_resume(spark: SparkSession, folder: str, settings: Settings = STAN
     return warehouse.control_totals().drop("earliest", "latest")
 
 
+def warehouse_report_drilldown(
+    spark: SparkSession, folder: str, settings: Settings | None = None, target: str | None = None
+) -> DataFrame:
+    """The conversions and orders behind each line of the stored report; from feeds, a warehouse is built first.
+
+    A warehouse is only read, and refuses a window or rules that its tables don't hold.
+    """
+    layers = open_layers(spark, folder, settings)
+    if not isinstance(layers, StoredLayers):
+        layers = open_layers(spark, _built(REPORT_TABLE, spark, folder, layers.settings, target).folder)
+    return drill_down(layers.stored_report(), layers.warehouse.read(JOURNEY_TABLE), layers.conversions())
+
+
 def landing_constraint_audit(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Count the raw rows that break a key, a required column, a declared width or retention."""
     feeds = {feed: read_feed(spark, folder, feed, settings.as_of) for feed in FEEDS}
@@ -123,13 +136,16 @@ def _built(table: str, spark: SparkSession, folder: str, settings: Settings, tar
 
 def _store_sessions(layers: Layers, warehouse: Warehouse) -> DataFrame:
     sessions = build_sessions(layers.admitted(WEB_EVENTS), layers.settings)
-    return warehouse.table(SESSION_TABLE).overwrite(sessions).rows
+    # Updates take all stored events for new that are not named here.
+    own_events = isinstance(layers, StoredLayers) and layers.warehouse.folder == warehouse.folder
+    inputs = {EVENT_TABLE: warehouse.table(EVENT_TABLE).current().loads if own_events else []}
+    return warehouse.table(SESSION_TABLE).overwrite(sessions, settings=layers.settings.to_json(), inputs=inputs).rows
 
 
 def _store_journeys(layers: Layers, warehouse: Warehouse) -> DataFrame:
     sessions = _store_sessions(layers, warehouse)
     journeys = build_journeys(layers.conversions(), sessions, layers.impressions(), layers.settings)
-    return warehouse.table(JOURNEY_TABLE).overwrite(journeys).rows
+    return warehouse.table(JOURNEY_TABLE).overwrite(journeys, settings=layers.settings.to_json()).rows
 
 
 def _ingest(

@@ -12,7 +12,6 @@ from touchtrail.models.device_links import link_devices
 from touchtrail.models.scoring import PROPENSITY, session_examples
 from touchtrail.operators import visitors
 from touchtrail.operators.persons import journeys_across_devices, resolve_persons
-from touchtrail.plans import STANDARD
 from touchtrail.runtime import materialize, new_folder
 from touchtrail.schemas import WEB_EVENTS
 from touchtrail.settings import Settings
@@ -20,35 +19,37 @@ from touchtrail.sources.tables import Layout, Table
 from touchtrail.warehouse.layers import open_layers
 
 
-def visitor_profiles(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def visitor_profiles(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """One profile per visitor for building audiences: activity, campaigns, device, credit and rank."""
     layers = open_layers(spark, folder, settings)
     sessions = layers.sessions("first_touch_campaign", "device_type", "event_count", reused=True)
     return visitors.profile_visitors(sessions, layers.journeys(sessions))
 
 
-def acquisition_cohorts(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def acquisition_cohorts(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """How many visitors of each week and acquiring medium return, and what revenue they bring."""
     layers = open_layers(spark, folder, settings)
     sessions = layers.sessions("first_touch_medium", reused=True)
     return visitors.follow_cohorts(sessions, layers.journeys(sessions))
 
 
-def conversion_survival(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def conversion_survival(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The share of each medium's visitors still unconverted after each day, allowing for recent arrivals."""
     layers = open_layers(spark, folder, settings)
     sessions = layers.sessions("first_touch_medium", reused=True)
-    return visitors.survival_curves(sessions, layers.touchpoints(sessions), settings)
+    return visitors.survival_curves(sessions, layers.conversions(), layers.settings)
 
 
-def visitor_clusters(spark: SparkSession, folder: str, settings: Settings = STANDARD, clusters: int = 5) -> DataFrame:
+def visitor_clusters(
+    spark: SparkSession, folder: str, settings: Settings | None = None, clusters: int = 5
+) -> DataFrame:
     """Visitors grouped by how often, how deeply and through how many campaigns they come."""
     columns = ("first_touch_campaign", "event_count", "session_duration_seconds")
     return cluster_visitors(open_layers(spark, folder, settings).sessions(*columns), clusters)
 
 
 def conversion_propensity(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
+    spark: SparkSession, folder: str, settings: Settings | None = None, target: str | None = None
 ) -> DataFrame:
     """The chance that a conversion follows each recent session within a week, for retargeting.
 
@@ -57,8 +58,8 @@ def conversion_propensity(
     """
     layers = open_layers(spark, folder, settings)
     events = layers.events("event_type", "utm_medium", "device_type")
-    examples = materialize(session_examples(events, layers.conversions(), WEEK, settings))
-    start, scored_until = F.col("session_start"), settings.next_day - WEEK
+    examples = materialize(session_examples(events, layers.conversions(), WEEK, layers.settings))
+    start, scored_until = F.col("session_start"), layers.settings.next_day - WEEK
     scored = PROPENSITY.train_and_score(
         examples.where(start < moment(scored_until - 4 * WEEK)),
         examples.where((start >= moment(scored_until - 3 * WEEK)) & (start < moment(scored_until))),
@@ -68,7 +69,7 @@ def conversion_propensity(
 
 
 def identity_graph(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
+    spark: SparkSession, folder: str, settings: Settings | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the map from every cookie and account to the person that logins and conversions tie it to."""
     layers = open_layers(spark, folder, settings)
@@ -77,21 +78,21 @@ def identity_graph(
     return Table(spark, f"{target or new_folder(spark, 'identities')}/identity_map", layout).overwrite(persons).rows
 
 
-def cross_device_journeys(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def cross_device_journeys(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Every conversion's journey over all of its person's devices, beside what direct matching finds."""
     layers = open_layers(spark, folder, settings)
     conversions, sessions = layers.conversions(), layers.sessions("first_touch_campaign", reused=True)
     persons = resolve_persons(layers.admitted(WEB_EVENTS), conversions)
-    return journeys_across_devices(conversions, sessions, layers.touchpoints(sessions), persons, settings)
+    return journeys_across_devices(conversions, sessions, persons, layers.settings)
 
 
-def probabilistic_device_links(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def probabilistic_device_links(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Pairs of cookies that share no login but, by address, place and habits, probably one owner."""
     layers = open_layers(spark, folder, settings)
     return link_devices(layers.admitted(WEB_EVENTS), layers.conversions())
 
 
-def automated_traffic_detection(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def automated_traffic_detection(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Every visitor scored for acting like a bot or a shared device, with the signals and ad cost behind it."""
     layers = open_layers(spark, folder, settings)
     return score_visitors(layers.events(*EVENT_INPUTS), layers.impressions())

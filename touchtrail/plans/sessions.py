@@ -10,24 +10,25 @@ from touchtrail.models.markov import page_values
 from touchtrail.operators import session_variants, site, sketches
 from touchtrail.operators.journeys import price_sessions
 from touchtrail.operators.sessions import TOUCH_COLUMNS, label_events
-from touchtrail.plans import STANDARD
 from touchtrail.schemas import WEB_EVENTS
 from touchtrail.settings import Settings
 from touchtrail.warehouse.layers import open_layers
 
 
-def sessionized_events(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def sessionized_events(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Every event with its visitor, the pause before it, its session and its place in that session."""
-    return label_events(open_layers(spark, folder, settings).admitted(WEB_EVENTS), settings)
+    layers = open_layers(spark, folder, settings)
+    return label_events(layers.admitted(WEB_EVENTS), layers.settings)
 
 
-def sessions_literal_grain(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def sessions_literal_grain(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Session rows per instant and set of event attributes, to check a migration from tables of that grain."""
     layers = open_layers(spark, folder, settings)
-    return session_variants.sessions_by_instant(layers.admitted(WEB_EVENTS), layers.sessions(*TOUCH_COLUMNS), settings)
+    sessions = layers.sessions(*TOUCH_COLUMNS)
+    return session_variants.sessions_by_instant(layers.admitted(WEB_EVENTS), sessions, layers.settings)
 
 
-def session_ad_cost(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def session_ad_cost(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Every session, converting or not, with the ads served to its visitor while it lasted."""
     layers = open_layers(spark, folder, settings)
     priced = price_sessions(layers.sessions("first_touch_campaign", reused=True), layers.impressions())
@@ -39,53 +40,55 @@ def session_ad_cost(spark: SparkSession, folder: str, settings: Settings = STAND
 def session_gap_sensitivity(
     spark: SparkSession,
     folder: str,
-    settings: Settings = STANDARD,
+    settings: Settings | None = None,
     gap_minutes: Sequence[int] = (5, 15, 30, 60, 120),
 ) -> DataFrame:
     """How the number and engagement of sessions would change under other inactivity limits."""
-    events = open_layers(spark, folder, settings).events("utm_campaign")
-    return session_variants.compare_gaps(events, gap_minutes, settings)
+    layers = open_layers(spark, folder, settings)
+    events = layers.events("utm_campaign")
+    return session_variants.compare_gaps(events, gap_minutes, layers.settings)
 
 
-def sessions_login_stitched(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def sessions_login_stitched(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Sessions that a login does not split: the anonymous events just before it go to the account."""
-    events = open_layers(spark, folder, settings).events("utm_source", "utm_medium", "utm_campaign")
-    return session_variants.stitch_logins(events, settings)
+    layers = open_layers(spark, folder, settings)
+    events = layers.events("utm_source", "utm_medium", "utm_campaign")
+    return session_variants.stitch_logins(events, layers.settings)
 
 
-def session_quantiles_approx(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def session_quantiles_approx(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Estimated percentiles of session length and depth by medium and device, to set engagement cuts by."""
     columns = ("first_touch_medium", "device_type", "session_duration_seconds", "event_count")
     return sketches.session_quantiles(open_layers(spark, folder, settings).sessions(*columns), (50, 90, 99))
 
 
-def session_funnel(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def session_funnel(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """How many of each campaign's sessions view a page, then click, then submit a form, then convert."""
     layers = open_layers(spark, folder, settings)
-    return site.count_funnel(layers.admitted(WEB_EVENTS), layers.conversions(), settings)
+    return site.count_funnel(layers.admitted(WEB_EVENTS), layers.conversions(), layers.settings)
 
 
-def entry_page_performance(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def entry_page_performance(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The pages that sessions begin on, with their bounces, engagement and linear revenue."""
     layers = open_layers(spark, folder, settings)
     sessions = layers.sessions("entry_url", "event_count", "engagement_level", reused=True)
     return site.rate_entry_pages(sessions, layers.journeys(sessions))
 
 
-def page_conversion_probability(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def page_conversion_probability(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each page's chance of leading, over any number of further pages, to a converting session."""
     layers = open_layers(spark, folder, settings)
-    events = layers.events("event_type", "page_url")
-    return page_values(site.count_page_moves(events, layers.sessions(reused=True), layers.conversions(), settings))
+    events, sessions = layers.events("event_type", "page_url"), layers.sessions(reused=True)
+    return page_values(site.count_page_moves(events, sessions, layers.conversions(), layers.settings))
 
 
-def utm_tag_audit(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def utm_tag_audit(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Daily counts of campaign tags that were lost or altered between page address and event columns."""
     return site.audit_tags(open_layers(spark, folder, settings).events("page_url", *site.AUDITED_TAGS))
 
 
 def heavy_hitters_approx(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD, share: float = 0.01
+    spark: SparkSession, folder: str, settings: Settings | None = None, share: float = 0.01
 ) -> DataFrame:
     """The cookies, addresses, agents and referrers that hold so many events that they distort sessions."""
     columns = ("anonymous_id", "ip_address", "user_agent", "referrer_url")

@@ -11,135 +11,135 @@ from pyspark.sql import DataFrame, SparkSession
 from touchtrail.functions import credit
 from touchtrail.operators.campaigns import REPORT_KEY
 from touchtrail.operators.sessions import TOUCH_COLUMNS, with_visitor
-from touchtrail.plans import STANDARD
 from touchtrail.plans.sessions import sessionized_events
 from touchtrail.settings import Settings
 from touchtrail.warehouse.layers import open_layers
 
 
-def visitor_key(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def visitor_key(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each event's visitor: its account, or else its cookie."""
-    return with_visitor(open_layers(spark, folder, settings).events(), settings).select("event_id", "visitor_id")
+    layers = open_layers(spark, folder, settings)
+    return with_visitor(layers.events(), layers.settings).select("event_id", "visitor_id")
 
 
-def event_gap(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def event_gap(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The seconds between each event and its visitor's previous one."""
     return sessionized_events(spark, folder, settings).select("event_id", "seconds_since_last_event")
 
 
-def sessionize(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def sessionize(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The number of the session that each event falls into."""
     return sessionized_events(spark, folder, settings).select("event_id", "visitor_id", "session_number")
 
 
-def session_rollup(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def session_rollup(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each session's start, end and number of events."""
     return _of_sessions(spark, folder, settings, "session_start", "session_end", "event_count")
 
 
-def session_touch(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def session_touch(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each session's account, and what it takes from its first and its last event."""
     return _of_sessions(spark, folder, settings, "user_id", *TOUCH_COLUMNS)
 
 
-def session_id(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def session_id(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each session's surrogate key."""
     return _of_sessions(spark, folder, settings, "session_id")
 
 
-def session_duration(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def session_duration(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each session's length in seconds."""
     return _of_sessions(spark, folder, settings, "session_duration_seconds")
 
 
-def engagement_level(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def engagement_level(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each session's engagement: high, medium or low."""
     return _of_sessions(spark, folder, settings, "engagement_level")
 
 
-def touchpoint_position(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def touchpoint_position(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each touchpoint's place in its journey."""
     return _of_journeys(spark, folder, settings, "touchpoint_position")
 
 
-def journey_length(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def journey_length(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The number of touchpoints in each touchpoint's journey."""
     return _of_journeys(spark, folder, settings, "total_touchpoints")
 
 
-def days_before_conversion(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def days_before_conversion(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The days from each touchpoint to its conversion."""
     return _of_journeys(spark, folder, settings, "days_before_conversion")
 
 
-def touchpoint_role(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def touchpoint_role(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Whether each touchpoint acquires, nurtures or converts."""
     return _of_journeys(spark, folder, settings, "touchpoint_role")
 
 
-def credit_first_touch(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def credit_first_touch(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each touchpoint's credit when the first takes all."""
     return _of_journeys(spark, folder, settings, credit.FIRST_TOUCH.value)
 
 
-def credit_last_touch(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def credit_last_touch(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each touchpoint's credit when the last takes all."""
     return _of_journeys(spark, folder, settings, credit.LAST_TOUCH.value)
 
 
-def credit_linear(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def credit_linear(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each touchpoint's credit when all share alike."""
     return _of_journeys(spark, folder, settings, credit.LINEAR.value)
 
 
-def credit_time_decay(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def credit_time_decay(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each touchpoint's credit when weight fades with the days before the conversion."""
     return _of_journeys(spark, folder, settings, credit.TIME_DECAY.value)
 
 
-def credit_position_based(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def credit_position_based(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each touchpoint's credit when the first and the last take most."""
     return _of_journeys(spark, folder, settings, credit.POSITION_BASED.value)
 
 
-def conversion_rate(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def conversion_rate(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each paid campaign's conversions per hundred sessions."""
     return _of_report(spark, folder, settings, "conversion_rate_pct")
 
 
-def cost_per_conversion(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def cost_per_conversion(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each paid campaign's spend per conversion."""
     return _of_report(spark, folder, settings, "cost_per_conversion")
 
 
-def roi_linear(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def roi_linear(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each paid campaign's return in percent under linear credit."""
     return _of_report(spark, folder, settings, "roi_pct_linear")
 
 
-def roi_time_decay(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def roi_time_decay(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each paid campaign's return in percent under time-decay credit."""
     return _of_report(spark, folder, settings, "roi_pct_time_decay")
 
 
-def roas_linear(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def roas_linear(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each paid campaign's linear revenue per unit spent."""
     return _of_report(spark, folder, settings, "roas_linear")
 
 
-def performance_tier(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def performance_tier(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Each paid campaign's tier by its return."""
     return _of_report(spark, folder, settings, "performance_tier")
 
 
-def _of_sessions(spark: SparkSession, folder: str, settings: Settings, *columns: str) -> DataFrame:
+def _of_sessions(spark: SparkSession, folder: str, settings: Settings | None, *columns: str) -> DataFrame:
     return open_layers(spark, folder, settings).sessions(*columns).select("visitor_id", "session_number", *columns)
 
 
-def _of_journeys(spark: SparkSession, folder: str, settings: Settings, column: str) -> DataFrame:
+def _of_journeys(spark: SparkSession, folder: str, settings: Settings | None, column: str) -> DataFrame:
     layers = open_layers(spark, folder, settings)
     return layers.journeys(layers.sessions()).select("conversion_id", "session_id", column)
 
 
-def _of_report(spark: SparkSession, folder: str, settings: Settings, column: str) -> DataFrame:
+def _of_report(spark: SparkSession, folder: str, settings: Settings | None, column: str) -> DataFrame:
     return open_layers(spark, folder, settings).report().select(*REPORT_KEY.values(), column)

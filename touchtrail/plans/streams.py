@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchtrail.plans import STANDARD
 from touchtrail.runtime import new_folder
-from touchtrail.settings import Settings
+from touchtrail.settings import STANDARD, Settings
 from touchtrail.streaming.budgets import BudgetPacing
 from touchtrail.streaming.carts import AbandonedCarts
 from touchtrail.streaming.conversions import ConversionCredit, ConversionExposure

@@ -20,10 +20,9 @@ from touchtrail.operators.joins import stack
 from touchtrail.operators.journeys import CONVERSION_FACTS, build_journeys
 from touchtrail.operators.landing import land
 from touchtrail.operators.sessions import EVENT_BASICS, SESSION_INPUTS, build_sessions
-from touchtrail.plans import STANDARD
 from touchtrail.runtime import concurrently, new_folder, side_by_side
 from touchtrail.schemas import AD_IMPRESSIONS, CONVERSIONS, FEEDS, WEB_EVENTS, Feed
-from touchtrail.settings import Settings
+from touchtrail.settings import STANDARD, Settings
 from touchtrail.sources.feeds import delivered_by, read_feed
 from touchtrail.sources.tables import Table, Version
 from touchtrail.warehouse.history import backfill, history_table
@@ -118,14 +117,14 @@ def campaign_roi_backfill(
     )
 
 
-def sessions_keyed_lookup(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+def sessions_keyed_lookup(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Fetch stored sessions by the cookies and accounts that converted this week, by start, and by campaign.
 
     The start is this week too, and the campaigns are those that run video ads.
     """
     layers = open_layers(spark, folder, settings)
     stored = layers.session_table().current()
-    week_start = settings.next_day - WEEK
+    week_start = layers.settings.next_day - WEEK
     recent = layers.conversions().where(F.to_date("conversion_timestamp") >= week_start)
     video = layers.campaigns().where(F.col("ad_format") == "video")
     found = {

@@ -41,17 +41,6 @@ def start_spark(master: str | None = None, config: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def with_options(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster that differs from `spark` only in these SQL options."""
-    if not options:
-        return spark
-    session = spark.newSession()
-    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
-    for name, value in (inherited | dict(options)).items():
-        session.conf.set(name, value)
-    return session
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks after a shuffle, before adaptive execution merges any."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

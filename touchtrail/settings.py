@@ -86,6 +86,16 @@ class Settings:
         cuts = (self.high_engagement, self.medium_engagement)
         return self.cutoff, self.session_gap, cuts, self.drop_null_visitors
 
+    @property
+    def journey_rules(self) -> tuple:
+        """Everything that the journey table depends on."""
+        return self.session_rules, self.lookback, self.decay_rate, self.position_weights
+
+    @property
+    def report_rules(self) -> tuple:
+        """Everything that the campaign report depends on."""
+        return self.journey_rules, self.roi_cuts
+
     def days_earlier(self, days: int) -> Settings:
         """The same rules as of an earlier day."""
         return replace(self, as_of=self.as_of - timedelta(days=days))
@@ -101,3 +111,7 @@ class Settings:
         if "as_of" in typed:
             typed["as_of"] = date.fromisoformat(typed["as_of"])
         return cls(**typed)
+
+
+# Plans that get neither settings nor a warehouse with its own report on this fixed day, so results can be reproduced.
+STANDARD = Settings(as_of=date(2024, 5, 26))

@@ -26,6 +26,21 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed, load_time: date) ->
     return conform_feed(spark.read.parquet(feed_path(folder, feed.name)), feed, load_time)
 
 
+def follow_feed(
+    spark: SparkSession, folder: str, feed: Feed, load_time: Column, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of a feed's files. Defaults fill the columns that all files lack when the stream starts."""
+    path = feed_path(folder, feed.name)
+    reader = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    delivered = feed.schema.names
+    if spark.read.schema(feed.schema).parquet(path, recursiveFileLookup=True).inputFiles():
+        delivered = spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True).columns
+    absent = {name: value for name, value in _defaults(load_time).items() if name not in delivered}
+    return reader.parquet(path).withColumns(absent).select(feed.schema.names)
+
+
 def read_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """The ad platforms' list of campaigns."""
     return conform(spark.read.parquet(feed_path(folder, "ad_campaigns")), AD_CAMPAIGNS, "ad_campaigns", {})
@@ -41,8 +56,7 @@ def conform_feed(rows: DataFrame, feed: Feed, load_time: date) -> DataFrame:
 
     Defaults fill columns that the source lacks altogether. A null that was delivered stays null.
     """
-    defaults = {"loaded_at": moment(load_time), "was_clicked": F.lit(False)}
-    return conform(rows, feed.schema, feed.name, defaults)
+    return conform(rows, feed.schema, feed.name, _defaults(moment(load_time)))
 
 
 def conform(rows: DataFrame, schema: StructType, name: str, defaults: Mapping[str, Column]) -> DataFrame:
@@ -72,6 +86,10 @@ def delivered_by(day: date) -> Column:
     return F.col("loaded_at").isNull() | (F.col("loaded_at") < moment(day + DAY))
 
 
+def _defaults(load_time: Column) -> dict[str, Column]:
+    return {"loaded_at": load_time, "was_clicked": F.lit(False)}
+
+
 def _converts(found: DataType, declared: DataType) -> bool:
     """Whether two types differ only in ways in which Parquet writers commonly do."""
     return (

@@ -47,7 +47,7 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
-        """Make a new file that appears whole or not at all. An existing one is never replaced."""
+        """Make a new file that appears whole or not at all. It is refused if the name is found to be taken."""
         draft = self._path_type(self._root, f"_{uuid.uuid4().hex}")
         final = self._path_type(self._root, name)
         stream = self._files.create(draft, False)

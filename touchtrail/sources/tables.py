@@ -5,6 +5,7 @@ job dies. Here every write goes to a new folder, and a small record then names t
 the table:
 
     TABLE/data/load=1f0c.../day=2024-05-20/part-....parquet
+    TABLE/data/load=9b42.../day=2024-05-21/bucket=3of16/part-....parquet
     TABLE/versions/0000000007.json
 
 Nothing is ever deleted. `unused_folders` lists what a clean-up job may take away.
@@ -27,11 +28,16 @@ from pyspark.sql.types import StructType
 
 from touchtrail.functions.times import day_of, week_of
 from touchtrail.operators.joins import null_safe_join
-from touchtrail.runtime import empty_frame
+from touchtrail.runtime import empty_frame, shuffle_tasks
 from touchtrail.sources.files import Folder, Journal
 
 log = logging.getLogger(__name__)
 
+# Keys are hashed to this many slots, and a write deals the slots into a power of two of buckets. So writes of
+# any size can stand side by side in one table.
+KEY_SLOTS = 1_024
+TASKS_PER_BUCKET = 64
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,8 +47,11 @@ class Layout:
         schema: The stored columns.
         time: The column whose day or week picks a row's folder; None for a small table.
         period: Whether there is a folder per day or per week.
-        sort_by: Within a period, files cover disjoint ranges of these columns and are sorted by them.
+        sort_by: Each file is sorted by these columns.
         bloom_filters: Id columns outside the sort order that get Parquet Bloom filters.
+        bucket_by: The column whose hash picks a row's bucket within its period. There is a bucket for every
+            TASKS_PER_BUCKET shuffle partitions of the writing session, as those are set by the size of the data.
+        bucket_twins: Columns that are either null or equal to that one, and so find the same buckets.
     """
 
     schema: StructType
@@ -50,6 +59,8 @@ class Layout:
     period: Literal["day", "week"] = "day"
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    bucket_twins: tuple[str, ...] = ()
 
     def period_start(self) -> Column:
         """A row's period. Clocks that are off by millennia share the last one that Python can name."""
@@ -95,11 +106,14 @@ class Table:
         layout = self.layout
         load = f"data/load={uuid.uuid4().hex}"
         rows = rows.select(layout.schema.names)
-        partition = [layout.period] if layout.time else []
+        places = {layout.period: layout.period_start()} if layout.time else {}
+        buckets = min(1 << (shuffle_tasks(self.spark) // (2 * TASKS_PER_BUCKET)).bit_length(), KEY_SLOTS)
+        if places and layout.bucket_by and buckets > 1:
+            places["bucket"] = F.format_string(f"%dof{buckets}", _key_slot(layout.bucket_by) % buckets)
+        partition = list(places)
         if partition:
-            # Ranges, unlike hashes of the period, split a crowded day over as many tasks as it needs.
-            rows = rows.withColumn(layout.period, layout.period_start())
-            rows = rows.repartitionByRange(*partition, *layout.sort_by)
+            # Splits a crowded day over as many tasks as it needs, without computing the rows twice to sample them.
+            rows = rows.withColumns(places).hint("rebalance", *partition)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*partition, *layout.sort_by)
         rows.write.options(**_bloom_filter_options(layout)).parquet(f"{self.path}/{load}", partitionBy=partition)
@@ -156,10 +170,21 @@ class Version:
         return self.only({start for start in self.periods if (first - start).days < length and start <= last})
 
     def holding(self, rows: DataFrame) -> Version:
-        """The periods that `rows` fall into. One date per period is fetched, however many rows there are."""
-        if not self.folders:
+        """The folders that `rows` fall into, by the layout's time column, its bucket column, or both.
+
+        At most one row per period and key slot is fetched, however many rows there are.
+        """
+        layout = self.table.layout
+        by_time = layout.time in rows.columns
+        by_key = layout.bucket_by in rows.columns and any(_bucket(folder)[1] > 1 for folder in self.folders)
+        if not self.folders or not (by_time or by_key):
             return self
-        return self.only({start for (start,) in rows.select(self.table.layout.period_start()).distinct().collect()})
+        period = layout.period_start() if by_time else F.lit(None)
+        places = rows.select(period, _key_slot(layout.bucket_by) if by_key else F.lit(0)).distinct().collect()
+        in_use = {_bucket(folder)[1] for folder in self.folders}
+        wanted = {(start, slot % buckets, buckets) for start, slot in places for buckets in in_use}
+        found = [f for f in self.folders if (_period(f) if by_time else None, *_bucket(f)) in wanted]
+        return replace(self, folders=tuple(found))
 
     def not_in(self, other: Version) -> Version:
         """The folders that `other` lacks. After nothing but additions, these hold just the new rows."""
@@ -173,30 +198,33 @@ class Version:
         return replace(self, folders=self.folders + self.table.write_folders(rows))
 
     def replacing(self, stale: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> Version:
-        """Take out the stored rows `stale` and put in `fresh`, rewriting only periods that lose a row.
+        """Take out the stored rows `stale` and put in `fresh`, rewriting only the buckets that lose a row.
 
         `stale` needs the keys and the layout's time column, and is read twice.
         """
-        touched = self.holding(stale).periods
-        kept = null_safe_join(self.only(touched).rows, stale.select(*keys), keys, "left_anti")
-        return self.without(touched).adding(kept.unionByName(fresh.select(kept.columns)))
+        touched = self.holding(stale)
+        kept = null_safe_join(touched.rows, stale.select(*keys), keys, "left_anti")
+        return self.not_in(touched).adding(kept.unionByName(fresh.select(kept.columns)))
 
     def compacted(self, most_folders: int) -> Version:
-        """In each period with more than `most_folders`, keep half that many large folders and merge the rest."""
-        by_period = defaultdict(list)
+        """In each bucket with more than `most_folders`, keep half that many large folders and merge the rest."""
+        by_place = defaultdict(list)
         for folder in self.folders:
-            by_period[_period(folder) if self.table.layout.time else None].append(folder)
+            by_place[folder.partition(_load(folder))[2]].append(folder)
 
         def size(folder: str) -> int:
             return Folder(self.table.spark, f"{self.table.path}/{folder}").fingerprint()["bytes"]
 
-        crowded = [folders for folders in by_period.values() if len(folders) > most_folders]
+        crowded = [folders for folders in by_place.values() if len(folders) > most_folders]
         small = [f for folders in crowded for f in sorted(folders, key=size, reverse=True)[most_folders // 2 :]]
         merged = replace(self, folders=tuple(small))
         return self.not_in(merged).adding(merged.rows) if small else self
 
     def publish(self, **notes) -> Version:
-        """Make this the table's current state. Fails if another writer has published meanwhile."""
+        """Make this the table's current state.
+
+        It fails if the draft is seen to be out of date. That is no lock: two writers at one instant may both pass.
+        """
         number = self.number + 1
         self.table.versions.add(number, {"folders": self.folders, "notes": notes})
         log.info("published version %d of %s with %d folders", number, self.table.path, len(self.folders))
@@ -218,10 +246,14 @@ def unused_folders(spark: SparkSession, path: str, keep_versions: int = 2) -> li
     return [f"{path}/{folder}" for folder in found if folder not in used]
 
 
-def _folders_of(spark: SparkSession, path: str, load: str) -> tuple[str, ...]:
-    """The folders that hold the files of one write: one per period, or else the load's own."""
-    names = Folder(spark, f"{path}/{load}").names()
-    return tuple(dict.fromkeys(f"{load}/{name}" if "=" in name else load for name in names))
+def _folders_of(spark: SparkSession, path: str, folder: str) -> tuple[str, ...]:
+    """The folders that hold the files of one write: one per period or bucket, or else the load's own."""
+    names = Folder(spark, f"{path}/{folder}").names()
+    if not names or "=" not in names[0]:
+        return (folder,) if names else ()
+    if names[0].startswith("bucket="):
+        return tuple(f"{folder}/{name}" for name in names)
+    return tuple(found for name in names for found in _folders_of(spark, path, f"{folder}/{name}"))
 
 
 def _load(folder: str) -> str:
@@ -229,7 +261,17 @@ def _load(folder: str) -> str:
 
 
 def _period(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+    return date.fromisoformat(folder.split("/")[2].partition("=")[2])
+
+
+def _bucket(folder: str) -> tuple[int, int]:
+    """A folder's bucket, and how many its write had."""
+    number, buckets = (folder.partition("/bucket=")[2] or "0of1").split("of")
+    return int(number), int(buckets)
+
+
+def _key_slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(KEY_SLOTS))
 
 
 def _bloom_filter_options(layout: Layout) -> dict[str, str]:

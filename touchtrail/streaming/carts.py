@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchtrail.functions.times import seconds_between
+from touchtrail.functions.times import day_of, shifted
+from touchtrail.operators.joins import stack
 from touchtrail.operators.landing import admitted
-from touchtrail.operators.sessions import EVENT_BASICS, identified, with_visitor
+from touchtrail.operators.ordered import asof_join
+from touchtrail.operators.sessions import EVENT_BASICS, SESSION_KEY, Measure, cut_pieces, identified, join_pieces
 from touchtrail.operators.site import ADD_TO_CART, FORM_SUBMIT
-from touchtrail.runtime import materialize
-from touchtrail.schemas import TEXT, TIME, WEB_EVENTS, struct
+from touchtrail.runtime import empty_frame, materialize, side_by_side
+from touchtrail.schemas import CONVERSIONS, TEXT, TIME, WEB_EVENTS, struct
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Version
 from touchtrail.streaming.job import Batch, StreamJob
+from touchtrail.warehouse.store import landing_layout
+from touchtrail.warehouse.updates import add_events
+
+PURCHASE = "purchase"
 
 CARTS = Layout(
     struct(visitor_id=TEXT, session_start=TIME, session_end=TIME, first_touch_campaign=TEXT, last_cart_at=TIME),
@@ -21,59 +27,101 @@ CARTS = Layout(
     period="week",
     sort_by=("session_end", "visitor_id"),
 )
+CHECKOUTS = Layout(struct(shopper=TEXT, checked_out_at=TIME), time="checked_out_at", sort_by=("shopper",))
+WATERMARK = Layout(struct(watermark=TIME))
 
 
 class AbandonedCarts(StreamJob):
-    """Appends each session that closes with something put in the cart and no form submitted after that.
+    """Appends each visit that closes with something put in the cart and no checkout after that.
+
+    A visit is a session of a cookie, so logging in does not split it; it is announced under its latest account,
+    if it has one. A checkout is a submitted form or a purchase of that cookie or account, up to two session gaps
+    after the visit, however late it arrives before the announcement.
 
-    A reminder is worthless once it is late and cannot be taken back. So unlike the other jobs this one
-    uses a watermark and Spark's session windows, and keeps only open sessions in its state. It takes just
-    the events that arrive within one session gap of happening, which also stops a clock that runs ahead
-    from moving the watermark. Files must appear in order of arrival.
+    A reminder is worthless once it is late and cannot be taken back, so this job has a watermark: one session gap
+    behind the newest load time. Device clocks never move it, and an event timed after its load counts as of its
+    load. Only visits that the watermark has not closed are kept. Events that arrive behind it go to `late_events`.
+    Files must appear in order of arrival.
     """
 
-    feeds = {WEB_EVENTS: (*EVENT_BASICS, "event_type", "utm_campaign", "loaded_at")}
+    feeds = {
+        WEB_EVENTS: (*EVENT_BASICS, "event_type", "utm_campaign", "loaded_at"),
+        CONVERSIONS: (*CONVERSIONS.required, "anonymous_id", "user_id", "conversion_type"),
+    }
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         super().__init__(spark, folder, settings)
-        self.carts = self.table("abandoned_carts", CARTS)
-
-    def options(self) -> dict[str, str]:
-        return {
-            # Watermarks need timestamps with a zone; in UTC the conversion loses nothing.
-            "spark.sql.session.timeZone": "UTC",
-            # Fuses each task's events before the shuffle, so that a busy visitor's arrive as a few rows.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-            # Every partition commits a state store in every batch, and open sessions are few: one per core.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+        time = F.col("event_timestamp")
+        self.measures = {
+            "session_start": Measure(F.min, time),
+            "session_end": Measure(F.max, time),
+            "opening": Measure(F.min, F.struct(time, "event_id", "utm_campaign")),
+            "login": Measure(F.max, F.when(F.col("user_id").isNotNull(), F.struct(time, "user_id"))),
+            "last_cart_at": Measure(F.max, F.when(F.col("event_type") == ADD_TO_CART, time)),
         }
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        def latest(kind: str) -> Column:
-            return F.max(F.when(F.col("event_type") == kind, F.col("event_timestamp")))
-
-        gap = f"{self.settings.session_gap_minutes} minutes"
-        on_time = seconds_between("event_timestamp", "loaded_at").between(0, self.settings.session_gap.total_seconds())
-        events = identified(with_visitor(admitted(stream, WEB_EVENTS, self.settings.cutoff), self.settings))
-        opening = F.min(F.struct("event_timestamp", "event_id", "utm_campaign"))
-        return (
-            events.where(on_time)
-            .withColumn("instant", F.col("event_timestamp").cast("timestamp"))
-            .withWatermark("instant", gap)
-            .groupBy("visitor_id", F.session_window("instant", gap))
-            .agg(
-                F.min("event_timestamp").alias("session_start"),
-                F.max("event_timestamp").alias("session_end"),
-                opening["utm_campaign"].alias("first_touch_campaign"),
-                latest(ADD_TO_CART).alias("last_cart_at"),
-                latest(FORM_SUBMIT).alias("last_submit_at"),
-            )
-            .where(F.col("last_cart_at").isNotNull())
-            .where(F.col("last_submit_at").isNull() | (F.col("last_submit_at") < F.col("last_cart_at")))
-        )
+        self.carts = self.table("abandoned_carts", CARTS)
+        self.checkouts = self.table("cart_checkouts", CHECKOUTS)
+        self.late_events = self.table("late_cart_events", landing_layout(WEB_EVENTS, self.feeds[WEB_EVENTS]))
+        self.open_visits = self.table("open_visits", Layout(self._pieces(empty_frame(spark, WEB_EVENTS.schema)).schema))
+        self.watermark = self.table("cart_watermark", WATERMARK)
 
     def process(self, batch: Batch) -> list[Version]:
-        return [batch.base(self.carts).adding(materialize(batch.rows))]
+        cutoff, gap = batch.settings.cutoff, self.settings.session_gap
+        events = admitted(batch.rows, WEB_EVENTS, cutoff)
+        purchases = admitted(batch.rows, CONVERSIONS, cutoff).where(F.col("conversion_type") == PURCHASE)
+        old_mark, open_before = batch.base(self.watermark), batch.base(self.open_visits)
+        behind = F.coalesce(_clamped_time() < old_mark.rows.scalar(), F.lit(False))
+        marks = stack(old_mark.rows, events.select(shifted("loaded_at", -gap).alias("watermark")))
+        pieces = stack(open_before.rows, self._pieces(events.where(~behind)))
+        visits, mark, checkouts, late = side_by_side(
+            self.spark,
+            lambda: materialize(join_pieces(pieces, F.lit(gap), self.measures)),
+            lambda: old_mark.emptied().adding(marks.agg(F.max("watermark").alias("watermark"))),
+            lambda: batch.base(self.checkouts).between(cutoff).adding(_checkouts(events, purchases)),
+            lambda: add_events(batch.base(self.late_events), events.where(behind), cutoff),
+        )
+        visits = visits.withColumn("due", shifted("session_end", 2 * gap))
+        closed = F.coalesce(shifted("session_end", gap) < mark.rows.scalar(), F.lit(False))
+        carts, still_open = side_by_side(
+            self.spark,
+            lambda: batch.base(self.carts).adding(_abandoned(visits.where(closed), checkouts)),
+            lambda: open_before.emptied().adding(visits.where(~closed)),
+        )
+        return [carts, still_open, checkouts, late, mark]
 
     def result(self) -> DataFrame:
         return self.carts.read()
+
+    def _pieces(self, events: DataFrame) -> DataFrame:
+        cookie = F.coalesce("anonymous_id", "user_id")
+        by_cookie = events.withColumns({"visitor_id": cookie, "event_timestamp": _clamped_time()})
+        return cut_pieces(identified(by_cookie), self.settings.session_gap, self.measures)
+
+
+def _clamped_time() -> Column:
+    return F.least("event_timestamp", "loaded_at")
+
+
+def _checkouts(events: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Submitted forms and purchases, under each id that they carry."""
+    submits = events.where(F.col("event_type") == FORM_SUBMIT)
+    both = stack(
+        submits.withColumn("checked_out_at", _clamped_time()),
+        purchases.withColumnRenamed("conversion_timestamp", "checked_out_at"),
+    )
+    shopper = F.explode(F.array_compact(F.array("anonymous_id", "user_id"))).alias("shopper")
+    return both.select(shopper, "checked_out_at").distinct()
+
+
+def _abandoned(visits: DataFrame, checkouts: Version) -> DataFrame:
+    """The visits with a cart that no checkout follows by the time they are `due`."""
+    carts = visits.dropna(subset="last_cart_at")
+    days = carts.select(F.explode(F.sequence(day_of("last_cart_at"), day_of("due"))).alias(CHECKOUTS.time))
+    shopper = F.explode(F.array_compact(F.array("visitor_id", "login.user_id"))).alias("shopper")
+    probes = carts.select(*SESSION_KEY, "due", shopper, F.col("last_cart_at").alias("at"))
+    points = checkouts.holding(days).rows.withColumn("at", F.col("checked_out_at"))
+    following = asof_join(probes, points, ["shopper"], "at", ["checked_out_at"], "forward")
+    settled = following.where(F.col("checked_out_at") <= F.col("due"))
+    return carts.join(settled, list(SESSION_KEY), "left_anti").withColumns(
+        {"visitor_id": F.coalesce("login.user_id", "visitor_id"), "first_touch_campaign": F.col("opening.utm_campaign")}
+    )

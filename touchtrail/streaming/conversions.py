@@ -17,6 +17,7 @@ from touchtrail.schemas import AD_IMPRESSIONS, CONVERSIONS, COUNT, JOURNEYS, TEX
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Table, Version
 from touchtrail.streaming.job import Batch, StreamJob
+from touchtrail.warehouse.lookups import rows_with
 from touchtrail.warehouse.updates import upsert
 
 CREDIT_COLUMNS = [
@@ -32,7 +33,7 @@ CREDIT_COLUMNS = [
 
 
 def _by_conversion(schema: StructType) -> Layout:
-    return Layout(schema, time="conversion_timestamp", period="week", sort_by=("conversion_id",))
+    return Layout(schema, "conversion_timestamp", "week", sort_by=("conversion_id",), bucket_by="conversion_id")
 
 
 CURRENT = _by_conversion(
@@ -54,6 +55,7 @@ SIGHTINGS = Layout(
     struct(impression_id=TEXT, viewer=TEXT, campaign_id=TEXT, impression_timestamp=TIME),
     time="impression_timestamp",
     sort_by=("viewer", "impression_id"),
+    bucket_by="viewer",
 )
 
 
@@ -72,7 +74,7 @@ class ConversionCredit(StreamJob):
         settings = batch.settings
         update = upsert(batch.base(self.current), batch.rows, CONVERSIONS, settings.cutoff)
         visitors = key_set(claimed_visitors(update.added).select("visitor_id"))
-        pairs = match_touchpoints(update.added, keep_matching(self.sessions.read(), visitors), settings)
+        pairs = match_touchpoints(update.added, rows_with(self.sessions.current(), visitors), settings)
         journeys = credit_touchpoints(pairs, settings)
         return [batch.base(self.credits).replacing(update.removed, journeys, ["conversion_id"]), update.draft]
 
@@ -107,16 +109,19 @@ class ConversionExposure(StreamJob):
         claims, sightings = concurrently(self.spark, lambda log: batch.base(log).between(cutoff).adding(new[log]), new)
 
         served, converted = day_of("impression_timestamp"), day_of("conversion_timestamp")
-        reached = new[self.sightings].select("viewer", F.explode(F.array(served, served + 1)).alias("day"))
-        revisited = keep_matching(claims.rows.withColumn("day", converted), reached.distinct())
+        reached = key_set(new[self.sightings].select("viewer", F.explode(F.array(served, served + 1)).alias("day")))
+        of_those_days = claims.holding(reached.select(F.col("day").alias(CLAIMS.time))).rows
+        revisited = keep_matching(of_those_days.withColumn("day", converted), reached)
         due = key_set(stack(new[self.claims], revisited).select("conversion_id"))
-        due_claims = materialize(keep_matching(claims.rows, due))
+        due_claims = materialize(rows_with(claims, due))
 
         ends = F.array(shifted("conversion_timestamp", -DAY), "conversion_timestamp")
-        nearby = sightings.holding(due_claims.select(F.explode(ends).alias(SIGHTINGS.time)))
+        nearby = sightings.holding(due_claims.select("viewer", F.explode(ends).alias(SIGHTINGS.time)))
         settled = summarize_exposure(due_claims, nearby.rows, DAY)
         stored = batch.base(self.exposure).between(cutoff)
-        return [stored.replacing(keep_matching(stored.rows, due), settled, ["conversion_id"]), claims, sightings]
+        # A result is filed under the time of one of its claims.
+        stale = materialize(keep_matching(stored.holding(due_claims).rows, due))
+        return [stored.replacing(stale, settled, ["conversion_id"]), claims, sightings]
 
     def result(self) -> DataFrame:
         return self.exposure.read().drop(EXPOSURE.time)

@@ -8,13 +8,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchtrail.functions.times import moment
 from touchtrail.operators.joins import stack
-from touchtrail.runtime import with_options
 from touchtrail.schemas import Feed
 from touchtrail.settings import Settings
-from touchtrail.sources.feeds import feed_path
+from touchtrail.sources.feeds import follow_feed
 from touchtrail.sources.files import Folder
 from touchtrail.sources.tables import Layout, Table, Version
 
@@ -37,7 +38,7 @@ class Batch:
 
     def publish(self, draft: Version) -> None:
         if not self._wrote(draft.table.current()):
-            draft.publish(batch=self.label, before_batch=draft.number)
+            draft.publish(batch=self.label, before_batch=draft.number, settings=self.settings.to_json())
 
     def _wrote(self, version: Version) -> bool:
         return version.notes.get("batch") == self.label
@@ -65,14 +66,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
-    def options(self) -> dict[str, str]:
-        """Spark settings that the query needs; they do not affect the caller's session."""
-        return {}
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Streaming operations to run before the rows reach `process`."""
-        return stream
-
     def table(self, name: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
@@ -89,7 +82,6 @@ class StreamJob(ABC):
                 Without one, the query ends once it has caught up.
             bytes_per_batch: Works off a backlog in batches of about this size.
         """
-        session = with_options(self.spark, self.options())
         checkpoint = f"{self.folder}/checkpoints/{type(self).__name__}"
 
         def on_batch(rows: DataFrame, number: int) -> None:
@@ -98,12 +90,8 @@ class StreamJob(ABC):
             settings = replace(self.settings, as_of=date.today()) if every else self.settings
             self.apply(Batch(rows, settings, f"{stream_id}/{number}"))
 
-        def follow(feed: Feed) -> DataFrame:
-            reader = session.readStream.schema(feed.schema).option("recursiveFileLookup", True)
-            if bytes_per_batch:
-                reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-            return reader.parquet(feed_path(inbox, feed.name)).select(*self.feeds[feed])
-
-        stream = self.prepare(stack(*map(follow, self.feeds)))
+        load_time = F.localtimestamp() if every else moment(self.settings.as_of)
+        streams = {feed: follow_feed(self.spark, inbox, feed, load_time, bytes_per_batch) for feed in self.feeds}
+        stream = stack(*[rows.select(*self.feeds[feed]) for feed, rows in streams.items()])
         writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

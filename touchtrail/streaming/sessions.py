@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchtrail.functions.times import DAY, moment, shifted
-from touchtrail.operators.joins import null_safe_join, stack
+from touchtrail.operators.joins import key_set, null_safe_join, stack
 from touchtrail.operators.sessions import (
     EVENT_BASICS,
     SESSION_INPUTS,
@@ -27,6 +29,7 @@ from touchtrail.schemas import SESSIONS, TEXT, TIME, WEB_EVENTS, struct
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Layout, Version
 from touchtrail.streaming.job import Batch, StreamJob
+from touchtrail.warehouse.lookups import rows_with
 from touchtrail.warehouse.store import landing_layout
 from touchtrail.warehouse.updates import add_events
 
@@ -38,6 +41,7 @@ PAGES = Layout(
     time="session_end",
     period="week",
     sort_by=(*SESSION_KEY, "page_url"),
+    bucket_by="visitor_id",
 )
 
 
@@ -46,7 +50,8 @@ class LiveSessions(StreamJob):
 
     A stored session keeps the measures it was made from, and its distinct pages lie in a table of their
     own. Old events are thus never aggregated again, not even for a kiosk whose session never ends. Both
-    tables are laid out by session end, which keeps whatever can still grow in the newest folders.
+    tables are laid out by session end, which keeps whatever can still grow in the newest folders, and by
+    visitor. A batch reads and rewrites only its visitors' buckets, and shuffles only their own sessions.
     """
 
     feeds = {WEB_EVENTS: (*EVENT_BASICS, *SESSION_INPUTS)}
@@ -59,7 +64,7 @@ class LiveSessions(StreamJob):
         piece = self._pieces(with_visitor(empty_frame(spark, WEB_EVENTS.schema), settings)).schema
         state = [measure for measure in piece if measure.name not in LIVE_COLUMNS]
         schema = StructType([SESSIONS[name] for name in LIVE_COLUMNS] + state)
-        self.sessions = self.table("live_sessions", Layout(schema, "session_end", "week", SESSION_KEY))
+        self.sessions = self.table("live_sessions", replace(PAGES, schema=schema, sort_by=SESSION_KEY))
 
     def process(self, batch: Batch) -> list[Version]:
         settings = batch.settings
@@ -71,11 +76,13 @@ class LiveSessions(StreamJob):
         events = with_visitor(new.rows, settings)
         reachable_from = settings.cutoff - settings.session_gap - DAY
         sessions, pages = (batch.base(table).between(reachable_from) for table in (self.sessions, self.pages))
+        visitors = key_set(events.select("visitor_id"))
+        their_sessions, their_pages = (self._within_reach(stored, new, visitors) for stored in (sessions, pages))
 
-        grown = materialize(self._fuse(self._within_reach(sessions, new), self._pieces(events)))
+        grown = materialize(self._fuse(their_sessions, self._pieces(events)))
         successors = grown.select("visitor_id", F.struct(*SESSION_SPAN).alias("successor"), F.inline("absorbed"))
         stale = successors.select(*SESSION_SPAN)
-        inherited = null_safe_join(self._within_reach(pages, new), successors.drop("session_end"), SESSION_KEY)
+        inherited = null_safe_join(their_pages, successors.drop("session_end"), SESSION_KEY)
         grown_pages = materialize(
             stack(session_pages(events, grown), inherited.select("successor.*", "page_url")).distinct()
         )
@@ -93,10 +100,10 @@ class LiveSessions(StreamJob):
     def _pieces(self, events: DataFrame) -> DataFrame:
         return cut_pieces(events, self.settings.session_gap, self.measures)
 
-    def _within_reach(self, stored: Version, new: Version) -> DataFrame:
-        """The stored rows whose session comes within one gap of the days of the new events."""
+    def _within_reach(self, stored: Version, new: Version, visitors: DataFrame) -> DataFrame:
+        """The stored rows of `visitors` whose session comes within one gap of the days of the new events."""
         gap, first, last = self.settings.session_gap, min(new.periods), max(new.periods)
-        return stored.between(first - gap - DAY).rows.where(
+        return rows_with(stored.between(first - gap - DAY), visitors).where(
             (F.col("session_end") >= shifted(moment(first), -gap))
             & (F.col("session_start") <= shifted(moment(last), DAY + gap))
         )

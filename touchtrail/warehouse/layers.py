@@ -5,19 +5,20 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
+from touchtrail.functions.credit import shares
 from touchtrail.operators.campaigns import REPORT_INPUTS, build_report
-from touchtrail.operators.journeys import credit_touchpoints, match_touchpoints, price_sessions
+from touchtrail.operators.journeys import TOUCHPOINT_NAMES, credit_touchpoints, match_touchpoints, price_sessions
 from touchtrail.operators.landing import admitted, current_versions
 from touchtrail.operators.sessions import EVENT_BASICS, FROM_FIRST_EVENT, FROM_LAST_EVENT, build_sessions, cut_sessions
 from touchtrail.runtime import materialize, new_folder
 from touchtrail.schemas import AD_IMPRESSIONS, CONVERSIONS, SESSIONS, WEB_EVENTS, Feed
-from touchtrail.settings import Settings
+from touchtrail.settings import STANDARD, Settings
 from touchtrail.sources.feeds import delivered_by, read_campaigns, read_feed
 from touchtrail.sources.files import Journal
 from touchtrail.sources.tables import Table
-from touchtrail.warehouse.store import SESSION_TABLE, Warehouse, landing_name
+from touchtrail.warehouse.store import JOURNEY_TABLE, REPORT_TABLE, SESSION_TABLE, Warehouse, landing_name
 
 SESSION_BASICS = ("session_id", "visitor_id", "user_id", "session_number", "session_start", "session_end")
 
@@ -80,7 +81,7 @@ class Layers(ABC):
         return match_touchpoints(self.conversions(), sessions, self.settings)
 
     def journeys(self, sessions: DataFrame) -> DataFrame:
-        """Journeys with shares and credits, and all columns of `sessions`."""
+        """Journeys with shares and credits, and all columns of `sessions`, which must not be filtered."""
         return credit_touchpoints(self.touchpoints(sessions), self.settings)
 
     def priced_journeys(self, sessions: DataFrame) -> DataFrame:
@@ -116,20 +117,29 @@ class FeedLayers(Layers):
         return current_versions(rows, feed)
 
 
+class NotStored(ValueError):
+    """A warehouse does not hold the days, or a table under the rules, that were asked for."""
+
+
 class StoredLayers(Layers):
-    """Layers read from a warehouse. Its sessions are used if they were cut by the rules asked for."""
+    """Layers read from a warehouse. Each table is used if it and those beneath it follow the rules asked for."""
 
     def __init__(self, warehouse: Warehouse, source: str, settings: Settings) -> None:
         super().__init__(warehouse.spark, source, settings)
         self.warehouse = warehouse
-        built_with = warehouse.settings_of(SESSION_TABLE)
-        self._sessions_fit = built_with is not None and built_with.session_rules == settings.session_rules
+        sessions, journeys, report = map(warehouse.settings_of, (SESSION_TABLE, JOURNEY_TABLE, REPORT_TABLE))
+        self._sessions_fit = sessions is not None and sessions.session_rules == settings.session_rules
+        self._journeys_fit = self._sessions_fit and journeys and journeys.journey_rules == settings.journey_rules
+        self._report_fits = self._journeys_fit and report and report.report_rules == settings.report_rules
 
     def admitted(self, feed: Feed) -> DataFrame:
-        stored = self.warehouse.table(landing_name(feed)).current()
-        if stored.number == 0:
-            raise FileNotFoundError(f"{stored.table.path} has not been built")
-        return admitted(stored.between(self.settings.cutoff).rows, feed, self.settings.cutoff)
+        name, asked = landing_name(feed), self.settings
+        stored, held = self.warehouse.table(name).current(), self.warehouse.settings_of(name)
+        if held is None:
+            raise NotStored(f"{stored.table.path} has not been built")
+        if asked.cutoff < held.cutoff or asked.as_of > held.as_of:
+            raise NotStored(f"{name} holds {held.cutoff} to {held.as_of}, not {asked.cutoff} to {asked.as_of}")
+        return admitted(stored.between(asked.cutoff).rows, feed, asked.cutoff)
 
     def _once_each(self, rows: DataFrame, feed: Feed) -> DataFrame:
         return rows
@@ -142,14 +152,42 @@ class StoredLayers(Layers):
             return self.warehouse.read(SESSION_TABLE).select(_distinct(*SESSION_BASICS, *columns))
         return super().sessions(*columns, reused=reused)
 
+    def journeys(self, sessions: DataFrame) -> DataFrame:
+        return self._stored_journeys(sessions) if self._journeys_fit else super().journeys(sessions)
+
+    def priced_journeys(self, sessions: DataFrame) -> DataFrame:
+        return self._stored_journeys(sessions) if self._journeys_fit else super().priced_journeys(sessions)
+
+    def report(self) -> DataFrame:
+        return self.stored_report() if self._report_fits else super().report()
+
+    def stored_report(self) -> DataFrame:
+        """The report as it was published; it is never rebuilt."""
+        if not self._report_fits:
+            raise NotStored(f"{self.warehouse.folder} holds no report for {self.settings}")
+        return self.warehouse.read(REPORT_TABLE)
+
+    def _stored_journeys(self, sessions: DataFrame) -> DataFrame:
+        """The journey table with what it lacks. Spark drops the window and the join if their columns go unused."""
+        stored = self.warehouse.read(JOURNEY_TABLE)
+        lacking = [name for name in sessions.columns if TOUCHPOINT_NAMES.get(name, name) not in stored.columns]
+        details = sessions.select("session_id", *lacking).dropDuplicates(["session_id"])
+        with_shares = stored.withColumns(shares(Window.partitionBy("conversion_id"), self.settings))
+        return with_shares.join(details, "session_id", "left")
+
+
+def open_layers(spark: SparkSession, folder: str, settings: Settings | None = None) -> Layers:
+    """The layers of `folder`, which holds either a warehouse or the raw feeds.
 
-def open_layers(spark: SparkSession, folder: str, settings: Settings) -> Layers:
-    """The layers of `folder`, which holds either a warehouse or the raw feeds."""
+    Without settings, a warehouse is read under its own and feeds under the standard ones.
+    """
     runs = Journal(spark, f"{folder}/runs")
     last_run = runs.last_number()
     if not last_run:
-        return FeedLayers(spark, folder, settings)
-    return StoredLayers(Warehouse(spark, folder), runs.read(last_run)["source"], settings)
+        return FeedLayers(spark, folder, settings or STANDARD)
+    warehouse, run = Warehouse(spark, folder), runs.read(last_run)
+    settings = settings or warehouse.settings_of(SESSION_TABLE) or Settings.from_json(run["settings"])
+    return StoredLayers(warehouse, run["source"], settings)
 
 
 def _distinct(*columns: str) -> list[str]:

@@ -17,14 +17,22 @@ MAX_PUSHED_KEYS = 1_000
 def lookup_keys(stored: Version, column: str, keys: DataFrame, most_pushed: int = MAX_PUSHED_KEYS) -> DataFrame:
     """The rows whose `column` is among the values of the one-column frame `keys`; nulls never match.
 
-    A short list of keys goes down to Parquet, which skips row groups by value range and Bloom filter. A
-    longer one would hit nearly every row group anyway, and is joined.
+    Only the buckets of these keys are opened. A short list of keys also goes down to Parquet, which skips row
+    groups by value range and Bloom filter. A longer one would hit nearly every row group anyway, and is joined:
+    by broadcast, so that the table is not shuffled, unless a count finds the keys too many.
     """
-    wanted = keys.toDF(column).dropna().distinct()
+    layout, wanted = stored.table.layout, key_set(keys.toDF(column).dropna())
+    if column in (layout.bucket_by, *layout.bucket_twins):
+        stored = stored.holding(wanted.toDF(layout.bucket_by))
     few = [value for (value,) in wanted.limit(most_pushed + 1).collect()]
     if len(few) <= most_pushed:
         return stored.rows.where(F.col(column).isin(few))
-    return keep_matching(stored.rows, key_set(wanted))
+    return keep_matching(stored.rows, wanted)
+
+
+def rows_with(stored: Version, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of a `key_set`, read from just the folders that can hold them."""
+    return keep_matching(stored.holding(keys).rows, keys)
 
 
 def lookup_days(stored: Version, first: date, last: date | None = None) -> DataFrame:

@@ -36,10 +36,12 @@ def landing_layout(feed: Feed, columns: Sequence[str] | None = None) -> Layout:
     """A landing table, optionally with only some of the feed's columns.
 
     A folder per day lets expiry drop whole folders; conversions are few enough for one per week. Time
-    order keeps the events of a visit in one file, where they are combined before any shuffle.
+    order keeps the events of a visit in one file, where they are combined before any shuffle. A restatement
+    may belong to any day, so feeds that have them are also bucketed by their key.
     """
     schema = StructType([feed.schema[name] for name in columns or feed.schema.names])
-    return Layout(schema, feed.time, "week" if feed is CONVERSIONS else "day", sort_by=(feed.time, feed.key))
+    period = "week" if feed is CONVERSIONS else "day"
+    return Layout(schema, feed.time, period, (feed.time, feed.key), bucket_by=feed.key if feed.restated else None)
 
 
 EVENT_TABLE = landing_name(WEB_EVENTS)
@@ -49,8 +51,8 @@ SESSION_TABLE = "processed_sessions"
 JOURNEY_TABLE = "customer_journeys"
 REPORT_TABLE = "campaign_roi"
 
-# In place of indexes: times prune folders, sort columns prune files and row groups by their value
-# ranges, and ids prune row groups by Bloom filter.
+# In place of indexes: times and bucket keys prune folders, sort columns prune row groups and pages by their
+# value ranges, and ids prune row groups by Bloom filter.
 LAYOUTS = {
     **{landing_name(feed): landing_layout(feed) for feed in FEEDS},
     SESSION_TABLE: Layout(
@@ -59,6 +61,8 @@ LAYOUTS = {
         period="week",
         sort_by=("first_touch_campaign", "visitor_id"),
         bloom_filters=("visitor_id", "user_id"),
+        bucket_by="visitor_id",
+        bucket_twins=("user_id",),
     ),
     JOURNEY_TABLE: Layout(
         JOURNEYS,
@@ -66,6 +70,7 @@ LAYOUTS = {
         period="week",
         sort_by=("touchpoint_source", "touchpoint_campaign", "touchpoint_position", "conversion_id"),
         bloom_filters=("conversion_id",),
+        bucket_by="conversion_id",
     ),
     REPORT_TABLE: Layout(CAMPAIGN_REPORT, sort_by=("performance_tier", "source", "campaign_name")),
 }

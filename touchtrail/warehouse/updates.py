@@ -17,7 +17,7 @@ from touchtrail.functions.times import DAY, day_of, moment, shifted
 from touchtrail.operators.campaigns import build_report
 from touchtrail.operators.joins import broadcast_if_small, keep_matching, key_set, null_safe_join, stack
 from touchtrail.operators.journeys import build_journeys, claimed_visitors, served_in_sessions
-from touchtrail.operators.landing import admitted, current_versions, land
+from touchtrail.operators.landing import admitted, current_versions, land, rejected
 from touchtrail.operators.sessions import (
     EVENT_BASICS,
     SESSION_INPUTS,
@@ -30,7 +30,8 @@ from touchtrail.operators.sessions import (
 from touchtrail.runtime import concurrently, empty_frame, materialize
 from touchtrail.schemas import FEEDS, SESSIONS, WEB_EVENTS, Feed
 from touchtrail.settings import Settings
-from touchtrail.sources.tables import Version
+from touchtrail.sources.tables import Table, Version
+from touchtrail.warehouse.lookups import rows_with
 from touchtrail.warehouse.store import EVENT_TABLE, JOURNEY_TABLE, REPORT_TABLE, SESSION_TABLE, Warehouse, landing_name
 
 
@@ -64,15 +65,16 @@ def add_events(stored: Version, delivery: DataFrame, cutoff: date) -> Version:
 def upsert(stored: Version, delivery: DataFrame, feed: Feed, cutoff: date) -> Update:
     """Insert new keys, replace the rows that a later load restates, and drop the rows before `cutoff`.
 
-    A restatement may move a row in time, so its old version is looked for in the whole table, of which that
-    reads three columns. Only the periods that lose a row are read in full and rewritten.
+    A restatement may move a row in time, so its old version is looked for in its bucket of every period, of
+    which that reads three columns. Only the buckets that lose a row are read in full and rewritten.
     """
     retained = stored.between(cutoff)
     incoming = materialize(land(delivery, feed, cutoff).select(stored.table.layout.schema.names))
-    versions = retained.rows.where(F.col(feed.time) >= moment(cutoff)).select(
-        feed.key, F.struct(feed.time, "loaded_at").alias("old")
+    held = (
+        rows_with(retained, broadcast_if_small(incoming.select(feed.key)))
+        .where(F.col(feed.time) >= moment(cutoff))
+        .select(feed.key, F.struct(feed.time, "loaded_at").alias("old"))
     )
-    held = keep_matching(versions, broadcast_if_small(incoming.select(feed.key)))
     # Inside a struct, a null load time compares as the earliest.
     newer = F.col("old").isNull() | (F.struct("loaded_at") > F.struct("old.loaded_at"))
     winners = materialize(incoming.join(held, feed.key, "left").where(newer))
@@ -109,7 +111,7 @@ def update_sessions(stored: Version, events: Version, added: DataFrame, settings
     aged = expired(stored, settings.cutoff)
     visitors = key_set(stack(added.select("visitor_id"), aged.select("visitor_id")))
     gone = F.col("session_end") < moment(settings.cutoff)
-    revised = materialize(revise_spans(keep_matching(stored.rows.where(~gone), visitors), added, settings))
+    revised = materialize(revise_spans(rows_with(stored, visitors).where(~gone), added, settings))
 
     # Expiry moves a session's start but never its end, so that is what a recut session is recognised by.
     identity = ["visitor_id", "session_end"]
@@ -166,14 +168,20 @@ def update_journeys(
 ) -> Update:
     """Replace the whole journey of every affected conversion."""
     affected = key_set(affected_conversions(conversions, sessions, impressions))
-    redone = materialize(keep_matching(conversions.draft.rows, affected))
+    redone = materialize(rows_with(conversions.draft, affected))
     visitors = key_set(claimed_visitors(redone).select("visitor_id"))
     their_ads = keep_matching(impressions.draft.rows, visitors.toDF("anonymous_id"))
-    fresh = build_journeys(redone, keep_matching(sessions.draft.rows, visitors), their_ads, settings)
-    stale = keep_matching(stored.rows, affected)
+    fresh = build_journeys(redone, rows_with(sessions.draft, visitors), their_ads, settings)
+    stale = rows_with(stored, affected)
     return Update(stored.replacing(stale, fresh, ["conversion_id"]), stale, fresh)
 
 
+def _set_aside(rejects: Table, rows: DataFrame) -> None:
+    """Add the rows that the table lacks, so that repeating a delivery adds nothing."""
+    stored = rejects.current()
+    stored.adding(rows.select(stored.rows.columns).exceptAll(stored.rows)).publish()
+
+
 def apply_delivery(
     warehouse: Warehouse,
     delivery: Mapping[Feed, DataFrame],
@@ -182,21 +190,23 @@ def apply_delivery(
 ) -> None:
     """Bring all six tables up to `settings.as_of` with newly delivered rows of any of the feeds.
 
-    Apart from `as_of`, the settings must be those that the warehouse was built with. What has changed is
-    found by comparing with the landing tables, so these are published last: a run that dies before the
-    end is put right by applying the same delivery again.
+    Rows that lack a required value are set aside. Apart from `as_of`, the settings must be those that the
+    warehouse was built with. What has changed is found by comparing with the landing tables, so these are
+    published last: a run that dies before the end is put right by applying the same delivery again.
 
     The tables then equal a full refresh, but for one case. When a row that was restated to an earlier day
     expires, a full refresh falls back on its older version. Pass the earlier deliveries as `history` to
     have the update do so too.
     """
-    built_with = warehouse.settings_of(SESSION_TABLE)
-    if built_with and (replace(built_with, as_of=settings.as_of) != settings or settings.as_of < built_with.as_of):
-        raise ValueError(f"an update can only move as_of forward; the warehouse was built with {built_with}")
+    for built_with in filter(None, map(warehouse.settings_of, (SESSION_TABLE, JOURNEY_TABLE))):
+        if replace(built_with, as_of=settings.as_of) != settings or settings.as_of < built_with.as_of:
+            raise ValueError(f"an update can only move as_of forward; the warehouse was built with {built_with}")
 
     def land_feed(feed: Feed) -> Update:
         stored = warehouse.table(landing_name(feed)).current()
         rows = delivery[feed] if feed in delivery else empty_frame(warehouse.spark, feed.schema)
+        if feed in delivery:
+            _set_aside(warehouse.rejects(feed), rejected(rows, feed))
         if history and feed in history and feed.restated:
             expiring = key_set(expired(stored, settings.cutoff).select(feed.key))
             rows = stack(rows, keep_matching(history[feed], expiring))
