@@ -51,8 +51,7 @@ def train_quality_model(
     texts = texts_of(docs)
     vectors = learn_word_vectors(texts, seed)
     marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = texts.select(ROW_KEY).distinct().join(marked, "doc_id")
-    chosen = store(rows.orderBy(F.xxhash64(F.lit(seed), *ROW_KEY)).limit(max_examples))
+    chosen = _drawn(store(texts.select(ROW_KEY).distinct().join(marked, "doc_id")), max_examples, seed)
     examples = texts.join(sized_for_joins(chosen, max_examples), ROW_KEY)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
@@ -143,6 +142,12 @@ def pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
     return features
 
 
+def _drawn(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The `size` rows with the lowest hashes. Only about twice as many reach the one task that picks them."""
+    lot = F.xxhash64(F.lit(seed), *ROW_KEY) / 2.0**64 + 0.5
+    return store(rows.where(lot * rows.count() <= 2 * size + 100).orderBy(lot).limit(size))
+
+
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The slot of each word, and the number of each text's first word. Case and punctuation bear on quality."""
     words = Words.of(texts, lower=False)
