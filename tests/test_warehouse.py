@@ -101,7 +101,7 @@ def test_reports_read_a_warehouse_as_they_read_feeds(spark, resumed, sample_feed
     assert_same(all_plans()[name](spark, resumed.folder), defined(name, sample_feeds))
 
 
-@pytest.mark.parametrize("name", ["campaign_touchpoints", "credit_model_comparison"])
+@pytest.mark.parametrize("name", ["campaign_touchpoints", "assisted_conversions"])
 def test_journey_reports_read_nothing_but_the_stored_journeys(spark, resumed, name):
     assert set(all_plans()[name](spark, resumed.folder).inputFiles()) == set(resumed.read(JOURNEY_TABLE).inputFiles())
 

@@ -68,5 +68,5 @@ def stream_budget_pacing(
 def stream_abandoned_carts(
     spark: SparkSession, folder: str, settings: Settings = STANDARD, target: str | None = None
 ) -> DataFrame:
-    """List each session that ends on an unsubmitted cart as soon as it has closed, for reminders."""
+    """List each visit whose cart no form or purchase follows, as soon as it has closed, for reminders."""
     return replay(AbandonedCarts(spark, target or new_folder(spark, "stream"), settings), folder)
