@@ -24,7 +24,8 @@ AROUND_CUTS = " \t\n\r\x1c\x85   　«—'sStrevmld.,!<|1²é漢\U0001f600"
 @example(texts=["a\n\n", "b", "", "\n", "c"])
 @given(texts=st.lists(st.text(AROUND_CUTS) | st.text(st.characters(max_codepoint=0x52F))))
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(name, texts):
-    codec, library = load_codec(Path(vocabulary_path(name)).read_bytes()), plain.tiktoken_encoding(vocabulary_path(name))
+    path = vocabulary_path(name)
+    codec, library = load_codec(Path(path).read_bytes()), plain.tiktoken_encoding(path)
     ids = codec.encode_all(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
     assert codec.decode_all(ids).to_pylist() == [text.encode() for text in texts]

@@ -72,8 +72,10 @@ def test_leaks_match_comparing_every_window_with_every_item(spark, many_salts):
 
 def test_case_punctuation_and_a_missing_answer_do_not_hide_a_leak(spark):
     question, answer = prose(1, 12), prose(2, 30)
-    items = [(1, f"{question}?\n{answer}."), (2, prose(3, 5)), (2, prose(3, 5)), (3, "one"), (4, None), (None, prose(100))]
-    leaky = [(200, f"{prose(4)} **{question.upper()}** {answer.replace(' ', ',  ')}"), (100, f"{question} {prose(3, 5)}")]
+    items = [(1, f"{question}?\n{answer}."), (2, prose(3, 5)), (2, prose(3, 5))]
+    items += [(3, "one"), (4, None), (None, prose(100))]
+    leaky = [(200, f"{prose(4)} **{question.upper()}** {answer.replace(' ', ',  ')}")]
+    leaky += [(100, f"{question} {prose(3, 5)}")]
     marked = mark_leaks(corpus(spark, [*odd_rows(), *leaky, (None, answer)]), table(spark, ITEMS, items))
     expected = [(doc_id, False, [], 0.0) for doc_id, _ in odd_rows()]
     expected += [(200, True, [1], 1.0), (100, True, [1, 2], 1.0), (None, True, [1], 1.0)]

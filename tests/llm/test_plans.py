@@ -37,7 +37,8 @@ def test_the_shared_line_report_matches_its_sql(spark, sample_feeds):
 def test_token_reports_hold_the_digests_of_the_ids(spark, tmp_path, ranks_path):
     texts = {doc_id: text for doc_id, text in enumerate(ODD_TEXTS) if "<|" not in (text or "")}
     folder, start = write_tables(spark, tmp_path, texts, []), 0
-    encoded, stored = (by_key(plan(spark, folder), "doc_id") for plan in (plans.token_round_trip_report, plans.token_file_report))
+    encoded = by_key(plans.token_round_trip_report(spark, folder), "doc_id")
+    stored = by_key(plans.token_file_report(spark, folder), "doc_id")
     for doc_id, text in texts.items():
         ids = plain.tiktoken_encoding(ranks_path).encode_ordinary(text or "")
         digests = plain.sha256(" ".join(map(str, ids))), plain.sha256(text or "")

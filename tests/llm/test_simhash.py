@@ -44,7 +44,8 @@ def test_groups_match_comparing_all_pairs(spark, many_salts):
     for step in range(30):
         words[13 * step] = "edited"
         edited.append((200 + step, " ".join(words)))
-    rows = [*odd_rows(), *edited, *[(300 + n, prose(2).replace("ka", "KA").replace(" ", " " * n)) for n in range(1, 20)]]
+    copies = [(300 + n, prose(2).replace("ka", "KA").replace(" ", " " * n)) for n in range(1, 20)]
+    rows = [*odd_rows(), *edited, *copies]
     prints = [plain.fingerprint(text) for _, text in rows]
     names = {}
     for group in plain.hamming_groups(prints, 4):
