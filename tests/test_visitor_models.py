@@ -12,7 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, conversion, conversions_of, event, events_of, impression, impressions_of, write_feeds
+from tests.builders import (
+    at,
+    conversion,
+    conversions_of,
+    event,
+    events_of,
+    frame,
+    impression,
+    impressions_of,
+    write_feeds,
+)
 from tests.comparing import FEED_NAMES, assert_same, by_key, defined, records
 from touchtrail.functions.times import WEEK
 from touchtrail.models.audiences import MEASURES
@@ -20,7 +30,7 @@ from touchtrail.models.automation import of_persons, score_visitors
 from touchtrail.models.device_links import compare_cookies, link_devices
 from touchtrail.models.lift import estimate_lift
 from touchtrail.plans import ads, campaigns, people
-from touchtrail.schemas import WEB_EVENTS
+from touchtrail.schemas import AD_HOLDOUTS, WEB_EVENTS
 from touchtrail.settings import STANDARD
 from touchtrail.warehouse.layers import FeedLayers
 
@@ -164,6 +174,20 @@ def test_lift_follows_cookies_with_weekly_ads_and_sales_with_only_an_account(spa
     assert lift["brand"]["episodes"] == pytest.approx(20 * 8 + 20 * (7 + 6 / 7), rel=1e-3)
 
 
+def test_a_control_group_shows_the_effect_that_hidden_intent_would_inflate(spark):
+    # The platform finds 80 cookies that mean to buy, and holds out half. Of each 10, 6 buy with the ad and 4 without.
+    events = [event(at(), f"c{number}") for number in range(200)]
+    impressions = [impression(at(minutes=1), f"c{number}") for number in range(40)]
+    impressions.append(impression(at(days=-20), "elsewhere", campaign_id="untested"))
+    withheld = [{"campaign_id": "k1", "anonymous_id": f"c{n}", "withheld_at": at(minutes=1)} for n in range(40, 80)]
+    conversions = [conversion(at(days=1), f"c{n}") for n in range(80) if n % 10 < (6 if n < 40 else 4)]
+    feeds = events_of(spark, events), impressions_of(spark, impressions), conversions_of(spark, conversions)
+    lift = by_key(estimate_lift(*feeds, WEEK, STANDARD, frame(spark, AD_HOLDOUTS, [*withheld * 2, {}])), "campaign_id")
+    assert lift["k1"]["incremental_conversions"] == pytest.approx(20)
+    assert lift["k1"]["holdout_incremental_conversions"] == pytest.approx(8)
+    assert lift["untested"]["holdout_incremental_conversions"] is None
+
+
 def test_device_links_recover_hidden_logins(spark, large_sample_feeds):
     """The logins of half the accounts are hidden from the model, and then used to mark its links."""
     events = FeedLayers(spark, large_sample_feeds, STANDARD).admitted(WEB_EVENTS)
@@ -199,7 +223,9 @@ def test_all_cookies_of_a_household_are_compared_even_behind_a_gateway(spark):
 
 def test_bots_and_shared_devices_are_told_from_people(spark):
     events = [
-        *[event(at(days=day, minutes=n), "keen", geo_city="North") for day in range(20) for n in range(30)],
+        *[event(at(days=day, minutes=n + n % 2 / 3), "keen", geo_city="North") for day in range(20) for n in range(30)],
+        *[event(at(minutes=2 * n, seconds=n % 3), "metronome") for n in range(50)],
+        *[event(at(hours=n, minutes=n % 2 * 20), "overnight") for n in range(24)],
         *[event(at(seconds=n / 2), "fast") for n in range(100)],
         *[event(at(hours=n), "tireless") for n in range(72)],
         event(at(), "declared", user_agent="ExampleBot/2.1"),
@@ -211,8 +237,10 @@ def test_bots_and_shared_devices_are_told_from_people(spark):
     scores = score_visitors(events_of(spark, events), impressions_of(spark, clicks))
     found = by_key(scores, "visitor_id")
     assert {name: (row["verdict"], row["reasons"]) for name, row in found.items() if row["verdict"] != "person"} == {
-        "fast": ("bot", "peak_events_per_minute"),
-        "tireless": ("bot", "peak_active_hours_per_day"),
+        "fast": ("bot", "peak_events_per_minute,excess_steady_pauses"),
+        "tireless": ("bot", "peak_active_hours_per_day,unbroken_hours,excess_steady_pauses"),
+        "metronome": ("bot", "excess_steady_pauses"),
+        "overnight": ("bot", "peak_active_hours_per_day,unbroken_hours"),
         "declared": ("bot", "crawler_agents"),
         "clicker": ("bot", "excess_clicks"),
         "kiosk": ("shared_device", "accounts"),

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.identity import visitor_id
 from touchtrail.functions.metrics import cost_total, or_zero, total
-from touchtrail.functions.times import HOUR, MINUTE, day_of, time_slot
+from touchtrail.functions.times import HOUR, MINUTE, day_of, seconds_between, time_slot
 from touchtrail.operators.joins import stack
+from touchtrail.operators.ordered import scan
 from touchtrail.operators.sessions import identified
 
 EVENT_INPUTS = ("ip_address", "geo_city", "user_agent")
@@ -24,6 +25,8 @@ EVENT_INPUTS = ("ip_address", "geo_city", "user_agent")
 BOT_SIGNALS = {
     "peak_events_per_minute": (20, 60),
     "peak_active_hours_per_day": (10, 20),
+    "unbroken_hours": (16, 22),
+    "excess_steady_pauses": (8, 20),
     "crawler_agents": (0, 1),
     "excess_clicks": (10, 50),
 }
@@ -36,6 +39,8 @@ FLAGGED_FROM = 0.5
 
 # People click on fewer ads than this share; clicks beyond it are in excess.
 _HUMAN_CLICK_RATE = 0.5
+# Two pauses in a row are steady if they differ by less than this share. Most of a person's are not.
+_STEADY_WITHIN = 0.1
 _CRAWLER_AGENT = r"(?i)bot\b|crawl|spider|headless"
 
 
@@ -56,7 +61,7 @@ def score_visitors(events: DataFrame, impressions: DataFrame) -> DataFrame:
         (F.count_if("was_clicked") - F.ceil(_HUMAN_CLICK_RATE * F.count("*"))).alias("excess_clicks"),
     )
     measured = (
-        stack(_pace(by_visitor), _variety(by_visitor), accounts, ads)
+        stack(_pace(by_visitor), _beat(by_visitor), _variety(by_visitor), accounts, ads)
         .groupBy("visitor_id")
         .agg(
             F.sum("events").alias("events"),
@@ -84,11 +89,24 @@ def _pace(events: DataFrame) -> DataFrame:
     """How fast and how tirelessly each visitor acts, rolled up from minutes through days."""
     minutes = events.groupBy("visitor_id", time_slot("event_timestamp", MINUTE).alias("minute")).count()
     hour = F.floor(F.col("minute") / (HOUR / MINUTE))
-    return minutes.groupBy("visitor_id", F.floor(hour / 24).alias("day")).agg(
+    days = minutes.groupBy("visitor_id", F.floor(hour / 24).alias("day")).agg(
         F.sum("count").alias("events"),
         F.max("count").alias("peak_events_per_minute"),
         F.bit_count(F.bit_or(F.pow(2, hour % 24).cast("int"))).cast("long").alias("peak_active_hours_per_day"),
     )
+    stretch = F.col("hour") - F.row_number().over(Window.partitionBy("visitor_id").orderBy("hour"))
+    hours = minutes.select("visitor_id", hour.alias("hour")).distinct().withColumn("stretch", stretch)
+    return stack(days, hours.groupBy("visitor_id", "stretch").agg(F.count("*").alias("unbroken_hours")))
+
+
+def _beat(events: DataFrame) -> DataFrame:
+    """By how many the events between two equal pauses exceed half of a visitor's."""
+    time = "event_timestamp"
+    neighbours = {"previous": {"before": time}, "following": {"after": time}}
+    timeline = scan(events.select("visitor_id", time, "event_id"), ["visitor_id"], [time, "event_id"], **neighbours)
+    before, after = seconds_between("before", time), seconds_between(time, "after")
+    steady = F.count_if(F.abs(after - before) < _STEADY_WITHIN * before)
+    return timeline.groupBy("visitor_id").agg((steady - F.ceil(F.count("*") / 2)).alias("excess_steady_pauses"))
 
 
 def _variety(events: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ effect of the ad.
 The campaigns in an episode share it equally. One whose follow-up runs into the next counts only for the time until
 then. Controls may see ads later, since choosing them by their future would pick those who never come back.
 
-This is an observational estimate. It cannot see intent that leaves no trace in the feeds.
+This is an observational estimate. It cannot see intent that leaves no trace in the feeds. Where a platform has
+withheld a campaign from a control group, that experiment gives a second estimate which can.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.metrics import ratio, total
-from touchtrail.functions.times import DAY, HOUR, WEEK, moment, seconds_between, shifted, time_slot
+from touchtrail.functions.times import DAY, HOUR, WEEK, moment, seconds_between, shifted, time_slot, week_of
 from touchtrail.operators.joins import stack
-from touchtrail.operators.ordered import scan
+from touchtrail.operators.ordered import asof_join, scan
 from touchtrail.runtime import materialize
 from touchtrail.settings import Settings
 
@@ -37,13 +38,22 @@ _SAME_VISIT = HOUR
 
 
 def estimate_lift(
-    events: DataFrame, impressions: DataFrame, conversions: DataFrame, horizon: timedelta, settings: Settings
+    events: DataFrame,
+    impressions: DataFrame,
+    conversions: DataFrame,
+    horizon: timedelta,
+    settings: Settings,
+    holdouts: DataFrame | None = None,
 ) -> DataFrame:
     """For every campaign: its conversions, those expected without ads, and the excess with a 95% interval.
 
     `covered_share` is the part of its impressions that the estimate rests on. The others have no cookie, lie in the
     first `horizon`, which only supplies history, or in the last, which cannot be followed up yet, or are in
     episodes with too few similar controls. Events may hold copies.
+
+    Args:
+        holdouts: Withheld ads. They add the same figures against the control groups, in columns that begin with
+            `holdout_` and are null for campaigns without one.
     """
     sales = materialize(_sales(conversions, events))
     ads = _on_timeline(impressions, "impression_timestamp", "device_type", "campaign_id")
@@ -81,7 +91,44 @@ def estimate_lift(
             F.sum(F.col("share") * F.col("converted")).alias("observed"),
         )
     )
-    return _compare(treated.join(controls, STRATUM, "left"))
+    matched = _compare(treated.join(controls, STRATUM, "left"))
+    if holdouts is None:
+        return matched
+    tested = _compare(_experiments(ads, holdouts, sales, horizon, settings)).where(F.col("matched_episodes") > 0)
+    figures = [F.col(name).alias(f"holdout_{name}") for name in tested.drop("campaign_id", "impressions").columns]
+    return matched.join(tested.select("campaign_id", *figures), "campaign_id", "left")
+
+
+def _experiments(
+    ads: DataFrame, holdouts: DataFrame, sales: DataFrame, horizon: timedelta, settings: Settings
+) -> DataFrame:
+    """Per campaign and week, how its cookies and its control group converted after their first ad or withheld ad.
+
+    A held-out cookie that was served anyway stays in the group that it was drawn for.
+    """
+    held_out, group = F.col("held_out"), ["campaign_id", "week"]
+    withheld = _on_timeline(holdouts, "withheld_at", "campaign_id").withColumn("held_out", F.lit(True))
+    members = (
+        stack(ads.drop("device_type").withColumn("held_out", F.lit(False)), withheld)
+        .dropna()
+        .where(F.col("at").between(moment(settings.cutoff), shifted(moment(settings.next_day), -horizon)))
+        .withColumn("week", week_of("at"))
+        .groupBy(*group, "cookie")
+        .agg(F.min("at").alias("at"), F.max(held_out).alias("held_out"), F.count_if(~held_out).alias("served"))
+    )
+    followed = asof_join(members, sales.withColumn("sale", F.col("at")), ["cookie"], "at", ["sale"], "forward")
+    converted = _is(F.col("sale") <= shifted("at", horizon)).cast("int")
+    return (
+        followed.groupBy(group)
+        .agg(
+            F.sum("served").alias("served"),
+            F.count_if(~held_out).alias("exposed"),
+            total(F.when(~held_out, converted)).alias("observed"),
+            F.sum(F.when(held_out, 1)).alias("controls"),
+            F.avg(F.when(held_out, converted)).alias("base_rate"),
+        )
+        .where(F.col("exposed") > 0)
+    )
 
 
 def _compare(strata: DataFrame) -> DataFrame:

@@ -75,6 +75,7 @@ def media_mix_regression(spark: SparkSession, folder: str, settings: Settings |
 
 
 def ad_incremental_lift(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
-    """The conversions that each campaign caused within a week, against similar cookies that were not served."""
+    """The conversions that each campaign caused within a week, against similar cookies and any control group."""
     layers = open_layers(spark, folder, settings)
-    return estimate_lift(layers.admitted(WEB_EVENTS), layers.impressions(), layers.conversions(), WEEK, layers.settings)
+    feeds = layers.admitted(WEB_EVENTS), layers.impressions(), layers.conversions()
+    return estimate_lift(*feeds, WEEK, layers.settings, layers.holdouts())

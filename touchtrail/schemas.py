@@ -155,6 +155,8 @@ AD_CAMPAIGNS = struct(
     daily_budget=VALUE,
 )
 
+AD_HOLDOUTS = struct(campaign_id=TEXT, anonymous_id=TEXT, withheld_at=TIME)
+
 RAW_LINES = struct(line_id=COUNT, received_at=TIME, body=TEXT)
 
 SESSIONS = struct(

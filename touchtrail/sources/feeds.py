@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, NullType, StructType, TimestampType
 
 from touchtrail.functions.times import DAY, moment
-from touchtrail.schemas import AD_CAMPAIGNS, RAW_LINES, TIME, Feed
+from touchtrail.runtime import empty_frame
+from touchtrail.schemas import AD_CAMPAIGNS, AD_HOLDOUTS, RAW_LINES, TIME, Feed
+from touchtrail.sources.files import Folder
 
 
 class SchemaMismatch(ValueError):
@@ -46,6 +48,13 @@ def read_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return conform(spark.read.parquet(feed_path(folder, "ad_campaigns")), AD_CAMPAIGNS, "ad_campaigns", {})
 
 
+def read_holdouts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ads that platforms withheld from control groups; none if the folder has no such table."""
+    if not Folder(spark, folder).has("ad_holdouts.parquet"):
+        return empty_frame(spark, AD_HOLDOUTS)
+    return conform(spark.read.parquet(feed_path(folder, "ad_holdouts")), AD_HOLDOUTS, "ad_holdouts", {})
+
+
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Numbered lines of text that have not been parsed yet."""
     return conform(spark.read.parquet(feed_path(folder, name)), RAW_LINES, name, {})

@@ -15,7 +15,7 @@ from touchtrail.operators.sessions import EVENT_BASICS, FROM_FIRST_EVENT, FROM_L
 from touchtrail.runtime import materialize, new_folder
 from touchtrail.schemas import AD_IMPRESSIONS, CONVERSIONS, SESSIONS, WEB_EVENTS, Feed
 from touchtrail.settings import STANDARD, Settings
-from touchtrail.sources.feeds import delivered_by, read_campaigns, read_feed
+from touchtrail.sources.feeds import delivered_by, read_campaigns, read_feed, read_holdouts
 from touchtrail.sources.files import Journal
 from touchtrail.sources.tables import Table
 from touchtrail.warehouse.store import JOURNEY_TABLE, REPORT_TABLE, SESSION_TABLE, Warehouse, landing_name
@@ -59,6 +59,9 @@ class Layers(ABC):
     def campaigns(self) -> DataFrame:
         return read_campaigns(self.spark, self.source)
 
+    def holdouts(self) -> DataFrame:
+        return read_holdouts(self.spark, self.source)
+
     def sessions(self, *columns: str, reused: bool = False) -> DataFrame:
         """Sessions; ask for them as `reused` if a plan reads them more than once.
 
