@@ -35,7 +35,8 @@ def encode_documents(
 ) -> DataFrame:
     """`doc_id` and the token `ids` of each row, without a shuffle. A null or empty text has no ids.
 
-    There are no special tokens: their strings are encoded like any other text.
+    There are no special tokens: their strings are encoded like any other text. Null and repeated ids are passed
+    through, other columns are ignored, and an empty table gives no rows.
 
     Args:
         ranks_path: A local file with a token in base64 and its rank on each line. It is sent to the executors.

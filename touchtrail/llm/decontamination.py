@@ -83,7 +83,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Add `contaminated`, the sorted ids of the `leaked_items`, and the best `leak_similarity`, 0 if clean."""
+    """Add `contaminated`, the sorted ids of the `leaked_items`, and the best `leak_similarity`, 0 if clean.
+
+    Each row is judged by its own text, even if its id is null or repeated, and columns of these names are replaced.
+    With an empty benchmark every row is clean, and an empty table stays empty.
+    """
     leaks = find_leaks(docs, benchmark, rules).groupBy(ROW_KEY)
     summary = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("similarity").alias("similarity"))
     return with_findings(

@@ -34,7 +34,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_l
 
     Returns:
         All rows and columns, with the shortened `text`, its `n_lines` before, and `n_dropped`. A null or empty
-        text is one empty line, and a text that loses every line is empty.
+        text is one empty line, and a text that loses every line is empty. Columns of these names are replaced, and
+        an empty table stays empty.
     """
     dropped = _dropped_positions(docs, min_documents, min_length)
     return with_findings(

@@ -70,6 +70,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`doc_id` and `score`, the probability that the row is good, from its text alone and without a shuffle.
 
     A null or empty text has no word vectors to pool, and is scored as a document whose features are all zero.
+    Null and repeated ids are passed through, other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

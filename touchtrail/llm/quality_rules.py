@@ -118,7 +118,9 @@ def assess_quality(
 
     Rules are tried in the order that `order_rules` finds, and a rule's measures are computed only for documents
     that passed the rules before it. The order decides which of several reasons is named, never what is rejected.
-    Each row is judged on its own, without a shuffle. A null or empty text has no words and is too short.
+    Each row is judged on its own, without a shuffle. A null or empty text has no words and is too short; no text is
+    too long. All rows and columns stay, repeated ones too, but columns named like the new ones are replaced. On an
+    empty table nothing is rejected, so the rules are ordered by cost alone.
 
     Args:
         report: Names of MEASURES to add as columns. They are computed once for every row, and rules reuse them.

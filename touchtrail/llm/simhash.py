@@ -27,7 +27,8 @@ def group_near_duplicates(
     fingerprint before the search, so their number does not matter to it.
 
     Texts without words have the fingerprint zero and are linked like any other. Rows that share an id are linked
-    only through their fingerprints. A group whose ids are all null has a null `component_id`.
+    only through their fingerprints. A group whose ids are all null has a null `component_id`. All rows and columns
+    stay, but columns named like the two new ones are replaced. An empty table stays empty.
     """
     return with_findings(
         docs,

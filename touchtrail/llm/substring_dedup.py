@@ -39,7 +39,8 @@ def drop_repeated_passages(docs: DataFrame, min_span_bytes: int = MIN_SPAN_BYTES
     Returns:
         All rows and columns, with the shortened `text` (empty for null); `removed_spans`, each with `start` and
         `end` as byte offsets into the UTF-8 of the original; `removed_bytes`; and `repeated_bytes`, which also
-        counts the passages that the document keeps because it is their first holder.
+        counts the passages that the document keeps because it is their first holder. Columns of these names are
+        replaced, and an empty table stays empty.
     """
     chunks = store(
         map_texts(

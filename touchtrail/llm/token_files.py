@@ -63,7 +63,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Tokenize every row, append `end_id` to it, and write the corpus to `path`, which must not exist.
 
     A null or empty text is its end id alone. Null ids come first, and rows that share an id are ordered by a
-    checksum of their text. An empty table gives a corpus without documents.
+    checksum of their text. Other columns are ignored. An empty table gives a corpus without documents.
 
     Args:
         tokenizer_path: A local JSON file of the `tokenizers` library. It is sent to the executors.
