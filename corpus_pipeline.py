@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 Its result is written as Parquet and read again, so a lost executor never costs more than part of one stage.
+
+All stages but the last return the columns that they were given, whatever their names. Each accepts an empty table,
+and nulls in any column. Rows that repeat are treated alike until the near-duplicate stage leaves one of them.
 """
 
 from __future__ import annotations
@@ -30,12 +33,12 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates; texts without words are one group."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the `benchmark` table."""
+    """Keep the documents that hold no item of the `benchmark` table; null and empty texts hold none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
