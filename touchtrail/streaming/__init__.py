@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables exact under late, repeated and restated rows.
 
 Device clocks run hours ahead and backlogs arrive ten days late, so any watermark on event time would drop
-real rows. All jobs but `carts` keep their state in tables instead: each micro-batch is aggregated like any
-batch, rewrites only the periods that it touches, and lets state expire with the retention window.
+real rows. The jobs keep their state in tables instead: each micro-batch is aggregated like any batch, rewrites
+only the periods and buckets that it touches, and lets state expire with the retention window. Only `carts`, which
+must decide once and early, follows a watermark, and takes it from load times.
 """
