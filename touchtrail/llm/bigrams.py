@@ -11,7 +11,7 @@ reach its task in the order of their kind.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -71,7 +71,7 @@ def count_bigrams(texts: DataFrame, tokens_per_tile: int) -> BigramCounts:
     vocabulary = store(_striped(counts, stripes))
     pairs = map_partitions(texts, partial(_count_pairs, stripes=stripes), "row int, column int, data binary")
     parts = in_order(*to_tiles(vocabulary, stripes), pairs)
-    tiles = stream_groups(parts, TILE, ["kind"], _merge_pairs, "row int, column int, tokens long, data binary")
+    tiles = map_tiles(parts, stripes, _merge_pairs, "row int, column int, tokens long, data binary")
     return BigramCounts(vocabulary, store(tiles), stripes, n_tokens, n_distinct)
 
 
@@ -89,6 +89,12 @@ def in_order(*frames: DataFrame) -> DataFrame:
     return stack(*[frame.withColumn("kind", F.lit(kind)) for kind, frame in enumerate(frames)])
 
 
+def map_tiles(parts: DataFrame, stripes: int, function: Callable, schema: str) -> DataFrame:
+    """Stream the parts of each tile through `function`, in a task of its own."""
+    own_task = (stripes * stripes, F.col("row") * stripes + F.col("column"))
+    return stream_groups(parts, TILE, ["kind"], function, schema, own_task)
+
+
 def next_arrays(parts: Iterator[Record]) -> list[np.ndarray]:
     return unpack(next(parts)["data"])
 
@@ -117,8 +123,12 @@ def pairs_by_tile(tokens: np.ndarray, offsets: np.ndarray, stripes: int) -> Iter
 
 
 def coded(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes and each one's place among them, which is shorter to send."""
-    return np.unique(hashes, return_inverse=True)
+    """The distinct hashes in order, and each one's place among them, which is shorter to send."""
+    encoded = pa.array(hashes).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    order, places = np.argsort(distinct), np.empty(len(distinct), np.int64)
+    places[order] = np.arange(len(order))
+    return distinct[order], places[encoded.indices.to_numpy()]
 
 
 def locate(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:

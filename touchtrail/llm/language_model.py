@@ -16,16 +16,17 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.llm import bigrams
-from touchtrail.llm.arrays import offsets_of, pack, unpack
+from touchtrail.llm.arrays import pack, unpack
 from touchtrail.llm.bigrams import BOUNDARY, TILE, BigramCounts, coded, in_order, locate, next_arrays, to_tiles
-from touchtrail.llm.corpus import ROW_KEY, store, texts_of
+from touchtrail.llm.corpus import store, texts_of
 from touchtrail.llm.seating import draw_strength, draw_tables, strength_evidence
 from touchtrail.llm.tasks import Columns, Record, map_partitions, one_row, stream_groups
 from touchtrail.operators.joins import sized_for_joins
@@ -36,6 +37,9 @@ TOKENS_PER_TILE = 4_000_000
 TEXT_BYTES_PER_TASK = 64 << 20
 
 _LEAST_APPEAL = 1e-30
+_KEYS = ["doc_id", "no_id", "version"]
+_SUMS = ["ends", "n_tokens", "n_known", "base_score", "score"]
+_REPLIES_AT_ONCE = 64
 
 
 class _Draw(IntEnum):
@@ -70,7 +74,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class Seating:
-    """One stored sample.
+    """One sample.
 
     Attributes:
         dishes: Per tile, as `data`: the tables of each pair.
@@ -108,9 +112,10 @@ def train_language_model(
     if not 0 < discount < 1 or samples < 1:
         raise ValueError("the discount must lie between 0 and 1, and at least one sample must be kept")
     counts = bigrams.count_bigrams(texts_of(docs), tokens_per_tile)
-    chain = [_sweep(counts, Totals(discount, counts.n_distinct + 1, seed, parent_tables=counts.n_distinct), None)]
-    for _ in range(burn_in + samples):
-        chain.append(_sweep(counts, chain[-1].totals, chain[-1].stripes))
+    start = Totals(discount, counts.n_distinct + 1, seed, parent_tables=counts.n_distinct)
+    chain = [_sweep(counts, start, None, keep=False)]
+    for sweep in range(burn_in + samples):
+        chain.append(_sweep(counts, chain[-1].totals, chain[-1].stripes, keep=sweep >= burn_in))
     return LanguageModel(counts, chain[-samples:])
 
 
@@ -127,44 +132,39 @@ def score_documents(docs: DataFrame, model: LanguageModel, text_bytes_per_task:
     for sample in model.samples:
         known += [sample.dishes, *to_tiles(sample.stripes, counts.stripes)]
     asked = map_partitions(texts, partial(_requests, stripes=counts.stripes), "row int, column int, data binary")
+    parts = in_order(*known, asked.withColumn("origin", F.spark_partition_id()))
 
-    # A tile that will be asked about much text, for a frequent pair or a large corpus, is copied to several tasks.
-    tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / text_bytes_per_task
-    wanted = F.floor(F.col("tokens") / max(counts.n_tokens, 1) * tasks) + 1
-    copies = sized_for_joins(counts.tiles.select(*TILE, wanted.alias("copies")), counts.stripes**2)
-    one_copy, all_copies = F.array(F.pmod(F.xxhash64("data"), "copies")), F.sequence(F.lit(0), F.col("copies") - 1)
-    parts = in_order(*known, asked).join(copies, TILE)
-    parts = parts.withColumn("copy", F.explode(F.when(F.col("kind") < len(known), all_copies).otherwise(one_copy)))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks, n_tasks = _tasks_of_tiles(counts, text_bytes / text_bytes_per_task)
+    own_task = F.array(F.col("tasks")[F.col("origin") % F.size("tasks")])
+    task = F.explode(F.when(F.isnull("origin"), F.col("tasks")).otherwise(own_task))
+    parts = parts.join(tasks, TILE).select(task.alias("task"), "kind", "origin", "data")
 
     answer = partial(_score_tile, samples=[sample.totals for sample in model.samples], n_tokens=counts.n_tokens)
-    schema = "doc_id long, version int, ends long, n_tokens long, n_known long, base_score double, score double"
-    sums = stream_groups(parts, [*TILE, "copy"], ["kind"], answer, schema).groupBy(ROW_KEY)
-    # Identical rows were added up together. Each has one end token, which tells how many they are.
-    repeats = F.sum("ends")
-    return (
-        sums.agg(
-            repeats.alias("repeats"),
-            *[(F.sum(name) / repeats).cast("long").alias(name) for name in ("n_tokens", "n_known")],
-            *[(F.sum(name) / repeats).alias(name) for name in ("base_score", "score")],
-        )
-        .withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
-        .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
-        .drop("version", "repeats")
-    )
-
-
-def _sweep(counts: BigramCounts, last: Totals, last_stripes: DataFrame | None) -> Seating:
+    replies = stream_groups(parts, ["task"], ["kind"], answer, "origin int, data binary", (n_tasks, F.col("task")))
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    scores = stream_groups(replies, ["origin"], [], _add_up, schema)
+    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
+def _tasks_of_tiles(counts: BigramCounts, workload: float) -> tuple[DataFrame, int]:
+    """Each tile's `tasks`, and the number of all. A tile that is asked about much text is copied to several."""
+    copies = F.floor(F.col("tokens") / max(counts.n_tokens, 1) * workload) + 1
+    after = F.sum(copies).over(Window.orderBy(TILE))
+    tasks = store(counts.tiles.select(*TILE, F.sequence(after - copies, after - 1).cast("array<int>").alias("tasks")))
+    n_tasks = tasks.select(F.explode("tasks")).count()
+    return sized_for_joins(tasks, n_tasks), n_tasks
+
+
+def _sweep(counts: BigramCounts, last: Totals, last_stripes: DataFrame | None, keep: bool) -> Seating:
     given = () if last_stripes is None else to_tiles(last_stripes, counts.stripes)
     schema = "row int, column int, data binary, by_context binary, by_word binary"
-    parts = in_order(counts.tiles, *given)
-    dishes = store(stream_groups(parts, TILE, ["kind"], partial(_seat_tile, last=last), schema))
-    margins = in_order(
-        counts.vocabulary,
-        dishes.select(F.col("row").alias("stripe"), F.col("by_context").alias("data")),
-        dishes.select(F.col("column").alias("stripe"), F.col("by_word").alias("data")),
-    )
+    dishes = bigrams.map_tiles(in_order(counts.tiles, *given), counts.stripes, partial(_seat_tile, last=last), schema)
+    dishes = store(dishes) if keep else dishes
+    margins = dishes.selectExpr("stack(2, row, 1, by_context, column, 2, by_word) AS (stripe, kind, data)")
+    parts, own_task = in_order(counts.vocabulary).unionByName(margins), (counts.stripes, F.col("stripe"))
     schema = "stripe int, data binary, customers long, tables long, evidence array<double>"
-    stripes = store(stream_groups(margins, ["stripe"], ["kind"], partial(_seat_parent, last=last), schema))
+    stripes = store(stream_groups(parts, ["stripe"], ["kind"], partial(_seat_parent, last=last), schema, own_task))
     _, customers, tables, evidence = zip(*sorted(stripes.drop("data").collect()))
     strength = draw_strength(np.sum(evidence, axis=0), last.random(_Draw.STRENGTH))
     totals = Totals(last.discount, last.n_dishes, last.seed, last.sweeps + 1, strength, sum(customers), sum(tables))
@@ -207,27 +207,49 @@ def _requests(batches: Iterator[pa.RecordBatch], stripes: int) -> Iterator[Colum
         ids = rows["doc_id"]
         keys = [column.to_numpy() for column in (ids.fill_null(0), ids.is_null(), rows["version"])]
         for pairs in bigrams.pairs_by_tile(tokens, offsets, stripes):
-            texts, sizes = np.unique(pairs.texts, return_counts=True)
-            data = pack(*coded(pairs.contexts), *coded(pairs.words), sizes, *[key[texts] for key in keys])
-            yield one_row(pairs.row, pairs.column, data)
+            (contexts, context_codes), (words, word_codes) = coded(pairs.contexts), coded(pairs.words)
+            texts, text_codes = coded(pairs.texts)
+            # In this order the tile can look up each pair once, walking through its own from start to end.
+            order = np.lexsort([codes.astype(np.min_scalar_type(codes.max())) for codes in (word_codes, context_codes)])
+            occurrences = [codes[order] for codes in (context_codes, word_codes, text_codes)]
+            yield one_row(pairs.row, pairs.column, pack(contexts, words, *occurrences, *[key[texts] for key in keys]))
 
 
 def _score_tile(_: tuple, parts: Iterator[Record], samples: Sequence[Totals], n_tokens: int) -> Iterator[Columns]:
+    """For each request, the keys of its texts and their _SUMS over this tile."""
     tile = _TilePredictions(parts, samples)
     base_total = n_tokens + BASE_SMOOTHING * samples[0].n_dishes
     for request in parts:
-        contexts, context_codes, words, word_codes, sizes, ids, no_id, versions = unpack(request["data"])
-        places = locate(tile.words, words)[word_codes]
+        contexts, words, context_codes, word_codes, text_codes, *keys = unpack(request["data"])
+        is_new = np.diff(bigrams.pair_keys(context_codes, word_codes), prepend=-1) > 0
+        context_codes, word_codes, pair_codes = context_codes[is_new], word_codes[is_new], np.cumsum(is_new) - 1
+        places = locate(tile.words, words)
         seen = tile.word_counts[places]
-        per_token = [
-            (words == BOUNDARY)[word_codes].astype(np.int64),
-            np.ones_like(seen),
-            np.minimum(seen, 1),
-            np.log10((seen + BASE_SMOOTHING) / base_total),
-            np.log10(tile.probabilities(locate(tile.contexts, contexts)[context_codes], places)),
-        ]
-        sums = [np.add.reduceat(values, offsets_of(sizes)[:-1]) for values in per_token]
-        yield [pa.array(ids, mask=no_id > 0), versions, *sums]
+        per_word = [words == BOUNDARY, np.ones(len(words)), seen > 0, np.log10((seen + BASE_SMOOTHING) / base_total)]
+        chances = tile.probabilities(locate(tile.contexts, contexts)[context_codes], places[word_codes])
+        per_pair = [*(values[word_codes] for values in per_word), np.log10(chances)]
+        sums = [np.bincount(text_codes, values[pair_codes]).view(np.int64) for values in per_pair]
+        yield one_row(request["origin"], pack(*keys, *sums))
+
+
+def _add_up(_: tuple, replies: Iterator[Record]) -> Iterator[Columns]:
+    """The scores of the rows of one input partition, from the replies of all tiles."""
+
+    def added(tables: Sequence[pa.Table]) -> pa.Table:
+        totals = pa.concat_tables(tables).group_by(_KEYS, use_threads=False).aggregate([(n, "sum") for n in _SUMS])
+        return totals.rename_columns([*_KEYS, *_SUMS])
+
+    def as_table(reply: Record) -> pa.Table:
+        arrays = dict(zip([*_KEYS, *_SUMS], unpack(reply["data"])))
+        return pa.table(arrays | {name: arrays[name].view(float) for name in _SUMS})
+
+    so_far = []
+    while some := list(islice(replies, _REPLIES_AT_ONCE)):
+        so_far = [added([*so_far, *map(as_table, some)])]
+    ids, no_id, _, ends, *sums = (column.to_numpy() for column in so_far[0].columns)
+    # Identical rows were added up together. Each has one end token, which tells how many they are.
+    rows = np.repeat(np.arange(len(ids)), ends.astype(int))
+    yield [pa.array(ids[rows], mask=no_id[rows] > 0), *[(values / ends)[rows] for values in sums]]
 
 
 class _TilePredictions:

@@ -62,14 +62,20 @@ def stream_groups(
     order: Sequence[str | Column],
     function: Callable[[tuple, Iterator[Record]], Iterable[Columns]],
     schema: str,
+    placement: tuple[int, Column] | None = None,
 ) -> DataFrame:
-    """Call `function` with each key and an iterator over its rows in `order`; a group is never held whole."""
+    """Call `function` with each key and an iterator over its rows in `order`; a group is never held whole.
+
+    Args:
+        placement: A number of tasks and each row's task, for groups so few and large that hashing would pile them up.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for key, records in grouped_records(batches, keys):
             yield from function(key, records)
 
-    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
+    placed = rows.repartitionById(*placement) if placement else rows.repartition(*keys)
+    return map_partitions(placed.sortWithinPartitions(*keys, *order), run, schema)
 
 
 def grouped_records(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, Iterator[Record]]]:
