@@ -48,7 +48,10 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
             cuts = [0, *np.flatnonzero(np.diff(filled)) + 1, batch.num_rows]
-            yield from (batch[start:stop] for start, stop in zip(cuts, cuts[1:]))
+            for start, stop in zip(cuts, cuts[1:]):
+                yield batch[start:stop]
+                # Arrow would otherwise hold on to what the work on a slice has freed, in every worker.
+                pa.default_memory_pool().release_unused()
 
 
 def map_texts(texts: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
