@@ -62,6 +62,8 @@ def test_writes_with_different_numbers_of_buckets_share_a_table(spark, tmp_path,
         monkeypatch.setattr(tables, "TASKS_PER_BUCKET", tasks_per_bucket)
         stored = stored.adding(rows(table, **{f"{name}{n}": 0 for n in range(60)}))
     assert (len(stored.folders), len(stored.holding(rows(table, a0=0)).folders)) == (1 + 2 + 8, 3)
+    assert stored.holding(rows(table, a0=0).select("time")).folders == stored.folders
+    assert len(stored.holding(rows(table, a0=5).select("id")).folders) == 3
     after = stored.replacing(rows(table, a0=0, b0=0, c0=0), rows(table), ["id"])
     assert set(ids(stored.rows)) - set(ids(after.rows)) == {"a0", "b0", "c0"}
 

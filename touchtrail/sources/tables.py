@@ -174,15 +174,16 @@ class Version:
 
         At most one row per period and key slot is fetched, however many rows there are.
         """
-        layout = self.table.layout
+        layout, bucket_counts = self.table.layout, {_bucket(folder)[1] for folder in self.folders}
         by_time = layout.time in rows.columns
-        by_key = layout.bucket_by in rows.columns and any(_bucket(folder)[1] > 1 for folder in self.folders)
+        by_key = layout.bucket_by in rows.columns and bucket_counts != {1}
         if not self.folders or not (by_time or by_key):
             return self
         period = layout.period_start() if by_time else F.lit(None)
-        places = rows.select(period, _key_slot(layout.bucket_by) if by_key else F.lit(0)).distinct().collect()
-        in_use = {_bucket(folder)[1] for folder in self.folders}
-        wanted = {(start, slot % buckets, buckets) for start, slot in places for buckets in in_use}
+        if not by_key:
+            return self.only({start for (start,) in rows.select(period).distinct().collect()})
+        places = rows.select(period, _key_slot(layout.bucket_by)).distinct().collect()
+        wanted = {(start, slot % buckets, buckets) for start, slot in places for buckets in bucket_counts}
         found = [f for f in self.folders if (_period(f) if by_time else None, *_bucket(f)) in wanted]
         return replace(self, folders=tuple(found))
 
