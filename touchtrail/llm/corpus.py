@@ -64,10 +64,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Add columns that are computed from each row's finding, a struct that is null for rows without one.
 
-    `findings` has at most one row per ROW_KEY.
+    `findings` has at most one row per ROW_KEY. They grow with the corpus and take far more memory than their
+    files suggest, so they are never broadcast; a hash join spares the texts a sort.
     """
     name = unused_name()
-    joined = docs.join(findings.select(F.struct("*").alias(name)), is_row(F.col(name)), "left")
+    joined = docs.join(findings.select(F.struct("*").alias(name)).hint("shuffle_hash"), is_row(F.col(name)), "left")
     return joined.withColumns(dict(columns(F.col(name)))).drop(name)
 
 
