@@ -51,9 +51,9 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"))
 
 
-def is_row(key: Column) -> Column:
-    """The condition on which a corpus joins a struct that has the fields of ROW_KEY."""
-    return row_key()["doc_id"].eqNullSafe(key["doc_id"]) & (row_key()["version"] == key["version"])
+def same_row(key: Column, other: Column) -> Column:
+    """The condition that joins two structs with the fields of ROW_KEY."""
+    return key["doc_id"].eqNullSafe(other["doc_id"]) & (key["version"] == other["version"])
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -67,9 +67,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Colum
     `findings` has at most one row per ROW_KEY. They grow with the corpus and take far more memory than their
     files suggest, so they are never broadcast; a hash join spares the texts a sort.
     """
-    name = unused_name()
-    joined = docs.join(findings.select(F.struct("*").alias(name)).hint("shuffle_hash"), is_row(F.col(name)), "left")
-    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
+    key, finding = unused_name(), unused_name()
+    packed = findings.select(F.struct("*").alias(finding)).hint("shuffle_hash")
+    # With the key computed ahead of the join, texts are shuffled only if the caller goes on to use them.
+    joined = docs.withColumn(key, row_key()).join(packed, same_row(F.col(key), F.col(finding)), "left")
+    return joined.withColumns(dict(columns(F.col(finding)))).drop(key, finding)
 
 
 def look_up(occurrences: DataFrame, table: DataFrame, key: str) -> DataFrame:

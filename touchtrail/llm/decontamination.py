@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from touchtrail.llm.corpus import (
     ROW_KEY,
     bind,
-    is_row,
     look_up,
+    row_key,
+    same_row,
     store,
     text_or_empty,
     texts_of,
@@ -105,7 +106,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     """The rows in which `find_leaks` finds nothing, unchanged."""
     key = unused_name()
     leaky = store(find_leaks(docs, benchmark, rules).select(F.struct(*ROW_KEY).alias(key)).distinct())
-    return docs.join(broadcast_if_small(leaky), is_row(F.col(key)), "left_anti")
+    return docs.join(broadcast_if_small(leaky), same_row(row_key(), F.col(key)), "left_anti")
 
 
 def simhash(hashes: Column) -> Column:
