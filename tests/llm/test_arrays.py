@@ -1,8 +1,9 @@
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,13 +13,12 @@ from touchtrail.llm.arrays import Words, pack, unpack
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(" \t\n\v\f\r\x1c aZÉ\U0001f600")))
-def test_words_in_bulk_are_those_of_each_text(texts):
+@given(st.lists(st.lists(st.sampled_from([*" \t\n\v\f\r\x1c\xa0aAÉ\U0001f600\0", "\0" * 8, "seven.."])).map("".join)))
+def test_words_in_bulk_are_those_of_each_text_and_hash_alike_only_if_equal(texts):
     words = Words.of(pa.array(["left out", *texts])[1:], lower=True)
-    hashes = words.hashes().view(np.uint64).tolist()
-    assert [hashes[start:stop] for start, stop in zip(words.first, words.first[1:])] == [
-        [xxhash.xxh64_intdigest(word.encode(), 42) for word in plain.words(plain.lower(text))] for text in texts
-    ]
+    found, hashes = words.data.tobytes().decode().split(" ")[:-1], words.hashes().tolist()
+    assert [found[start:stop] for start, stop in pairwise(words.first)] == [plain.words(plain.lower(t)) for t in texts]
+    assert len(set(found)) == len(set(hashes) - {0}) == len(set(zip(found, hashes, strict=True)))
 
 
 @settings(deadline=None, database=None)

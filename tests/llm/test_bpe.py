@@ -16,7 +16,7 @@ from tests.llm.texts import columns_of, corpus, odd_rows, ordered, table
 from touchtrail.llm.bpe import Codec, decode_documents, encode_documents, load_codec
 from touchtrail.llm.plans import RANKS_FILE, vocabulary_path
 
-AROUND_CUTS = " \t\n\r\x1c\x85   　«—'sStrevmld.,!<|1²é漢\U0001f600"
+AROUND_CUTS = " \t\n\r\x1c\x85\u00a0\u1680\u2003\u3000«—'sStrevmld.,!<|1²é漢\U0001f600"
 
 
 @pytest.mark.parametrize("name", [RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])

@@ -6,14 +6,14 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
-import xxhash
 
 from tests.comparing import by_key, records
 from tests.llm import plain
 from tests.llm.texts import corpus, odd_rows
 from touchtrail.llm import bigrams, seating
-from touchtrail.llm.arrays import unpack
+from touchtrail.llm.arrays import Words, unpack
 from touchtrail.llm.language_model import LanguageModel, Seating, score_documents, train_language_model
 
 VOCABULARY = [f"w{number}" for number in range(30)]
@@ -36,8 +36,8 @@ def model(spark) -> LanguageModel:
 
 
 def token_hashes(text: str | None) -> list[int]:
-    unsigned = [xxhash.xxh64_intdigest(token.encode(), 42) if token else 0 for token in ["", *plain.tokens(text)]]
-    return np.array(unsigned, np.uint64).view(np.int64).tolist()
+    each_word_alone = Words.of(pa.array(plain.tokens(text)), lower=False)
+    return [bigrams.BOUNDARY, *each_word_alone.hashes().tolist(), bigrams.BOUNDARY]
 
 
 def plain_predictor(model: LanguageModel, sample: Seating):

@@ -23,8 +23,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "Two WORDS",
-    "ÀB İx K non breaking space \x1c\x85 \x00",
-    "\U0001f600 \U0001f600\U0001f600 é 漢字 it's we'll 12,345.6",
+    "ÀB İx \u212a non\u00a0breaking\u2003space \x1c\x85 \x00",
+    "\U0001f600 \U0001f600\U0001f600 e\u0301 漢字 it's we'll 12,345.6",
     "a  b\n\n c \n\nd\t\te   ",
     "<|endoftext|> x\n\n<|endoftext|>",
     "x" * 5_000,

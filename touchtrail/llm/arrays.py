@@ -19,6 +19,7 @@ SPACE = ord(" ")
 
 _BLANKS_TO_SPACES = bytes.maketrans(BLANKS.encode(), b" " * len(BLANKS))
 _ALSO_TO_LOWER = _BLANKS_TO_SPACES.translate(bytes.maketrans(CAPITALS.encode(), CAPITALS.lower().encode()))
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _ARRAY_HEADER = struct.Struct("<QB")
 
 
@@ -87,10 +88,28 @@ class Words:
         return cls(data, offsets, np.searchsorted(word_ends, text_offsets))
 
     def hashes(self) -> np.ndarray:
-        """The XXH64 of each word, computed once for each distinct word."""
-        coded = cut_bytes(self.data, self.offsets).dictionary_encode()
-        data, offsets = flat_bytes(coded.dictionary)
-        return hash_spans(data, offsets[:-1], offsets[1:] - 1)[coded.indices.to_numpy()]
+        """A 64-bit hash of each word. Nearly all words fit in two numbers, which are mixed for all at once."""
+        starts, ends = self.offsets[:-1], self.offsets[1:]
+        eight_bytes_from = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=1)
+
+        def number(since: np.ndarray, until: np.ndarray) -> np.ndarray:
+            return eight_bytes_from[since] & _LOW_BYTES.take(until - since, mode="clip")
+
+        # Mixing leaves zero as it is. Inverted bytes are never all zero, as UTF-8 has no byte 255.
+        hashes = _mixed(~number(starts, ends))
+        longer = np.flatnonzero(ends - starts > 8)
+        hashes[longer] = _mixed(hashes[longer] ^ number(starts[longer] + 8, ends[longer]))
+        longest = longer[ends[longer] - starts[longer] > 16]
+        hashes[longest] = hash_spans(self.data, starts[longest], ends[longest])
+        return hashes.view(np.int64)
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """The one-to-one finalizer of SplitMix64, with its shifts and multipliers; it works in place."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        numbers ^= numbers >> shift
+        numbers *= multiplier
+    return numbers
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -99,7 +118,8 @@ def pack(*arrays: np.ndarray) -> bytes:
     for array in arrays:
         unsigned = np.ascontiguousarray(array, "<i8").view("<u8")
         width = (int(unsigned.max(initial=0)).bit_length() + 7) // 8
-        parts += [_ARRAY_HEADER.pack(len(array), width), unsigned.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()]
+        digits = unsigned.view(np.uint8)
+        parts += [_ARRAY_HEADER.pack(len(array), width), *(digits[place::8].copy() for place in range(width))]
     return zstandard.compress(b"".join(parts), 1)
 
 
