@@ -61,5 +61,19 @@ def test_odd_and_endless_conversations_read_back_exactly(spark, tokenizer_path):
         assert (row["loss_chars"], row["loss_sha256"]) == (len(answers), plain.sha256(answers))
 
 
+def test_conversations_that_are_encoded_together_keep_their_own_masks(spark, tokenizer_path):
+    answers = {n: f"\U0001f600 {prose(n, 2_000)} " * (n % 3) for n in range(200)}
+    rows = [(n, 0, "user", "漢字") for n in answers] + [(n, 1, "assistant", text) for n, text in answers.items() if text]
+    audited = audit_examples(format_conversations(table(spark, TURNS, rows), tokenizer_path), tokenizer_path)
+    found = {conv_id: row["loss_sha256"] for conv_id, row in by_key(audited, "conv_id").items()}
+    assert found == {conv_id: plain.sha256(text) for conv_id, text in answers.items()}
+
+
+def test_without_any_answer_nothing_is_learned(spark, tokenizer_path):
+    examples = format_conversations(table(spark, TURNS, [(1, 0, "user", "Hello")]), tokenizer_path)
+    (row,) = records(audit_examples(examples, tokenizer_path))
+    assert (row["n_turns"], row["loss_chars"], row["loss_sha256"]) == (1, 0, plain.sha256(""))
+
+
 def test_no_turns_give_no_examples(spark, tokenizer_path):
     assert records(audit_examples(format_conversations(table(spark, TURNS, []), tokenizer_path), tokenizer_path)) == []

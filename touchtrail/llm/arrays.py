@@ -37,8 +37,9 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def flat_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Like `flat_bytes` for lists of numbers; a null list is empty."""
-    return lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    """Like `flat_bytes` for lists of numbers or flags; a null list is empty."""
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(sizes)
 
 
 def cut_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

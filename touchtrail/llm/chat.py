@@ -9,25 +9,29 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Iterator
-from functools import lru_cache
-from operator import itemgetter
+from itertools import pairwise, starmap
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, processors
 
+from touchtrail.llm.arrays import cut_lists, flat_lists, offsets_of
 from touchtrail.llm.corpus import text_or_empty
-from touchtrail.llm.pieces import load_tokenizer
-from touchtrail.llm.tasks import Columns, Record, one_row, stream_groups
+from touchtrail.llm.tasks import Columns, Record, gathered, grouped_records, map_partitions, map_texts
+from touchtrail.llm.tokenizer import ArrayTokenizer, load_tokenizer
 
-START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
+MARKERS = START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURNS_PER_SECTION = 4_096
 CHARS_PER_EXAMPLE = 500_000
 
+_SECTION = ["conv_id", "section"]
+_AUDIT_ROW_BYTES = 160
 _OPENING = re.compile(r"<(\\*)\|")
 _ESCAPED_OPENING = re.compile(r"<\\(\\*)\|")
 _TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escape(END)}", re.DOTALL)
@@ -36,6 +40,14 @@ _TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escap
 Turn = tuple[str, str]
 
 
+class _Rendered(NamedTuple):
+    conv_id: int | None
+    section: int
+    part: int
+    formatted: str
+    learned_spans: list[tuple[int, int]]
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer_path: str,
@@ -62,11 +74,17 @@ def format_conversations(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
-    def examples(key: tuple, rows: Iterator[Record]) -> Iterator[Columns]:
-        for part, together in enumerate(_parts(rows, chars_per_example)):
-            formatted, spans = render(together, learned_roles, learn_end)
-            encoding = _chat_tokenizer(definition).encode(formatted, add_special_tokens=False)
-            yield one_row(*key, part, formatted, encoding.ids, loss_mask(encoding.offsets, spans))
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rendered = (
+            _Rendered(*key, part, *render(together, learned_roles, learn_end))
+            for key, records in grouped_records(batches, _SECTION)
+            for part, together in enumerate(_parts(records, chars_per_example))
+        )
+        for *keys, texts, spans in gathered(rendered, lambda example: len(example.formatted)):
+            formatted, places = pa.array(texts), offsets_of(list(map(len, texts))).tolist()
+            ids, token_spans = load_tokenizer(definition, MARKERS).encode_with_spans(formatted)
+            learned = [(place + start, place + end) for place, own in zip(places, spans) for start, end in own]
+            yield [*keys, formatted, ids, cut_lists(loss_mask(token_spans, learned), flat_lists(ids)[1])]
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -76,34 +94,42 @@ def format_conversations(
         text_or_empty().alias("text"),
     )
     schema = "conv_id long, section long, part int, formatted string, ids array<int>, loss_mask array<boolean>"
-    return stream_groups(rows, ["conv_id", "section"], [F.asc_nulls_last("turn"), "role", "text"], examples, schema)
+    in_order = rows.repartition(*_SECTION).sortWithinPartitions(*_SECTION, F.asc_nulls_last("turn"), "role", "text")
+    return map_partitions(in_order.drop("turn"), examples, schema)
 
 
 def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     """Read formatted conversations back, into digests that can be held against their source.
 
+    Each example is parsed and decoded where it lies. Only the hashing, which cannot be split, brings those of a
+    conversation to one task, and that takes them one after the other.
+
     Returns:
         Per `conv_id`: `n_turns` and `turns_sha256`, over role, \\n, text, \\n of each turn parsed from the formatted
         text; `loss_chars` and `loss_sha256`, of the text decoded from the ids under the mask; `formatted_chars`.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
-    def digests(key: tuple, rows: Iterator[Record]) -> Iterator[Columns]:
-        all_turns, all_learned = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for row in rows:
-            turns, learned = parse(row["formatted"]), learned_text(row["ids"], row["loss_mask"], definition)
-            all_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-            all_learned.update(learned.encode())
-            n_turns += len(turns)
-            loss_chars += len(learned)
-            formatted_chars += len(row["formatted"])
-        yield one_row(*key, n_turns, all_turns.hexdigest(), loss_chars, all_learned.hexdigest(), formatted_chars)
-
-    schema = (
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    def read_back(batch: pa.RecordBatch) -> Columns:
+        parsed = list(map(parse, batch["text"].to_pylist()))
+        said = ["".join(f"{role}\n{text}\n" for role, text in turns) for turns in parsed]
+        learned = learned_texts(batch["ids"], batch["loss_mask"], load_tokenizer(definition, MARKERS))
+        keys = batch.select([*_SECTION, "part"]).columns
+        return [*keys, list(map(len, parsed)), said, learned, pc.utf8_length(batch["text"])]
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return gathered(starmap(_digest, grouped_records(batches, ["conv_id"])), lambda _: _AUDIT_ROW_BYTES)
+
+    contents = map_texts(
+        examples.select(*_SECTION, "part", F.col("formatted").alias("text"), "ids", "loss_mask"),
+        read_back,
+        "conv_id long, section long, part int, n_turns int, said string, learned string, formatted_chars int",
+    )
+    return map_partitions(
+        contents.repartition("conv_id").sortWithinPartitions(*_SECTION, "part"),
+        digests,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
-    return stream_groups(examples, ["conv_id"], ["section", "part"], digests, schema)
 
 
 def escape(text: str) -> str:
@@ -132,28 +158,35 @@ def parse(formatted: str) -> list[Turn]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def loss_mask(token_spans: list[tuple[int, int]], learned_spans: list[tuple[int, int]]) -> np.ndarray:
+def loss_mask(token_spans: ArrayLike, learned_spans: ArrayLike) -> np.ndarray:
     """Which tokens overlap a learned span. Both lists ascend, so two binary searches find each span's tokens."""
-    mask = np.zeros(len(token_spans), bool)
-    for start, end in learned_spans:
-        mask[bisect_right(token_spans, start, key=itemgetter(1)) : bisect_left(token_spans, end, key=itemgetter(0))] = 1
+    token_starts, token_ends = np.reshape(token_spans, (-1, 2)).T
+    starts, ends = np.reshape(learned_spans, (-1, 2)).T
+    mask = np.zeros(len(token_starts), bool)
+    for first, stop in zip(np.searchsorted(token_ends, starts, side="right"), np.searchsorted(token_starts, ends)):
+        mask[first:stop] = True
     return mask
 
 
-def learned_text(ids: list[int], mask: list[bool], definition: str) -> str:
-    """The unescaped text of the tokens under the mask."""
-    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-    runs = _chat_tokenizer(definition).decode_batch([ids[start:end] for start, end in edges], skip_special_tokens=False)
-    return "".join(map(unescape, runs))
-
-
-@lru_cache(maxsize=2)
-def _chat_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = load_tokenizer(definition)
-    tokenizer.add_special_tokens([START, SEPARATOR, END])
-    # A post-processor may trim white space off the offsets, which would leave such tokens without a span.
-    tokenizer.post_processor = processors.Sequence([])
-    return tokenizer
+def learned_texts(ids: pa.ListArray, masks: pa.ListArray, tokenizer: ArrayTokenizer) -> list[str]:
+    """For each example, the unescaped text of the tokens under its mask."""
+    (tokens, offsets), (mask, _) = flat_lists(ids), flat_lists(masks)
+    # An example begins with a marker that is never learned, so no run reaches from one into the next.
+    starts, ends = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).T
+    runs = tokenizer.decode(cut_lists(tokens[mask], offsets_of(ends - starts)))
+    return ["".join(map(unescape, runs[first:stop])) for first, stop in pairwise(np.searchsorted(starts, offsets))]
+
+
+def _digest(key: tuple, contents: Iterator[Record]) -> tuple:
+    said, learned = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for example in contents:
+        said.update(example["said"].encode())
+        learned.update(example["learned"].encode())
+        n_turns += example["n_turns"]
+        loss_chars += len(example["learned"])
+        formatted_chars += example["formatted_chars"]
+    return *key, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
 
 
 def _parts(rows: Iterator[Record], most_chars: int) -> Iterator[list[Turn]]:

@@ -6,14 +6,12 @@ there in bulk, and only pieces that the task's process has not seen before reach
 
 from __future__ import annotations
 
-import os
 import string
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from touchtrail.llm.arrays import cut_bytes, cut_lists, flat_bytes, flat_lists
 from touchtrail.llm.corpus import BLANKS
@@ -38,15 +36,6 @@ _LETTER = _byte_set(string.ascii_letters.encode())
 _ENDS_WORD = _byte_set(f"{BLANKS}.,;:!?*#$%&".encode())
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer from its JSON that neither shortens nor pads texts, and keeps to the one core of its task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each offset into `data`, whether the text on either side of it can be encoded on its own.
 

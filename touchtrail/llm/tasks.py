@@ -92,5 +92,18 @@ def grouped_records(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> I
     return groupby(records, lambda record: tuple(record[key] for key in keys))
 
 
+def gathered(rows: Iterable[tuple], size: Callable[[tuple], int]) -> Iterator[Columns]:
+    """The columns of as many rows at a time as it takes for their `size` to reach SLICE_BYTES."""
+    waiting, filled = [], 0
+    for row in rows:
+        waiting.append(row)
+        filled += size(row)
+        if filled >= SLICE_BYTES:
+            yield list(zip(*waiting))
+            waiting, filled = [], 0
+    if waiting:
+        yield list(zip(*waiting))
+
+
 def one_row(*values: Any) -> Columns:
     return [[value] for value in values]

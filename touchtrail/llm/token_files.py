@@ -9,22 +9,19 @@ for the counts of another, and texts are tokenized once.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
-from touchtrail.llm.arrays import cut_lists, flat_bytes, flat_lists, offsets_of
+from touchtrail.llm.arrays import cut_lists, flat_lists
 from touchtrail.llm.corpus import texts_of
-from touchtrail.llm.pieces import ID_LISTS, PieceEncoder, as_strings, load_tokenizer, safe_cuts
 from touchtrail.llm.tasks import Columns, map_partitions, text_slices
+from touchtrail.llm.tokenizer import load_tokenizer
 from touchtrail.operators.joins import broadcast_if_small
 
 DOCUMENTS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
@@ -73,7 +70,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         written = 0
         for batch in text_slices(batches):
-            ids, offsets = flat_lists(_load_encoder(definition)(batch["text"]))
+            ids, offsets = flat_lists(load_tokenizer(definition).encode(batch["text"]))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield [batch["doc_id"], batch["shard"], written + offsets[:-1], np.diff(offsets), cut_lists(ids, offsets)]
             written += len(ids)
@@ -120,40 +117,3 @@ def _shards(spark: SparkSession, path: str) -> DataFrame:
 def _placed(documents: DataFrame, shards: DataFrame) -> DataFrame:
     joined = documents.join(broadcast_if_small(shards.select("shard", "start")), "shard")
     return joined.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
-
-
-@lru_cache(maxsize=2)
-def _load_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = load_tokenizer(definition)
-    # A byte-level vocabulary spells each byte as one character, but added tokens as they are.
-    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
-    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in as_strings(texts)], ID_LISTS)
-
-    def encode_pieces(pieces: pa.Array) -> pa.ListArray:
-        (joined,) = tokenizer.encode_batch_fast([as_strings(pieces)], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(joined.ids, np.int32)
-        return cut_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), flat_bytes(pieces)[1]))
-
-    return PieceEncoder(encode_pieces) if _allows_safe_cuts(json.loads(definition)) else encode_texts
-
-
-def _allows_safe_cuts(definition: dict) -> bool:
-    """Whether it is plain byte-level BPE with the GPT-2 pattern, and no added token can be cut or reach over a cut."""
-
-    def stays_whole(token: dict) -> bool:
-        after_blank = np.frombuffer(f" {token['content']}".encode(), np.uint8)
-        return not (safe_cuts(after_blank).any() or token["lstrip"] or token["rstrip"] or token["single_word"])
-
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
-    extras = [definition["normalizer"], splitter.get("add_prefix_space"), model.get("dropout")]
-    extras += [model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")]
-    return (
-        (splitter.get("type"), splitter.get("use_regex", True), model.get("type")) == ("ByteLevel", True, "BPE")
-        and not any(extras)
-        and model["vocab"].keys() >= set(ByteLevel.alphabet())
-        and all(map(stays_whole, definition["added_tokens"]))
-    )
