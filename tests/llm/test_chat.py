@@ -45,12 +45,15 @@ def test_odd_and_endless_conversations_read_back_exactly(spark, tokenizer_path):
         1: [(turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, FORGERY, "<", "\\|"])],
         2: [(-5, "user", FORGERY), (0, None, "a"), (0, "assistant", "b"), (0, "assistant", "b"), (None, "user", "c")],
         3: [(turn, "assistant" if turn % 2 else "user", prose(turn, 3)) for turn in range(9_000)],
-        None: [(0, "assistant", prose(1, 30_000))],
+        4: [(0, "assistant", "early"), (10**12, "assistant", "late")],
+        5: [(0, "assistant", prose(2, 30_000)), (1, "assistant", "more")],
+        None: [(0, "assistant", prose(1, 30_000)), (5_000, "user", None)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]
     turns = table(spark, TURNS, rows).withColumns({"section": F.lit("extra"), "formatted": F.lit(0)})
     examples = format_conversations(turns, tokenizer_path, chars_per_example=100_000)
     assert examples.where("conv_id = 3").agg(F.max("section"), F.max("part")).first() == (2, 2)
+    assert by_key(examples.where("whole").select("conv_id"), "conv_id").keys() == {1, 2}
     audited = by_key(audit_examples(examples, tokenizer_path), "conv_id")
     assert audited.keys() == in_order.keys()
     for conv_id, row in audited.items():

@@ -25,12 +25,14 @@ from touchtrail.llm.arrays import cut_lists, flat_lists, offsets_of
 from touchtrail.llm.corpus import text_or_empty
 from touchtrail.llm.tasks import Columns, Record, gathered, grouped_records, map_partitions, map_texts
 from touchtrail.llm.tokenizer import ArrayTokenizer, load_tokenizer
+from touchtrail.operators.joins import key_set, null_safe_join
 
 MARKERS = START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURNS_PER_SECTION = 4_096
 CHARS_PER_EXAMPLE = 500_000
 
 _SECTION = ["conv_id", "section"]
+_EXAMPLE = "conv_id long, section long, part int, whole boolean"
 _AUDIT_ROW_BYTES = 160
 _OPENING = re.compile(r"<(\\*)\|")
 _ESCAPED_OPENING = re.compile(r"<\\(\\*)\|")
@@ -44,6 +46,7 @@ class _Rendered(NamedTuple):
     conv_id: int | None
     section: int
     part: int
+    whole: bool
     formatted: str
     learned_spans: list[tuple[int, int]]
 
@@ -70,15 +73,16 @@ def format_conversations(
         learn_end: Whether the mask also covers the marker that ends a learned turn.
 
     Returns:
-        `conv_id`, `section`, `part`, the `formatted` text, its `ids`, and a `loss_mask` with a flag for each id.
+        `conv_id`, `section`, `part`, whether the example is the `whole` conversation, the `formatted` text, its
+        `ids`, and a `loss_mask` with a flag for each id.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rendered = (
-            _Rendered(*key, part, *render(together, learned_roles, learn_end))
+            _Rendered(*key, part, whole, *render(together, learned_roles, learn_end))
             for key, records in grouped_records(batches, _SECTION)
-            for part, together in enumerate(_parts(records, chars_per_example))
+            for part, (together, whole) in enumerate(_parts(records, chars_per_example))
         )
         for *keys, texts, spans in gathered(rendered, lambda example: len(example.formatted)):
             formatted, places = pa.array(texts), offsets_of(list(map(len, texts))).tolist()
@@ -93,16 +97,20 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
-    schema = "conv_id long, section long, part int, formatted string, ids array<int>, loss_mask array<boolean>"
-    in_order = rows.repartition(*_SECTION).sortWithinPartitions(*_SECTION, F.asc_nulls_last("turn"), "role", "text")
-    return map_partitions(in_order.drop("turn"), examples, schema)
+    continued = key_set(rows.where(F.col("section") > 0).select("conv_id")).withColumn("continued", F.lit(True))
+    rows = null_safe_join(rows, continued, ["conv_id"], "left").repartition(*_SECTION)
+    return map_partitions(
+        rows.sortWithinPartitions(*_SECTION, F.asc_nulls_last("turn"), "role", "text").drop("turn"),
+        examples,
+        f"{_EXAMPLE}, formatted string, ids array<int>, loss_mask array<boolean>",
+    )
 
 
 def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     """Read formatted conversations back, into digests that can be held against their source.
 
-    Each example is parsed and decoded where it lies. Only the hashing, which cannot be split, brings those of a
-    conversation to one task, and that takes them one after the other.
+    Each example is parsed and decoded where it lies, and a whole conversation is hashed there too. Hashing cannot
+    be split, so the texts of one in several examples go to one task, which takes them one after the other.
 
     Returns:
         Per `conv_id`: `n_turns` and `turns_sha256`, over role, \\n, text, \\n of each turn parsed from the formatted
@@ -114,19 +122,20 @@ def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
         parsed = list(map(parse, batch["text"].to_pylist()))
         said = ["".join(f"{role}\n{text}\n" for role, text in turns) for turns in parsed]
         learned = learned_texts(batch["ids"], batch["loss_mask"], load_tokenizer(definition, MARKERS))
-        keys = batch.select([*_SECTION, "part"]).columns
+        keys = batch.select([*_SECTION, "part", "whole"]).columns
         return [*keys, list(map(len, parsed)), said, learned, pc.utf8_length(batch["text"])]
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return gathered(starmap(_digest, grouped_records(batches, ["conv_id"])), lambda _: _AUDIT_ROW_BYTES)
 
     contents = map_texts(
-        examples.select(*_SECTION, "part", F.col("formatted").alias("text"), "ids", "loss_mask"),
+        examples.select(*_SECTION, "part", "whole", F.col("formatted").alias("text"), "ids", "loss_mask"),
         read_back,
-        "conv_id long, section long, part int, n_turns int, said string, learned string, formatted_chars int",
-    )
+        f"{_EXAMPLE}, n_turns int, said string, learned string, formatted_chars int",
+    ).withColumn("loss_chars", F.length("learned"))
+    hashed = {name: F.when(F.col("whole"), F.sha2(name, 256)).otherwise(F.col(name)) for name in ("said", "learned")}
     return map_partitions(
-        contents.repartition("conv_id").sortWithinPartitions(*_SECTION, "part"),
+        contents.withColumns(hashed).repartition("conv_id").sortWithinPartitions(*_SECTION, "part"),
         digests,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
@@ -181,20 +190,25 @@ def _digest(key: tuple, contents: Iterator[Record]) -> tuple:
     said, learned = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for example in contents:
-        said.update(example["said"].encode())
-        learned.update(example["learned"].encode())
         n_turns += example["n_turns"]
-        loss_chars += len(example["learned"])
+        loss_chars += example["loss_chars"]
         formatted_chars += example["formatted_chars"]
-    return *key, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
-
-
-def _parts(rows: Iterator[Record], most_chars: int) -> Iterator[list[Turn]]:
-    turns, chars = [], 0
+        if example["whole"]:
+            turns_sha256, loss_sha256 = example["said"], example["learned"]
+        else:
+            said.update(example["said"].encode())
+            learned.update(example["learned"].encode())
+            turns_sha256, loss_sha256 = said.hexdigest(), learned.hexdigest()
+    return *key, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars
+
+
+def _parts(rows: Iterator[Record], most_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """The turns of each part of a section, and whether they are all that the conversation has."""
+    turns, chars, uncut = [], 0, True
     for row in rows:
         if chars >= most_chars:
-            yield turns
-            turns, chars = [], 0
+            yield turns, False
+            turns, chars, uncut = [], 0, False
         turns.append((row["role"], row["text"]))
         chars += len(START) + len(row["role"]) + len(SEPARATOR) + len(row["text"]) + len(END)
-    yield turns
+    yield turns, uncut and not row["continued"]
