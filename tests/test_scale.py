@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, at, event, events_of
 from tests.comparing import assert_same, defined, records
+from touchtrail import runtime
 from touchtrail.functions.times import MINUTE, moment
 from touchtrail.operators import ordered
 from touchtrail.operators.joins import keep_matching, key_set
 from touchtrail.operators.outlines import outline_journeys, with_later_conversions
-from touchtrail.operators.sessions import build_sessions, label_events
+from touchtrail.operators.session_variants import sessions_by_instant
+from touchtrail.operators.sessions import TOUCH_COLUMNS, build_sessions, cut_sessions, label_events
 from touchtrail.plans.catalog import all_plans
 from touchtrail.runtime import materialize, new_folder, shared_folder
 from touchtrail.schemas import SESSIONS
@@ -120,6 +122,30 @@ def test_events_are_read_twice_even_if_a_visitor_is_crowded(spark, many_chunks,
     assert read.value == 2 * 300
 
 
+def instants_of(events: DataFrame) -> DataFrame:
+    return sessions_by_instant(events, cut_sessions(events, STANDARD, TOUCH_COLUMNS).drop("event_count"), STANDARD)
+
+
+def test_instants_are_counted_without_hash_tables_of_whole_events(spark, plan_of):
+    plan = plan_of(instants_of(events_of(spark, [event(at()), event(at(minutes=1))])))
+    assert not re.search(r"HashAggregate.*(page_url|referrer_url)", plan)
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(110, 11), (330, 33)])
+def test_more_instants_are_counted_by_more_tasks(spark, monkeypatch, plan_of, size, tasks):
+    monkeypatch.setattr(runtime, "MAX_ROWS_PER_TASK", 10)
+    instants = instants_of(events_of(spark, [event(at(minutes=n), f"c{n}") for n in range(size)]))
+    assert re.search(rf"hashpartitioning\(visitor_id#\d+, {tasks}\), REPARTITION_BY_NUM", plan_of(instants))
+
+
+@pytest.mark.parametrize("copies", [2, 20])
+def test_an_instant_counts_each_event_and_page_once_however_crowded(spark, many_chunks, copies):
+    together = [event(at(), page_url=page) for page in (None, None, "", "/a", "/a", "/b")]
+    apart = [event(at(), utm_source=source) for source in ("x", "y")]
+    instants = records(instants_of(events_of(spark, (together + apart) * copies)))
+    assert sorted((row["event_count"], row["unique_pages_viewed"]) for row in instants) == [(1, 0), (6, 3)]
+
+
 def test_journeys_of_a_shared_device_are_outlined_without_listing_them(spark, monkeypatch):
     """Its 4,000 sessions and 10,000 conversions would make 40 million pairs."""
     scanned, scan = [], ordered.scan

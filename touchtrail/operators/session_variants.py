@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.text import is_filled
@@ -25,6 +25,7 @@ from touchtrail.operators.sessions import (
     with_visitor,
 )
 from touchtrail.operators.skew import by_key_size
+from touchtrail.runtime import tasks_for
 from touchtrail.schemas import COUNT, SESSIONS
 from touchtrail.settings import Settings
 
@@ -37,22 +38,37 @@ def sessions_by_instant(events: DataFrame, sessions: DataFrame, settings: Settin
     count once.
     """
     attributes = [name for name in SESSION_INPUTS if name != "page_url"]
-
-    def count_instants(part: DataFrame) -> DataFrame:
+    instant = ["visitor_id", "user_id", "event_timestamp"]
+    counted = [*instant, "event_count", "unique_pages_viewed"]
+
+    def by_sorting(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*instant, *attributes).orderBy("page_url", "event_id", "anonymous_id")
+        # Missing addresses sort first, so they never differ from the one before.
+        marks = {
+            "event_count": F.dense_rank().over(in_order).cast(COUNT),
+            "_new_page": ~F.col("page_url").eqNullSafe(F.lag("page_url").over(in_order)),
+            "_last": F.lead(F.lit(False), default=True).over(in_order),
+        }
+        pages = F.count_if("_new_page").over(in_order)
+        return part.withColumns(marks).withColumn("unique_pages_viewed", pages).where("_last").select(counted)
+
+    def by_grouping(part: DataFrame) -> DataFrame:
         return (
             part.distinct()
-            .groupBy("visitor_id", "user_id", "event_timestamp", *attributes)
+            .groupBy(*instant, *attributes)
             .agg(F.count("*").alias("event_count"), F.count_distinct("page_url").alias("unique_pages_viewed"))
-            .drop(*attributes)
-            .distinct()
+            .select(counted)
         )
 
-    # Where visitors fit in a task, one shuffle by visitor serves all four aggregates.
+    # Nearly every event is an instant of its own, so each aggregate would hold all events of its task again.
+    # Where visitors fit in a task, one shuffle and one sort give both counts instead.
+    events = with_visitor(events.select(*EVENT_BASICS, *SESSION_INPUTS), settings)
+    tasks = tasks_for(events)
     instants = by_key_size(
-        with_visitor(events.select(*EVENT_BASICS, *SESSION_INPUTS), settings),
+        events,
         ["visitor_id"],
-        ordinary=lambda part: count_instants(part.repartition("visitor_id")),
-        crowded=count_instants,
+        ordinary=lambda part: by_sorting(part.repartition(tasks, "visitor_id")).distinct(),
+        crowded=lambda part: by_grouping(part).distinct(),
     )
     of_the_instant = {
         "session_start": F.col("event_timestamp"),

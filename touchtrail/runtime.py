@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 4
+MIN_ROWS_PER_TASK = 5_000
+MAX_ROWS_PER_TASK = 200_000
 
 # Options that make the jobs faster or tidier. No result depends on them.
 SPARK_OPTIONS = {
@@ -46,6 +49,17 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count `rows`, and say how many tasks keep the cores busy and the share of each task bounded.
+
+    Adaptive execution goes by compressed bytes and never exceeds the session's shuffle partitions, so the rows
+    that it leaves a task to hold grow with the data.
+    """
+    size = rows.count()
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_ROWS_PER_TASK)
+    return max(1, busy_cores, math.ceil(size / MAX_ROWS_PER_TASK))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
