@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, conversion, conversions_of, event, events_of, write_feeds
 from tests.comparing import assert_same, defined, records
+from touchtrail import runtime
 from touchtrail.operators.landing import land
 from touchtrail.operators.sessions import build_sessions
 from touchtrail.plans.catalog import all_plans
@@ -17,6 +19,7 @@ from touchtrail.schemas import CONVERSIONS, FEEDS, WEB_EVENTS
 from touchtrail.settings import STANDARD
 from touchtrail.sources.feeds import delivered_by, read_feed
 from touchtrail.sources.tables import Version
+from touchtrail.warehouse import updates
 from touchtrail.warehouse.history import backfill, history_table
 from touchtrail.warehouse.layers import NotStored
 from touchtrail.warehouse.lookups import lookup_days, lookup_keys
@@ -224,6 +227,39 @@ def test_adding_events_rewrites_nothing_and_can_be_repeated(spark, tmp_path):
     assert add_events(after, delivery, cutoff=date(2024, 4, 25)).folders == after.folders
 
 
+@pytest.fixture
+def explain_writes(spark, monkeypatch):
+    """Once called, prints the plan of every frame that is written."""
+    frames = type(spark.range(0))
+    writer = frames.write.fget
+    return lambda: monkeypatch.setattr(frames, "write", property(lambda rows: rows.explain() or writer(rows)))
+
+
+@pytest.mark.parametrize("held", [0, 10])
+def test_added_events_are_shuffled_once(spark, tmp_path, monkeypatch, capsys, explain_writes, held):
+    monkeypatch.setattr(runtime, "MAX_ROWS_PER_TASK", 10)
+    events = [event(at(hours=5 * (n // 3))) for n in range(30)]
+    before = Warehouse(spark, tmp_path).table(EVENT_TABLE).overwrite(events_of(spark, events[:held]))
+    explain_writes()
+    after = add_events(before, events_of(spark, events * 2), STANDARD.cutoff)
+    assert len(re.findall(r"\bExchange", capsys.readouterr().out)) == 1
+    assert_same(after.rows, events_of(spark, events))
+
+
+def test_a_flood_of_copies_is_added_once(spark, tmp_path, many_chunks):
+    flood, others = event(at()), [event(at()), event(at(days=1))]
+    stored = Warehouse(spark, tmp_path).table(EVENT_TABLE).current()
+    after = add_events(stored, events_of(spark, [flood] * 200 + others * 2), STANDARD.cutoff)
+    assert_same(after.rows, events_of(spark, [flood, *others]))
+
+
+def test_a_first_delivery_equals_a_refresh_and_keeps_no_second_copy(spark, odd_feeds, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "materialize", lambda rows: pytest.fail(f"copied {rows.columns}"))
+    warehouse = Warehouse(spark, tmp_path)
+    apply_delivery(warehouse, {feed: read_feed(spark, odd_feeds, feed, STANDARD.as_of) for feed in FEEDS}, STANDARD)
+    assert_current(warehouse, odd_feeds)
+
+
 def test_sessions_are_trimmed_joined_and_renumbered_as_in_a_rebuild(spark, tmp_path):
     before, after = (replace(STANDARD, as_of=date(2024, 5, day), retention_days=5) for day in (5, 7))
     endless = [event(at(minutes=25 * n), None, page_url=f"/{n // 10}") for n in range(200)]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchtrail.functions.times import day_of, week_of
-from touchtrail.operators.joins import null_safe_join
+from touchtrail.operators.joins import broadcast_if_small, null_safe_join
 from touchtrail.runtime import empty_frame, shuffle_tasks
 from touchtrail.sources.files import Folder, Journal
 
@@ -101,8 +101,11 @@ class Table:
         if compacted is not current:
             compacted.publish(**current.notes)
 
-    def write_folders(self, rows: DataFrame) -> tuple[str, ...]:
-        """Write `rows` beside the table's data, unseen by readers until a version names the folders."""
+    def write_folders(self, rows: DataFrame, in_time_ranges: bool = False) -> tuple[str, ...]:
+        """Write `rows` beside the table's data, unseen by readers until a version names the folders.
+
+        Rows that are `in_time_ranges`, one range per task, are written without another shuffle.
+        """
         layout = self.layout
         load = f"data/load={uuid.uuid4().hex}"
         rows = rows.select(layout.schema.names)
@@ -111,12 +114,14 @@ class Table:
         if places and layout.bucket_by and buckets > 1:
             places["bucket"] = F.format_string(f"%dof{buckets}", _key_slot(layout.bucket_by) % buckets)
         partition = list(places)
-        if partition:
+        rows = rows.withColumns(places)
+        if partition and not in_time_ranges:
             # Splits a crowded day over as many tasks as it needs, without computing the rows twice to sample them.
-            rows = rows.withColumns(places).hint("rebalance", *partition)
+            rows = rows.hint("rebalance", *partition)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*partition, *layout.sort_by)
-        rows.write.options(**_bloom_filter_options(layout)).parquet(f"{self.path}/{load}", partitionBy=partition)
+        writer = rows.write.options(**_bloom_filter_options(layout))
+        writer.parquet(f"{self.path}/{load}", partitionBy=partition, compression="zstd")
         return _folders_of(self.spark, self.path, load)
 
 
@@ -195,16 +200,18 @@ class Version:
     def emptied(self) -> Version:
         return replace(self, folders=())
 
-    def adding(self, rows: DataFrame) -> Version:
-        return replace(self, folders=self.folders + self.table.write_folders(rows))
+    def adding(self, rows: DataFrame, in_time_ranges: bool = False) -> Version:
+        return replace(self, folders=self.folders + self.table.write_folders(rows, in_time_ranges))
 
     def replacing(self, stale: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> Version:
         """Take out the stored rows `stale` and put in `fresh`, rewriting only the buckets that lose a row.
 
-        `stale` needs the keys and the layout's time column, and is read twice.
+        `stale` needs the keys and the layout's time column, and is read up to three times.
         """
         touched = self.holding(stale)
-        kept = null_safe_join(touched.rows, stale.select(*keys), keys, "left_anti")
+        kept = touched.rows
+        if touched.folders:
+            kept = null_safe_join(kept, broadcast_if_small(stale.select(*keys)), keys, "left_anti")
         return self.not_in(touched).adding(kept.unionByName(fresh.select(kept.columns)))
 
     def compacted(self, most_folders: int) -> Version:

@@ -27,7 +27,8 @@ from touchtrail.operators.sessions import (
     revise_spans,
     with_visitor,
 )
-from touchtrail.runtime import concurrently, empty_frame, materialize
+from touchtrail.operators.skew import by_key_size
+from touchtrail.runtime import concurrently, empty_frame, materialize, tasks_for
 from touchtrail.schemas import FEEDS, SESSIONS, WEB_EVENTS, Feed
 from touchtrail.settings import Settings
 from touchtrail.sources.tables import Table, Version
@@ -48,18 +49,30 @@ class Update:
         return self.removed.unionByName(self.added)
 
 
+def _first_load(stored: Version, rows: DataFrame) -> Update:
+    """Fill an empty table. All rows are new, so none has to be matched, or kept anywhere but in the table."""
+    draft = stored.adding(rows)
+    return Update(draft, stored.rows, draft.rows)
+
+
 def add_events(stored: Version, delivery: DataFrame, cutoff: date) -> Version:
     """Append the events that the table lacks, and drop the days before `cutoff`.
 
     Copies share their timestamp, so only the ids of the delivery's own days are read, and for a small
-    delivery they are not shuffled. No stored file is rewritten.
+    delivery they are not shuffled. For the same reason one shuffle of the events, by ranges of time, both brings
+    copies together and lays the files out. No stored file is rewritten.
     """
+    key, time = WEB_EVENTS.key, WEB_EVENTS.time
     events = admitted(delivery, WEB_EVENTS, cutoff).select(stored.table.layout.schema.names)
-    new = current_versions(events, WEB_EVENTS)
+    tasks = tasks_for(events)
+    # A flood of copies would meet in one range, so it is thinned out first.
+    events = by_key_size(events, [time], ordinary=lambda part: part, crowded=lambda part: part.distinct())
     if stored.folders:
-        delivered = key_set(events.select(WEB_EVENTS.key, WEB_EVENTS.time))
-        new = new.join(keep_matching(stored.holding(delivered).rows, delivered), WEB_EVENTS.key, "left_anti")
-    return stored.between(cutoff).adding(new)
+        delivered = key_set(events.select(key, time))
+        known = key_set(keep_matching(stored.holding(delivered).rows, delivered).select(key))
+        events = events.join(known, key, "left_anti")
+    new = current_versions(events.repartitionByRange(tasks, time, key), WEB_EVENTS)
+    return stored.between(cutoff).adding(new, in_time_ranges=True)
 
 
 def upsert(stored: Version, delivery: DataFrame, feed: Feed, cutoff: date) -> Update:
@@ -68,8 +81,10 @@ def upsert(stored: Version, delivery: DataFrame, feed: Feed, cutoff: date) -> Up
     A restatement may move a row in time, so its old version is looked for in its bucket of every period, of
     which that reads three columns. Only the buckets that lose a row are read in full and rewritten.
     """
-    retained = stored.between(cutoff)
-    incoming = materialize(land(delivery, feed, cutoff).select(stored.table.layout.schema.names))
+    landed = land(delivery, feed, cutoff).select(stored.table.layout.schema.names)
+    if not stored.folders:
+        return _first_load(stored, landed)
+    retained, incoming = stored.between(cutoff), materialize(landed)
     held = (
         rows_with(retained, broadcast_if_small(incoming.select(feed.key)))
         .where(F.col(feed.time) >= moment(cutoff))
@@ -107,6 +122,8 @@ def update_sessions(stored: Version, events: Version, added: DataFrame, settings
         events: The landing table, the new events included.
         added: The new events.
     """
+    if not stored.folders:
+        return _first_load(stored, build_sessions(events.rows, settings))
     added = with_visitor(added, settings)
     aged = expired(stored, settings.cutoff)
     visitors = key_set(stack(added.select("visitor_id"), aged.select("visitor_id")))
@@ -167,13 +184,19 @@ def update_journeys(
     stored: Version, conversions: Update, sessions: Update, impressions: Update, settings: Settings
 ) -> Update:
     """Replace the whole journey of every affected conversion."""
+
+    def journeys_of(redone: DataFrame) -> DataFrame:
+        visitors = key_set(claimed_visitors(redone).select("visitor_id"))
+        their_ads = keep_matching(impressions.draft.rows, visitors.toDF("anonymous_id"))
+        return build_journeys(redone, rows_with(sessions.draft, visitors), their_ads, settings)
+
+    if not stored.folders:
+        return _first_load(stored, journeys_of(conversions.draft.rows))
     affected = key_set(affected_conversions(conversions, sessions, impressions))
-    redone = materialize(rows_with(conversions.draft, affected))
-    visitors = key_set(claimed_visitors(redone).select("visitor_id"))
-    their_ads = keep_matching(impressions.draft.rows, visitors.toDF("anonymous_id"))
-    fresh = build_journeys(redone, rows_with(sessions.draft, visitors), their_ads, settings)
+    fresh = journeys_of(materialize(rows_with(conversions.draft, affected)))
     stale = rows_with(stored, affected)
-    return Update(stored.replacing(stale, fresh, ["conversion_id"]), stale, fresh)
+    one_per_journey = stale.where(F.col("touchpoint_position") == 1)
+    return Update(stored.replacing(one_per_journey, fresh, ["conversion_id"]), stale, fresh)
 
 
 def _set_aside(rejects: Table, rows: DataFrame) -> None:
